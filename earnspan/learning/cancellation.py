@@ -6,13 +6,13 @@ horizon is already paid for. Product, payment method, use case and tenure refine
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,47 +36,57 @@ _TRAITS = [
     "renewals",
     "recent_credit",
 ]
-_HASHED_FEATURES = 2**12
+# A rarer value gets no effect of its own, which bounds the model at 500 effects per column.
+_LEAST_TRAIT_SHARE = 0.002
+# The penalty halves the effect of a value that about this many subscriptions have.
+_SHRINKAGE_ROWS = 10
 _RECENT_DAYS = 120
 
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A logistic regression on the traits, or a flat rate if the past shows only one outcome."""
+    """A logistic regression: the log odds to start from, and what each trait adds to them."""
 
-    base_rate: float
-    regression: PipelineModel | None
+    intercept: float
+    effects: dict[str, float]
 
     @classmethod
     def fit(cls, past: DataFrame) -> CancellationModel:
-        """Learn from a `population`. All traits are categories, so equal rows are fitted as one."""
-        cases = materialize(past.groupBy(*_TRAITS, "cancelled").count(), "cases")
-        total, cancelled = cases.agg(
-            F.sum("count"), F.sum(F.col("count") * F.col("cancelled").cast("int"))
-        ).first()
-        if not total or cancelled in (0, total):
-            return cls(((cancelled or 0) + 1) / ((total or 0) + 2), None)
-        stages = [
-            FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES),
-            # This penalty amounts to a standard normal prior on every coefficient.
-            LogisticRegression(
-                weightCol="count", regParam=1 / total, standardization=False, tol=1e-4
-            ),
-        ]
-        labelled = cases.withColumn("label", F.col("cancelled").cast("double"))
-        return cls(cancelled / total, Pipeline(stages=stages).fit(labelled))
+        """Learn from a `population`. Traits are categories, so equal rows are fitted as one.
+
+        If the past shows only one outcome, or none, every subscription gets the same risk.
+        """
+        cases = materialize(past.groupBy("traits", "cancelled").count(), "cases")
+        outcomes = dict(cases.groupBy("cancelled").sum("count").collect())
+        if len(outcomes) < 2:
+            return cls(math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)), {})
+
+        total = sum(outcomes.values())
+        sizes = cases.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum()
+        common = sizes.where(F.col("sum(count)") >= total * _LEAST_TRAIT_SHARE)
+        traits = sorted(row.trait for row in common.collect())
+        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+        examples = encoder.transform(cases).withColumn("label", F.col("cancelled").cast("double"))
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=_SHRINKAGE_ROWS / total, tol=1e-2
+        ).fit(examples)
+        effects = zip(traits, regression.coefficients.toArray().tolist(), strict=True)
+        return cls(regression.intercept, dict(effects))
 
     def score(self, running: DataFrame) -> DataFrame:
         """The ids and labels of a `population` with their ``risk``, a probability."""
-        risk = F.lit(self.base_rate)
-        if self.regression is not None:
-            running = self.regression.transform(running)
-            risk = vector_to_array(F.col("probability"))[1]
+        effects = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
+        log_odds = F.aggregate(
+            "traits",
+            F.lit(self.intercept),
+            lambda total, trait: total + F.coalesce(effects[trait], F.lit(0.0)),
+        )
+        risk = 1 / (1 + F.exp(-log_odds))
         return running.select("subscription_id", "cancelled", risk.alias("risk"))
 
 
 def population(billing: Billing, cutoff: date) -> DataFrame:
-    """The usable subscriptions that run on ``cutoff``, described by what was known that day.
+    """The usable subscriptions that run on ``cutoff``, with the ``traits`` known on that day.
 
     Only the label, ``cancelled``, looks ahead: it says whether they end within the horizon.
     """
@@ -91,8 +101,8 @@ def population(billing: Billing, cutoff: date) -> DataFrame:
     )
     use_cases = school_use_cases(billing.schools)
     described = lookup(running, use_cases, ["school_id"], keyed_like=billing.subscriptions)
-    traits = [F.coalesce(F.col(name).cast("string"), F.lit("?")).alias(name) for name in _TRAITS]
-    return described.select("subscription_id", "cancelled", *traits)
+    traits = F.array(*[F.concat_ws("=", F.lit(name), name) for name in _TRAITS])
+    return described.select("subscription_id", "cancelled", traits.alias("traits"))
 
 
 def _invoice_history(invoices: DataFrame, cutoff: date) -> DataFrame:

@@ -7,7 +7,7 @@ job survive the loss of any executor.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.operators.joins import lookup
@@ -36,11 +36,11 @@ def trace_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
             F.coalesce("onward.open", F.lit(False)).alias("open"),
         )
-        jumped, any_open = _store_pass(jumped, F.col("open"))
+        jumped = materialize(jumped, "roots")
         finished.append(jumped.where(~F.col("open")))
-        if not any_open:
-            return union_all(finished).drop("open")
         searching = jumped.where("open")
+        if searching.isEmpty():
+            return union_all(finished).drop("open")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,9 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     stars = materialize(downward.distinct(), "edges")
     while True:
-        stars, any_moved = _store_pass(_small_star(_large_star(stars), stars), F.col("moved"))
-        stars = stars.drop("moved")
-        if not any_moved:
+        stars = materialize(_small_star(_large_star(stars.drop("moved")), stars), "stars")
+        if stars.where("moved").isEmpty():
             return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -84,10 +83,3 @@ def _small_star(edges: DataFrame, keyed_like: DataFrame) -> DataFrame:
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))
     )
-
-
-def _store_pass(rows: DataFrame, unsettled: Column) -> tuple[DataFrame, bool]:
-    """Store a pass and learn from the same job whether another one is needed."""
-    progress = Observation()
-    stored = materialize(rows.observe(progress, F.count_if(unsettled).alias("unsettled")), "pass")
-    return stored, progress.get["unsettled"] > 0

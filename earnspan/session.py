@@ -6,11 +6,16 @@ state and housekeeping are handled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -48,3 +53,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(
+    spark: SparkSession, job: Callable[[str], Result], names: Sequence[str]
+) -> dict[str, Result]:
+    """Run a job for several tables at once, so that a small one does not idle the cluster.
+
+    All jobs have ended before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+    return {name: future.result() for name, future in running.items()}

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnspan.sources.schemas import SCHEMAS
+from earnspan.session import side_by_side
+from earnspan.sources.billing import read_source
+from earnspan.sources.schemas import BILLING_TABLES, SCHEMAS
 
 _DIALECT = {
     "header": True,
@@ -23,11 +25,15 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, csv_dir: str, table: str) -> None:
-    """Export a table to the new folder ``<csv_dir>/<table>``, with CRLF line ends."""
-    rows.write.options(
-        **_DIALECT, lineSep="\r\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE
-    ).csv(f"{csv_dir}/{table}")
+def export_csv(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
+    """Write each billing table of a data folder to the new folder ``<csv_dir>/<table>``."""
+
+    def export(table: str) -> None:
+        read_source(spark, data_dir, table).write.options(
+            **_DIALECT, lineSep="\r\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE
+        ).csv(f"{csv_dir}/{table}")
+
+    side_by_side(spark, export, BILLING_TABLES)
 
 
 def read_csv(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:

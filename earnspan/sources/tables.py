@@ -16,16 +16,15 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from earnspan.operators.rows import union_all
+from earnspan.session import side_by_side
 from earnspan.sources.files import Location
 from earnspan.sources.scratch import scratch_folder
 
@@ -146,15 +145,8 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side, and replace none unless all were written."""
-
-        def write(name: str) -> str:
-            return self[name].write_folder(tables[name])
-
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(write), name)
-                for name in tables
-            }
-        folders = {name: written.result() for name, written in writes.items()}
+        folders = side_by_side(
+            self.spark, lambda name: self[name].write_folder(tables[name]), list(tables)
+        )
         for name, folder in folders.items():
             self[name].commit(tables[name].schema, {folder: _ALL_ROWS}, {})
