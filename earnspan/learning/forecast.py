@@ -13,7 +13,8 @@ from earnspan.operators.rows import with_each
 from earnspan.revenue.attribution import DIMENSIONS
 
 _TREND_MONTHS = 12
-_OWN_TREND_WEIGHT = 0.5
+_OWN_TREND_WEIGHT = 0.25
+_DAMPING = 0.9
 
 
 def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> DataFrame:
@@ -21,8 +22,8 @@ def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> Data
 
     The model works on revenue per day, which removes the lengths of months. A series continues
     from its last value along its median monthly step of the past year; the median ignores price
-    rises and stray invoices. Small series are noisy, so that step is averaged with the one the
-    series would take if it grew like all series together.
+    rises and stray invoices. Small series are noisy, so that step is blended with the one the
+    series would take if it grew like all series together. Each further step is a little smaller.
     """
     origin = date_literal(last_known.replace(day=1))
     offset, mrr = F.col("offset"), F.col("mrr_usd")
@@ -50,7 +51,8 @@ def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> Data
     common_step = level * F.coalesce(common_growth, F.lit(0.0))
     step = _OWN_TREND_WEIGHT * F.col("step") + (1 - _OWN_TREND_WEIGHT) * common_step
     month = F.add_months(origin, ahead)
-    rate = F.greatest(level + step * ahead, F.least(level, F.lit(0.0)))
+    damped_steps = _DAMPING * (1 - _DAMPING**ahead) / (1 - _DAMPING)
+    rate = F.greatest(level + step * damped_steps, F.least(level, F.lit(0.0)))
     return with_each(series, "ahead", F.sequence(F.lit(1), F.lit(horizon))).select(
         month.alias("month"),
         *DIMENSIONS,

@@ -1,13 +1,15 @@
 """What each customer can still be expected to pay.
 
-Three things are learned from past billing: how likely a subscription is to renew, how its price
-moves when it does, and how much is refunded. Rates are estimated per term, billing method and use
-case, and pulled towards the rate of the term where such a group has little history.
+Past billing shows how likely a subscription is to renew, how prices move over time, and how much
+is refunded. A change of plan counts as a renewal. The chance rises as a subscription matures, so
+it is estimated for several stages of life, per product, billing method and use case. A group with
+little history is pulled towards the rate of its product, and that towards the rate of its term.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +25,18 @@ from earnspan.sources.scratch import materialize
 from earnspan.subscriptions.lineage import with_predecessors
 from earnspan.subscriptions.usable import is_cancelled, usable_subscriptions
 
-_GROUP = ["term_months", "billing_method", "use_case"]
-_DAYS_PER_MONTH = 365.25 / 12
-# A group counts as much as its term's overall rate once it has this many observations.
+_GROUP = ["term_months", "product_id", "billing_method", "use_case"]
+_TERM, _PRODUCT = _GROUP[:1], _GROUP[:2]
+# Ranges of renewal numbers, counted from 0, that share one chance. The last range is open.
+_STAGES = dict(enumerate(pairwise([0, 1, 3, 7, 10**6])))
+# A group's own history weighs as much as the wider rate once it has this many observations.
 _PRIOR_OBSERVATIONS = 30
-# The yearly change in the logarithm of a price that is still taken for a trend and not for noise.
-_STEEPEST_PRICE_TREND = 0.25
+# A larger monthly change in the logarithm of prices is taken for noise and cut to this.
+_STEEPEST_PRICE_TREND = 0.02
+# An amount beyond this multiple of its product's usual price is taken for a slip of the pen.
+_HIGHEST_MARKUP = 1.5
+_MONEY_TALLIES = ("price_change", "months", "charged", "refunded")
+_DAYS_PER_MONTH = 365.25 / 12
 
 
 def lifetime_values(
@@ -37,24 +45,24 @@ def lifetime_values(
     """Each invoiced customer's billings so far and those expected from its running subscriptions.
 
     ``expected_remaining_usd`` sums the renewals that fall due within the horizon, each at its
-    expected price net of refunds, times the chance of being reached. A change of plan counts as a
-    renewal. Nothing after ``as_of`` is used, so a past date gives a backtest; the default is the
-    latest start of a subscription.
+    expected price net of refunds, times the chance of being reached. Nothing after ``as_of`` is
+    used, so a past date gives a backtest; the default is the latest start of a subscription.
     """
     usable = materialize(usable_subscriptions(billing.subscriptions), "subscriptions")
     today = date_literal(as_of or usable.agg(F.max("start_date")).first()[0] or date.max)
-    invoices = billing.invoices.where(~(F.col("invoice_date") > today).eqNullSafe(True))
-    histories = materialize(_histories(usable, invoices, billing.schools, today), "histories")
+    invoices = billing.invoices.where(F.coalesce("invoice_date", START, today) <= today)
+    started = usable.where(F.col("start_date") <= today)
+    histories = materialize(_histories(started, invoices, billing.schools, today), "histories")
     rates = materialize(_learn_rates(histories), "rates")
 
-    running = histories.where(F.col("fate") == "running")
     expected = (
-        lookup(running, rates, _GROUP, "inner")
+        lookup(histories.where("is_running"), rates, _GROUP, "inner")
+        .withColumn("price", F.least("price", F.col("usual_price") * _HIGHEST_MARKUP))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("n_running"),
             F.sum(F.col("price") / F.col("term_months")).alias("monthly"),
-            F.sum(_expected_billings(today, horizon_months)).alias("remaining"),
+            F.sum(_expected_billings(horizon_months)).alias("remaining"),
         )
     )
     countries = billing.customers.groupBy("customer_id").agg(F.min("country").alias("country"))
@@ -75,95 +83,138 @@ def lifetime_values(
     )
 
 
-def _histories(usable: DataFrame, invoices: DataFrame, schools: DataFrame, today: Column) -> DataFrame:
-    """One row per charged subscription: its group, its fate so far and what it has been billed."""
-    amount = F.col(AMOUNT_USD)
-    charge = F.when(amount > 0, F.struct(START, AMOUNT_USD, "customer_id"))
+def _billed_per_subscription(invoices: DataFrame) -> DataFrame:
+    """Every charged subscription with its term, its latest charge and its totals."""
+    amount = F.col(AMOUNT_USD).cast("double")
+    per_day = (amount / days_through(START, END)).alias("per_day")
+    charge = F.when(amount > 0, F.struct(START, per_day, "customer_id", "product_id"))
     first, last = F.col("first"), F.col("last")
-    billed = (
-        priced_periods(invoices, "subscription_id", "customer_id")
+    # Periods are often cut short but rarely stretched, so the longest shows the term.
+    term = F.greatest(F.round(F.col("longest") / _DAYS_PER_MONTH).cast("int"), F.lit(1))
+    # A prorated charge stands for a whole term's price, but never for more than was ever charged.
+    first_price, price = (
+        F.least(charged["per_day"] * term * _DAYS_PER_MONTH, "highest") for charged in (first, last)
+    )
+    return (
+        priced_periods(invoices, "subscription_id", "customer_id", "product_id")
         .groupBy("subscription_id")
         .agg(
             F.min(charge).alias("first"),
             F.max(charge).alias("last"),
-            # Periods are often cut short but rarely stretched, so the longest shows the term.
-            F.max(F.when(amount > 0, days_through(START, END))).alias("term_days"),
-            F.sum(F.greatest(amount, F.lit(0))).cast("double").alias("charged"),
-            F.sum(F.greatest(-amount, F.lit(0))).cast("double").alias("refunded"),
+            F.max(F.when(amount > 0, days_through(START, END))).alias("longest"),
+            F.max(amount).alias("highest"),
+            F.sum(F.greatest(amount, F.lit(0.0))).alias("charged"),
+            F.sum(F.greatest(-amount, F.lit(0.0))).alias("refunded"),
+        )
+        .where(F.col("charged") > 0)
+        .select(
+            "subscription_id",
+            "last.customer_id",
+            "last.product_id",
+            term.alias("term_months"),
+            last[START].alias("last_start"),
+            price.alias("price"),
+            F.log(price / first_price).alias("price_change"),
+            (F.datediff(last[START], first[START]) / _DAYS_PER_MONTH).alias("months"),
+            "charged",
+            "refunded",
         )
-        .where(last.isNotNull())
     )
-    started = usable.where(F.col("start_date") <= today)
-    succeeded = (
+
+
+def _histories(
+    started: DataFrame, invoices: DataFrame, schools: DataFrame, today: Column
+) -> DataFrame:
+    """One row per charged subscription: its group, its renewals so far and what became of it."""
+    term = F.col("term_months")
+    successions = (
         with_predecessors(started)
         .groupBy(F.col("predecessor.subscription_id").alias("subscription_id"))
-        .agg(F.lit(True).alias("has_successor"))
-    )
-    fate = (
-        F.when(F.col("has_successor"), "changed")
-        .when(is_cancelled() & (F.col("billed_until_date") <= today), "lost")
-        .otherwise("running")
+        .agg(F.count("*").alias("n_successors"))
     )
-    joined = started.join(billed, "subscription_id").join(succeeded, "subscription_id", "left")
-    term_months = F.greatest(F.round(F.col("term_days") / _DAYS_PER_MONTH), F.lit(1)).cast("int")
-    months = F.datediff(last[START], first[START]) / _DAYS_PER_MONTH
-    return lookup(joined, school_use_cases(schools), ["school_id"], keyed_like=usable).select(
-        last["customer_id"].alias("customer_id"),
-        term_months.alias("term_months"),
-        *[F.coalesce(name, F.lit("")).alias(name) for name in _GROUP[1:]],
-        fate.alias("fate"),
-        F.round(months / term_months).alias("renewals"),
-        last[START].alias("last_start"),
-        last[AMOUNT_USD].cast("double").alias("price"),
-        F.log(last[AMOUNT_USD].cast("double") / first[AMOUNT_USD]).alias("price_change"),
-        months.alias("months"),
-        "charged",
-        "refunded",
+    charged = started.join(_billed_per_subscription(invoices), "subscription_id")
+    joined = charged.join(successions, "subscription_id", "left")
+    months_to_renewal = F.datediff(F.add_months("last_start", term), today) / _DAYS_PER_MONTH
+    changed = F.col("n_successors").isNotNull()
+    ended = is_cancelled() & (F.col("billed_until_date") <= today)
+    # A loss counts once its renewal was due. Those who stay are not seen any earlier either.
+    lost = ended & ~changed & (months_to_renewal <= 0)
+    renewed = F.round(F.col("months") / term)
+    histories = lookup(joined, school_use_cases(schools), ["school_id"], keyed_like=started).select(
+        "customer_id",
+        *_GROUP,
+        renewed.alias("renewed"),
+        (renewed + changed.cast("int")).alias("stayed"),
+        (renewed + (changed | lost).cast("int")).alias("faced"),
+        (~ended & ~changed).alias("is_running"),
+        months_to_renewal.alias("months_to_renewal"),
+        "price",
+        *_MONEY_TALLIES,
     )
+    return histories.fillna("", subset=_GROUP[1:])
 
 
 def _learn_rates(histories: DataFrame) -> DataFrame:
-    """Per group: the chances of a first and of a later renewal, price trend and refund share."""
-    renewals, fate = F.col("renewals"), F.col("fate")
-    has_renewed = (renewals > 0).cast("int")
-    changed, lost = (fate == "changed").cast("int"), (fate == "lost").cast("int")
+    """Per group: each stage's chance of renewal, the usual price, its trend, the share refunded."""
     tallies = histories.groupBy(*_GROUP).agg(
-        F.sum(has_renewed + (1 - has_renewed) * changed).alias("first_kept"),
-        F.sum((1 - has_renewed) * lost).alias("first_lost"),
-        F.sum(has_renewed * (renewals - 1 + changed)).alias("later_kept"),
-        F.sum(has_renewed * lost).alias("later_lost"),
-        *[F.sum(name).alias(name) for name in ("price_change", "months", "charged", "refunded")],
+        *[
+            F.sum(_in_stage(stage, F.lit(0), F.col(outcome))).alias(f"{outcome}_{stage}")
+            for outcome in ("stayed", "faced")
+            for stage in _STAGES
+        ],
+        *[F.sum(name).alias(name) for name in _MONEY_TALLIES],
+        F.sum(F.log("price")).alias("log_price"),
+        F.count("*").alias("n_prices"),
     )
-
-    def of_term(value: Column | str) -> Column:
-        return F.sum(value).over(Window.partitionBy("term_months"))
-
-    def chance(stage: str, fallback: Column) -> Column:
-        kept = F.col(f"{stage}_kept")
-        due = kept + F.col(f"{stage}_lost")
-        overall = (of_term(kept) + 2 * fallback) / (of_term(due) + 2)
-        return (kept + _PRIOR_OBSERVATIONS * overall) / (due + _PRIOR_OBSERVATIONS)
-
-    trend = of_term("price_change") / (of_term("months") + _PRIOR_OBSERVATIONS)
-    steepest = F.lit(_STEEPEST_PRICE_TREND / 12)
-    return tallies.withColumn("first_chance", chance("first", F.lit(0.5))).select(
+    usual_price = F.exp(_pooled("log_price", _PRODUCT) / _pooled("n_prices", _PRODUCT))
+    trend = _mean_towards(F.lit(0.0), "price_change", "months", _TERM)
+    steepest = F.lit(_STEEPEST_PRICE_TREND)
+    refund_share = _pooled("refunded", _TERM) / _pooled("charged", _TERM)
+    return tallies.select(
         *_GROUP,
-        "first_chance",
-        chance("later", F.col("first_chance")).alias("later_chance"),
+        *_chances(),
+        usual_price.alias("usual_price"),
         F.greatest(F.least(trend, steepest), -steepest).alias("monthly_trend"),
-        F.least(of_term("refunded") / of_term("charged"), F.lit(1.0)).alias("refund_share"),
+        F.least(refund_share, F.lit(1.0)).alias("refund_share"),
     )
 
 
-def _expected_billings(today: Column, horizon_months: int) -> Column:
-    """The renewals due within the horizon form a geometric series; this is its sum."""
-    term = F.col("term_months")
-    months_left = horizon_months + F.datediff(today, "last_start") / _DAYS_PER_MONTH
-    due = F.greatest(F.least(F.floor(months_left / term), F.ceil(horizon_months / term)), F.lit(0))
+def _chances() -> list[Column]:
+    """Each stage's chance of renewal. One that nobody has reached takes after the one before."""
+    chances, of_term = [], F.lit(0.5)
+    for stage in _STAGES:
+        tally = f"stayed_{stage}", f"faced_{stage}"
+        of_term = _mean_towards(of_term, *tally, _TERM, weight=2)
+        of_product = _mean_towards(of_term, *tally, _PRODUCT)
+        chances.append(_mean_towards(of_product, *tally, _GROUP).alias(f"chance_{stage}"))
+    return chances
+
+
+def _mean_towards(
+    prior: Column, total: str, count: str, peers: list[str], weight: int = _PRIOR_OBSERVATIONS
+) -> Column:
+    return (_pooled(total, peers) + weight * prior) / (_pooled(count, peers) + weight)
+
+
+def _pooled(tally: str, peers: list[str]) -> Column:
+    return F.sum(tally).over(Window.partitionBy(*peers))
+
+
+def _expected_billings(horizon_months: int) -> Column:
+    """Within a stage the renewals form a geometric series; the stages nest from the last."""
+    term, renewed = F.col("term_months"), F.col("renewed")
+    months_left = horizon_months - F.greatest("months_to_renewal", F.lit(0.0))
+    through = renewed + F.ceil(months_left / term)
     price_step = F.exp(F.col("monthly_trend") * F.least(term, F.lit(horizon_months)))
-    next_chance = F.when(F.col("renewals") == 0, F.col("first_chance")).otherwise(
-        F.col("later_chance")
-    )
-    step = F.col("later_chance") * price_step
-    series = F.coalesce(F.try_divide(1 - step**due, 1 - step), due)
-    return F.col("price") * price_step * (1 - F.col("refund_share")) * next_chance * series
+    terms = F.lit(0.0)
+    for stage in reversed(_STAGES):
+        step, count = F.col(f"chance_{stage}") * price_step, _in_stage(stage, renewed, through)
+        series = F.coalesce(F.try_divide(step * (1 - step**count), 1 - step), count)
+        terms = series + step**count * terms
+    return F.col("price") * terms * (1 - F.col("refund_share"))
+
+
+def _in_stage(stage: int, start: Column, stop: Column) -> Column:
+    """How many of the renewals numbered from ``start`` up to ``stop`` fall in a stage."""
+    low, high = _STAGES[stage]
+    return F.greatest(F.least(stop, F.lit(high)) - F.greatest(start, F.lit(low)), F.lit(0))

@@ -28,15 +28,17 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One build generates more classes than the default cache holds, and a stream repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def get_session(app_name: str = "earnspan", extra: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and the sizing are left to ``spark-submit``."""
-    settings = {**SETTINGS, **(extra or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    """The running session as it is, or else a new one. Its sizing is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(extra or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 @contextmanager

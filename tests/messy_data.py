@@ -18,7 +18,7 @@ BAD_DATES = ["", " ", "n/a", "2024-02-30", "0000-01-01", "2024-1-05", "2024-01-0
 BAD_AMOUNTS = ["", "USD 87.00", "87,00", "1e3", ".5", "5.", "1234567890123456", "٨٧", "87\n", "--1"]
 ODD_AMOUNTS = ["0", "-0.004", "0.005", "-0.005", "+12.345", " 87 ", "0.01", "007.50", "-0.01"]
 PRICES = ["87.00", "87", "34.00", "262.50", "1200.00", "108.75", "65.25", "-87.00", "-20.10"]
-COUNTRIES = ["Arvenia", "arvenia", "Arvenia ", "", "Côte", "Côte", "～", "\U0001f331"]
+COUNTRIES = ["Arvenia", "arvenia", "Arvenia ", "", "C\u00f4te", "Co\u0302te", "\uff5e", "\U0001f331"]
 NAMES = ["Plain", "", "NULL", 'Say "hi", then', "back\\", " padded ", "a\nb", "a\r\nb", "#1", "学舎"]
 
 

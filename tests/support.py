@@ -3,21 +3,35 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import BILLING_TABLES, SCHEMAS
+from earnspan.sources.tables import Table
 
 Record = Mapping[str, Any]
 
+# One valid parent for each of the ids that `invoice` uses.
+SOUND_PARENTS = {
+    "subscriptions": [{"subscription_id": "sub", "school_id": "scl", "status": "active"}],
+    "customers": [{"customer_id": "cus", "country": "Arvenia"}],
+    "schools": [{"school_id": "scl", "use_case": "customer_training"}],
+    "products": [{"product_id": "prd", "billing_frequency": "monthly"}],
+}
+
 
 def arrow_table(table: str, records: Iterable[Record]) -> pa.Table:
     """Records as a source table; columns that a record leaves out are null."""
@@ -32,6 +46,13 @@ def write_sources(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of values under a schema such as ``"id int, day date"``."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def raw_frame(spark: SparkSession, table: str, records: Iterable[Record]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, records), SCHEMAS[table])
 
@@ -58,6 +79,17 @@ def invoice(start: str | None, end: str | None, amount: str | None, **others: An
     }
 
 
+def change(change_id: int, made: str, kind: str, values: Record, received: str = "") -> Record:
+    """An entry of the change log; it arrives at once unless ``received`` says otherwise."""
+    return {
+        **values,
+        "change_id": change_id,
+        "changed_at": datetime.fromisoformat(made),
+        "received_at": datetime.fromisoformat(received or made),
+        "change_type": kind,
+    }
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
@@ -86,6 +118,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows in place of {len(wanted)}"
 
 
+@contextmanager
+def stopping_before_commit(table: Table) -> Iterator[None]:
+    """Expect a job to die after it has written a table's new files but before it commits them."""
+    commit = Table.commit
+
+    def commit_or_stop(self: Table, *arguments: Any) -> None:
+        if self.location == table.location:
+            raise RuntimeError("stopped by the test")
+        commit(self, *arguments)
+
+    with patch.object(Table, "commit", commit_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark chose; after an action on the frame, as adapted while it ran."""
     return frame._jdf.queryExecution().executedPlan().toString()
