@@ -160,6 +160,12 @@ def _compact(options: Namespace) -> None:
     Table(get_session(), options.table).compact()
 
 
+def _unused(options: Namespace) -> None:
+    """List the folders that a stored table no longer needs."""
+    for folder in Table(get_session(), options.table).unused_folders():
+        print(folder)
+
+
 def _show(options: Namespace) -> None:
     """Preview a stored table."""
     Table(get_session(), options.table).read().show(truncate=False)
@@ -223,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder to write the result to")
 
     command("compact", _compact, "table")
+    command("unused", _unused, "table")
     command("show", _show, "table")
     command("list", _list)
     return parser

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.quality.rules import USE_CASES
@@ -16,6 +16,7 @@ _HELD_OUT_DIGITS = ("0", "1", "2")
 # Rarer words are mostly proper names, which say nothing about other schools.
 _LEAST_SHARE_OF_NAMES = 0.001
 _LEAST_NAMES = 5
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def suggest_use_cases(schools: DataFrame) -> DataFrame:
@@ -24,9 +25,11 @@ def suggest_use_cases(schools: DataFrame) -> DataFrame:
     The model is naive Bayes over the words of whole names. A school without a telling word gets
     the most common use case.
     """
-    named = materialize(_distinct_schools(schools), "schools").withColumn(
-        "words", F.regexp_extract_all(_with_filler(F.col("name")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    )
+    # A word that all schools share keeps the vocabulary from ever being empty.
+    text = F.concat_ws(" ", F.lit("0"), "name")
+    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False)
+    named = materialize(_distinct_schools(schools), "schools")
+    named = tokenizer.transform(named.withColumn("text", text))
     known = F.col("known_use_case")
     training = named.where(~F.col("held_out") & known.isNotNull())
     sizes = dict(training.groupBy(known).count().collect())
@@ -56,8 +59,3 @@ def _distinct_schools(schools: DataFrame) -> DataFrame:
         )
         .withColumn("held_out", F.sha2("school_id", 256).substr(1, 1).isin(*_HELD_OUT_DIGITS))
     )
-
-
-def _with_filler(name: Column) -> Column:
-    """The lower-case name with a word that all schools share, so no vocabulary is ever empty."""
-    return F.concat_ws(" ", F.lit("0"), F.lower(name))

@@ -12,7 +12,17 @@ from earnspan.sources.billing import Billing
 
 def value_frequency(rows: DataFrame, column: str) -> DataFrame:
     """Every value of a column, null included, with its ``n_rows``; most frequent first."""
-    return counted(rows, column, name="n_rows").orderBy(F.desc("n_rows"))
+    return most_first(counted(rows, column, name="n_rows"))
+
+
+def most_first(counts: DataFrame) -> DataFrame:
+    """Sort a key and its count by the count, descending.
+
+    Nearly all counts are equal, and a sort gives equal values to one task. Sorting by the key as
+    well spreads them.
+    """
+    key, count = counts.columns
+    return counts.orderBy(F.desc(count), key)
 
 
 def distinct_per_key(rows: DataFrame, key: str, **columns: str) -> DataFrame:

@@ -23,14 +23,14 @@ def products_per_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct products invoiced under each subscription, most first."""
     invoices = read_source(spark, data_dir, "invoices")
     counts = keys.distinct_per_key(invoices, "subscription_id", products="product_id")
-    return counts.orderBy(F.desc("products"))
+    return keys.most_first(counts)
 
 
 def customers_per_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct payers invoiced under each subscription, most first."""
     invoices = read_source(spark, data_dir, "invoices")
     counts = keys.distinct_per_key(invoices, "subscription_id", customers="customer_id")
-    return counts.orderBy(F.desc("customers"))
+    return keys.most_first(counts)
 
 
 def customer_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,12 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.verdicts(_totals(spark, data_dir))
 
 
+def monthly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of the mart against an independent day-by-day sum of the invoices."""
+    billing = Billing.from_folder(spark, data_dir)
+    return reconciliation.monthly_verdicts(compute_mart(billing), billing.invoices)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of all 32 checks on the staged tables and the mart."""
     return full_report(Billing.from_folder(spark, data_dir))

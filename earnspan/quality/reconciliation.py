@@ -11,14 +11,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnspan.functions.calendars import month_of
 from earnspan.functions.money import rounded, rounded_or_zero
 from earnspan.operators.amortize import gives_slices
 from earnspan.operators.rows import computed_once
 from earnspan.quality.rules import RECONCILIATION_TOLERANCE
 from earnspan.revenue.attribution import DIMENSIONS
 from earnspan.revenue.mart import attributed_terms, mart_from_terms
+from earnspan.revenue.recognition import daily_rates
 from earnspan.sources.billing import Billing
 
+_HALF_CENT = Decimal("0.005")
+
 
 def group_totals(mart: DataFrame, terms: DataFrame) -> DataFrame:
     """Set a mart beside weighted, attributed invoices, per use case and country.
@@ -89,3 +93,26 @@ def verdicts(totals: DataFrame, tolerance: Decimal = RECONCILIATION_TOLERANCE) -
         F.coalesce(diff < tolerance, F.lit(False)).alias("check"),
         diff.alias("diff"),
     )
+
+
+def monthly_verdicts(mart: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each month's mart total beside the same month added up day by day from the invoices alone.
+
+    Totals over all months cannot see revenue in the wrong month, nor revenue that a repeated
+    dimension key multiplies on both sides. This comparison sees both, because the daily side is
+    neither sliced nor joined. It leaves out reversed periods, so those that were booked show too.
+    A month ``agrees`` if rounding its cells to cents can explain the ``excess_usd``.
+    """
+    days = daily_rates(invoices).select(month_of("day").alias("month"), "rate")
+    in_mart, by_day = rounded_or_zero(F.sum("mrr_usd")), rounded_or_zero(F.sum("rate"))
+    roundings = F.count("mrr_usd") + 1
+    return (
+        mart.unionByName(days, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            in_mart.alias("mart_usd"),
+            by_day.alias("daily_usd"),
+            (in_mart - by_day).alias("excess_usd"),
+            (F.abs(in_mart - by_day) <= roundings * _HALF_CENT).alias("agrees"),
+        )
+    )

@@ -6,7 +6,7 @@ A report has a row per check: ``table_name``, ``column_name``, ``check_name``, t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +14,27 @@ from pyspark.sql import functions as F
 from earnspan.operators import constraints
 from earnspan.operators.rows import union_all
 from earnspan.quality.reconciliation import group_totals, mismatches
-from earnspan.quality.rules import ACCEPTED, MART, PARENTS, REQUIRED
+from earnspan.quality.rules import MART, REQUIRED, accepted_values, foreign_keys
 from earnspan.revenue.invoices import dated_outside_period
 from earnspan.revenue.mart import attributed_terms, mart_from_terms
 from earnspan.sources.billing import Billing
-from earnspan.sources.schemas import BILLING_TABLES, PRIMARY_KEY
+from earnspan.sources.schemas import PRIMARY_KEY
 from earnspan.sources.scratch import materialize
 
+# A check within a table: the column it concerns and its name.
+Check = tuple[str, str]
+
+_CHECK_KEY = ("table_name", "column_name", "check_name")
+
 
 def source_report(billing: Billing) -> DataFrame:
     """The checks of the five staged tables."""
-    return union_all(part for table in BILLING_TABLES for part in _table_outcomes(billing, table))
+    return _summed(_source_failures(billing))
 
 
 def mart_report(mart: DataFrame, terms: DataFrame) -> DataFrame:
     """The checks of a mart against the `attributed_terms` of the invoices it was built from."""
-    unreconciled = mismatches(group_totals(mart, terms))
-    return _outcomes(MART, mart, _null_counts(MART)).unionByName(
-        _outcomes(MART, unreconciled, {("mrr_usd", "reconciles"): F.count("*")})
-    )
+    return _summed(_mart_failures(mart, terms))
 
 
 def full_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
@@ -41,38 +43,61 @@ def full_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
     if mart is None:
         terms = materialize(terms, "terms")
         mart = materialize(mart_from_terms(terms), "mart")
-    return source_report(billing).unionByName(mart_report(mart, terms))
-
-
-def _table_outcomes(billing: Billing, table: str) -> Iterator[DataFrame]:
-    rows, key = billing[table], PRIMARY_KEY[table]
-    counts = _null_counts(table)
-    for (owner, column), accepted in ACCEPTED.items():
-        if owner == table:
-            unaccepted = F.when(~F.col(column).isin(*accepted), F.col(column))
-            counts[column, "accepted_values"] = F.count_distinct(unaccepted)
-    if table == "invoices":
-        counts["invoice_date", "date_in_period"] = F.count_if(dated_outside_period())
-    yield _outcomes(table, rows, counts)
-    yield _outcomes(table, constraints.repeated_values(rows, key), {(key, "unique"): F.count("*")})
-    for (owner, column), parent in PARENTS.items():
-        if owner == table:
+    return _summed([*_source_failures(billing), *_mart_failures(mart, terms)])
+
+
+def _source_failures(billing: Billing) -> Iterator[DataFrame]:
+    for table, key in PRIMARY_KEY.items():
+        rows = billing[table]
+        conditions = _required_columns(table)
+        if table == "invoices":
+            conditions["invoice_date", "date_in_period"] = dated_outside_period()
+        listings = {(key, "unique"): constraints.repeated_values(rows, key).select(F.lit(1))}
+        for column, accepted in accepted_values(table).items():
+            unaccepted = constraints.unaccepted_values(rows, column, accepted)
+            listings[column, "accepted_values"] = unaccepted.select(F.lit(1))
+        for column, parent in foreign_keys(table).items():
             orphans = constraints.orphan_keys(rows, billing[parent], column)
-            yield _outcomes(table, orphans, {(column, "relationships"): F.sum("n_records")})
+            listings[column, "relationships"] = orphans.select("n_records")
+        yield from _failures(table, rows, conditions, listings)
+
+
+def _mart_failures(mart: DataFrame, terms: DataFrame) -> Iterator[DataFrame]:
+    unreconciled = mismatches(group_totals(mart, terms)).select(F.lit(1))
+    return _failures(MART, mart, _required_columns(MART), {("mrr_usd", "reconciles"): unreconciled})
 
 
-def _null_counts(table: str) -> dict[tuple[str, str], Column]:
-    return {(name, "not_null"): F.count_if(F.isnull(name)) for name in REQUIRED[table]}
+def _required_columns(table: str) -> dict[Check, Column]:
+    return {(name, "not_null"): F.isnull(name) for name in REQUIRED[table]}
+
+
+def _failures(
+    table: str,
+    rows: DataFrame,
+    conditions: Mapping[Check, Column],
+    listings: Mapping[Check, DataFrame],
+) -> Iterator[DataFrame]:
+    """Partial failure counts of a table's checks, with at least one row for each check.
+
+    A check fails once per row that meets its condition, or as often as its listing's only column
+    adds up to.
+    """
+    counts = [*map(F.count_if, conditions.values()), *[F.lit(0)] * len(listings)]
+    labelled = [
+        f"'{table}', '{column}', '{name}', counts[{i}]"
+        for i, (column, name) in enumerate([*conditions, *listings])
+    ]
+    yield rows.agg(F.array(*counts).alias("counts")).selectExpr(
+        f"stack({len(labelled)}, {', '.join(labelled)})"
+    )
+    for (column, name), listing in listings.items():
+        yield listing.select(F.lit(table), F.lit(column), F.lit(name), "*")
 
 
-def _outcomes(table: str, rows: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """Report rows from aggregates over ``rows``, each keyed by its column and check."""
-    counts = rows.agg(F.array(*failures.values()).alias("counts"))
-    checks = ", ".join(
-        f"'{column}', '{check}', coalesce(counts[{i}], 0)"
-        for i, (column, check) in enumerate(failures)
+def _summed(parts: Iterable[DataFrame]) -> DataFrame:
+    return (
+        union_all(part.toDF(*_CHECK_KEY, "failures") for part in parts)
+        .groupBy(*_CHECK_KEY)
+        .agg(F.sum("failures").alias("failures"))
+        .withColumn("passed", F.col("failures") == 0)
     )
-    return counts.selectExpr(
-        f"'{table}' AS table_name",
-        f"stack({len(failures)}, {checks}) AS (column_name, check_name, failures)",
-    ).withColumn("passed", F.col("failures") == 0)

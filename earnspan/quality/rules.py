@@ -58,3 +58,13 @@ RECONCILIATION_TOLERANCE = Decimal("0.10")
 
 # Three years, a leap day included.
 LONGEST_PLAUSIBLE_DAYS = 1096
+
+
+def foreign_keys(table: str) -> dict[str, str]:
+    """A table's foreign keys with their parent tables."""
+    return {column: parent for (owner, column), parent in PARENTS.items() if owner == table}
+
+
+def accepted_values(table: str) -> dict[str, tuple[str, ...]]:
+    """A table's coded columns with their lists."""
+    return {column: values for (owner, column), values in ACCEPTED.items() if owner == table}

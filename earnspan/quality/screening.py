@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from earnspan.operators.constraints import repeated_keys
 from earnspan.operators.joins import flag_matches
-from earnspan.quality.rules import ACCEPTED, PARENTS, REQUIRED
+from earnspan.quality.rules import REQUIRED, accepted_values, foreign_keys
 from earnspan.revenue.invoices import dated_outside_period, runs_forward
+from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import INVOICE_COLUMNS, PRIMARY_KEY
 from earnspan.sources.scratch import materialize
@@ -18,7 +19,7 @@ from earnspan.sources.staging import stage
 
 ACCEPTED_OUTCOME = "accepted"
 
-_PARENTS_FIRST = ("schools", "products", "customers", "subscriptions", "invoices")
+_GENERATIONS = (("schools", "products", "customers"), ("subscriptions",), ("invoices",))
 
 
 @dataclass(frozen=True)
@@ -37,41 +38,48 @@ def screen_sources(billing: Billing) -> Screening:
     """
     kept: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
-    for table in _PARENTS_FIRST:
-        judged = materialize(_judge_rows(table, billing[table], kept), table)
-        reasons = F.col("reasons")
-        kept[table] = judged.where(reasons == "").drop("reasons")
-        quarantined[table] = judged.where(reasons != "").withColumn("reasons", F.split(reasons, ","))
+    reasons = F.col("reasons")
+
+    def judge(table: str) -> DataFrame:
+        return materialize(_judge_rows(table, billing[table], kept), table)
+
+    for generation in _GENERATIONS:
+        for table, rows in side_by_side(billing.invoices.sparkSession, judge, generation).items():
+            kept[table] = rows.where(reasons == "").drop("reasons")
+            rejected = rows.where(reasons != "")
+            quarantined[table] = rejected.withColumn("reasons", F.split(reasons, ","))
     return Screening(billing.replacing(**kept), quarantined)
 
 
 def judge_arrivals(raw_invoices: DataFrame, billing: Billing) -> DataFrame:
     """Type newly arrived invoices and give each the first ``outcome`` that applies.
 
-    Only rules that a row can break on its own are used, so arrival order does not matter. The
-    delivered text stays in the struct ``raw``.
+    Only rules that a row can break on its own are used, so arrival order does not matter. A row
+    that is not accepted keeps its delivered text in the struct ``raw``.
     """
-    typed = stage(raw_invoices.withColumn("raw", F.struct(*INVOICE_COLUMNS)))
     outcome = F.when(F.greatest(*map(F.isnull, REQUIRED["invoices"])), "missing_value")
-    rows = typed
-    for key, parent in _parents_of("invoices").items():
-        rows = flag_matches(rows, billing[parent], key, f"_known_{key}", keyed_like=typed)
+    rows = raw_invoices
+    for key, parent in foreign_keys("invoices").items():
+        rows = flag_matches(rows, billing[parent], key, f"_known_{key}", keyed_like=raw_invoices)
         outcome = outcome.when(~F.col(f"_known_{key}"), f"unknown_{key.removesuffix('_id')}")
     outcome = (
         outcome.when(~runs_forward(), "reversed_period")
         .when(dated_outside_period(), "date_outside_period")
         .otherwise(ACCEPTED_OUTCOME)
     )
-    return rows.select(*INVOICE_COLUMNS, "raw", outcome.alias("outcome"))
+    return (
+        stage(rows.withColumn("raw", F.struct(*INVOICE_COLUMNS)))
+        .select(*INVOICE_COLUMNS, "raw", outcome.alias("outcome"))
+        .withColumn("raw", F.when(F.col("outcome") != ACCEPTED_OUTCOME, F.col("raw")))
+    )
 
 
 def _judge_rows(table: str, staged: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows of a table with the rules they break, joined by commas, in ``reasons``."""
     key = PRIMARY_KEY[table]
     broken: dict[str, Column] = {f"missing_{name}": F.isnull(name) for name in REQUIRED[table]}
-    for (owner, column), accepted in ACCEPTED.items():
-        if owner == table:
-            broken[f"unaccepted_{column}"] = ~F.col(column).isin(*accepted)
+    for column, accepted in accepted_values(table).items():
+        broken[f"unaccepted_{column}"] = ~F.col(column).isin(*accepted)
     if table == "invoices":
         broken["reversed_period"] = ~runs_forward()
         broken["date_outside_period"] = dated_outside_period()
@@ -79,13 +87,9 @@ def _judge_rows(table: str, staged: DataFrame, kept: dict[str, DataFrame]) -> Da
     rows = staged.distinct()
     rows = flag_matches(rows, repeated_keys(rows, [key]), key, "_shared", keyed_like=staged)
     broken[f"conflicting_{key}"] = F.col("_shared")
-    for column, parent in _parents_of(table).items():
+    for column, parent in foreign_keys(table).items():
         rows = flag_matches(rows, kept[parent], column, f"_kept_{column}", keyed_like=staged)
         broken[f"orphaned_{column}"] = F.col(column).isNotNull() & ~F.col(f"_kept_{column}")
 
     reasons = F.concat_ws(",", *[F.when(is_broken, name) for name, is_broken in broken.items()])
     return rows.select(*staged.columns, reasons.alias("reasons"))
-
-
-def _parents_of(table: str) -> dict[str, str]:
-    return {key: parent for (owner, key), parent in PARENTS.items() if owner == table}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from earnspan.quality.rules import ACCEPTED, PARENTS, REQUIRED
-from earnspan.revenue.sql import ATTRIBUTED, MART, attributed, cents_or_zero, mart_of
+from earnspan.revenue.sql import ATTRIBUTED, DAILY_RATES, MART, attributed, cents_or_zero, mart_of
 from earnspan.sources.schemas import PRIMARY_KEY
 from earnspan.sources.sql import INVOICES, STAGED, typed_amount, typed_date
 
@@ -159,6 +159,15 @@ CHECK_RECONCILIATION_STRICT = f"""
         AND invoiced.country IS NOT DISTINCT FROM earned.country
     WHERE n_cells IS NULL OR diff >= 0.1"""
 
+MONTHLY_RECONCILIATION = f"""
+    SELECT month, {cents_or_zero("cells")} AS mart_usd, {cents_or_zero("days")} AS daily_usd,
+        mart_usd - daily_usd AS excess_usd,
+        200 * abs(excess_usd) <= 1 + coalesce(n_cells, 0) AS agrees
+    FROM (SELECT month, sum(mrr_usd) AS cells, count(mrr_usd) AS n_cells FROM {MART} GROUP BY ALL)
+    NATURAL FULL JOIN (
+        SELECT date_trunc('month', day)::DATE AS month, sum(rate) AS days
+        FROM ({DAILY_RATES}) GROUP BY ALL)"""
+
 CHECK_BILLING_PERIODS = f"""
     SELECT invoice_id, CASE
             WHEN billing_days IS NULL THEN 'missing_date'

@@ -12,44 +12,37 @@ from pyspark.sql import functions as F
 
 from earnspan.functions.calendars import days_through
 from earnspan.operators.joins import lookup
+from earnspan.operators.rows import with_each
 from earnspan.revenue.invoices import AMOUNT_USD, END, START
 from earnspan.sources.billing import Billing
 
 DIMENSIONS = ("use_case", "country")
 
 
-def enrich(billing: Billing) -> DataFrame:
-    """One row per invoice and combination of matches, with its period's length in days."""
-    invoices = billing.invoices.select(
-        "invoice_id", "customer_id", "subscription_id", AMOUNT_USD, START, END
-    )
-    use_cases = lookup(
-        billing.subscriptions.select("subscription_id", "school_id"),
-        billing.schools.select("school_id", "use_case"),
-        ["school_id"],
-    ).drop("school_id")
-    countries = billing.customers.select("customer_id", "country")
-    return _join_dimensions(invoices, use_cases, countries).select(
-        "invoice_id",
-        AMOUNT_USD,
-        START,
-        END,
-        days_through(START, END).alias("billing_days"),
-        "country",
-        "use_case",
-    )
-
-
 def attribute(invoices: DataFrame, billing: Billing) -> DataFrame:
     """Replace ``customer_id`` and ``subscription_id`` by the dimensions and a ``weight``.
 
-    The weight counts the rows that `enrich` would produce. Totals need no more than that, and a
-    key that repeats on both sides then costs a multiplication, not a row per pair.
+    The weight counts the combinations of dimension rows that give the invoice these values. The
+    dimensions are counted before they are joined, so a key that repeats on both sides costs a
+    multiplication and not a row per pair. Schools are joined to subscriptions first, which saves
+    the invoices a shuffle.
     """
     countries = counted(billing.customers, "customer_id", "country", name="n_customers")
-    joined = _join_dimensions(invoices, subscription_use_cases(billing), countries)
-    weight = matches("n_subscriptions") * matches("n_customers")
-    return joined.withColumn("weight", weight).drop("n_subscriptions", "n_customers")
+    with_use_case = lookup(invoices, subscription_use_cases(billing), ["subscription_id"])
+    return (
+        lookup(with_use_case.drop("subscription_id"), countries, ["customer_id"], keyed_like=invoices)
+        .withColumn("weight", matches("n_subscriptions") * matches("n_customers"))
+        .drop("customer_id", "n_subscriptions", "n_customers")
+    )
+
+
+def enrich(billing: Billing) -> DataFrame:
+    """One row per invoice and combination of matches, with its period's length in days."""
+    kept = ("invoice_id", AMOUNT_USD, START, END)
+    weighted = attribute(billing.invoices.select(*kept, "customer_id", "subscription_id"), billing)
+    return with_each(weighted, "_copy", F.sequence(F.lit(1), "weight")).select(
+        *kept, days_through(START, END).alias("billing_days"), "country", "use_case"
+    )
 
 
 def subscription_use_cases(billing: Billing) -> DataFrame:
@@ -78,9 +71,3 @@ def counted(dimension: DataFrame, *columns: str, name: str) -> DataFrame:
 def matches(name: str) -> Column:
     """How many rows a left join to a `counted` dimension stands for: 1 without a match."""
     return F.coalesce(name, F.lit(1))
-
-
-def _join_dimensions(invoices: DataFrame, use_cases: DataFrame, countries: DataFrame) -> DataFrame:
-    with_use_case = lookup(invoices, use_cases, ["subscription_id"]).drop("subscription_id")
-    with_both = lookup(with_use_case, countries, ["customer_id"], keyed_like=invoices)
-    return with_both.drop("customer_id")

@@ -5,25 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.operators.intervals import overlap_join
 from earnspan.operators.rows import computed_once
 from earnspan.revenue import recognition, trends
 from earnspan.revenue.attribution import enrich
 from earnspan.revenue.invoices import END, START
 from earnspan.revenue.mart import compute_mart, spanned_months
-from earnspan.sources.billing import Billing, read_staged
+from earnspan.sources.billing import Billing, read_staged, read_tallied
 from earnspan.sources.scratch import materialize
 
 
 def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time axis for reports: every month that the billing periods span."""
-    return spanned_months(read_staged(spark, data_dir, "invoices"))
+    return spanned_months(read_tallied(spark, data_dir, "invoices", START, END))
 
 
 def month_overlap_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each invoice with the rows of a calendar table, here the month spine, it overlaps."""
     invoices = read_staged(spark, data_dir, "invoices").select("invoice_id", START, END)
-    spine = spanned_months(invoices).select(
+    spine = month_spine(spark, data_dir).select(
         F.col("month").alias("period_start"), F.last_day("month").alias("period_end")
     )
     pairs = overlap_join(computed_once(invoices), START, END, materialize(spine, "spine"))
@@ -37,8 +38,8 @@ def enrich_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mrr_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR per month and product, labelled with the billing frequency."""
-    billing = Billing.from_folder(spark, data_dir)
-    return recognition.product_revenue(billing.invoices, billing.products)
+    products = read_staged(spark, data_dir, "products")
+    return recognition.product_revenue(_terms(spark, data_dir, "product_id"), products)
 
 
 def mrr_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +59,23 @@ def credit_note_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the month it was billed in and the month it is earned in."""
-    return recognition.waterfall(read_staged(spark, data_dir, "invoices"))
+    return recognition.waterfall(_terms(spark, data_dir, "invoice_date"))
 
 
 def deferred_revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billings, earned revenue and the deferred and accrued balances, month by month."""
-    return recognition.rollforward(read_staged(spark, data_dir, "invoices"))
+    return recognition.rollforward(_terms(spark, data_dir, "invoice_date"))
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day: a run rate that the lengths of months do not distort."""
-    return recognition.daily_run_rate(read_staged(spark, data_dir, "invoices"))
+    return recognition.daily_run_rate(_terms(spark, data_dir))
 
 
 def revenue_by_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per 4-4-5 fiscal period in place of calendar months."""
-    invoices = read_staged(spark, data_dir, "invoices")
-    return recognition.period_revenue(invoices, recognition.FISCAL_CALENDAR)
+    return recognition.period_revenue(_terms(spark, data_dir), recognition.FISCAL_CALENDAR)
+
+
+def _terms(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return read_tallied(spark, data_dir, "invoices", *keys, *INVOICE_TERMS)

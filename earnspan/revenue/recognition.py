@@ -1,4 +1,7 @@
-"""Earned revenue cut in other ways than the mart: by product, by billing month, by day."""
+"""Earned revenue cut in other ways than the mart: by product, by billing month, by day.
+
+Invoices may come with a ``weight`` that says how many rows each stands for.
+"""
 
 from __future__ import annotations
 
@@ -105,18 +108,23 @@ def rollforward(invoices: DataFrame) -> DataFrame:
     )
 
 
-def daily_run_rate(invoices: DataFrame) -> DataFrame:
-    """The revenue earned on each day, found from where daily rates start and stop."""
+def daily_rates(invoices: DataFrame) -> DataFrame:
+    """Each ``day``'s ``n_invoices`` and unrounded ``rate``, from where daily rates start and stop."""
     weight = F.col("weight")
     rate = prorate(to_cents(F.col(AMOUNT_USD)), F.lit(1), days_through(START, END))
-    rates = tally_terms(priced_periods(invoices)).withColumn("rate", times(rate, weight))
-    runs = sweep(rates, [], START, END, {"n_invoices": weight, "rate": F.col("rate")})
-    return each_day(runs).select("day", "n_invoices", rounded(F.col("rate")).alias("revenue_usd"))
+    rates = priced_periods(tally_terms(invoices), "weight").withColumn("rate", times(rate, weight))
+    return each_day(sweep(rates, [], START, END, {"n_invoices": weight, "rate": F.col("rate")}))
+
+
+def daily_run_rate(invoices: DataFrame) -> DataFrame:
+    """The revenue earned on each day, uncovered days between the first and the last included."""
+    revenue = rounded(F.col("rate")).alias("revenue_usd")
+    return daily_rates(invoices).select("day", "n_invoices", revenue)
 
 
 def period_revenue(invoices: DataFrame, calendar: Calendar) -> DataFrame:
     """The revenue earned in each period of a calendar that the caller supplies."""
-    totals = amortized_totals(tally_terms(priced_periods(invoices)), calendar=calendar)
+    totals = amortized_totals(priced_periods(tally_terms(invoices), "weight"), calendar=calendar)
     next_start = calendar.first_day(calendar.number(F.col("period_start")) + 1)
     return totals.select(
         "period_start",

@@ -159,17 +159,20 @@ DEFERRED_REVENUE_ROLLFORWARD = f"""
          WHERE earned_month <= month AND billed_month > month) AS accrued_usd
     FROM (SELECT {months_through("earliest", "latest")} AS month FROM bounds)"""
 
-DAILY_REVENUE = f"""
+DAILY_RATES = f"""
     WITH rated AS MATERIALIZED (
         SELECT billing_start_date AS first_day, billing_end_date AS final_day,
             {prorated("1", "billing_end_date - billing_start_date + 1")} AS rate
         FROM {PRICED_PERIODS})
-    SELECT day, count(rate) AS n_invoices, {cents_or_zero("sum(rate)")} AS revenue_usd
+    SELECT day, count(rate) AS n_invoices, sum(rate) AS rate
     FROM (
         SELECT {days_through("first_day", "final_day")} AS day, rate FROM rated
         UNION ALL SELECT {days_through("min(first_day)", "max(final_day)")}, NULL FROM rated)
     GROUP BY day"""
 
+DAILY_REVENUE = f"""
+    SELECT day, n_invoices, {cents_or_zero("rate")} AS revenue_usd FROM ({DAILY_RATES})"""
+
 REVENUE_BY_FISCAL_PERIOD = f"""
     WITH days AS (
         SELECT *, ((day - DATE '2023-01-02') % 91 + 91) % 91 AS day_of_quarter

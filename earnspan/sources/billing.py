@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earnspan.sources.files import Location
 from earnspan.sources.schemas import BILLING_TABLES, SCHEMAS
@@ -22,6 +23,16 @@ def read_staged(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stage(read_source(spark, data_dir, table))
 
 
+def read_tallied(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """The distinct ``columns`` of a source table, typed, with their number of rows as ``weight``.
+
+    Counting text is cheaper than parsing it, and dates and prices repeat endlessly. So where no
+    id is needed, each distinct combination is parsed only once.
+    """
+    raw = read_source(spark, data_dir, table)
+    return stage(raw.groupBy(*columns).agg(F.count("*").alias("weight")))
+
+
 class Billing:
     """The five staged billing tables. Each is opened when it is first used."""
 

@@ -27,6 +27,9 @@ class Location:
         content = self._files.getContentSummary(self._path)
         return f"{self}@{status.getModificationTime()}:{content.getLength()}:{content.getFileCount()}"
 
+    def child_names(self) -> list[str]:
+        return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
+
     def last_match(self, pattern: str) -> Location | None:
         """The child that matches a glob pattern and sorts last, if any does."""
         matches = self._files.globStatus((self / pattern)._path)

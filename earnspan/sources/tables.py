@@ -7,8 +7,8 @@ folders is added afterwards::
     <table>/data/<id>/part-*.parquet
     <table>/commits/0000000002.json
 
-A folder that no record names is never read. Nothing is ever deleted; expiring old folders is left
-to the storage's retention rules. A table must have one writer at a time.
+A folder that no record names is never read. Nothing is ever deleted here: `Table.unused_folders`
+says what an operator may expire. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -101,6 +101,13 @@ class Table:
         """Rewrite the table into one folder of well-sized files, after many small appends."""
         self.replace(self.read().hint("rebalance"), **self.last_commit().notes)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and unfinished writes, a running one included."""
+        commit = self.last_commit()
+        names = Location(self.spark, f"{self.location}/data").child_names()
+        unused = {f"data/{name}" for name in names}.difference(commit.folders if commit else ())
+        return [f"{self.location}/{folder}" for folder in sorted(unused)]
+
     def write_folder(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which stays invisible until a commit names it."""
         folder = f"data/{uuid4().hex}"

@@ -65,7 +65,9 @@ class TestTable:
             table.append(spark.range(batch, batch + 1), batch=batch)
         table.compact()
         assert (ids(table), table.note("batch")) == ([0, 1, 2], 2)
-        assert len(table.read().inputFiles()) == 1
+        (file,) = table.read().inputFiles()
+        unused = table.unused_folders()
+        assert len(unused) == 3 and not any(folder in file for folder in unused)
 
     def test_rows_of_another_schema_cannot_be_appended(self, spark, warehouse):
         warehouse["numbers"].append(spark.range(1))
@@ -111,7 +113,7 @@ class TestCsv:
 
     def test_all_text_but_the_empty_string_survives(self, spark, messy, tmp_path, warehouse):
         # Made-up names that are awkward for CSV.
-        names = ["\r", "\n", "a\r", '"', '""', '\\"', ",", " ", "\t", "﻿a", "a\0b", "x" * 50_000]
+        names = ["\r", "\n", "a\r", '"', '""', '\\"', ",", " ", "\t", "\ufeffa", "a\0b", "x" * 50_000]
         tables = {**messy, "schools": [dict.fromkeys(COLUMNS["schools"], name) for name in names]}
         export_csv(spark, write_sources(tmp_path / "data", **tables), str(tmp_path / "csv"))
         loaded = load_csv_exports(str(tmp_path / "csv"), warehouse)
