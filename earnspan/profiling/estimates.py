@@ -20,7 +20,6 @@ from earnspan.sources.billing import Billing
 _REGISTER_BITS = 14
 # Quantile sketches of this size are off by under 0.15% of the ranks, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 2000
-# The sketches of all tasks are merged in this many groups before one task merges those.
 _MERGE_GROUPS = 256
 
 
@@ -64,11 +63,15 @@ def amount_percentiles(invoices: DataFrame, percents: Sequence[int] = (10, 50, 9
     """
     charged = positive_amounts(invoices, "product_id", F.year("invoice_date").alias("year"))
     sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount_usd")), _QUANTILE_SKETCH_SIZE)
-    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([p / 100 for p in percents]))
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit([p / 100 for p in percents]))
     return (
         charged.where(F.col("year").isNotNull())
+        .transform(_with_merge_group)
+        .groupBy("product_id", "year", "merge_group")
+        .agg(F.count("*").alias("n_invoices"), sketch.alias("sketch"))
         .groupBy("product_id", "year")
-        .agg(F.count("*").alias("n_invoices"), quantiles.alias("cents"))
+        .agg(F.sum("n_invoices").alias("n_invoices"), quantiles.alias("cents"))
         .withColumns({f"p{p}_usd": from_cents(F.col("cents")[i]) for i, p in enumerate(percents)})
         .drop("cents")
     )
@@ -87,8 +90,8 @@ def frequent_values(
     tracked = max(most, math.ceil(7 / error))
     partial = (
         rows.where(F.col(column).isNotNull())
-        .select(column, F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group"))
-        .groupBy("group")
+        .transform(_with_merge_group)
+        .groupBy("merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"),
             F.count("*").alias("n_rows"),
@@ -102,3 +105,8 @@ def frequent_values(
         .select(F.inline("top").alias(column, "n_rows"), "total_rows")
         .where(F.col("n_rows") >= F.col("total_rows") * (share - error / 2))
     )
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Deal the tasks into groups, so that no single task merges a sketch from every one of them."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from earnspan.session import get_session, session_settings
 from earnspan.sources.tables import Warehouse
 from tests.messy_data import messy_tables
-from tests.support import write_sources
+from tests.support import AS_ON_A_CLUSTER, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -63,10 +63,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Plan as for tables too large to broadcast or to fit in one shuffle partition."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield

@@ -24,6 +24,12 @@ from earnspan.sources.tables import Table
 
 Record = Mapping[str, Any]
 
+# Plan as for tables too large to broadcast or to fit in one shuffle partition.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 # One valid parent for each of the ids that `invoice` uses.
 SOUND_PARENTS = {
     "subscriptions": [{"subscription_id": "sub", "school_id": "scl", "status": "active"}],

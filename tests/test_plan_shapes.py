@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_scans_read_only_the_columns_that_are_used(final_plan):
 
 
 def test_a_filter_on_parsed_values_does_not_parse_them_again(final_plan):
-    assert final_plan("daily_revenue").count("RLIKE") == 3
+    assert final_plan("active_customers_daily").count("RLIKE") == 3
 
 
 def test_a_filter_on_ids_reaches_the_scan(final_plan):
@@ -56,6 +57,12 @@ def test_two_uses_of_the_invoices_share_one_scan(final_plan, as_on_a_cluster, na
     assert len(re.findall(r"FileScan parquet \[[^\]]*amount_usd", final_plan(name))) == 1
 
 
+@pytest.mark.parametrize("name", ["key_frequency", "customers_per_subscription"])
+def test_a_sort_by_mostly_equal_counts_is_spread(spark, messy_dir, as_on_a_cluster, name):
+    rows = QUERIES[name](spark, messy_dir).selectExpr("spark_partition_id()").collect()
+    assert max(Counter(rows).values()) < len(rows) / 4
+
+
 @pytest.mark.parametrize("name", ["top_customers_by_month", "audit_sample"])
 def test_top_rows_are_chosen_before_the_shuffle(final_plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(name))

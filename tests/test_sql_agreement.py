@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from earnspan.catalog import named_queries
-from tests.support import assert_same_rows, physical_plan, run_sql
+from earnspan.session import session_settings
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, physical_plan, run_sql
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -18,43 +22,47 @@ STATEMENTS = {
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
-# Queries that aggregate globally, loop or read back what they stored, where no rows is a case apart.
-SENSITIVE_TO_EMPTINESS = (
-    "publish_staging_views",
-    "month_spine",
-    "mrr_by_use_case",
-    "quality_report",
-    "join_coverage",
-    "source_profile",
-    "daily_revenue",
-    "revenue_concentration",
-    "billing_account_groups",
-    "subscription_lineage",
-    "subscription_survival",
-    "append_invoice_files",
-    "incremental_mart_refresh",
-    "stream_mrr_mart",
-    "stream_change_activity",
-)
 
+class Outcome(NamedTuple):
+    found: pa.Table
+    expected: pa.Table
+    plan: str
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_on_the_sample_data(spark, sample_data, name):
-    data_dir = str(sample_data / "sf0.001")
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
 
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def data_set(request) -> str:
+    return request.param
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_agrees_on_messy_data_without_broadcasts(spark, messy_dir, as_on_a_cluster, name):
-    result, expected = QUERIES[name](spark, messy_dir), run_sql(messy_dir, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    assert not [name for name in UNSCALABLE_OPERATORS if name in physical_plan(result)]
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_set, sample_data, messy_dir, empty_dir):
+    """The selected queries under way, a few at a time since each leaves most cores idle.
+
+    The messy tables are planned as if they were too large to broadcast.
+    """
+    folders = {"sample": str(sample_data / "sf0.001"), "messy": messy_dir, "empty": empty_dir}
+    data_dir, settings = folders[data_set], AS_ON_A_CLUSTER if data_set == "messy" else {}
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_agrees_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(empty_dir, STATEMENTS[name]))
+    def run(name: str) -> Outcome:
+        with session_settings(sessions[name], settings):
+            result = QUERIES[name](sessions[name], data_dir)
+            found = result.toArrow()
+        return Outcome(found, run_sql(data_dir, STATEMENTS[name]), physical_plan(result))
+
+    selected = {item.name for item in request.session.items}
+    names = [name for name in STATEMENTS if f"test_agrees[{data_set}-{name}]" in selected]
+    sessions = {name: spark.newSession() for name in names}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_agrees(outcomes, data_set, name):
+    found, expected, plan = outcomes[name].result()
+    assert_same_rows(found, expected)
+    assert expected.num_rows > 0 or data_set != "messy"
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
 @pytest.mark.parametrize(
