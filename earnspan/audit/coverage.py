@@ -42,8 +42,8 @@ def unbilled_runs(usable: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def double_billed_runs(invoices: DataFrame) -> DataFrame:
     """The longest runs of days for which a subscription has two or more distinct charges."""
-    distinct = charges(invoices, "invoice_id", "customer_id", "product_id", "invoice_date").distinct()
-    runs = sweep(distinct, ["subscription_id"], START, END, {"depth": F.lit(1)})
+    charged = charges(invoices, "invoice_id", "customer_id", "product_id", "invoice_date")
+    runs = sweep(charged.distinct(), ["subscription_id"], START, END, {"depth": F.lit(1)})
     # Runs adjoin, so overlaps belong together until a run with less than two charges parts them.
     partings = F.count_if(F.col("depth") < 2).over(
         Window.partitionBy("subscription_id").orderBy("first_day")

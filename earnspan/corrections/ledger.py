@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from earnspan.functions.money import rounded_or_zero
 from earnspan.operators.amortize import INVOICE_TERMS, tally_terms
 from earnspan.operators.joins import lookup
 from earnspan.operators.rows import last_per_key
-from earnspan.revenue.attribution import DIMENSIONS, attribute
+from earnspan.revenue.attribution import DIMENSIONS, Attribution
 from earnspan.revenue.totals import add_to_totals
 from earnspan.sources.billing import Billing
 from earnspan.sources.scratch import materialized
@@ -96,4 +98,8 @@ class RevenueLedger:
         columns = ("invoice_id", *carried, *INVOICE_TERMS)
         if not self._keys:
             return invoices.select(*columns, F.lit(1).cast("long").alias("weight"))
-        return attribute(invoices.select(*columns, "customer_id", "subscription_id"), self._billing)
+        return self._attribution.apply(invoices, *columns)
+
+    @cached_property
+    def _attribution(self) -> Attribution:
+        return Attribution.of(self._billing).stored()

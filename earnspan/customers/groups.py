@@ -9,15 +9,21 @@ from earnspan.customers.levels import net_billings
 from earnspan.functions.money import rounded_or_zero
 from earnspan.operators.graph import connected_components
 from earnspan.operators.joins import lookup
+from earnspan.revenue.invoices import AMOUNT_USD
+from earnspan.sources.scratch import materialize
 
 
 def account_groups(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Every invoiced customer with its group's least id, size and net billings."""
-    labels = connected_components(_shared_school_links(invoices, subscriptions)).toDF(
-        "customer_id", "group_id"
+    named = invoices.where(F.col("customer_id").isNotNull())
+    payers = materialize(
+        named.groupBy("subscription_id", "customer_id").agg(F.sum(AMOUNT_USD).alias(AMOUNT_USD)),
+        "payers",
     )
+    links = _shared_school_links(payers.drop(AMOUNT_USD), subscriptions)
+    labels = connected_components(links).toDF("customer_id", "group_id")
     members = (
-        net_billings(invoices)
+        net_billings(payers)
         .join(labels, "customer_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "customer_id"))
     )
@@ -29,22 +35,23 @@ def account_groups(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _shared_school_links(invoices: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def _shared_school_links(payers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Edges that connect the payers of each school, without an edge for every pair of them.
 
     The payers of a subscription are linked to its least payer, and the least payers of a school's
     subscriptions to the least of those.
     """
-    payers = invoices.select("subscription_id", "customer_id").dropna().distinct()
-    leads = payers.groupBy("subscription_id").agg(F.min("customer_id").alias("lead"))
+    leads = payers.groupBy("subscription_id").agg(
+        F.min("customer_id").alias("lead"), (F.count("*") > 1).alias("is_shared")
+    )
     served = subscriptions.select("subscription_id", "school_id").dropna()
-    paid_for = lookup(served, leads, ["subscription_id"], "inner")
+    paid_for = materialize(lookup(served, leads, ["subscription_id"], "inner"), "paid-for")
 
-    subscription_leads = paid_for.select("subscription_id", "lead").distinct()
+    subscription_leads = paid_for.where("is_shared").select("subscription_id", "lead").distinct()
     school_leads = paid_for.groupBy("school_id").agg(F.min("lead").alias("customer_id"))
     edges = [
-        lookup(payers, subscription_leads, ["subscription_id"], "inner", keyed_like=invoices),
-        lookup(paid_for, school_leads, ["school_id"], "inner", keyed_like=served),
+        lookup(payers, subscription_leads, ["subscription_id"], "inner"),
+        lookup(paid_for, school_leads, ["school_id"], "inner"),
     ]
     first, second = (part.selectExpr("customer_id AS a", "lead AS b") for part in edges)
     return first.unionByName(second)

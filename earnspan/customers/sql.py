@@ -103,7 +103,8 @@ ACTIVE_CUSTOMERS_DAILY = f"""
 
 BILLING_ACCOUNT_GROUPS = f"""
     WITH RECURSIVE pays AS MATERIALIZED (
-        SELECT DISTINCT customer_id, school_id FROM invoices JOIN subscriptions USING (subscription_id)
+        SELECT DISTINCT customer_id, school_id
+        FROM invoices JOIN subscriptions USING (subscription_id)
         WHERE customer_id IS NOT NULL AND school_id IS NOT NULL
     ), billed AS MATERIALIZED (
         SELECT customer_id, {cents_or_zero("sum(amount_usd)")} AS net_usd

@@ -72,7 +72,7 @@ def _measure(billing: Billing) -> DataFrame:
 
 
 def _bin(aspect: str) -> Column:
-    """Bins that widen geometrically on both sides of zero, so any value needs only a few hundred."""
+    """Bins that widen geometrically on both sides of zero, so a few hundred hold any value."""
     column, factor = _ASPECTS[aspect]
     value = F.col(column).cast("double")
     number = F.signum(value) * F.ceil(F.log(factor, F.abs(value) + 1))

@@ -43,7 +43,7 @@ def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> Data
             F.array(*actual).alias("actual"),
         )
         .where(offset <= 0)
-        .select(*DIMENSIONS, "actual", rates[_TREND_MONTHS].alias("level"), median_step.alias("step"))
+        .withColumns({"level": rates[_TREND_MONTHS], "step": median_step})
     )
 
     level, ahead = F.col("level"), F.col("ahead")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.operators.joins import lookup
-from earnspan.operators.rows import with_each
+from earnspan.operators.joins import flag_matches, lookup
+from earnspan.operators.rows import computed_once, with_each
+from earnspan.sources.scratch import materialize
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -58,3 +59,17 @@ def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         .where(~F.col("_defined"))
         .drop("_defined")
     )
+
+
+def distinct_with_conflicts(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """The distinct rows, with ``flag`` set where differing rows share a non-null ``key``.
+
+    A row whose key occurs once is neither a copy nor in conflict. The key column alone shows
+    which those are, and only the few others are compared in full.
+    """
+    repeated = materialize(repeated_keys(rows, [key]).select(key), "repeated-keys")
+    marked = computed_once(flag_matches(rows, repeated, key, flag))
+    in_doubt = F.col(flag) | F.col(key).isNull()
+    doubtful = computed_once(marked.where(in_doubt).drop(flag).distinct())
+    judged = flag_matches(doubtful, repeated_keys(doubtful, [key]), key, flag, keyed_like=rows)
+    return marked.where(~in_doubt).unionByName(judged)

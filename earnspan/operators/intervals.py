@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnspan.functions.calendars import MONTHS, periods_through
+from earnspan.functions.calendars import MONTHS, month_of, periods_through
 from earnspan.operators.joins import lookup
 from earnspan.operators.rows import with_each
 
@@ -117,23 +117,34 @@ def best_covering(
 
     Returns the key, the day and ``best``; days that no interval of the key holds have no row.
 
-    Intervals are cut at month ends and reduced to the best one per distinct piece. A key has at
-    most 496 pieces and 31 days in a month, so even its billionth row adds no comparisons.
+    The days asked for in a key's month form one bit mask, and a key's masks one map, so an
+    interval meets a single row however many points there are. Intervals that hold the same of
+    those days are then reduced to their best, which leaves at most 496 rows per key and month.
     """
-    wanted = points.groupBy(key, MONTHS.number(F.col(day)).alias("_month")).agg(
-        F.sort_array(F.collect_set(day)).alias("_days")
+    month = F.col("month")
+    wanted = (
+        points.where(F.col(day).isNotNull())
+        .groupBy(key, month_of(day).alias("month"))
+        .agg(F.bit_or(_day_bit(F.col(day))).alias("_days"))
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct(month, "_days"))).alias("_masks"))
     )
-    pieces = with_each(
-        intervals.select(key, first, last, rank.alias("best")),
-        "_month",
-        periods_through(F.col(first), F.col(last)),
+    asked = lookup(intervals.select(key, first, last, rank.alias("best")), wanted, [key], "inner")
+    span = 2 * _day_bit(F.least(last, F.last_day(month))) - _day_bit(F.greatest(first, month))
+    held = (
+        each_month(asked, F.col(first), F.col(last))
+        .withColumn("_days", F.col("_masks")[month].bitwiseAND(span))
+        .where(F.col("_days") != 0)
+        .groupBy(key, month, "_days")
+        .agg(F.min("best").alias("best"))
     )
-    held = F.filter("_days", lambda point: point.between(F.col(first), F.col(last)))
     return (
-        lookup(pieces, wanted, [key, "_month"], "inner")
-        .groupBy(key, held.alias("_days"))
-        .agg(F.min("best").alias("best"))
-        .select(key, F.explode("_days").alias(day), "best")
-        .groupBy(key, day)
+        with_each(held, "_offset", F.sequence(F.lit(0), F.lit(30)))
+        .where(F.getbit("_days", "_offset") == 1)
+        .groupBy(key, F.date_add(month, "_offset").alias(day))
         .agg(F.min("best").alias("best"))
     )
+
+
+def _day_bit(day: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day) - 1)

@@ -27,10 +27,10 @@ def lookup(
 ) -> DataFrame:
     """The rows of ``facts.join(dimension, keys, how)``, without a task that gets a hot key whole.
 
-    If Spark's size estimate puts either side under the broadcast threshold, this is the plain
-    join. Beyond it, a sample of the key columns finds the keys that would overfill a shuffle
-    partition. Their fact rows are spread over salts and only their dimension rows are repeated.
-    The sample steers the layout alone; the result is the same whatever it finds.
+    Facts under the session's broadcast threshold are too few to matter, and a dimension under it
+    is broadcast. Otherwise a sample of the key columns finds the keys that would overfill a
+    shuffle partition. Their fact rows are spread over salts and only their dimension rows are
+    repeated. The sample steers the layout alone; the result is the same whatever it finds.
 
     ``keyed_like`` is a frame with the same distribution of keys that is cheaper to sample than
     ``facts``, such as the table before an earlier join.
@@ -40,8 +40,11 @@ def lookup(
     keys = list(keys)
     sampled = facts if keyed_like is None else keyed_like
     threshold = _broadcast_threshold(facts)
-    if _input_bytes(sampled) <= threshold or _estimated_bytes(dimension) <= threshold:
+    if _input_bytes(sampled) <= threshold:
         return facts.join(dimension, keys, how)
+    if _estimated_bytes(dimension) <= threshold:
+        # Without the hint, adaptive planning may fall back to a shuffle that nothing has salted.
+        return facts.join(F.broadcast(dimension), keys, how)
 
     salts = _salts_for_hot_keys(sampled, keys)
     if salts is None:
@@ -73,9 +76,9 @@ def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Only the most frequent keys are brought back. Any beyond them hold under 2% of the rows each
     and are left to adaptive skew-join splitting.
     """
-    digest = F.xxhash64(*keys)
+    digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
     fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
-    sample = rows.select(*keys).sample(fraction, seed=0).select(digest.alias("digest"))
+    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{digest} AS digest")
     counted = sample.rollup("digest").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
     counts = dict(counted.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
     total = counts.pop(None, 0)
@@ -85,10 +88,7 @@ def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         for value, count in counts.items()
         if 2 * partitions * count > total
     ]
-    if not cases:
-        return None
-    columns = ", ".join(f"`{key}`" for key in keys)
-    return F.expr(f"CASE xxhash64({columns}) {' '.join(cases)} ELSE 1 END")
+    return F.expr(f"CASE {digest} {' '.join(cases)} ELSE 1 END") if cases else None
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -20,7 +20,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     frequent values cost one row per task.
     """
     columns = [
-        (table, name, data_type) for table, rows in tables.items() for name, data_type in rows.dtypes
+        (table, name, data_type)
+        for table, rows in tables.items()
+        for name, data_type in rows.dtypes
     ]
     cells = []
     for table, rows in tables.items():

@@ -15,11 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with later filters kept from recomputing their columns.
+    """The same rows behind a one-row generator, which later filters and pruning cannot pass.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it. For a
-    parsed date or amount, which no scan can skip data by, that only parses the text again. A
-    one-row generator stops the copying. It stops column pruning too, so select before calling.
+    Pushing a filter down copies the expressions it reads, and for a parsed date or amount that
+    only parses the text again. Pushing different filters into two uses of one frame also keeps
+    them from sharing its shuffle. Select the needed columns before calling this.
     """
     return rows.selectExpr("inline(array(struct(*)))")
 

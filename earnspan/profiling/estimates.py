@@ -56,7 +56,9 @@ def paying_customers(billing: Billing) -> DataFrame:
     )
 
 
-def amount_percentiles(invoices: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
+def amount_percentiles(
+    invoices: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
+) -> DataFrame:
     """Percentiles of the positive amounts per product and year of issue.
 
     The sketch holds whole cents, so every estimate is an amount that was really charged.

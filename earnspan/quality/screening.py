@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.operators.constraints import repeated_keys
+from earnspan.operators.constraints import distinct_with_conflicts
 from earnspan.operators.joins import flag_matches
 from earnspan.quality.rules import REQUIRED, accepted_values, foreign_keys
 from earnspan.revenue.invoices import dated_outside_period, runs_forward
@@ -40,11 +40,11 @@ def screen_sources(billing: Billing) -> Screening:
     quarantined: dict[str, DataFrame] = {}
     reasons = F.col("reasons")
 
-    def judge(table: str) -> DataFrame:
+    def screen(table: str) -> DataFrame:
         return materialize(_judge_rows(table, billing[table], kept), table)
 
     for generation in _GENERATIONS:
-        for table, rows in side_by_side(billing.invoices.sparkSession, judge, generation).items():
+        for table, rows in side_by_side(billing.invoices.sparkSession, screen, generation).items():
             kept[table] = rows.where(reasons == "").drop("reasons")
             rejected = rows.where(reasons != "")
             quarantined[table] = rejected.withColumn("reasons", F.split(reasons, ","))
@@ -84,8 +84,7 @@ def _judge_rows(table: str, staged: DataFrame, kept: dict[str, DataFrame]) -> Da
         broken["reversed_period"] = ~runs_forward()
         broken["date_outside_period"] = dated_outside_period()
 
-    rows = staged.distinct()
-    rows = flag_matches(rows, repeated_keys(rows, [key]), key, "_shared", keyed_like=staged)
+    rows = distinct_with_conflicts(staged, key, "_shared")
     broken[f"conflicting_{key}"] = F.col("_shared")
     for column, parent in foreign_keys(table).items():
         rows = flag_matches(rows, kept[parent], column, f"_kept_{column}", keyed_like=staged)

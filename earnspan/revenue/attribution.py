@@ -7,6 +7,8 @@ report, and picking one of the rows here would hide it.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,31 +17,50 @@ from earnspan.operators.joins import lookup
 from earnspan.operators.rows import with_each
 from earnspan.revenue.invoices import AMOUNT_USD, END, START
 from earnspan.sources.billing import Billing
+from earnspan.sources.scratch import materialize
 
 DIMENSIONS = ("use_case", "country")
 
 
-def attribute(invoices: DataFrame, billing: Billing) -> DataFrame:
-    """Replace ``customer_id`` and ``subscription_id`` by the dimensions and a ``weight``.
+@dataclass(frozen=True)
+class Attribution:
+    """The use cases of each subscription and the countries of each customer.
 
-    The weight counts the combinations of dimension rows that give the invoice these values. The
-    dimensions are counted before they are joined, so a key that repeats on both sides costs a
+    Both are counted before they are joined, so a key that repeats on both sides costs a
     multiplication and not a row per pair. Schools are joined to subscriptions first, which saves
     the invoices a shuffle.
     """
-    countries = counted(billing.customers, "customer_id", "country", name="n_customers")
-    with_use_case = lookup(invoices, subscription_use_cases(billing), ["subscription_id"])
-    return (
-        lookup(with_use_case.drop("subscription_id"), countries, ["customer_id"], keyed_like=invoices)
-        .withColumn("weight", matches("n_subscriptions") * matches("n_customers"))
-        .drop("customer_id", "n_subscriptions", "n_customers")
-    )
+
+    use_cases: DataFrame
+    countries: DataFrame
+
+    @classmethod
+    def of(cls, billing: Billing) -> Attribution:
+        countries = counted(billing.customers, "customer_id", "country", name="n_customers")
+        return cls(subscription_use_cases(billing), countries)
+
+    def stored(self) -> Attribution:
+        """The same tables written to scratch space, for a job that attributes batch after batch."""
+        return Attribution(
+            materialize(self.use_cases, "use-cases"), materialize(self.countries, "countries")
+        )
+
+    def apply(self, invoices: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns of invoices with their dimensions and a ``weight``.
+
+        The weight counts the combinations of dimension rows that give the invoice these values.
+        """
+        keyed = invoices.select(*kept, "customer_id", "subscription_id")
+        with_use_case = lookup(keyed, self.use_cases, ["subscription_id"]).drop("subscription_id")
+        with_both = lookup(with_use_case, self.countries, ["customer_id"], keyed_like=keyed)
+        weight = matches("n_subscriptions") * matches("n_customers")
+        return with_both.select(*kept, *DIMENSIONS, weight.alias("weight"))
 
 
 def enrich(billing: Billing) -> DataFrame:
     """One row per invoice and combination of matches, with its period's length in days."""
     kept = ("invoice_id", AMOUNT_USD, START, END)
-    weighted = attribute(billing.invoices.select(*kept, "customer_id", "subscription_id"), billing)
+    weighted = Attribution.of(billing).apply(billing.invoices, *kept)
     return with_each(weighted, "_copy", F.sequence(F.lit(1), "weight")).select(
         *kept, days_through(START, END).alias("billing_days"), "country", "use_case"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earnspan.functions.money import rounded
 from earnspan.operators.amortize import INVOICE_TERMS, amortize, monthly_totals, tally_terms
 from earnspan.operators.intervals import each_month
-from earnspan.revenue.attribution import DIMENSIONS, attribute
+from earnspan.revenue.attribution import DIMENSIONS, Attribution
 from earnspan.revenue.invoices import END, START
 from earnspan.sources.billing import Billing
 
@@ -48,8 +48,7 @@ def mart_from_slices(slices: DataFrame) -> DataFrame:
 
 def attributed_terms(billing: Billing) -> DataFrame:
     """All invoices, folded to one weighted row per use case, country, period and amount."""
-    invoices = billing.invoices.select("customer_id", "subscription_id", *INVOICE_TERMS)
-    return tally_terms(attribute(invoices, billing), DIMENSIONS)
+    return tally_terms(Attribution.of(billing).apply(billing.invoices, *INVOICE_TERMS), DIMENSIONS)
 
 
 def mart_from_totals(totals: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def rollforward(invoices: DataFrame) -> DataFrame:
 
 
 def daily_rates(invoices: DataFrame) -> DataFrame:
-    """Each ``day``'s ``n_invoices`` and unrounded ``rate``, from where daily rates start and stop."""
+    """Each ``day``'s ``n_invoices`` and unrounded ``rate``, from where rates start and stop."""
     weight = F.col("weight")
     rate = prorate(to_cents(F.col(AMOUNT_USD)), F.lit(1), days_through(START, END))
     rates = priced_periods(tally_terms(invoices), "weight").withColumn("rate", times(rate, weight))

@@ -23,9 +23,9 @@ class Location:
 
     def stamp(self) -> str:
         """The path with its modification time, total size and number of files."""
-        status = self._files.getFileStatus(self._path)
+        modified = self._files.getFileStatus(self._path).getModificationTime()
         content = self._files.getContentSummary(self._path)
-        return f"{self}@{status.getModificationTime()}:{content.getLength()}:{content.getFileCount()}"
+        return f"{self}@{modified}:{content.getLength()}:{content.getFileCount()}"
 
     def child_names(self) -> list[str]:
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))

@@ -76,7 +76,8 @@ JUDGED_LINES = f"""
         SELECT file_name, line_no, regexp_replace(line, '\\r\\z', '') AS body FROM invoice_csv_lines
     ), headed AS (
         SELECT file_name FROM trimmed
-        WHERE line_no = 1 AND regexp_replace(body, '^\\x{{FEFF}}', '') = '{",".join(INVOICE_COLUMNS)}'
+        WHERE line_no = 1
+            AND regexp_replace(body, '^\\x{{FEFF}}', '') = '{",".join(INVOICE_COLUMNS)}'
     ), matched AS (
         SELECT file_name, line_no, regexp_full_match(body, '{_RECORD}') AS well_formed,
             regexp_extract(body, '^{_RECORD}\\z', {list(INVOICE_COLUMNS)}) AS found

@@ -23,6 +23,5 @@ def stage(raw: DataFrame) -> DataFrame:
     Every row stays, credit notes and cancelled subscriptions included. Unreadable values become
     null and never stop a job.
     """
-    return raw.select(
-        *[PARSERS[name](F.col(name)).alias(name) if name in PARSERS else name for name in raw.columns]
-    )
+    typed = {name: PARSERS[name](F.col(name)) for name in raw.columns if name in PARSERS}
+    return raw.withColumns(typed)

@@ -125,7 +125,8 @@ class Table:
         last = self.last_commit()
         if last is None:
             return {}
-        stored, offered = StructType.fromJson(last.schema).simpleString(), rows.schema.simpleString()
+        stored = StructType.fromJson(last.schema).simpleString()
+        offered = rows.schema.simpleString()
         if offered != stored:
             raise ValueError(f"{self.location} holds {stored}, not {offered}")
         return last.folders

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from earnspan.functions.calendars import month_of
 from earnspan.functions.money import rounded
+from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.plans.build import MART
 from earnspan.plans.ingest import PARSED_LINES, REJECTED_LINES, stored_lines
 from earnspan.quality.screening import ACCEPTED_OUTCOME, judge_arrivals
-from earnspan.revenue.attribution import DIMENSIONS
-from earnspan.revenue.mart import attributed_terms, mart_from_totals
+from earnspan.revenue.attribution import DIMENSIONS, Attribution
+from earnspan.revenue.mart import mart_from_totals
 from earnspan.revenue.totals import add_to_totals
 from earnspan.sources.billing import Billing
 from earnspan.sources.invoice_lines import accepted_lines, judge_lines, rejected_lines
@@ -28,11 +29,11 @@ REJECTED_INVOICES = "rejected_invoices"
 
 def maintain_mart(invoices: DataFrame, billing: Billing, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch of raw invoices to exact stored totals, and publish the mart from those."""
-    totals = warehouse["mart_totals"]
+    totals, attribution = warehouse["mart_totals"], Attribution.of(billing).stored()
 
     def process(raw: DataFrame, batch: int) -> None:
         if is_new_batch(totals, batch):
-            terms = attributed_terms(billing.replacing(invoices=stage(raw)))
+            terms = attribution.apply(stage(raw), *INVOICE_TERMS)
             so_far = totals.read() if totals.exists() else None
             totals.replace(add_to_totals(so_far, terms, DIMENSIONS), batch=batch)
         warehouse[MART].replace(mart_from_totals(totals.read()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earnspan.operators.graph import trace_roots
 from earnspan.operators.joins import lookup
+from earnspan.operators.rows import computed_once
 from earnspan.revenue.invoices import START, charges
 from earnspan.sources.scratch import materialize
 
@@ -51,10 +52,10 @@ def trace_lineage(usable: DataFrame) -> DataFrame:
 def product_moves(usable: DataFrame, invoices: DataFrame) -> DataFrame:
     """Plan changes counted by the product last charged before them and first charged after."""
     sold = F.struct(START, "product_id")
-    products = (
+    products = computed_once(
         charges(invoices.where(F.col("product_id").isNotNull()), "product_id")
         .groupBy("subscription_id")
-        .agg(F.struct(F.min(sold).alias("first"), F.max(sold).alias("last")).alias("sold"))
+        .agg(F.min(sold)["product_id"].alias("first"), F.max(sold)["product_id"].alias("last"))
     )
     changes = (
         with_predecessors(usable)
@@ -66,12 +67,12 @@ def product_moves(usable: DataFrame, invoices: DataFrame) -> DataFrame:
         changes.join(products, "subscription_id", "left")
         .groupBy(
             F.col("predecessor_id").alias("subscription_id"),
-            F.col("sold.first.product_id").alias("to_product_id"),
+            F.col("first").alias("to_product_id"),
         )
         .count()
     )
     return (
         arrivals.join(products, "subscription_id", "left")
-        .groupBy(F.col("sold.last.product_id").alias("from_product_id"), "to_product_id")
+        .groupBy(F.col("last").alias("from_product_id"), "to_product_id")
         .agg(F.sum("count").alias("n_changes"))
     )

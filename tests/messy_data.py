@@ -14,11 +14,12 @@ from earnspan.sources.schemas import INVOICE_COLUMNS
 
 HEADER = ",".join(INVOICE_COLUMNS)
 
-BAD_DATES = ["", " ", "n/a", "2024-02-30", "0000-01-01", "2024-1-05", "2024-01-05\n", "\t2024-01-05"]
+BAD_DATES = ["", " ", "n/a", "2024-02-30", "0000-01-01", "2024-1-05"]
+BAD_DATES += ["2024-01-05\n", "\t2024-01-05"]
 BAD_AMOUNTS = ["", "USD 87.00", "87,00", "1e3", ".5", "5.", "1234567890123456", "٨٧", "87\n", "--1"]
 ODD_AMOUNTS = ["0", "-0.004", "0.005", "-0.005", "+12.345", " 87 ", "0.01", "007.50", "-0.01"]
 PRICES = ["87.00", "87", "34.00", "262.50", "1200.00", "108.75", "65.25", "-87.00", "-20.10"]
-COUNTRIES = ["Arvenia", "arvenia", "Arvenia ", "", "C\u00f4te", "Co\u0302te", "\uff5e", "\U0001f331"]
+COUNTRIES = ["Arven", "arven", "Arven ", "", "C\u00f4te", "Co\u0302te", "\uff5e", "\U0001f331"]
 NAMES = ["Plain", "", "NULL", 'Say "hi", then', "back\\", " padded ", "a\nb", "a\r\nb", "#1", "学舎"]
 
 
@@ -71,7 +72,8 @@ class _Generator:
 
     def key(self, prefix: str) -> str | None:
         number = 0 if self.random.random() < 0.3 else self.random.randrange(self.sizes[prefix])
-        return self.mostly(f"{prefix}_{number}", "", "unknown", f"{prefix}_1 ", f"{prefix.upper()}_1")
+        unmatched = ["", "unknown", f"{prefix}_1 ", f"{prefix.upper()}_1"]
+        return self.mostly(f"{prefix}_{number}", *unmatched)
 
     def day(self) -> date:
         return date(2023, 11, 1) + timedelta(self.random.randrange(800))

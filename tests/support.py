@@ -70,7 +70,7 @@ def billing_of(spark: SparkSession, **tables: Iterable[Record]) -> Billing:
     )
 
 
-def invoice(start: str | None, end: str | None, amount: str | None, **others: Any) -> dict[str, Any]:
+def invoice(start: str | None, end: str | None, amount: str | None, **others: Any) -> Record:
     """A raw invoice that is dated on its first day, with the same ids unless others are given."""
     return {
         "invoice_id": "inv",
@@ -96,6 +96,10 @@ def change(change_id: int, made: str, kind: str, values: Record, received: str =
     }
 
 
+def file_lines(name: str, lines: Iterable[str]) -> list[Record]:
+    return [{"file_name": name, "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
@@ -108,14 +112,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that depends only on their values; nulls come first."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
+    rows = zip(*[column.to_pylist() for column in _as_arrow(result).columns], strict=True)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns, types and rows, in any order. Only doubles may differ, in the last digits."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    """The same columns, types and rows, in any order. Doubles may differ in the last digits."""
+    tables = _as_arrow(actual), _as_arrow(expected)
     found, wanted = ([(field.name, field.type) for field in table.schema] for table in tables)
     assert found == wanted, f"columns {found} differ from {wanted}"
     found, wanted = map(rows_of, tables)
@@ -144,6 +147,10 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _close(found: Sequence, wanted: Sequence) -> bool:
     return found == wanted or all(
         math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

@@ -19,6 +19,7 @@ from tests.support import (
     SOUND_PARENTS,
     assert_same_rows,
     billing_of,
+    file_lines,
     invoice,
     raw_frame,
     rows_of,
@@ -112,7 +113,8 @@ class TestQuarantine:
         )
         assert checked.build_from_sound_rows(billing, warehouse).isEmpty()
         quarantine = warehouse.section("quarantine")
-        assert {table: rows_of(quarantine[table].read().select("reasons")) for table in BILLING_TABLES} == {
+        reasons = {table: quarantine[table].read().select("reasons") for table in BILLING_TABLES}
+        assert {table: rows_of(rows) for table, rows in reasons.items()} == {
             "schools": [(["unaccepted_use_case"],)],
             "subscriptions": [(["orphaned_school_id"],)],
             "invoices": [(["missing_amount_usd", "reversed_period", "orphaned_subscription_id"],)],
@@ -127,8 +129,7 @@ class TestAppendingDeliveries:
         ingest.store_invoices(sound_billing(spark, JANUARY), warehouse)
         # A made-up delivery: a known id, a new id twice, no id, and a broken line.
         texts = [HEADER, "inv,,,,,,,1", "new,,,,,,,2", "new,,,,,,,3", ",,,,,,,4", "broken"]
-        records = [{"file_name": "a", "line_no": n, "line": text} for n, text in enumerate(texts, 1)]
-        return raw_frame(spark, "invoice_csv_lines", records)
+        return raw_frame(spark, "invoice_csv_lines", file_lines("a", texts))
 
     def test_a_stopped_or_repeated_load_adds_nothing_twice(self, lines, warehouse):
         with stopping_before_commit(warehouse[ingest.INVOICES]):

@@ -8,7 +8,7 @@ import pytest
 
 from earnspan.cli import CHECKS_FAILED, main
 from tests.messy_data import HEADER
-from tests.support import SOUND_PARENTS, change, invoice, rows_of, write_sources
+from tests.support import SOUND_PARENTS, change, file_lines, invoice, rows_of, write_sources
 
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
 ORIGINAL = invoice("2024-01-31", "2024-02-01", "10")
@@ -16,14 +16,11 @@ ORIGINAL = invoice("2024-01-31", "2024-02-01", "10")
 
 @pytest.fixture(scope="module")
 def source(spark, tmp_path_factory) -> str:
-    lines = [HEADER, "new,cus,sub,prd,,,,5"]
     return write_sources(
         tmp_path_factory.mktemp("source"),
         invoices=[ORIGINAL],
         invoice_changes=[change(1, "2026-01-05", "update", {**ORIGINAL, "amount_usd": "14"})],
-        invoice_csv_lines=[
-            {"file_name": "a", "line_no": n, "line": line} for n, line in enumerate(lines, 1)
-        ],
+        invoice_csv_lines=file_lines("a", [HEADER, "new,cus,sub,prd,,,,5"]),
         **SOUND_PARENTS,
     )
 

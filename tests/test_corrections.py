@@ -73,14 +73,14 @@ def test_a_backfill_refuses_a_reversed_range(spark, warehouse):
 class TestIncrementalRefresh:
     def test_cells_vanish_turn_null_or_stay_at_zero(self, spark, warehouse):
         march = invoice("2024-03-01", "2024-03-31", "5", invoice_id="c")
-        originals = [in_january("5"), in_february("5", invoice_id="b"), in_february(None, invoice_id=None)]
+        february = [in_february("5", invoice_id="b"), in_february(None, invoice_id=None)]
         log = log_of(
             spark,
             change(1, "2026-01-05", "delete", {"invoice_id": "inv"}),
             change(2, "2026-01-05", "delete", {"invoice_id": "b"}),
             change(3, "2026-01-05", "insert", {**march, "invoice_id": "d", "amount_usd": "-5"}),
         )
-        billing = billing_of(spark, invoices=[*originals, march])
+        billing = billing_of(spark, invoices=[in_january("5"), *february, march])
         mart = restate.refresh_incrementally(billing, log, warehouse)
         assert revenue(mart) == [(FEB, None), (date(2024, 3, 1), 0)]
 

@@ -42,7 +42,8 @@ def test_percentiles_are_real_amounts_within_one_percent_of_their_rank(spark, da
         SELECT product_id, year(invoice_date), list(amount_usd) FROM {INVOICES}
         WHERE amount_usd > 0 AND invoice_date IS NOT NULL GROUP BY ALL"""
     estimates = rows_of(queries.approx_amount_percentiles(spark, data_dir))
-    for found, (*group, amounts) in zip(estimates, rows_of(run_sql(data_dir, charged)), strict=True):
+    exact = rows_of(run_sql(data_dir, charged))
+    for found, (*group, amounts) in zip(estimates, exact, strict=True):
         assert found[:3] == (*group, len(amounts))
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), found[3:], strict=True):
             assert estimate in amounts
@@ -52,7 +53,8 @@ def test_percentiles_are_real_amounts_within_one_percent_of_their_rank(spark, da
 
 def assert_finds_the_frequent(reported: list[tuple], exact: Counter) -> None:
     total = exact.total()
-    assert {value for value, n in exact.items() if n >= 0.005 * total} <= {row[0] for row in reported}
+    frequent = {value for value, n in exact.items() if n >= 0.005 * total}
+    assert frequent <= {value for value, _, _ in reported}
     for value, n_rows, total_rows in reported:
         assert total_rows == total and exact[value] >= 0.004 * total
         assert abs(n_rows - exact[value]) <= 0.001 * total

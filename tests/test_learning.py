@@ -96,7 +96,8 @@ class TestCancellationRisk:
 class TestForecast:
     @pytest.mark.parametrize(("scale", "most"), [("sf0.01", 1.25), ("sf0.1", 0.8)])
     def test_error_against_repeating_the_last_month(self, spark, sample_data, scale, most):
-        mart = materialize(compute_mart(Billing.from_folder(spark, str(sample_data / scale))), "mart")
+        billing = Billing.from_folder(spark, str(sample_data / scale))
+        mart = materialize(compute_mart(billing), "mart")
         june = mart.where(f"month = '{JUNE}'").drop("month")
         rows = as_pandas(forecast_series(mart, JUNE).join(june, ["use_case", "country"], "left"))
         actual, repeated = rows.actual_usd.astype(float), rows.mrr_usd.astype(float).fillna(0)
@@ -218,15 +219,16 @@ class TestLifetimeValue:
     def test_nothing_more_is_expected_from_a_customer_who_has_left(self, spark):
         starts = [date(2024, 1, 1) + timedelta(30 * n) for n in range(6)]
         term = {"start_date": "2024-01-01", "billed_until_date": "2024-06-28"}
+        statuses = ("active", "cancelled")
         billing = billing_of(
             spark,
-            subscriptions=[{"subscription_id": s, "status": s, **term} for s in ("active", "cancelled")],
+            subscriptions=[{"subscription_id": s, "status": s, **term} for s in statuses],
             invoices=[
                 invoice(str(day), str(day + timedelta(29)), "10", customer_id=s, subscription_id=s)
-                for s in ("active", "cancelled")
+                for s in statuses
                 for day in starts
             ],
         )
-        stays, left = lifetime_values(billing, date(2024, 6, 28), 12).orderBy("customer_id").collect()
+        stays, left = sorted(lifetime_values(billing, date(2024, 6, 28), 12).collect())
         assert (left.running_subscriptions, left.lifetime_value_usd) == (0, 60)
         assert stays.running_subscriptions == 1 and 0 < stays.expected_remaining_usd < 120

@@ -84,7 +84,8 @@ class TestIntervals:
             for _, key, first, last in intervals
             for n in range((last - first).days + 1)
         )
-        runs = sweep(frame(spark, self.SCHEMA, intervals), ["key"], "first", "last", {"n": F.lit(1)})
+        rows = frame(spark, self.SCHEMA, intervals)
+        runs = sweep(rows, ["key"], "first", "last", {"n": F.lit(1)})
         days = rows_of(each_day(runs).select("key", "day", "n"))
         assert {(key, when): n for key, when, n in days if n} == depth
         listed = rows_of(runs)
@@ -94,9 +95,8 @@ class TestIntervals:
 
     def test_overlap_join_equals_a_join_on_inequalities(self, spark):
         rows = frame(spark, self.SCHEMA, random_intervals(2, 80) * 2 + [(-1, 0, None, day(5))])
-        periods = frame(
-            spark, "period int, kind int, period_start date, period_end date", random_intervals(3, 15)
-        )
+        calendar = "period int, kind int, period_start date, period_end date"
+        periods = frame(spark, calendar, random_intervals(3, 15))
         overlaps = F.expr("first <= period_end AND last >= period_start")
         assert_same_rows(overlap_join(rows, "first", "last", periods), rows.join(periods, overlaps))
 
@@ -112,7 +112,7 @@ class TestIntervals:
         )
 
     def test_fill_months_keeps_series_apart(self, spark):
-        rows = [("a", date(2023, 12, 1), 1), ("a", date(2024, 2, 1), 2), (None, date(2024, 5, 1), 3)]
+        rows = [("a", date(2023, 12, 1), 1), ("a", date(2024, 2, 1), 2), (None, day(0), 3)]
         filled = fill_months(frame(spark, "key string, month date, n int", rows), ["key"])
         assert set(rows_of(filled)) == {*rows, ("a", date(2024, 1, 1), None)}
 

@@ -8,6 +8,9 @@ from collections import Counter
 import pytest
 
 from earnspan.catalog import named_queries
+from earnspan.operators.joins import lookup
+from earnspan.session import session_settings
+from earnspan.sources.scratch import materialize
 from tests.support import physical_plan
 
 QUERIES = named_queries()
@@ -30,6 +33,16 @@ def test_small_dimensions_are_broadcast_by_their_size(final_plan):
     assert "SortMergeJoin" not in plan and "_salt" not in plan
 
 
+def test_a_dimension_that_was_judged_small_stays_broadcast(spark):
+    padded = spark.range(20_000).selectExpr("repeat('0', 200) || id AS key")
+    compressible = materialize(padded, "keys").distinct()
+    facts = spark.range(300_000).selectExpr("string(id % 2) AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        joined = lookup(facts, compressible, ["key"], "inner")
+        joined.collect()
+    assert "SortMergeJoin" not in physical_plan(joined)
+
+
 def test_large_dimensions_are_never_broadcast_and_hot_keys_are_salted(final_plan, as_on_a_cluster):
     plan = final_plan("enrich_invoices")
     assert "Broadcast" not in plan

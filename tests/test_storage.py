@@ -113,7 +113,8 @@ class TestCsv:
 
     def test_all_text_but_the_empty_string_survives(self, spark, messy, tmp_path, warehouse):
         # Made-up names that are awkward for CSV.
-        names = ["\r", "\n", "a\r", '"', '""', '\\"', ",", " ", "\t", "\ufeffa", "a,\0", "x" * 50_000]
+        names = ["\r", "\n", "a\r", '"', '""', '\\"', ",", " ", "\t", "\ufeffa", "a,\0"]
+        names.append("x" * 50_000)
         tables = {**messy, "schools": [dict.fromkeys(COLUMNS["schools"], name) for name in names]}
         export_csv(spark, write_sources(tmp_path / "data", **tables), str(tmp_path / "csv"))
         loaded = load_csv_exports(str(tmp_path / "csv"), warehouse)
