@@ -84,12 +84,12 @@ def _export_csv(options: Namespace) -> None:
 
 def _load_csv(options: Namespace) -> None:
     """Load the five CSV exports into stored source tables."""
-    ingest.load_csv_exports(options.csv, _warehouse(options))
+    ingest.load_csv_exports(options.csv, _warehouse(options), options.multi_line)
 
 
 def _build_from_csv(options: Namespace) -> int:
     """Load the CSV exports, build slices and mart, and store the quality report."""
-    outcome = checked.build_from_exports(options.csv, _warehouse(options))
+    outcome = checked.build_from_exports(options.csv, _warehouse(options), options.multi_line)
     return CHECKS_FAILED if outcome.failed else 0
 
 
@@ -206,8 +206,13 @@ def _parser() -> argparse.ArgumentParser:
         "--mart", help="folder of a stored mart to check in place of a fresh one"
     )
     command("export-csv", _export_csv, "source", "csv")
-    command("load-csv", _load_csv, "csv", "target")
-    command("build-from-csv", _build_from_csv, "csv", "target")
+    for name, run in (("load-csv", _load_csv), ("build-from-csv", _build_from_csv)):
+        command(name, run, "csv", "target").add_argument(
+            "--single-line",
+            dest="multi_line",
+            action="store_false",
+            help="no field holds a line break, so large files may be split between tasks",
+        )
     command("parse-files", _parse_files, "source", "target")
     command("append-files", _append_files, "source", "target")
     command("merge-changes", _merge_changes, "source", "target")

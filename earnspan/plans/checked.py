@@ -52,9 +52,10 @@ def build_and_report(billing: Billing, warehouse: Warehouse) -> BuildOutcome:
     return BuildOutcome(failed_checks(warehouse[REPORT].read()))
 
 
-def build_from_exports(csv_dir: str, warehouse: Warehouse) -> BuildOutcome:
+def build_from_exports(csv_dir: str, warehouse: Warehouse, multi_line: bool = True) -> BuildOutcome:
     """The whole way from CSV exports: source tables, staging views, slices, mart and report."""
-    return build_and_report(Billing.from_raw(load_csv_exports(csv_dir, warehouse)), warehouse)
+    sources = load_csv_exports(csv_dir, warehouse, multi_line)
+    return build_and_report(Billing.from_raw(sources), warehouse)
 
 
 def build_if_sound(billing: Billing, warehouse: Warehouse) -> BuildOutcome:

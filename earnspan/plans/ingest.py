@@ -21,7 +21,9 @@ PARSED_LINES = "parsed_lines"
 REJECTED_LINES = "rejected_lines"
 
 
-def load_csv_exports(csv_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+def load_csv_exports(
+    csv_dir: str, warehouse: Warehouse, multi_line: bool = True
+) -> dict[str, DataFrame]:
     """Load the five exports, all as text, into ``sources/<table>`` and return those tables.
 
     If any file's header or field count is wrong, the load fails and no table changes.
@@ -29,7 +31,9 @@ def load_csv_exports(csv_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]
     spark, sources = warehouse.spark, warehouse.section("sources")
     # Spark compares headers with the schema the way it compares column names.
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        sources.replace_all({table: read_csv(spark, csv_dir, table) for table in BILLING_TABLES})
+        sources.replace_all(
+            {table: read_csv(spark, csv_dir, table, multi_line) for table in BILLING_TABLES}
+        )
     return {table: sources[table].read() for table in BILLING_TABLES}
 
 

@@ -38,14 +38,15 @@ def export_csv(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
     side_by_side(spark, export, BILLING_TABLES)
 
 
-def read_csv(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
+def read_csv(spark: SparkSession, csv_dir: str, table: str, multi_line: bool = True) -> DataFrame:
     """Read the file ``<table>.csv`` or the folder ``<table>`` of ``csv_dir``, all as text.
 
     A header or a field count that differs from the declared schema fails the job that reads
-    all columns, so that shifted values are never stored.
+    all columns, so that shifted values are never stored. Where no field holds a line break,
+    turn off ``multi_line``: many tasks can then share one large file.
     """
     reader = spark.read.schema(SCHEMAS[table]).options(
-        **_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
     )
     rows = reader.csv(f"{csv_dir}/{{{table},{table}.csv}}")
     return rows.select(*[F.nullif(name, F.lit("")).alias(name) for name in rows.columns])

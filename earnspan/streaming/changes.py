@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from earnspan.corrections.changes import latest_changes, typed_changes
 from earnspan.corrections.ledger import RevenueLedger
+from earnspan.operators.rows import union_all
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import INVOICE_COLUMNS
 from earnspan.sources.tables import Warehouse
@@ -66,22 +67,45 @@ def track_restatement(log: DataFrame, billing: Billing, warehouse: Warehouse) ->
 def monitor_changes(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep daily counts of changes by type, with how many came over a day late and how late.
 
-    A change can be delivered again at any time, so Spark's state store keeps every id it has
-    seen. On a cluster that calls for the RocksDB store, which `get_session` selects.
+    A change can be delivered again at any time, so Spark's state store remembers every one; on a
+    cluster that calls for the RocksDB store, which `get_session` selects. The state is an
+    aggregate because, unlike ``dropDuplicates``, that merges copies before the shuffle. A change
+    is new if the first and the last batch that held it started at the same time.
     """
+    activity = warehouse[CHANGE_ACTIVITY]
+    sightings = (
+        log.withColumn("batch_start", F.current_timestamp())
+        .groupBy("change_id", "change_type", "changed_at", "received_at")
+        .agg((F.min("batch_start") == F.max("batch_start")).alias("is_new"))
+    )
+
+    def process(seen: DataFrame, batch: int) -> None:
+        if is_new_batch(activity, batch):
+            earlier = [activity.read()] if activity.exists() else []
+            activity.replace(_daily_activity(seen.where("is_new"), *earlier), batch=batch)
+        else:
+            # The counts have this batch already, but the state store has yet to take it.
+            seen.write.format("noop").mode("append").save()
+
+    return for_each_batch(sightings, warehouse, "activity", process).outputMode("update")
+
+
+def _daily_activity(changes: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Count distinct changes per day and type, on top of any earlier counts."""
     delay = (F.col("received_at") - F.col("changed_at")).cast("decimal(18,6)")
-    daily = (
-        log.select("change_id", "change_type", "changed_at", "received_at")
-        .dropDuplicates(["change_id"])
-        .groupBy(F.col("changed_at").cast("date").alias("day"), "change_type")
+    singles = changes.select(
+        F.col("changed_at").cast("date").alias("day"),
+        "change_type",
+        F.lit(1).alias("n_changes"),
+        (delay > _LATE_AFTER_SECONDS).cast("int").alias("n_late"),
+        F.floor(delay).cast("long").alias("max_delay_seconds"),
+    )
+    return (
+        union_all([singles, *earlier])
+        .groupBy("day", "change_type")
         .agg(
-            F.count("*").alias("n_changes"),
-            F.count_if(delay > _LATE_AFTER_SECONDS).alias("n_late"),
-            F.floor(F.max(delay)).cast("long").alias("max_delay_seconds"),
+            F.sum("n_changes").alias("n_changes"),
+            F.sum("n_late").alias("n_late"),
+            F.max("max_delay_seconds").alias("max_delay_seconds"),
         )
     )
-
-    def process(counts: DataFrame, batch: int) -> None:
-        warehouse[CHANGE_ACTIVITY].replace(counts, batch=batch)
-
-    return for_each_batch(daily, warehouse, "activity", process).outputMode("complete")

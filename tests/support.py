@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -127,15 +127,25 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows in place of {len(wanted)}"
 
 
-@contextmanager
-def stopping_before_commit(table: Table) -> Iterator[None]:
+def stopping_before_commit(table: Table) -> AbstractContextManager[None]:
     """Expect a job to die after it has written a table's new files but before it commits them."""
+    return _stopping_at(table, committed=False)
+
+
+def stopping_after_commit(table: Table) -> AbstractContextManager[None]:
+    """Expect a job to die as soon as it has committed to a table."""
+    return _stopping_at(table, committed=True)
+
+
+@contextmanager
+def _stopping_at(table: Table, committed: bool) -> Iterator[None]:
     commit = Table.commit
 
     def commit_or_stop(self: Table, *arguments: Any) -> None:
+        if committed or self.location != table.location:
+            commit(self, *arguments)
         if self.location == table.location:
             raise RuntimeError("stopped by the test")
-        commit(self, *arguments)
 
     with patch.object(Table, "commit", commit_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earnspan.plans.ingest import load_csv_exports
 from earnspan.session import session_settings
-from earnspan.sources.csv_files import export_csv
+from earnspan.sources.csv_files import export_csv, read_csv
 from earnspan.sources.files import Location
 from earnspan.sources.schemas import BILLING_TABLES, COLUMNS
 from earnspan.sources.scratch import materialized, scratch_folder
@@ -140,6 +140,14 @@ class TestCsv:
             load_csv_exports(str(exports), warehouse)
         assert not any(warehouse.section("sources")[table].exists() for table in BILLING_TABLES)
 
+    def test_a_file_without_line_breaks_in_fields_can_be_split(self, spark, exports):
+        lines = [",".join(COLUMNS["schools"]), *[f'{n},"a,b",' for n in range(2000)]]
+        (exports / "schools.csv").write_text("\n".join(lines))
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            schools = read_csv(spark, str(exports), "schools", multi_line=False)
+            rows = rows_of(schools.select(F.spark_partition_id(), "school_name", "use_case"))
+        assert len(rows) == 2000 and rows[0] == (0, "a,b", None) and rows[-1][0] > 2
+
     def test_loading_again_replaces_the_tables(self, exports, warehouse):
         load_csv_exports(str(exports), warehouse)
         assert rows_of(load_csv_exports(str(exports), warehouse)["schools"]) == [("x", "x", "x")]

@@ -22,6 +22,7 @@ from tests.support import (
     invoice,
     rows_of,
     run_sql,
+    stopping_after_commit,
     stopping_before_commit,
     write_sources,
 )
@@ -113,6 +114,23 @@ def test_batches_and_a_stop_change_nothing(spark, messy, messy_dir, tmp_path, wa
     assert_same_rows(job.result(warehouse), run_sql(messy_dir, job.expected))
 
 
+@pytest.mark.parametrize("name", ["upserts", "activity"])
+def test_a_finished_batch_that_is_replayed_counts_once(
+    spark, messy, messy_dir, tmp_path, warehouse, name
+):
+    job = JOBS[name]
+
+    def run() -> None:
+        catch_up(job.writer(read_stream(spark, str(tmp_path), job.feed), None, warehouse))
+
+    land(tmp_path, job.feed, messy[job.feed][::2])
+    with stopping_after_commit(warehouse[job.last_written]):
+        run()
+    land(tmp_path, job.feed, messy[job.feed])
+    run()
+    assert_same_rows(job.result(warehouse), run_sql(messy_dir, job.expected))
+
+
 def test_quarantined_invoices_keep_their_raw_values(spark, tmp_path, warehouse):
     # The amount is deliberately unreadable.
     unreadable = invoice("2024-01-01", " 2024-01-31", "USD 87")
