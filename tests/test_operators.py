@@ -65,6 +65,13 @@ class TestLookup:
         copies = spark.range(32_000, numPartitions=64).selectExpr("least(id, 1) AS key")
         assert largest_partition_share(lookup(copies, dimension, ["key"])) < 0.33
 
+    def test_places_rows_alike_in_whatever_order_a_retry_reads_them(self, facts, dimension):
+        placed = [
+            lookup(rows, dimension, ["key"], keyed_like=facts).select("id", F.spark_partition_id())
+            for rows in (facts, facts.sortWithinPartitions(F.desc("id")))
+        ]
+        assert_same_rows(*placed)
+
     def test_salts_nothing_when_no_key_is_hot(self, spark, dimension):
         even = spark.range(30_000).selectExpr("id % 1000 AS key")
         assert "_salt" not in physical_plan(lookup(even, dimension, ["key"]))
