@@ -76,7 +76,12 @@ class RevenueLedger:
         """Each invoice's latest change in ``log``, if it is later than any posted before."""
         changes = typed_changes(log).withColumn("is_posted", F.lit(False))
         if self._postings.exists():
-            posted = self._postings.read().select("invoice_id", *CHANGE_ORDER)
+            posted = lookup(
+                self._postings.read().select("invoice_id", *CHANGE_ORDER),
+                log.select("invoice_id").distinct(),
+                ["invoice_id"],
+                "left_semi",
+            )
             changes = changes.unionByName(
                 posted.withColumn("is_posted", F.lit(True)), allowMissingColumns=True
             )

@@ -14,7 +14,7 @@ from earnspan.plans.ingest import load_csv_exports
 from earnspan.quality.report import full_report, mart_report, source_report
 from earnspan.quality.rules import PARENTS
 from earnspan.quality.screening import screen_sources
-from earnspan.revenue.mart import MART_SOURCES, attributed_terms
+from earnspan.revenue.mart import MART_SOURCES
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import BILLING_TABLES
 from earnspan.sources.tables import Warehouse
@@ -70,7 +70,7 @@ def build_if_sound(billing: Billing, warehouse: Warehouse) -> BuildOutcome:
     failures = failed_checks(report.read())
     if any(map(_concerns_the_mart, failures)):
         return BuildOutcome(failures, skipped=True)
-    report.append(mart_report(build_mart(billing, warehouse), attributed_terms(billing)))
+    report.append(mart_report(billing, build_mart(billing, warehouse)))
     return BuildOutcome(failures + failed_checks(report.read().where(F.col("table_name") == MART)))
 
 

@@ -46,12 +46,15 @@ def store_invoices(billing: Billing, warehouse: Warehouse) -> None:
 def parse_delivery(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the good lines typed and the others raw; return every line with its status."""
     with materialized(judge_lines(lines), "lines") as judged:
-        warehouse.replace_all(
-            {PARSED_LINES: accepted_lines(judged), REJECTED_LINES: rejected_lines(judged)}
-        )
+        warehouse.replace_all(line_tables(judged))
     return stored_lines(warehouse)
 
 
+def line_tables(judged: DataFrame) -> dict[str, DataFrame]:
+    """Judged lines by the name of the table they are stored in."""
+    return {PARSED_LINES: accepted_lines(judged), REJECTED_LINES: rejected_lines(judged)}
+
+
 def stored_lines(warehouse: Warehouse) -> DataFrame:
     """The stored good and rejected lines as one list; a rejected line has no invoice."""
     parsed = warehouse[PARSED_LINES].read().withColumn("status", F.lit(OK))

@@ -34,7 +34,7 @@ def group_totals(mart: DataFrame, terms: DataFrame) -> DataFrame:
     invoiced = terms.select(
         *DIMENSIONS, amount.alias("raw"), F.when(~gives_slices(), amount).alias("unbooked")
     )
-    totals = (
+    return (
         mart.unionByName(invoiced, allowMissingColumns=True)
         .groupBy(*DIMENSIONS)
         .agg(
@@ -44,13 +44,11 @@ def group_totals(mart: DataFrame, terms: DataFrame) -> DataFrame:
             (F.count("month") > 0).alias("in_mart"),
         )
     )
-    # Both sides then read the same terms, and Spark joins and shuffles the invoices only once.
-    return computed_once(totals)
 
 
 def recomputed_totals(billing: Billing) -> DataFrame:
     """`group_totals` for a mart that is computed afresh from the sources."""
-    terms = attributed_terms(billing)
+    terms = computed_once(attributed_terms(billing))
     return group_totals(mart_from_terms(terms), terms)
 
 

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.operators import constraints
-from earnspan.operators.rows import union_all
+from earnspan.operators.amortize import INVOICE_TERMS
+from earnspan.operators.rows import computed_once, union_all
 from earnspan.quality.reconciliation import group_totals, mismatches
 from earnspan.quality.rules import MART, REQUIRED, accepted_values, foreign_keys
+from earnspan.revenue.attribution import Attribution
 from earnspan.revenue.invoices import dated_outside_period
 from earnspan.revenue.mart import attributed_terms, mart_from_terms
+from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import PRIMARY_KEY
 from earnspan.sources.scratch import materialize
@@ -32,18 +35,24 @@ def source_report(billing: Billing) -> DataFrame:
     return _summed(_source_failures(billing))
 
 
-def mart_report(mart: DataFrame, terms: DataFrame) -> DataFrame:
-    """The checks of a mart against the `attributed_terms` of the invoices it was built from."""
-    return _summed(_mart_failures(mart, terms))
+def mart_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
+    """The checks of a mart, alone and against its sources. Without one, it is built from them."""
+    if mart is None:
+        terms = computed_once(attributed_terms(billing))
+        mart = computed_once(mart_from_terms(terms))
+    else:
+        terms = Attribution.of(billing).apply(billing.invoices, *INVOICE_TERMS)
+    listings = {("mrr_usd", "reconciles"): mismatches(group_totals(mart, terms)).select(F.lit(1))}
+    return _summed(_failures(MART, mart, _required_columns(MART), listings))
 
 
 def full_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
-    """All checks of the sources and of ``mart``, which is built from them if none is given."""
-    terms = attributed_terms(billing)
-    if mart is None:
-        terms = materialize(terms, "terms")
-        mart = materialize(mart_from_terms(terms), "mart")
-    return _summed([*_source_failures(billing), *_mart_failures(mart, terms)])
+    """Run the checks of the sources and of the mart, and return the finished report."""
+    halves = [
+        lambda: materialize(source_report(billing), "source-report"),
+        lambda: materialize(mart_report(billing, mart), "mart-report"),
+    ]
+    return union_all(side_by_side(billing.spark, halves))
 
 
 def _source_failures(billing: Billing) -> Iterator[DataFrame]:
@@ -62,11 +71,6 @@ def _source_failures(billing: Billing) -> Iterator[DataFrame]:
         yield from _failures(table, rows, conditions, listings)
 
 
-def _mart_failures(mart: DataFrame, terms: DataFrame) -> Iterator[DataFrame]:
-    unreconciled = mismatches(group_totals(mart, terms)).select(F.lit(1))
-    return _failures(MART, mart, _required_columns(MART), {("mrr_usd", "reconciles"): unreconciled})
-
-
 def _required_columns(table: str) -> dict[Check, Column]:
     return {(name, "not_null"): F.isnull(name) for name in REQUIRED[table]}
 

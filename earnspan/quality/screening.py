@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,8 @@ def screen_sources(billing: Billing) -> Screening:
         return materialize(_judge_rows(table, billing[table], kept), table)
 
     for generation in _GENERATIONS:
-        for table, rows in side_by_side(billing.invoices.sparkSession, screen, generation).items():
+        screened = side_by_side(billing.spark, [partial(screen, table) for table in generation])
+        for table, rows in zip(generation, screened, strict=True):
             kept[table] = rows.where(reasons == "").drop("reasons")
             rejected = rows.where(reasons != "")
             quarantined[table] = rejected.withColumn("reasons", F.split(reasons, ","))

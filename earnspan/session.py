@@ -59,13 +59,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[str], Result], names: Sequence[str]
-) -> dict[str, Result]:
-    """Run a job for several tables at once, so that a small one does not idle the cluster.
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent jobs at once, so that a small one does not leave the cluster idle.
 
     All jobs have ended before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(names)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
-    return {name: future.result() for name, future in running.items()}
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in running]

@@ -76,6 +76,10 @@ class Billing:
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.invoices.sparkSession
+
     @property
     def invoices(self) -> DataFrame:
         return self["invoices"]

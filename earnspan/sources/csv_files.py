@@ -6,6 +6,8 @@ breaks included.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def export_csv(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
             **_DIALECT, lineSep="\r\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE
         ).csv(f"{csv_dir}/{table}")
 
-    side_by_side(spark, export, BILLING_TABLES)
+    side_by_side(spark, [partial(export, table) for table in BILLING_TABLES])
 
 
 def read_csv(spark: SparkSession, csv_dir: str, table: str, multi_line: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -153,8 +154,6 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side, and replace none unless all were written."""
-        folders = side_by_side(
-            self.spark, lambda name: self[name].write_folder(tables[name]), list(tables)
-        )
-        for name, folder in folders.items():
+        writes = [partial(self[name].write_folder, rows) for name, rows in tables.items()]
+        for name, folder in zip(tables, side_by_side(self.spark, writes), strict=True):
             self[name].commit(tables[name].schema, {folder: _ALL_ROWS}, {})

@@ -10,13 +10,13 @@ from earnspan.functions.calendars import month_of
 from earnspan.functions.money import rounded
 from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.plans.build import MART
-from earnspan.plans.ingest import PARSED_LINES, REJECTED_LINES, stored_lines
+from earnspan.plans.ingest import line_tables, stored_lines
 from earnspan.quality.screening import ACCEPTED_OUTCOME, judge_arrivals
 from earnspan.revenue.attribution import DIMENSIONS, Attribution
 from earnspan.revenue.mart import mart_from_totals
 from earnspan.revenue.totals import add_to_totals
 from earnspan.sources.billing import Billing
-from earnspan.sources.invoice_lines import accepted_lines, judge_lines, rejected_lines
+from earnspan.sources.invoice_lines import judge_lines
 from earnspan.sources.schemas import INVOICE_COLUMNS
 from earnspan.sources.scratch import materialized
 from earnspan.sources.staging import stage
@@ -51,8 +51,8 @@ def validate_invoices(
         with materialized(judge_arrivals(raw, billing), "arrivals") as judged:
             accepted = judged.where(is_accepted).select(*INVOICE_COLUMNS)
             rejected = judged.where(~is_accepted).select("raw.*", "outcome")
-            append_once(warehouse[ACCEPTED_INVOICES], accepted, batch)
-            append_once(warehouse[REJECTED_INVOICES], rejected, batch)
+            routed = {ACCEPTED_INVOICES: accepted, REJECTED_INVOICES: rejected}
+            append_once(warehouse, routed, batch)
 
     return for_each_batch(invoices, warehouse, "validation", process)
 
@@ -75,8 +75,7 @@ def ingest_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def process(raw: DataFrame, batch: int) -> None:
         with materialized(judge_lines(raw), "lines") as judged:
-            append_once(warehouse[PARSED_LINES], accepted_lines(judged), batch)
-            append_once(warehouse[REJECTED_LINES], rejected_lines(judged), batch)
+            append_once(warehouse, line_tables(judged), batch)
 
     return for_each_batch(lines, warehouse, "files", process)
 

@@ -8,7 +8,7 @@ row is lost or counted twice. There are no watermarks: nothing is ever too late
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -48,10 +48,11 @@ def is_new_batch(table: Table, batch: int) -> bool:
     return batch > taken
 
 
-def append_once(table: Table, rows: DataFrame, batch: int) -> None:
-    """Append a batch's rows unless an earlier attempt has."""
-    if is_new_batch(table, batch):
-        table.append(rows, batch=batch)
+def append_once(warehouse: Warehouse, tables: Mapping[str, DataFrame], batch: int) -> None:
+    """Append a batch's rows to each of their tables, unless an earlier attempt has."""
+    for name, rows in tables.items():
+        if is_new_batch(warehouse[name], batch):
+            warehouse[name].append(rows, batch=batch)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
