@@ -83,12 +83,12 @@ def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     counts = dict(counted.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
     total = counts.pop(None, 0)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cases = [
-        f"WHEN {value}L THEN {math.ceil(_SALTS_PER_PARTITION * partitions * count / total)}"
+    hot = [
+        f"{value}L, {math.ceil(_SALTS_PER_PARTITION * partitions * count / total)}"
         for value, count in counts.items()
         if 2 * partitions * count > total
     ]
-    return F.expr(f"CASE {digest} {' '.join(cases)} ELSE 1 END") if cases else None
+    return F.expr(f"coalesce(map({', '.join(hot)})[{digest}], 1)") if hot else None
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:

@@ -78,8 +78,7 @@ def append_delivery(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     stored = warehouse[INVOICES].read()
     new = materialize(_first_sightings(accepted_lines(judged), stored), "new-invoices")
-    like_stored = stored.limit(0).unionByName(new.drop(*LINE_KEY), allowMissingColumns=True)
-    warehouse[INVOICES].append(like_stored)
+    warehouse[INVOICES].append(new.to(stored.schema))
     return _account_for_files(lines, judged, new)
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from earnspan.plans import checked, ingest
+from earnspan.plans import checked, ingest, restate
 from earnspan.plans.build import MART, SLICES, build_mart
 from earnspan.quality.report import source_report
 from earnspan.quality.screening import screen_sources
@@ -19,6 +19,7 @@ from tests.support import (
     SOUND_PARENTS,
     assert_same_rows,
     billing_of,
+    change,
     file_lines,
     invoice,
     raw_frame,
@@ -131,6 +132,13 @@ class TestAppendingDeliveries:
         texts = [HEADER, "inv,,,,,,,1", "new,,,,,,,2", "new,,,,,,,3", ",,,,,,,4", "broken"]
         return raw_frame(spark, "invoice_csv_lines", file_lines("a", texts))
 
+    def test_can_follow_a_merge_of_changes(self, spark, lines, warehouse):
+        log = raw_frame(spark, "invoice_changes", [change(7, "2026-01-05", "update", JANUARY)])
+        restate.merge_changes(log, warehouse)
+        ingest.append_delivery(lines, warehouse)
+        stored = warehouse[ingest.INVOICES].read()
+        assert rows_of(stored.select("invoice_id", "last_change_id")) == [("inv", 7), ("new", None)]
+
     def test_a_stopped_or_repeated_load_adds_nothing_twice(self, lines, warehouse):
         with stopping_before_commit(warehouse[ingest.INVOICES]):
             ingest.append_delivery(lines, warehouse)
