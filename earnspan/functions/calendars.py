@@ -65,6 +65,7 @@ class RepeatingCalendar:
 
 
 MONTHS = CalendarMonths()
+MEAN_MONTH_DAYS = 365.25 / 12
 
 
 def date_literal(day: date) -> Column:

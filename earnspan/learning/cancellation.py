@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.functions.calendars import date_literal, days_through
+from earnspan.functions.calendars import MEAN_MONTH_DAYS, date_literal, days_through
 from earnspan.operators.joins import lookup
 from earnspan.revenue.attribution import school_use_cases
 from earnspan.revenue.invoices import AMOUNT_USD, END, START, priced_periods
@@ -41,6 +41,9 @@ _LEAST_TRAIT_SHARE = 0.002
 # The penalty halves the effect of a value that about this many subscriptions have.
 _SHRINKAGE_ROWS = 10
 _RECENT_DAYS = 120
+_PAID_AHEAD_BAND_DAYS = 30
+# A period of whole months can be off by this much when it starts near the end of a month.
+_MONTH_END_SLACK_DAYS = 3
 
 
 @dataclass(frozen=True)
@@ -110,8 +113,9 @@ def _invoice_history(invoices: DataFrame, cutoff: date) -> DataFrame:
     today, amount = date_literal(cutoff), F.col(AMOUNT_USD)
     is_recent = F.datediff(today, "invoice_date") < _RECENT_DAYS
     start, end = F.col(f"latest.{START}"), F.col(f"latest.{END}")
-    whole_months = F.round(days_through(start, end) / 30.44).cast("int")
-    months_ahead = F.ceil(F.datediff(end, today) / 30)
+    whole_months = F.round(days_through(start, end) / MEAN_MONTH_DAYS).cast("int")
+    odd_days = days_through(F.add_months(start, whole_months), end)
+    days_ahead = F.least(F.greatest(F.datediff(end, today), F.lit(0)), F.lit(HORIZON_DAYS + 1))
     return (
         priced_periods(invoices, "subscription_id", "product_id", "invoice_date")
         .where(F.col("invoice_date") <= today)
@@ -124,10 +128,8 @@ def _invoice_history(invoices: DataFrame, cutoff: date) -> DataFrame:
         .select(
             "subscription_id",
             "latest.product_id",
-            F.least(F.greatest(months_ahead, F.lit(0)), F.lit(HORIZON_DAYS // 30 + 1)).alias(
-                "paid_ahead"
-            ),
-            (F.abs(F.datediff(end, F.add_months(start, whole_months)) + 1) > 3).alias("cut_short"),
+            F.ceil(days_ahead / _PAID_AHEAD_BAND_DAYS).alias("paid_ahead"),
+            (F.abs(odd_days) > _MONTH_END_SLACK_DAYS).alias("cut_short"),
             F.floor(F.log2("n_periods")).alias("renewals"),
             "recent_credit",
         )

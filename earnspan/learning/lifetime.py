@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earnspan.customers.levels import net_billings
-from earnspan.functions.calendars import date_literal, days_through
+from earnspan.functions.calendars import MEAN_MONTH_DAYS, date_literal, days_through
 from earnspan.functions.money import rounded_or_zero
 from earnspan.operators.joins import lookup
 from earnspan.revenue.attribution import school_use_cases
@@ -36,7 +36,6 @@ _STEEPEST_PRICE_TREND = 0.02
 # An amount beyond this multiple of its product's usual price is taken for a slip of the pen.
 _HIGHEST_MARKUP = 1.5
 _MONEY_TALLIES = ("price_change", "months", "charged", "refunded")
-_DAYS_PER_MONTH = 365.25 / 12
 
 
 def lifetime_values(
@@ -90,10 +89,10 @@ def _billed_per_subscription(invoices: DataFrame) -> DataFrame:
     charge = F.when(amount > 0, F.struct(START, per_day, "customer_id", "product_id"))
     first, last = F.col("first"), F.col("last")
     # Periods are often cut short but rarely stretched, so the longest shows the term.
-    term = F.greatest(F.round(F.col("longest") / _DAYS_PER_MONTH).cast("int"), F.lit(1))
+    term = F.greatest(F.round(F.col("longest") / MEAN_MONTH_DAYS).cast("int"), F.lit(1))
     # A prorated charge stands for a whole term's price, but never for more than was ever charged.
     first_price, price = (
-        F.least(charged["per_day"] * term * _DAYS_PER_MONTH, "highest") for charged in (first, last)
+        F.least(charged["per_day"] * term * MEAN_MONTH_DAYS, "highest") for charged in (first, last)
     )
     return (
         priced_periods(invoices, "subscription_id", "customer_id", "product_id")
@@ -115,7 +114,7 @@ def _billed_per_subscription(invoices: DataFrame) -> DataFrame:
             last[START].alias("last_start"),
             price.alias("price"),
             F.log(price / first_price).alias("price_change"),
-            (F.datediff(last[START], first[START]) / _DAYS_PER_MONTH).alias("months"),
+            (F.datediff(last[START], first[START]) / MEAN_MONTH_DAYS).alias("months"),
             "charged",
             "refunded",
         )
@@ -134,7 +133,7 @@ def _histories(
     )
     charged = started.join(_billed_per_subscription(invoices), "subscription_id")
     joined = charged.join(successions, "subscription_id", "left")
-    months_to_renewal = F.datediff(F.add_months("last_start", term), today) / _DAYS_PER_MONTH
+    months_to_renewal = F.datediff(F.add_months("last_start", term), today) / MEAN_MONTH_DAYS
     changed = F.col("n_successors").isNotNull()
     ended = is_cancelled() & (F.col("billed_until_date") <= today)
     # A loss counts once its renewal was due. Those who stay are not seen any earlier either.

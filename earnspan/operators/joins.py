@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.operators.rows import with_each
-
-_SAMPLE_BYTES = 4 * 2**20
-_LEAST_SAMPLE_FRACTION = 1e-4
-_LEAST_SAMPLED_ROWS = 50
-_SALTED_KEYS = 64
-_SALTS_PER_PARTITION = 8
+from earnspan.operators.skew import fits_broadcast, has_small_input, salts_for_hot_keys
 
 
 def lookup(
@@ -39,14 +33,13 @@ def lookup(
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as {how!r} would")
     keys = list(keys)
     sampled = facts if keyed_like is None else keyed_like
-    threshold = _broadcast_threshold(facts)
-    if _input_bytes(sampled) <= threshold:
+    if has_small_input(sampled):
         return facts.join(dimension, keys, how)
-    if _estimated_bytes(dimension) <= threshold:
+    if fits_broadcast(dimension):
         # Without the hint, adaptive planning may fall back to a shuffle that nothing has salted.
         return facts.join(F.broadcast(dimension), keys, how)
 
-    salts = _salts_for_hot_keys(sampled, keys)
+    salts = salts_for_hot_keys(sampled, keys)
     if salts is None:
         return facts.join(dimension, keys, how)
     # The partition id separates identical rows. Unlike a random number, it does not depend on
@@ -68,39 +61,3 @@ def flag_matches(
     known = parents.select(key).distinct().withColumn(flag, F.lit(True))
     matched = lookup(facts, known, [key], keyed_like=keyed_like)
     return matched.select(*facts.columns, F.col(flag).isNotNull().alias(flag))
-
-
-def _salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many salts each key needs, as an expression; ``None`` if no key needs any.
-
-    Only the most frequent keys are brought back. Any beyond them hold under 2% of the rows each
-    and are left to adaptive skew-join splitting.
-    """
-    digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
-    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{digest} AS digest")
-    counted = sample.rollup("digest").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
-    counts = dict(counted.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
-    total = counts.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [
-        f"{value}L, {math.ceil(_SALTS_PER_PARTITION * partitions * count / total)}"
-        for value, count in counts.items()
-        if 2 * partitions * count > total
-    ]
-    return F.expr(f"coalesce(map({', '.join(hot)})[{digest}], 1)") if hot else None
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The estimate that Spark itself compares with the broadcast threshold."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))

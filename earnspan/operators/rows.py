@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnspan.operators.skew import shuffle_partitions
+
+_COPIES_PER_BLOCK = 4096
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames that have the same columns."""
@@ -29,6 +33,19 @@ def with_each(rows: DataFrame, name: str, values: Column) -> DataFrame:
     return rows.select("*", F.explode(values).alias(name))
 
 
+def repeat_rows(rows: DataFrame, count: str, *, spread: bool = False) -> DataFrame:
+    """Every row as often as its positive column ``count`` says, without that column.
+
+    Copies are made block by block, so no count needs an array of its own size. With ``spread``
+    the blocks are first dealt out to all tasks, at the price of a shuffle.
+    """
+    blocks = with_each(rows, "_first", F.sequence(F.lit(1), count, F.lit(_COPIES_PER_BLOCK)))
+    if spread:
+        blocks = blocks.repartition(shuffle_partitions(rows))
+    last = F.least(count, F.col("_first") + (_COPIES_PER_BLOCK - 1))
+    return with_each(blocks, "_copy", F.sequence("_first", last)).drop(count, "_first", "_copy")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by ``order``."""
     return _extreme_per_key(rows, keys, order, "min")

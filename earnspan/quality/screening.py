@@ -20,6 +20,7 @@ from earnspan.sources.staging import stage
 
 ACCEPTED_OUTCOME = "accepted"
 
+# Parents come before their children; the tables of one generation do not depend on each other.
 _GENERATIONS = (("schools", "products", "customers"), ("subscriptions",), ("invoices",))
 
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from earnspan.functions.calendars import days_through
 from earnspan.operators.joins import lookup
-from earnspan.operators.rows import with_each
+from earnspan.operators.rows import repeat_rows
+from earnspan.operators.skew import has_hot_key, has_small_input
 from earnspan.revenue.invoices import AMOUNT_USD, END, START
 from earnspan.sources.billing import Billing
+from earnspan.sources.schemas import PRIMARY_KEY
 from earnspan.sources.scratch import materialize
 
 DIMENSIONS = ("use_case", "country")
@@ -61,7 +63,7 @@ def enrich(billing: Billing) -> DataFrame:
     """One row per invoice and combination of matches, with its period's length in days."""
     kept = ("invoice_id", AMOUNT_USD, START, END)
     weighted = Attribution.of(billing).apply(billing.invoices, *kept)
-    return with_each(weighted, "_copy", F.sequence(F.lit(1), "weight")).select(
+    return repeat_rows(weighted, "weight", spread=_multiplies_heavily(billing)).select(
         *kept, days_through(START, END).alias("billing_days"), "country", "use_case"
     )
 
@@ -92,3 +94,11 @@ def counted(dimension: DataFrame, *columns: str, name: str) -> DataFrame:
 def matches(name: str) -> Column:
     """How many rows a left join to a `counted` dimension stands for: 1 without a match."""
     return F.coalesce(name, F.lit(1))
+
+
+def _multiplies_heavily(billing: Billing) -> bool:
+    """Whether a dimension repeats one id so often that its invoices' copies would swamp a task."""
+    return not has_small_input(billing.invoices) and any(
+        has_hot_key(billing[table], PRIMARY_KEY[table])
+        for table in ("subscriptions", "schools", "customers")
+    )

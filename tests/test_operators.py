@@ -14,6 +14,7 @@ from earnspan.operators.graph import connected_components, trace_roots
 from earnspan.operators.intervals import best_covering, each_day, fill_months, overlap_join, sweep
 from earnspan.operators.joins import lookup
 from earnspan.operators.ordered import running_totals
+from earnspan.operators.rows import repeat_rows
 from earnspan.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -81,6 +82,14 @@ class TestLookup:
             lookup(facts, dimension, ["key"], "full")
 
 
+@pytest.mark.parametrize("spread", [False, True])
+def test_rows_are_repeated_exactly_and_spread_on_request(spark, spread):
+    counts = [(1, 1), (2, 4096), (3, 4097), (4, 200_000)]
+    copies = repeat_rows(frame(spark, "id int, n long", counts), "n", spread=spread)
+    assert rows_of(copies.groupBy(*copies.columns).count()) == counts
+    assert (largest_partition_share(copies) < 0.25) == spread
+
+
 class TestIntervals:
     SCHEMA = "id int, key int, first date, last date"
 
