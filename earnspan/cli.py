@@ -55,7 +55,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(options: Namespace) -> None:
     """Store the slices and the mart."""
-    build.build_mart(_billing(options), _warehouse(options), resume=options.resume)
+    billing, warehouse = _billing(options), _warehouse(options)
+    if options.stored_invoices:
+        billing = billing.replacing(invoices=warehouse[ingest.INVOICES].read())
+    build.build_mart(billing, warehouse, resume=options.resume)
 
 
 def _gated_build(options: Namespace) -> int:
@@ -197,9 +200,15 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(location, help=_LOCATIONS[location])
         return subparser
 
-    command("build", _build, "source", "target").add_argument(
+    variants = command("build", _build, "source", "target").add_mutually_exclusive_group()
+    variants.add_argument(
         "--resume", action="store_true", help="keep what a stopped build of these sources finished"
     )
+    variants.add_argument(
+        "--stored-invoices",
+        action="store_true",
+        help="use the invoices that append-files and merge-changes keep in the target",
+    )
     command("gated-build", _gated_build, "source", "target")
     command("quarantine-build", _quarantine_build, "source", "target")
     command("check", _check, "source").add_argument(

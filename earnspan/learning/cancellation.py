@@ -30,6 +30,7 @@ _TRAITS = [
     "subscription_type",
     "billing_method",
     "use_case",
+    "tenure",
     "product_id",
     "paid_ahead",
     "cut_short",
@@ -95,10 +96,11 @@ def population(billing: Billing, cutoff: date) -> DataFrame:
     """
     today = date_literal(cutoff)
     ends_soon = F.datediff("billed_until_date", today) <= HORIZON_DAYS
+    tenure = F.floor(F.log2(F.datediff(today, "start_date") / MEAN_MONTH_DAYS + 1))
     running = (
         usable_subscriptions(billing.subscriptions)
         .where(today.between(F.col("start_date"), F.col("billed_until_date")))
-        .withColumn("cancelled", is_cancelled() & ends_soon)
+        .withColumns({"cancelled": is_cancelled() & ends_soon, "tenure": tenure})
         .drop("status", "billed_until_date")
         .join(_invoice_history(billing.invoices, cutoff), "subscription_id", "left")
     )

@@ -38,6 +38,12 @@ def test_build_then_backfill_then_refresh(source, warehouse):
     assert rows_of(warehouse["restated_cells"].read().select("month", "delta_usd")) == [(JAN, 2)]
 
 
+def test_merged_changes_reach_the_mart_through_the_stored_invoices(source, warehouse):
+    assert main(["merge-changes", source, warehouse.location]) == 0
+    assert main(["build", source, warehouse.location, "--stored-invoices"]) == 0
+    assert revenue(warehouse) == [(JAN, 7), (FEB, 7)]
+
+
 def test_check_fails_on_a_mart_that_no_longer_matches_its_sources(source, warehouse, caplog):
     assert main(["check", source]) == 0
     assert main(["incremental-refresh", source, warehouse.location]) == 0
