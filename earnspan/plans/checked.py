@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from earnspan.operators.rows import union_all
 from earnspan.plans.build import MART, SLICES, build_mart
 from earnspan.plans.ingest import load_csv_exports
-from earnspan.quality.report import full_report, mart_report, source_report
+from earnspan.quality.report import mart_report, source_report
 from earnspan.quality.rules import PARENTS
 from earnspan.quality.screening import screen_sources
 from earnspan.revenue.mart import MART_SOURCES
+from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import BILLING_TABLES
+from earnspan.sources.scratch import materialize
 from earnspan.sources.tables import Warehouse
 
 REPORT = "quality_report"
@@ -47,8 +49,14 @@ def failed_checks(report: DataFrame) -> list[Row]:
 def build_and_report(billing: Billing, warehouse: Warehouse) -> BuildOutcome:
     """Build from all rows, then run and store every check. A failure stops nothing."""
     billing.publish_views()
-    mart = build_mart(billing, warehouse)
-    warehouse[REPORT].replace(full_report(billing, mart))
+    mart, of_sources = side_by_side(
+        billing.spark,
+        [
+            lambda: build_mart(billing, warehouse),
+            lambda: materialize(source_report(billing), "source-report"),
+        ],
+    )
+    warehouse[REPORT].replace(of_sources.unionByName(mart_report(billing, mart)))
     return BuildOutcome(failed_checks(warehouse[REPORT].read()))
 
 

@@ -41,9 +41,14 @@ def screen_sources(billing: Billing) -> Screening:
     kept: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
     reasons = F.col("reasons")
+    searches = [
+        partial(distinct_with_conflicts, billing[table], key, "_conflicting")
+        for table, key in PRIMARY_KEY.items()
+    ]
+    distinct = dict(zip(PRIMARY_KEY, side_by_side(billing.spark, searches), strict=True))
 
     def screen(table: str) -> DataFrame:
-        return materialize(_judge_rows(table, billing[table], kept), table)
+        return materialize(_judge_rows(table, distinct[table], billing[table], kept), table)
 
     for generation in _GENERATIONS:
         screened = side_by_side(billing.spark, [partial(screen, table) for table in generation])
@@ -77,18 +82,17 @@ def judge_arrivals(raw_invoices: DataFrame, billing: Billing) -> DataFrame:
     )
 
 
-def _judge_rows(table: str, staged: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
-    """The distinct rows of a table with the rules they break, joined by commas, in ``reasons``."""
-    key = PRIMARY_KEY[table]
+def _judge_rows(
+    table: str, rows: DataFrame, staged: DataFrame, kept: dict[str, DataFrame]
+) -> DataFrame:
+    """The distinct ``rows`` of a staged table with ``reasons``, the rules they break, as text."""
     broken: dict[str, Column] = {f"missing_{name}": F.isnull(name) for name in REQUIRED[table]}
     for column, accepted in accepted_values(table).items():
         broken[f"unaccepted_{column}"] = ~F.col(column).isin(*accepted)
     if table == "invoices":
         broken["reversed_period"] = ~runs_forward()
         broken["date_outside_period"] = dated_outside_period()
-
-    rows = distinct_with_conflicts(staged, key, "_shared")
-    broken[f"conflicting_{key}"] = F.col("_shared")
+    broken[f"conflicting_{PRIMARY_KEY[table]}"] = F.col("_conflicting")
     for column, parent in foreign_keys(table).items():
         rows = flag_matches(rows, kept[parent], column, f"_kept_{column}", keyed_like=staged)
         broken[f"orphaned_{column}"] = F.col(column).isNotNull() & ~F.col(f"_kept_{column}")
