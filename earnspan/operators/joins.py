@@ -26,8 +26,8 @@ def lookup(
     shuffle partition. Their fact rows are spread over salts and only their dimension rows are
     repeated. The sample steers the layout alone; the result is the same whatever it finds.
 
-    ``keyed_like`` is a frame with the same distribution of keys that is cheaper to sample than
-    ``facts``, such as the table before an earlier join.
+    Unless ``facts`` is a plain scan, give the table that it was made from as ``keyed_like``. That
+    is sampled in its place, once for all the lookups that name it.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as {how!r} would")

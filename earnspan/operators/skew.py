@@ -6,19 +6,30 @@ The answers steer how a job is laid out over tasks. They never change its result
 from __future__ import annotations
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The sample aims at this much input, whatever the size of the table.
-_SAMPLE_BYTES = 4 * 2**20
+Key = tuple[str, ...]
+
+# The sample aims at this much input for each shuffle partition, whatever the size of the table.
+_SAMPLE_BYTES_PER_PARTITION = 2**15
+_LEAST_SAMPLE_BYTES = 4 * 2**20
 _LEAST_SAMPLE_FRACTION = 1e-4
 # A key that the sample shows less often than this may be there by chance.
 _LEAST_SAMPLED_ROWS = 50
-_SALTED_KEYS = 64
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 _SALTS_PER_PARTITION = 8
+# What a row takes in a broadcast table at the very least, however well it compresses on disk.
+_LEAST_ROW_BYTES = 16
+
+# What has been found out about a frame, by number of shuffle partitions and key.
+_profiles: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -27,9 +38,9 @@ def has_small_input(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate for ``rows`` is under the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= _broadcast_threshold(rows)
+    """Whether ``rows`` is under the broadcast threshold by its input's bytes and by its count."""
+    most = _broadcast_threshold(rows) // _LEAST_ROW_BYTES
+    return has_small_input(rows) and rows.count() <= most
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -37,34 +48,76 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Whether a non-null value of ``key`` would fill half a shuffle partition on its own."""
-    return salts_for_hot_keys(rows.where(F.col(key).isNotNull()), [key]) is not None
+    """Whether a value of ``key`` would fill half a shuffle partition on its own."""
+    return bool(_hot_values(rows, (key,)))
 
 
 def salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """How many salts each key needs, as an expression; ``None`` if no key needs any.
+    """How many salts each key needs, as an expression; ``None`` if no key needs any."""
+    digest, tiers = _digest(keys), defaultdict(list)
+    for value, salts in _hot_values(rows, tuple(keys)).items():
+        tiers[salts].append(f"{value}L")
+    cases = [f"WHEN {digest} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in tiers.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+
 
-    A sample of the key columns is counted, and only the most frequent keys are brought back. Any
-    beyond them hold under 2% of the rows each and are left to adaptive skew-join splitting.
+def _hot_values(rows: DataFrame, key: Key) -> dict[int, int]:
+    """The digests of a key's hot values, with the salts that each needs.
+
+    A frame is sampled once: its other id columns are counted along with the key that is asked for,
+    and the findings are kept for as long as the frame is.
     """
-    digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, _SAMPLE_BYTES / max(1, _input_bytes(rows))))
-    sample = rows.select(*keys).sample(fraction, seed=0).selectExpr(f"{digest} AS digest")
-    counted = sample.rollup("digest").count().where(F.col("count") >= _LEAST_SAMPLED_ROWS)
-    counts = dict(counted.orderBy(F.desc("count")).take(_SALTED_KEYS + 1))
-    per_partition = counts.pop(None, 0) / shuffle_partitions(rows)
-    hot = [
-        f"{value}L, {math.ceil(_SALTS_PER_PARTITION * count / per_partition)}"
-        for value, count in counts.items()
-        if count > per_partition / 2
-    ]
-    return F.expr(f"coalesce(map({', '.join(hot)})[{digest}], 1)") if hot else None
+    lock, by_partitions = _profiles.setdefault(rows, (Lock(), {}))
+    with lock:
+        known = by_partitions.setdefault(shuffle_partitions(rows), {})
+        if key not in known:
+            ids = [(name,) for name in rows.columns if name.endswith("_id")]
+            known |= _profile(rows, sorted({key, *ids}.difference(known)))
+        return known[key]
+
+
+def _profile(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
+    """Count a sample. Fewer than twice as many values of a key as partitions can be hot."""
+    partitions = shuffle_partitions(rows)
+    wanted = max(_LEAST_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION)
+    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, wanted / max(1, _input_bytes(rows))))
+    # The constant at the end of the array counts the sampled rows themselves.
+    digests = f"posexplode(array({', '.join(map(_digest, keys))}, 0L)) AS (number, digest)"
+    counts = (
+        rows.select(*{name for key in keys for name in key})
+        .sample(fraction, seed=0)
+        .selectExpr(digests)
+        .groupBy("number", "digest")
+        .count()
+        .where(F.col("count") >= _LEAST_SAMPLED_ROWS)
+        .orderBy(F.desc("count"))
+        .take(2 * partitions * len(keys) + 1)
+    )
+    hot: dict[Key, dict[int, int]] = {key: {} for key in keys}
+    for number, digest, count in counts:
+        filled = count * partitions / counts[0]["count"]
+        if number < len(keys) and filled > 0.5:
+            hot[keys[number]][digest] = 2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * filled))
+    return hot
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
 
+def _input_bytes(rows: DataFrame) -> float:
+    """The size that Spark knows of a frame's sources, without running a job.
 
-def _input_bytes(rows: DataFrame) -> int:
+    PySpark has no public call for it. Where the plan cannot be seen, the input counts as large,
+    which costs a sample and is always safe.
+    """
+    if not hasattr(rows, "_jdf"):
+        return math.inf
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
