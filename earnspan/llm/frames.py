@@ -47,6 +47,11 @@ def null_safe(name: str) -> Column:
     return F.struct(F.col(name).alias("value"))
 
 
+def document_key() -> Column:
+    """A key that tells different texts apart even where ids are null or repeat."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+
+
 def number_rows(rows: DataFrame, key: str, key_rows: Column, name: str) -> DataFrame:
     """Number the rows of each non-null ``key`` from 0, in an order that looks random but repeats.
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earnspan.llm.frames import document_key
 from earnspan.llm.license_templates import FAMILY_NAMES, TEMPLATES, Template
 
 # After lower-casing A to Z, a word is a run of ASCII letters and digits and of anything not ASCII.
@@ -84,10 +85,7 @@ def scan_licenses(
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """``text`` under a key ``doc`` that tells texts apart even where ids are null or repeat."""
-    text = F.coalesce("text", F.lit(""))
-    key = F.struct("doc_id", F.xxhash64(text).alias("digest"))
-    return docs.select(key.alias("doc"), text.alias("text"))
+    return docs.select(document_key(), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def _listed(labels: Column) -> Column:

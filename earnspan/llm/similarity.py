@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 
 from earnspan.llm.batches import list_array, offsets_of, ranges, text_function
 from earnspan.llm.components import contract, label_components
-from earnspan.llm.frames import null_safe, stored, stored_briefly
+from earnspan.llm.frames import document_key, stored, stored_briefly
 from earnspan.llm.shingles import bands_of, cut_sets, shingle_sets
 from earnspan.operators.joins import lookup
 
 _DIGEST = ("digest", "digest_tail")
 _LIST = ("signature", "deleted")
 _MATRIX_CELLS = 2**22
+_BROADCAST_KEYS = 2**19
 
 
 def similarity_groups(
@@ -42,9 +43,8 @@ def similarity_groups(
     *,
     block_shingles: int = 2**18,
     edges_per_task: int = 2**20,
-    broadcast_ids: int = 2**20,
 ) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``text_hash`` for every row.
 
     Rows are linked if their sets of shingles have a Jaccard similarity of ``threshold`` or more,
     compared in whole numbers; the component is the least id that links lead to. Shingles are
@@ -52,8 +52,8 @@ def similarity_groups(
     text has none and no links. Texts of any length are read whole. Every row is a document of its
     own, so repeated rows are copies; a null id never names a component that has another.
 
-    The other parameters bound memory and change no result: the shingles in half a tile, the edges
-    contracted by a task, and the ids that may be broadcast so that the texts need no shuffle.
+    The other parameters bound memory and change no result: the shingles in half a tile, and the
+    edges contracted by a task.
     """
     ratio = Fraction(str(threshold)).limit_denominator(10**6)
     if not 0 < ratio <= 1 or shingle_words < 1:
@@ -66,8 +66,7 @@ def similarity_groups(
         def step(rows: DataFrame, label: str) -> DataFrame:
             return steps.enter_context(stored_briefly(rows, label))
 
-        wanted = F.broadcast(suspects) if suspects.count() <= broadcast_ids else suspects
-        sets = step(_indexed_sets(docs, wanted, shingle_words, ratio), "sets")
+        sets = step(_indexed_sets(docs, suspects, shingle_words, ratio), "sets")
         postings = _postings(sets)
         lists = step(_shared_signatures(postings), "lists")
         shared = step(lookup(postings, lists, ["signature"], "inner"), "postings")
@@ -88,18 +87,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the `similarity_groups`, the one with the least id.
 
-    Of several rows under one id, the first by text stays. Rows without an id cannot be told apart
-    and go. Wordless texts are linked with nothing, so they stay.
+    Where several rows have that id, or a group has no id at all, each different text stays once.
+    Wordless texts are linked with nothing, so they stay.
     """
-    groups = similarity_groups(docs, shingle_words, threshold)
-    leaders = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return (
-        rows.groupBy("doc_id")
-        .agg(F.min_by("row", F.struct(F.col("row.text"), F.to_json("row"))).alias("row"))
-        .join(leaders, "doc_id")
-        .select("row.*")
+    exceptions = stored(
+        similarity_groups(docs, shingle_words, threshold)
+        .groupBy(F.struct("doc_id", "text_hash").alias("doc"))
+        .agg(F.count("*").alias("rows"), F.expr("bool_or(doc_id <=> component_id) AS leads"))
+        .where("rows > 1 OR NOT leads"),
+        "duplicates",
+    )
+    marked = docs.select(document_key(), F.struct("*").alias("row")).join(
+        _broadcast_if_few(exceptions), "doc", "left"
     )
+    repeated = marked.where("leads").groupBy("doc").agg(F.min_by("row", F.to_json("row")))
+    return marked.where("leads IS NULL").select("row").union(repeated.drop("doc")).select("row.*")
+
+
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Stored keys for a join with the texts, which need no shuffle if the keys are few."""
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
@@ -110,11 +117,11 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         return sets.sizes(), *sets.digests()
 
     found = text_function(profile, "n_shingles long, digest long, digest_tail long")
-    return docs.select("doc_id", found.alias("set")).select("doc_id", "set.*")
+    return docs.select(document_key(), found.alias("set")).select("doc.*", "set.*")
 
 
 def _suspects(docs: DataFrame, profiles: DataFrame, width: int, ratio: Fraction) -> DataFrame:
-    """One id for each distinct set that may have a partner, and a number, its ``node``.
+    """Each distinct set that may have a partner: its least id, one of its rows, and its ``node``.
 
     Sets with fewer segments of their own get lower numbers. The least node of a list is its pivot,
     so that tends to be the original which the others were copied from.
@@ -140,16 +147,16 @@ def _suspects(docs: DataFrame, profiles: DataFrame, width: int, ratio: Fraction)
     return (
         profiles.where("n_shingles > 0")
         .groupBy(*_DIGEST, "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("doc"))
         .select("*", F.inline(bands_of(F.col("n_shingles"), ratio)))
         .withColumn("cut", F.col("digest").bitwiseXOR(F.col("band")))
         .join(private, "cut", "left")
         .fillna({"private": 0})
         .where("private < needed")
-        .groupBy(*_DIGEST, null_safe("doc_id").alias("doc"))
+        .groupBy(*_DIGEST, "doc_id", "doc")
         .agg(F.min("private").alias("private"))
         .orderBy("private", *_DIGEST)
-        .select(*_DIGEST, "doc", F.monotonically_increasing_id().alias("node"))
+        .select(*_DIGEST, "doc_id", "doc", F.monotonically_increasing_id().alias("node"))
     )
 
 
@@ -181,11 +188,9 @@ def _indexed_sets(docs: DataFrame, suspects: DataFrame, width: int, ratio: Fract
 
     entries = "array<struct<signature: long, segment: int>>"
     fields = f"size long, spare long, shingles array<long>, whole {entries}, less_one {entries}"
-    own_digest = text_function(lambda texts: shingle_sets(texts, width).digests(), "digest long")
     return (
-        docs.select(null_safe("doc_id").alias("doc"), "text")
-        .join(suspects, "doc")
-        .where(own_digest["digest"] == F.col("digest"))
+        docs.select(document_key(), "text")
+        .join(_broadcast_if_few(suspects.select("doc", "node")), "doc")
         .dropDuplicates(["node"])
         .select("node", text_function(index, fields).alias("set"))
         .select("node", "set.*")
@@ -221,29 +226,28 @@ def _probes(shared: DataFrame) -> DataFrame:
     A step costs the entries that it would read. A segment's second step needs the first, so it
     ranks by the dearer of the two. Steps without any shared signature are free and have no row.
     """
-    deleted, node = F.col("deleted"), F.col("node")
-    segment = Window.partitionBy("node", "segment")
-    first_cost = F.sum(F.when(deleted, 0).otherwise(F.col("n_whole") - 1)).over(segment)
-    second_cost = F.sum(F.when(deleted, F.col("n_whole")).otherwise(F.col("n_deleted"))).over(segment)
+    deleted, segment = F.col("deleted"), Window.partitionBy("node", "segment")
+    as_it_is = F.when(deleted, 0).otherwise(F.col("n_whole") - 1)
+    one_apart = F.when(deleted, F.col("n_whole")).otherwise(F.col("n_deleted"))
 
     def probe(step: int, cost: Column, of_deleted: Column, entries: Column) -> Column:
         fields = {"step": F.lit(step), "cost": cost, "of_deleted": of_deleted, "entries": entries}
         return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    first, second = F.col("first_cost"), F.greatest("first_cost", "second_cost")
     steps = F.array(
-        probe(1, first, F.lit(False), F.when(deleted, 0).otherwise(F.col("n_whole") - 1)),
-        probe(2, second, ~deleted, F.when(deleted, F.col("n_whole")).otherwise(F.col("n_deleted"))),
+        probe(1, F.col("first_cost"), F.lit(False), as_it_is),
+        probe(2, F.greatest("first_cost", "second_cost"), ~deleted, one_apart),
     )
     dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("step"), "segment")
     return (
         shared.where("segment >= 0")
         .repartition("node")
-        .withColumns({"first_cost": first_cost, "second_cost": second_cost})
-        .select(node, "spare", "segment", "signature", F.inline(steps))
+        .withColumn("first_cost", F.sum(as_it_is).over(segment))
+        .withColumn("second_cost", F.sum(one_apart).over(segment))
+        .select("node", "spare", "segment", "signature", F.inline(steps))
         .withColumn("rank", F.dense_rank().over(dearest_first))
         .where("rank > spare AND entries > 0")
-        .select(node, "signature", F.col("of_deleted").alias("deleted"))
+        .select("node", "signature", F.col("of_deleted").alias("deleted"))
     )
 
 
@@ -257,8 +261,8 @@ def _list_members(shared: DataFrame, probes: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs of a node and a pivot that are similar enough, as edges."""
-    with_own = pairs.join(sets, "node")
-    both = lookup(with_own, sets.toDF("pivot", "pivot_size", "pivot_shingles"), ["pivot"], keyed_like=pairs)
+    pivots = sets.toDF("pivot", "pivot_size", "pivot_shingles")
+    both = lookup(pairs.join(sets, "node"), pivots, ["pivot"], keyed_like=pairs)
     common = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
     similar = _reaches(common, F.col("size") + F.col("pivot_size"), ratio)
     return both.where(similar).select(F.col("node").alias("a"), F.col("pivot").alias("b"))
@@ -308,7 +312,8 @@ def _tile_links(
         .join(sets.drop("size"), "node")
         .withColumns({"block": own, "other": F.explode(F.sequence(-F.col("outer_blocks"), last))})
         .where(block != other)
-        .select("node", "shingles", "group", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        .select("group", "low", "high", "node", "shingles")
         .groupBy("group", "low", "high")
         .applyInArrow(lambda tile: _link_tile(tile, ratio), "a long, b long")
     )
@@ -340,7 +345,7 @@ def _link_tile(tile: pa.Table, ratio: Fraction) -> pa.Table:
 def _named_by_least_id(profiles: DataFrame, suspects: DataFrame, labels: DataFrame) -> DataFrame:
     """Give every row the least id among its copies and all that they are linked with."""
     linked = suspects.join(labels, "node", "left").select(
-        *_DIGEST, F.col("doc.value").alias("doc_id"), F.coalesce("component", "node").alias("root")
+        *_DIGEST, "doc_id", F.coalesce("component", "node").alias("root")
     )
     linked = stored(linked, "roots")
     least = linked.groupBy("root").agg(F.min("doc_id").alias("least_id"))
@@ -354,4 +359,5 @@ def _named_by_least_id(profiles: DataFrame, suspects: DataFrame, labels: DataFra
         .where("n_rows > 1")
     )
     named = lookup(profiles, stored(names, "names"), _DIGEST)
-    return named.select("doc_id", "n_shingles", F.coalesce("least_id", "doc_id").alias("component_id"))
+    component = F.coalesce("least_id", "doc_id").alias("component_id")
+    return named.select("doc_id", "n_shingles", component, "text_hash")
