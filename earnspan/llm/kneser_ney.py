@@ -24,7 +24,7 @@ from earnspan.llm.batches import run_starts, run_sums, text_function, text_slice
 from earnspan.llm.frames import shared, stored
 from earnspan.llm.words import split_words
 
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+_TEXT_BYTES_AT_ONCE = 12 * 2**20
 # A slice of texts has fewer rows than this many bits can number.
 _ROW_BITS = 16
 # Log-probabilities are summed as whole numbers of this fraction, so the order plays no part.

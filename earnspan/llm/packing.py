@@ -20,7 +20,7 @@ from earnspan.llm.frames import number_rows, shared, stored
 from earnspan.llm.tokens import CachingEncoder
 
 _ID_BYTES = 4
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
 _PLACES = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
