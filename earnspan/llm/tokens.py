@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from earnspan.llm.batches import offsets_of, ranges, string_buffers
@@ -48,7 +49,10 @@ class CachingEncoder:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         )
         known = len(self._stretches)
-        coded = pa.concat_arrays([self._stretches, stretches]).dictionary_encode()
+        # The default pool would hold on to each call's large hash table after it is freed.
+        coded = pc.dictionary_encode(
+            pa.concat_arrays([self._stretches, stretches]), memory_pool=pa.system_memory_pool()
+        )
         ids, offsets = self._extended_by(coded.dictionary[known:])
 
         self._stretches = coded.dictionary[: self._remembered]
