@@ -6,13 +6,13 @@ horizon is already paid for. Product, payment method, use case and tenure refine
 
 from __future__ import annotations
 
-import json
-import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,10 +37,10 @@ _TRAITS = [
     "renewals",
     "recent_credit",
 ]
-# A rarer value gets no effect of its own, which bounds the model at 500 effects per column.
-_LEAST_TRAIT_SHARE = 0.002
-# The penalty halves the effect of a value that about this many subscriptions have.
-_SHRINKAGE_ROWS = 10
+# Every trait value is hashed to one of this many effects, which bounds the model and drops none.
+_EFFECTS = 2**15
+# This ridge penalty halves the effect of a value that about ten subscriptions have.
+_PENALTY = 2.0
 _RECENT_DAYS = 120
 _PAID_AHEAD_BAND_DAYS = 30
 # A period of whole months can be off by this much when it starts near the end of a month.
@@ -49,10 +49,10 @@ _MONTH_END_SLACK_DAYS = 3
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A logistic regression: the log odds to start from, and what each trait adds to them."""
+    """A logistic regression on hashed traits, and the risk to give where none could be fitted."""
 
-    intercept: float
-    effects: dict[str, float]
+    regression: PipelineModel | None
+    base_risk: float
 
     @classmethod
     def fit(cls, past: DataFrame) -> CancellationModel:
@@ -62,30 +62,23 @@ class CancellationModel:
         """
         cases = materialize(past.groupBy("traits", "cancelled").count(), "cases")
         outcomes = dict(cases.groupBy("cancelled").sum("count").collect())
-        if len(outcomes) < 2:
-            return cls(math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)), {})
-
         total = sum(outcomes.values())
-        sizes = cases.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum()
-        common = sizes.where(F.col("sum(count)") >= total * _LEAST_TRAIT_SHARE)
-        traits = sorted(row.trait for row in common.collect())
-        encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
-        examples = encoder.transform(cases).withColumn("label", F.col("cancelled").cast("double"))
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_SHRINKAGE_ROWS / total, tol=1e-2
-        ).fit(examples)
-        effects = zip(traits, regression.coefficients.toArray().tolist(), strict=True)
-        return cls(regression.intercept, dict(effects))
+        base_risk = (outcomes.get(True, 0) + 1) / (total + 2)
+        if len(outcomes) < 2:
+            return cls(None, base_risk)
+        hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_EFFECTS)
+        regression = LogisticRegression(
+            weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-4
+        )
+        examples = cases.withColumn("label", F.col("cancelled").cast("double"))
+        return cls(Pipeline(stages=[hashing, regression]).fit(examples), base_risk)
 
     def score(self, running: DataFrame) -> DataFrame:
         """The ids and labels of a `population` with their ``risk``, a probability."""
-        effects = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
-        log_odds = F.aggregate(
-            "traits",
-            F.lit(self.intercept),
-            lambda total, trait: total + F.coalesce(effects[trait], F.lit(0.0)),
-        )
-        risk = 1 / (1 + F.exp(-log_odds))
+        risk = F.lit(self.base_risk)
+        if self.regression is not None:
+            running = self.regression.transform(running)
+            risk = vector_to_array(F.col("probability"))[1]
         return running.select("subscription_id", "cancelled", risk.alias("risk"))
 
 

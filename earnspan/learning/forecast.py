@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.functions.calendars import date_literal, months_from
@@ -13,8 +14,9 @@ from earnspan.operators.rows import with_each
 from earnspan.revenue.attribution import DIMENSIONS
 
 _TREND_MONTHS = 12
-_OWN_TREND_WEIGHT = 0.25
-_DAMPING = 0.9
+# The weights of a series' own trend and the dampings of its steps that the backtests choose from.
+_CANDIDATES = tuple(product((0.0, 0.25, 0.5, 0.75, 1.0), (0.6, 0.7, 0.8, 0.9, 0.95)))
+_BACKTESTS = 6
 
 
 def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> DataFrame:
@@ -24,19 +26,32 @@ def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> Data
     from its last value along its median monthly step of the past year; the median ignores price
     rises and stray invoices. Small series are noisy, so that step is blended with the one the
     series would take if it grew like all series together. Each further step is a little smaller.
+
+    Blend and damping are those with the least absolute error in backtests from earlier months, all
+    of which end by ``last_known``.
     """
     origin = date_literal(last_known.replace(day=1))
-    offset, mrr = F.col("offset"), F.col("mrr_usd")
+    earlier = F.array(*[F.add_months(origin, -horizon - back) for back in range(_BACKTESTS)])
+    trials = _series_ahead(mart.where(F.col("month") <= origin), earlier, horizon)
+    errors = [F.round(F.sum(F.abs(_forecast(*each) - F.col("actual_usd"))), 2) for each in _CANDIDATES]
+    _, best = min(zip([error or 0 for error in trials.agg(*errors).first()], _CANDIDATES))
+    return _series_ahead(mart, F.array(origin), horizon).select(
+        "month", *DIMENSIONS, "actual_usd", _forecast(*best).alias("forecast_usd")
+    )
+
+
+def _series_ahead(mart: DataFrame, origins: Column, horizon: int) -> DataFrame:
+    """Per origin, series and month ahead: what was known at the origin, and what happened."""
+    offset, mrr, rates = F.col("offset"), F.col("mrr_usd"), F.col("rates")
     per_day = F.coalesce(mrr.cast("double") / F.dayofmonth(F.last_day("month")), F.lit(0.0))
     past = [F.sum(F.when(offset == i, per_day).otherwise(0)) for i in range(-_TREND_MONTHS, 1)]
     actual = [F.max(F.when(offset == i, mrr)) for i in range(1, horizon + 1)]
-    rates = F.col("rates")
     steps = F.sort_array(F.array(*[rates[i + 1] - rates[i] for i in range(_TREND_MONTHS)]))
     median_step = (steps[(_TREND_MONTHS - 1) // 2] + steps[_TREND_MONTHS // 2]) / 2
     series = (
-        mart.dropna(subset=list(DIMENSIONS))
-        .withColumn("offset", months_from(origin, F.col("month")))
-        .groupBy(*DIMENSIONS)
+        with_each(mart.dropna(subset=list(DIMENSIONS)), "origin", origins)
+        .withColumn("offset", months_from(F.col("origin"), F.col("month")))
+        .groupBy("origin", *DIMENSIONS)
         .agg(
             F.min(offset).alias("offset"),
             F.array(*past).alias("rates"),
@@ -45,17 +60,20 @@ def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> Data
         .where(offset <= 0)
         .withColumns({"level": rates[_TREND_MONTHS], "step": median_step})
     )
+    growth = F.coalesce(F.try_divide(F.sum("step"), F.sum(F.abs("level"))), F.lit(0.0))
+    of_origins = series.groupBy("origin").agg(growth.alias("common_growth"))
+    known = series.join(F.broadcast(of_origins), "origin")
+    return with_each(known, "ahead", F.sequence(F.lit(1), F.lit(horizon))).withColumns(
+        {
+            "month": F.add_months("origin", "ahead"),
+            "actual_usd": rounded_or_zero(F.col("actual")[F.col("ahead") - 1]),
+        }
+    )
+
 
-    level, ahead = F.col("level"), F.col("ahead")
-    common_growth = series.agg(F.try_divide(F.sum("step"), F.sum(F.abs(level)))).scalar()
-    common_step = level * F.coalesce(common_growth, F.lit(0.0))
-    step = _OWN_TREND_WEIGHT * F.col("step") + (1 - _OWN_TREND_WEIGHT) * common_step
-    month = F.add_months(origin, ahead)
-    damped_steps = _DAMPING * (1 - _DAMPING**ahead) / (1 - _DAMPING)
+def _forecast(own_weight: float, damping: float) -> Column:
+    level = F.col("level")
+    step = own_weight * F.col("step") + (1 - own_weight) * level * F.col("common_growth")
+    damped_steps = damping * (1 - damping ** F.col("ahead")) / (1 - damping)
     rate = F.greatest(level + step * damped_steps, F.least(level, F.lit(0.0)))
-    return with_each(series, "ahead", F.sequence(F.lit(1), F.lit(horizon))).select(
-        month.alias("month"),
-        *DIMENSIONS,
-        rounded_or_zero(F.col("actual")[ahead - 1]).alias("actual_usd"),
-        (rate * F.dayofmonth(F.last_day(month))).alias("forecast_usd"),
-    )
+    return rate * F.dayofmonth(F.last_day("month"))

@@ -31,11 +31,13 @@ _TERM, _PRODUCT = _GROUP[:1], _GROUP[:2]
 _STAGES = dict(enumerate(pairwise([0, 1, 3, 7, 10**6])))
 # A group's own history weighs as much as the wider rate once it has this many observations.
 _PRIOR_OBSERVATIONS = 30
-# A larger monthly change in the logarithm of prices is taken for noise and cut to this.
-_STEEPEST_PRICE_TREND = 0.02
-# An amount beyond this multiple of its product's usual price is taken for a slip of the pen.
-_HIGHEST_MARKUP = 1.5
-_MONEY_TALLIES = ("price_change", "months", "charged", "refunded")
+# How far a monthly change in the logarithm of prices is expected to lie from 0, before any data.
+_PRIOR_TREND_DEVIATION = 0.01
+# A period length that a subscription shows just once must not be this much rarer than the usual one.
+_ODDS_AGAINST_A_STRAY_PERIOD = 100
+# The price is the median of this many latest charges, so that one wrong amount does not set it.
+_LATEST_CHARGES = 3
+_MONEY_TALLIES = ("price_change", "squared_change", "months", "charged", "refunded")
 
 
 def lifetime_values(
@@ -56,7 +58,6 @@ def lifetime_values(
 
     expected = (
         lookup(histories.where("is_running"), rates, _GROUP, "inner")
-        .withColumn("price", F.least("price", F.col("usual_price") * _HIGHEST_MARKUP))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("n_running"),
@@ -83,37 +84,48 @@ def lifetime_values(
 
 
 def _billed_per_subscription(invoices: DataFrame) -> DataFrame:
-    """Every charged subscription with its term, its latest charge and its totals."""
-    amount = F.col(AMOUNT_USD).cast("double")
-    per_day = (amount / days_through(START, END)).alias("per_day")
-    charge = F.when(amount > 0, F.struct(START, per_day, "customer_id", "product_id"))
-    first, last = F.col("first"), F.col("last")
-    # Periods are often cut short but rarely stretched, so the longest shows the term.
-    term = F.greatest(F.round(F.col("longest") / MEAN_MONTH_DAYS).cast("int"), F.lit(1))
-    # A prorated charge stands for a whole term's price, but never for more than was ever charged.
-    first_price, price = (
-        F.least(charged["per_day"] * term * MEAN_MONTH_DAYS, "highest") for charged in (first, last)
+    """Every charged subscription with its term, its present price and its totals."""
+    amount, term = F.col("amount"), F.col("term_months")
+    priced = priced_periods(invoices, "subscription_id", "customer_id", "product_id").withColumns(
+        {"amount": F.col(AMOUNT_USD).cast("double"), "days": days_through(START, END)}
     )
-    return (
-        priced_periods(invoices, "subscription_id", "customer_id", "product_id")
+    charge = F.struct(START, "amount", "days", "customer_id", "product_id")
+    recency = F.row_number().over(Window.partitionBy("subscription_id").orderBy(charge.desc()))
+    latest = (
+        priced.where(amount > 0)
+        .withColumn("recency", recency)
+        .where(F.col("recency") <= _LATEST_CHARGES)
         .groupBy("subscription_id")
-        .agg(
-            F.min(charge).alias("first"),
-            F.max(charge).alias("last"),
-            F.max(F.when(amount > 0, days_through(START, END))).alias("longest"),
-            F.max(amount).alias("highest"),
-            F.sum(F.greatest(amount, F.lit(0.0))).alias("charged"),
-            F.sum(F.greatest(-amount, F.lit(0.0))).alias("refunded"),
-        )
-        .where(F.col("charged") > 0)
+        .agg(F.sort_array(F.collect_list(charge), asc=False).alias("latest"))
+    )
+    totals = priced.groupBy("subscription_id").agg(
+        F.min(F.when(amount > 0, charge)).alias("first"),
+        F.max(amount).alias("highest"),
+        F.sum(F.greatest(amount, F.lit(0.0))).alias("charged"),
+        F.sum(F.greatest(-amount, F.lit(0.0))).alias("refunded"),
+    )
+
+    def for_whole_term(charged: Column) -> Column:
+        """A prorated charge is scaled up, as far as the subscription's own amounts bear that out."""
+        scale = F.greatest(term * MEAN_MONTH_DAYS / charged["days"], F.lit(1.0))
+        return F.least(charged["amount"] * scale, "highest")
+
+    first, last = F.col("first"), F.col("latest")[0]
+    prices = F.sort_array(F.transform("latest", for_whole_term))
+    price = prices[F.floor((F.size(prices) - 1) / 2).cast("int")]
+    change = F.log(price / for_whole_term(first))
+    return (
+        totals.join(latest, "subscription_id")
+        .join(_terms(priced.where(amount > 0)), "subscription_id")
         .select(
             "subscription_id",
-            "last.customer_id",
-            "last.product_id",
-            term.alias("term_months"),
+            last["customer_id"].alias("customer_id"),
+            last["product_id"].alias("product_id"),
+            term,
             last[START].alias("last_start"),
             price.alias("price"),
-            F.log(price / first_price).alias("price_change"),
+            change.alias("price_change"),
+            (change**2).alias("squared_change"),
             (F.datediff(last[START], first[START]) / MEAN_MONTH_DAYS).alias("months"),
             "charged",
             "refunded",
@@ -121,6 +133,24 @@ def _billed_per_subscription(invoices: DataFrame) -> DataFrame:
     )
 
 
+def _terms(charges: DataFrame) -> DataFrame:
+    """Each subscription's most frequent period length; its product's lengths settle doubts."""
+    months = F.greatest(F.round(F.col("days") / MEAN_MONTH_DAYS).cast("int"), F.lit(1))
+    product = F.coalesce("product_id", F.lit("")).alias("product_id")
+    own = charges.groupBy("subscription_id", product, months.alias("months")).count()
+    own = materialize(own, "period-lengths")
+    usual = F.max(F.struct("n_alike", "months")).over(Window.partitionBy("product_id"))
+    lengths = own.groupBy("product_id", "months").agg(F.sum("count").alias("n_alike"))
+    best = F.max(F.struct("count", "n_alike", "months", "usual"))
+    is_stray = best["n_alike"] * _ODDS_AGAINST_A_STRAY_PERIOD < best["usual"]["n_alike"]
+    term = F.when(is_stray & (best["count"] == 1), best["usual"]["months"]).otherwise(best["months"])
+    return (
+        lookup(own, lengths.withColumn("usual", usual), ["product_id", "months"], "inner")
+        .groupBy("subscription_id")
+        .agg(term.alias("term_months"))
+    )
+
+
 def _histories(
     started: DataFrame, invoices: DataFrame, schools: DataFrame, today: Column
 ) -> DataFrame:
@@ -154,7 +184,7 @@ def _histories(
 
 
 def _learn_rates(histories: DataFrame) -> DataFrame:
-    """Per group: each stage's chance of renewal, the usual price, its trend, the share refunded."""
+    """Per group: each stage's chance of renewal, the trend of prices, the share refunded."""
     tallies = histories.groupBy(*_GROUP).agg(
         *[
             F.sum(_in_stage(stage, F.lit(0), F.col(outcome))).alias(f"{outcome}_{stage}")
@@ -162,18 +192,16 @@ def _learn_rates(histories: DataFrame) -> DataFrame:
             for stage in _STAGES
         ],
         *[F.sum(name).alias(name) for name in _MONEY_TALLIES],
-        F.sum(F.log("price")).alias("log_price"),
-        F.count("*").alias("n_prices"),
     )
-    usual_price = F.exp(_pooled("log_price", _PRODUCT) / _pooled("n_prices", _PRODUCT))
     trend = _mean_towards(F.lit(0.0), "price_change", "months", _TERM)
-    steepest = F.lit(_STEEPEST_PRICE_TREND)
+    # The trend is shrunk by its own uncertainty, so a steep one stands once enough prices show it.
+    variance = _pooled("squared_change", _TERM) / (_pooled("months", _TERM) + 1) ** 2
+    credibility = _PRIOR_TREND_DEVIATION**2 / (_PRIOR_TREND_DEVIATION**2 + variance)
     refund_share = _pooled("refunded", _TERM) / _pooled("charged", _TERM)
     return tallies.select(
         *_GROUP,
         *_chances(),
-        usual_price.alias("usual_price"),
-        F.greatest(F.least(trend, steepest), -steepest).alias("monthly_trend"),
+        (trend * credibility).alias("monthly_trend"),
         F.least(refund_share, F.lit(1.0)).alias("refund_share"),
     )
 

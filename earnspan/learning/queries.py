@@ -52,6 +52,8 @@ def invoice_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_invoices(Billing.from_folder(spark, data_dir))
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_lifetime_value(
+    spark: SparkSession, data_dir: str, as_of: date | None = None, horizon_months: int = 120
+) -> DataFrame:
     """Each customer's billings so far and those still expected from its subscriptions."""
-    return lifetime_values(Billing.from_folder(spark, data_dir))
+    return lifetime_values(Billing.from_folder(spark, data_dir), as_of, horizon_months)

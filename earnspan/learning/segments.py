@@ -13,8 +13,6 @@ from earnspan.sources.scratch import materialize
 
 MEASURES = ("n_invoices", "billed_usd", "tenure_days")
 
-_CELLS_PER_DEVIATION = 32
-
 
 def segment_customers(invoices: DataFrame, n_segments: int = 5, seed: int = 0) -> DataFrame:
     """Each customer's three measures and its ``segment``, numbered from the least billed up.
@@ -60,19 +58,13 @@ def _standardized_point(customers: DataFrame) -> Column:
 def _find_centres(located: DataFrame, count: int, seed: int) -> list[list[float]]:
     """K-means centres, ordered by billings.
 
-    Customers are first merged into the cells of a fine grid. The iterations then run over
-    weighted cells, whose number levels off as customers are added.
+    Equal points are fitted once, with their number as weight. If there are no more of them than
+    centres, the best centres are the points themselves.
     """
-    coordinates = [F.col("point")[i] for i in range(len(MEASURES))]
-    cells = materialize(
-        located.groupBy(*[F.floor(value * _CELLS_PER_DEVIATION) for value in coordinates])
-        .agg(F.array(*map(F.avg, coordinates)).alias("features"), F.count("*").alias("weight"))
-        .select("features", "weight"),
-        "cells",
-    )
-    centres = [cell.features for cell in cells.take(count + 1)]
+    points = materialize(located.groupBy("point").count(), "points")
+    centres = [row.point for row in points.take(count + 1)]
     if len(centres) > count:
-        k_means = KMeans(k=count, seed=seed, weightCol="weight", tol=5e-3, maxIter=50)
-        model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("features"))))
+        k_means = KMeans(k=count, seed=seed, weightCol="count", initSteps=4, tol=1e-3, maxIter=60)
+        model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
         centres = [centre.tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: centre[MEASURES.index("billed_usd")]) or [[0.0]]

@@ -2,48 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnspan.operators.joins import lookup
 from earnspan.quality.rules import USE_CASES
 from earnspan.sources.scratch import materialize
 
 # Schools whose id has a SHA-256 digest that starts with one of these are kept for evaluation.
 _HELD_OUT_DIGITS = ("0", "1", "2")
-# Rarer words are mostly proper names, which say nothing about other schools.
-_LEAST_SHARE_OF_NAMES = 0.001
-_LEAST_NAMES = 5
+# A word's own use cases weigh as much as the general mix once this many schools have it.
+_PRIOR_SCHOOLS = 10
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def suggest_use_cases(schools: DataFrame) -> DataFrame:
     """Each school's known use case, whether it was held out, and the one its name suggests.
 
-    The model is naive Bayes over the words of whole names. A school without a telling word gets
-    the most common use case.
+    The model is naive Bayes over all the words of whole names. It is a table with a row per word,
+    so no vocabulary is too large, and a rare word counts for little. A school without a telling
+    word gets the most common use case.
     """
-    # A word that all schools share keeps the vocabulary from ever being empty.
-    text = F.concat_ws(" ", F.lit("0"), "name")
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False)
     named = materialize(_distinct_schools(schools), "schools")
-    named = tokenizer.transform(named.withColumn("text", text))
     known = F.col("known_use_case")
-    training = named.where(~F.col("held_out") & known.isNotNull())
-    sizes = dict(training.groupBy(known).count().collect())
-    suggestion = F.lit(USE_CASES[0])
-    if sizes:
-        labels, total = F.lit(sorted(sizes)), sum(sizes.values())
-        least_names = min(total, max(_LEAST_NAMES, round(total * _LEAST_SHARE_OF_NAMES)))
-        vocabulary = CountVectorizer(
-            inputCol="words", outputCol="features", minDF=least_names, binary=True
-        )
-        examples = training.withColumn("label", F.array_position(labels, known) - 1)
-        named = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(examples).transform(named)
-        suggestion = labels[F.col("prediction").cast("int")]
-    return named.select("school_id", known, "held_out", suggestion.alias("predicted_use_case"))
+    is_example = ~F.col("held_out") & known.isNotNull()
+    sizes = named.where(is_example).agg(*[F.count_if(known == case) + 1 for case in USE_CASES]).first()
+    priors = {case: size / sum(sizes) for case, size in zip(USE_CASES, sizes, strict=True)}
+
+    own_words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(_WORD), 0))
+    words = named.withColumn("word", F.explode_outer(own_words))
+    lifts = [
+        F.log((F.count_if(known == case) / prior + _PRIOR_SCHOOLS) / (F.count("*") + _PRIOR_SCHOOLS))
+        .cast("decimal(18,9)")
+        .alias(case)
+        for case, prior in priors.items()
+    ]
+    evidence = words.where(is_example).groupBy("word").agg(*lifts)
+    scores = F.array(
+        *[F.coalesce(F.sum(case), F.lit(0)) + F.log(F.lit(prior)) for case, prior in priors.items()]
+    )
+    best = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+    return (
+        lookup(words, evidence, ["word"])
+        .groupBy("school_id", "known_use_case", "held_out")
+        .agg(F.lit(list(USE_CASES))[best].alias("predicted_use_case"))
+    )
 
 
 def _distinct_schools(schools: DataFrame) -> DataFrame:

@@ -133,6 +133,12 @@ class TestSegments:
         assert (distances.argmin(axis=1) == customers.segment).mean() > 0.98
         assert list(means[:, 1]) == sorted(means[:, 1])
 
+    def test_customers_around_three_prices_fill_all_five(self, spark):
+        amounts = [f"{price}.{cents:02d}" for price in (100, 1000, 9000) for cents in range(40)]
+        invoices = [invoice("2024-01-01", None, usd, customer_id=usd) for usd in amounts]
+        segmented = segment_customers(billing_of(spark, invoices=invoices).invoices)
+        assert set(as_pandas(segmented).segment) == {0, 1, 2, 3, 4}
+
     def test_fewer_points_than_segments_get_one_each(self, spark):
         amounts = {"a": "10", "b": "10", "c": "900"}
         invoices = [invoice("2024-01-01", None, usd, customer_id=c) for c, usd in amounts.items()]
@@ -194,28 +200,43 @@ class TestLifetimeValue:
         """What was expected at the end of 2024 for the next year, beside what was then billed."""
         data_dir = str(sample_data / scale)
         values = lifetime_values(Billing.from_folder(spark, data_dir), date(2024, 12, 31), 12)
-        predicted = values.selectExpr(
-            "customer_id",
-            "double(expected_remaining_usd) AS expected",
-            "double(12 * monthly_run_rate_usd) AS unchanged",
-        )
+        predicted = values.selectExpr("customer_id", "double(expected_remaining_usd) AS expected")
+        run_rate = f"""
+            SELECT customer_id,
+                sum(365 * amount_usd / (billing_end_date - billing_start_date + 1)) AS unchanged
+            FROM {INVOICES} WHERE '2024-12-31' BETWEEN billing_start_date AND billing_end_date
+            GROUP BY ALL"""
         billed = f"""
             SELECT customer_id, sum(amount_usd)::DOUBLE AS actual
             FROM {INVOICES} NATURAL JOIN ({SUBSCRIPTION_LINEAGE})
             WHERE root_start_date < '2025-01-01' AND year(billing_start_date) = 2025 GROUP BY ALL"""
-        actual = run_sql(data_dir, billed).to_pandas()
-        return as_pandas(predicted).merge(actual, how="left").fillna(0)
+        actual, unchanged = (run_sql(data_dir, sql).to_pandas() for sql in (billed, run_rate))
+        return as_pandas(predicted).merge(actual, how="left").merge(unchanged, how="left").fillna(0)
 
     def test_the_next_years_total_is_within_fifteen_percent(self, backtest):
         assert backtest.expected.sum() == pytest.approx(backtest.actual.sum(), rel=0.15)
 
-    def test_halves_the_squared_error_of_an_unchanged_run_rate(self, backtest, scale, request):
-        if scale == "sf0.01":
-            reason = "reaches 0.53: among so few customers a handful of upgrades dominate the error"
-            request.applymarker(pytest.mark.xfail(reason=reason, strict=True))
+    def test_halves_the_squared_error_of_an_unchanged_run_rate(self, backtest):
         errors = backtest[["expected", "unchanged"]].sub(backtest.actual, axis=0).pow(2).sum()
         assert errors.expected < 0.5 * errors.unchanged
 
+    def test_neither_a_high_price_nor_a_stray_end_date_distorts_it(self, spark):
+        def monthly(name: str, price: str, last_end: str = "2024-06-30") -> list:
+            ends = ["2024-03-31", "2024-04-30", "2024-05-31", last_end]
+            return [
+                invoice(f"2024-0{month}-01", end, price, customer_id=name, subscription_id=name)
+                for month, end in enumerate(ends, 3)
+            ]
+
+        invoices = [row for n in range(20) for row in monthly(str(n), "100")]
+        invoices += monthly("large", "1000") + monthly("stray", "100", "2099-12-31")
+        term = {"status": "active", "start_date": "2024-03-01", "billed_until_date": "2024-06-30"}
+        subscriptions = [{"subscription_id": row["subscription_id"], **term} for row in invoices]
+        billing = billing_of(spark, invoices=invoices, subscriptions=subscriptions)
+        values = as_pandas(lifetime_values(billing, date(2024, 6, 30))).set_index("customer_id")
+        assert values.monthly_run_rate_usd[["0", "large", "stray"]].tolist() == [100, 1000, 100]
+        assert values.lifetime_value_usd["stray"] == values.lifetime_value_usd["0"]
+
     def test_nothing_more_is_expected_from_a_customer_who_has_left(self, spark):
         starts = [date(2024, 1, 1) + timedelta(30 * n) for n in range(6)]
         term = {"start_date": "2024-01-01", "billed_until_date": "2024-06-28"}
