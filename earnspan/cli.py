@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from earnspan.catalog import named_queries
-from earnspan.plans import build, checked, ingest, restate
+from earnspan.corrections.changes import typed_changes
+from earnspan.plans import build, checked, feeds, ingest, publish, restate
 from earnspan.quality.report import full_report
+from earnspan.quality.stored_mart import mart_failures
 from earnspan.session import get_session
 from earnspan.sources.billing import Billing, read_source
 from earnspan.sources.csv_files import export_csv
+from earnspan.sources.scratch import materialize
 from earnspan.sources.tables import Table, Warehouse
 from earnspan.streaming import changes, invoices, runner
 
@@ -50,20 +53,25 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("earnspan").setLevel(logging.INFO)
-    return options.run(options) or 0
+    status = options.run(options) or 0
+    if options.publish:
+        _publish(options)
+    return status
 
 
 def _build(options: Namespace) -> None:
     """Store the slices and the mart."""
-    billing, warehouse = _billing(options), _warehouse(options)
-    if options.stored_invoices:
-        billing = billing.replacing(invoices=warehouse[ingest.INVOICES].read())
-    build.build_mart(billing, warehouse, resume=options.resume)
+    build.build_mart(_current(options), _warehouse(options), resume=options.resume)
+
+
+def _publish(options: Namespace) -> None:
+    """Publish the stored slices and mart as plain Parquet folders and as views in the catalog."""
+    publish.publish_tables(_warehouse(options))
 
 
 def _gated_build(options: Namespace) -> int:
     """Check the sources, and build only if those that feed the mart pass."""
-    billing, warehouse = _billing(options), _warehouse(options)
+    billing, warehouse = _current(options), _warehouse(options)
     outcome = checked.build_if_sound(billing, warehouse)
     checked.relation_statuses(billing, warehouse, outcome).show()
     return CHECKS_FAILED if outcome.failed else 0
@@ -71,13 +79,24 @@ def _gated_build(options: Namespace) -> int:
 
 def _quarantine_build(options: Namespace) -> None:
     """Set aside the rows that fail a source check, and build from the rest."""
-    checked.build_from_sound_rows(_billing(options), _warehouse(options))
+    checked.build_from_sound_rows(_current(options), _warehouse(options))
 
 
 def _check(options: Namespace) -> int:
     """Run all quality checks and log those that fail."""
-    mart = Table(get_session(), options.mart).read() if options.mart else None
-    return CHECKS_FAILED if checked.failed_checks(full_report(_billing(options), mart)) else 0
+    if options.target:
+        report = full_report(_current(options), _warehouse(options)[build.MART].read())
+    else:
+        report = full_report(_billing(options))
+    return CHECKS_FAILED if checked.failed_checks(report) else 0
+
+
+def _check_mart(options: Namespace) -> int:
+    """List the cells and groups in which a stored mart fails against its current invoices."""
+    mart = _warehouse(options)[build.MART].read()
+    failures = materialize(mart_failures(mart, _current(options)), "failures")
+    _deliver(failures, options)
+    return 0 if failures.isEmpty() else CHECKS_FAILED
 
 
 def _export_csv(options: Namespace) -> None:
@@ -87,12 +106,12 @@ def _export_csv(options: Namespace) -> None:
 
 def _load_csv(options: Namespace) -> None:
     """Load the five CSV exports into stored source tables."""
-    ingest.load_csv_exports(options.csv, _warehouse(options), options.multi_line)
+    ingest.load_csv_exports(options.csv, _warehouse(options))
 
 
 def _build_from_csv(options: Namespace) -> int:
     """Load the CSV exports, build slices and mart, and store the quality report."""
-    outcome = checked.build_from_exports(options.csv, _warehouse(options), options.multi_line)
+    outcome = checked.build_from_exports(options.csv, _warehouse(options))
     return CHECKS_FAILED if outcome.failed else 0
 
 
@@ -104,14 +123,14 @@ def _parse_files(options: Namespace) -> None:
 def _append_files(options: Namespace) -> None:
     """Add delivered invoices to the stored ones, and store the account of each file."""
     warehouse = _warehouse(options)
-    ingest.store_invoices(_billing(options), warehouse)
+    feeds.store_invoices(_billing(options), warehouse)
     account = ingest.append_delivery(_source(options, "invoice_csv_lines"), warehouse)
     warehouse["delivery_log"].append(account)
 
 
 def _merge_changes(options: Namespace) -> None:
     """Apply the change log to the stored invoices."""
-    ingest.store_invoices(_billing(options), _warehouse(options))
+    feeds.store_invoices(_billing(options), _warehouse(options))
     restate.merge_changes(_source(options, "invoice_changes"), _warehouse(options))
 
 
@@ -120,6 +139,14 @@ def _history(options: Namespace) -> None:
     restate.store_history(_source(options, "invoice_changes"), _warehouse(options))
 
 
+def _refresh(options: Namespace) -> None:
+    """Take a delivery of invoice files or changes, and leave invoices, slices and mart current."""
+    spark = get_session()
+    lines = read_source(spark, options.files, "invoice_csv_lines") if options.files else None
+    log = read_source(spark, options.changes, "invoice_changes") if options.changes else None
+    restate.take_delivery(_billing(options), _warehouse(options), lines=lines, log=log)
+
+
 def _full_refresh(options: Namespace) -> None:
     """Rebuild a stored mart from corrected invoices, and store the cells that changed."""
     warehouse = _warehouse(options)
@@ -176,7 +203,10 @@ def _show(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a named query; write its whole result as Parquet, or preview it."""
-    result = named_queries()[options.name](get_session(), options.source)
+    _deliver(named_queries()[options.name](get_session(), options.source), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -195,41 +225,46 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, *locations: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, publish=False)
         for location in locations:
             subparser.add_argument(location, help=_LOCATIONS[location])
         return subparser
 
-    variants = command("build", _build, "source", "target").add_mutually_exclusive_group()
-    variants.add_argument(
+    def mart_job(name: str, run: Callable, source: str = "source") -> argparse.ArgumentParser:
+        subparser = command(name, run, source, "target")
+        subparser.add_argument(
+            "--no-publish", dest="publish", action="store_false", help="leave published/ as it is"
+        )
+        subparser.set_defaults(publish=True)
+        return subparser
+
+    mart_job("build", _build).add_argument(
         "--resume", action="store_true", help="keep what a stopped build of these sources finished"
     )
-    variants.add_argument(
-        "--stored-invoices",
-        action="store_true",
-        help="use the invoices that append-files and merge-changes keep in the target",
-    )
-    command("gated-build", _gated_build, "source", "target")
-    command("quarantine-build", _quarantine_build, "source", "target")
+    mart_job("gated-build", _gated_build)
+    mart_job("quarantine-build", _quarantine_build)
+    command("publish", _publish, "target")
     command("check", _check, "source").add_argument(
-        "--mart", help="folder of a stored mart to check in place of a fresh one"
+        "target", nargs="?", help="warehouse whose mart is checked in place of a fresh one"
+    )
+    command("check-mart", _check_mart, "source", "target").add_argument(
+        "--output", help="new folder to write the failing rows to"
     )
     command("export-csv", _export_csv, "source", "csv")
-    for name, run in (("load-csv", _load_csv), ("build-from-csv", _build_from_csv)):
-        command(name, run, "csv", "target").add_argument(
-            "--single-line",
-            dest="multi_line",
-            action="store_false",
-            help="no field holds a line break, so large files may be split between tasks",
-        )
+    command("load-csv", _load_csv, "csv", "target")
+    mart_job("build-from-csv", _build_from_csv, "csv")
     command("parse-files", _parse_files, "source", "target")
     command("append-files", _append_files, "source", "target")
     command("merge-changes", _merge_changes, "source", "target")
     command("history", _history, "source", "target")
-    command("full-refresh", _full_refresh, "source", "target")
-    command("incremental-refresh", _incremental_refresh, "source", "target")
+    mart_job("full-refresh", _full_refresh)
+    mart_job("incremental-refresh", _incremental_refresh)
+
+    refresh = mart_job("refresh", _refresh)
+    refresh.add_argument("--files", help="data folder whose invoice_csv_lines are taken")
+    refresh.add_argument("--changes", help="data folder whose invoice_changes are taken")
 
-    backfill = command("backfill", _backfill, "source", "target")
+    backfill = mart_job("backfill", _backfill)
     for bound in ("first", "last"):
         backfill.add_argument(bound, type=_month, help=f"{bound} month to rebuild, as YYYY-MM")
 
@@ -264,8 +299,14 @@ def _billing(options: Namespace) -> Billing:
     return Billing.from_folder(get_session(), options.source)
 
 
+def _current(options: Namespace) -> Billing:
+    return feeds.current_billing(_billing(options), _warehouse(options))
+
+
 def _corrected(options: Namespace) -> Billing:
-    return restate.with_corrections(_billing(options), _source(options, "invoice_changes"))
+    """The current tables, after the warehouse has taken the data folder's change log."""
+    feeds.record_changes(typed_changes(_source(options, "invoice_changes")), _warehouse(options))
+    return _current(options)
 
 
 def _warehouse(options: Namespace) -> Warehouse:

@@ -31,15 +31,18 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return last_per_key(changes, ["invoice_id"], CHANGE_ORDER)
 
 
-def corrected_invoices(invoices: DataFrame, log: DataFrame) -> DataFrame:
-    """Staged invoices after the whole raw change log, with ``last_change_id``.
+def corrected_invoices(
+    invoices: DataFrame, changes: DataFrame, keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Staged invoices after the `typed_changes`, with ``last_change_id``.
 
     The deciding change replaces or deletes all rows of its id; other rows stay as they are.
-    Applying the same log to the result changes nothing.
+    Applying the same changes to the result changes nothing.
     """
-    untouched = lookup(invoices, log.select("invoice_id").distinct(), ["invoice_id"], "left_anti")
+    changed = changes.select("invoice_id").distinct()
+    untouched = lookup(invoices, changed, ["invoice_id"], "left_anti", keyed_like=keyed_like)
     replacements = (
-        latest_changes(typed_changes(log))
+        latest_changes(changes)
         .where(~F.col("is_deleted"))
         .select(*INVOICE_COLUMNS, F.col("change_id").alias("last_change_id"))
     )

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.corrections.changes import CHANGE_ORDER, typed_changes
+from earnspan.corrections.changes import CHANGE_ORDER
 from earnspan.functions.money import rounded_or_zero
 from earnspan.operators.amortize import INVOICE_TERMS, tally_terms
 from earnspan.operators.joins import lookup
@@ -26,6 +26,7 @@ class RevenueLedger:
     values; only those rows are amortized. A reversal repeats the country and use case that were
     booked, so the totals stay consistent even if a dimension has changed since.
 
+    Entries are bucketed by invoice, so a batch reads only the buckets of the invoices it changes.
     Postings are committed before totals, and the totals remember the last posting they include.
     A job may therefore stop anywhere, and the next call picks up what is missing.
     """
@@ -33,9 +34,9 @@ class RevenueLedger:
     def __init__(self, billing: Billing, warehouse: Warehouse, *, by_dimension: bool) -> None:
         self._billing = billing
         self._keys = DIMENSIONS if by_dimension else ()
-        self._opening = warehouse["opening"]
+        self._opening = warehouse.bucketed("opening", "invoice_id")
         self._opening_totals = warehouse["opening_totals"]
-        self._postings = warehouse["postings"]
+        self._postings = warehouse.bucketed("postings", "invoice_id")
         self._totals = warehouse["totals"]
 
     def open(self) -> None:
@@ -45,10 +46,10 @@ class RevenueLedger:
         if not self._opening_totals.exists():
             self._opening_totals.replace(add_to_totals(None, self._opening.read(), self._keys))
 
-    def post(self, log: DataFrame) -> None:
-        """Apply part of the raw change log. Changes that are not the newest have no effect."""
+    def post(self, batch: DataFrame) -> None:
+        """Apply some `typed_changes`. Those that are not their invoice's newest have no effect."""
         number = self._postings.note("posting", 0) + 1
-        with materialized(self._newer_changes(log), "changes") as changes:
+        with materialized(self._newer_changes(batch), "changes") as changes:
             entries = self._reversals(changes).unionByName(self._bookings(changes, *CHANGE_ORDER))
             self._postings.append(entries.withColumn("posting", F.lit(number)), posting=number)
         pending = self._postings.read().where(F.col("posting") > self._totals.note("posting", 0))
@@ -72,13 +73,13 @@ class RevenueLedger:
             )
         )
 
-    def _newer_changes(self, log: DataFrame) -> DataFrame:
-        """Each invoice's latest change in ``log``, if it is later than any posted before."""
-        changes = typed_changes(log).withColumn("is_posted", F.lit(False))
+    def _newer_changes(self, batch: DataFrame) -> DataFrame:
+        """Each invoice's latest change in ``batch``, if it is later than any posted before."""
+        changes = batch.withColumn("is_posted", F.lit(False))
         if self._postings.exists():
             posted = lookup(
-                self._postings.read().select("invoice_id", *CHANGE_ORDER),
-                log.select("invoice_id").distinct(),
+                self._postings.read_near(batch).select("invoice_id", *CHANGE_ORDER),
+                batch.select("invoice_id").distinct(),
                 ["invoice_id"],
                 "left_semi",
             )
@@ -90,9 +91,9 @@ class RevenueLedger:
 
     def _reversals(self, changes: DataFrame) -> DataFrame:
         """Entries that cancel whatever the changed invoices have booked so far."""
-        booked = self._opening.read()
+        booked = self._opening.read_near(changes)
         if self._postings.exists():
-            booked = booked.unionByName(self._postings.read().select(*booked.columns))
+            booked = booked.unionByName(self._postings.read_near(changes).select(*booked.columns))
         change_key = ["invoice_id", *CHANGE_ORDER]
         affected = lookup(booked, changes.select(*change_key), ["invoice_id"], "inner")
         balances = tally_terms(affected, [*change_key, *self._keys])

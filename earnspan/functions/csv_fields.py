@@ -27,3 +27,9 @@ def unquote(field: Column) -> Column:
     """The text of one well-formed field; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+
+def quote(text: Column, also: str) -> Column:
+    """Text as a field, quoted where it must be or where it equals ``also``; null is empty."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]') | (text == also), quoted).otherwise(F.nvl(text, F.lit("")))

@@ -60,9 +60,9 @@ def build_and_report(billing: Billing, warehouse: Warehouse) -> BuildOutcome:
     return BuildOutcome(failed_checks(warehouse[REPORT].read()))
 
 
-def build_from_exports(csv_dir: str, warehouse: Warehouse, multi_line: bool = True) -> BuildOutcome:
+def build_from_exports(csv_dir: str, warehouse: Warehouse) -> BuildOutcome:
     """The whole way from CSV exports: source tables, staging views, slices, mart and report."""
-    sources = load_csv_exports(csv_dir, warehouse, multi_line)
+    sources = load_csv_exports(csv_dir, warehouse)
     return build_and_report(Billing.from_raw(sources), warehouse)
 
 

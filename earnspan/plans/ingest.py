@@ -2,47 +2,35 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.functions.money import rounded_or_zero
-from earnspan.operators.joins import lookup
-from earnspan.operators.rows import first_per_key
-from earnspan.session import session_settings
-from earnspan.sources.billing import Billing
+from earnspan.plans.feeds import CHANGES, DELIVERED, INVOICES, first_sightings
+from earnspan.session import side_by_side
 from earnspan.sources.csv_files import read_csv
-from earnspan.sources.invoice_lines import LINE_KEY, OK, accepted_lines, judge_lines, rejected_lines
+from earnspan.sources.invoice_lines import OK, accepted_lines, judge_lines, rejected_lines
 from earnspan.sources.schemas import BILLING_TABLES
 from earnspan.sources.scratch import materialize, materialized
 from earnspan.sources.tables import Warehouse
 
-INVOICES = "invoices"
 PARSED_LINES = "parsed_lines"
 REJECTED_LINES = "rejected_lines"
 
 
-def load_csv_exports(
-    csv_dir: str, warehouse: Warehouse, multi_line: bool = True
-) -> dict[str, DataFrame]:
+def load_csv_exports(csv_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Load the five exports, all as text, into ``sources/<table>`` and return those tables.
 
-    If any file's header or field count is wrong, the load fails and no table changes.
+    If any file lacks its header or has a wrong field count, the load fails and no table changes.
     """
     spark, sources = warehouse.spark, warehouse.section("sources")
-    # Spark compares headers with the schema the way it compares column names.
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        sources.replace_all(
-            {table: read_csv(spark, csv_dir, table, multi_line) for table in BILLING_TABLES}
-        )
+    reads = [partial(read_csv, spark, csv_dir, table) for table in BILLING_TABLES]
+    sources.replace_all(dict(zip(BILLING_TABLES, side_by_side(spark, reads), strict=True)))
     return {table: sources[table].read() for table in BILLING_TABLES}
 
 
-def store_invoices(billing: Billing, warehouse: Warehouse) -> None:
-    """Start the table of typed invoices that deliveries and changes go to, unless it exists."""
-    if not warehouse[INVOICES].exists():
-        warehouse[INVOICES].replace(billing.invoices)
-
-
 def parse_delivery(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the good lines typed and the others raw; return every line with its status."""
     with materialized(judge_lines(lines), "lines") as judged:
@@ -67,7 +55,7 @@ def append_delivery(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     An id's first line wins, by file name and line number, and stored rows never change. Lines
     that are not ok or lack an id are quarantined. What to add is decided by what the tables hold,
-    so a load that is repeated or restarted adds nothing twice.
+    so a load that is repeated or restarted adds nothing twice, and none revives a deleted invoice.
     """
     lacks_id = (F.col("status") == OK) & F.col("invoice_id").isNull()
     status = F.when(lacks_id, "missing_id").otherwise(F.col("status"))
@@ -76,24 +64,18 @@ def append_delivery(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     quarantine, rejected = warehouse.section("quarantine")["deliveries"], rejected_lines(judged)
     quarantine.append(rejected.subtract(quarantine.read()) if quarantine.exists() else rejected)
 
-    stored = warehouse[INVOICES].read()
-    new = materialize(_first_sightings(accepted_lines(judged), stored), "new-invoices")
-    warehouse[INVOICES].append(new.to(stored.schema))
+    stored, notes = warehouse[INVOICES].read(), warehouse[INVOICES].last_commit().notes
+    known = stored.select("invoice_id")
+    if warehouse[CHANGES].exists():
+        known = known.union(warehouse[CHANGES].read().select("invoice_id"))
+    new = materialize(first_sightings(accepted_lines(judged), known), "new-invoices")
+    warehouse[DELIVERED].append(new)
+    # After a stopped load this count lags behind, which has the table made anew from the feeds.
+    notes[DELIVERED] = notes.get(DELIVERED, 0) + 1
+    warehouse[INVOICES].append(new.to(stored.schema), **notes)
     return _account_for_files(lines, judged, new)
 
 
-def _first_sightings(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first line of every delivered id that is not stored.
-
-    The delivery's ids are looked for in the stored table and not the other way round, so that a
-    small delivery costs a scan of one column and no shuffle of the table.
-    """
-    delivered_ids = delivered.select("invoice_id").distinct()
-    known = lookup(stored.select("invoice_id"), delivered_ids, ["invoice_id"], "left_semi")
-    first_lines = first_per_key(delivered, ["invoice_id"], LINE_KEY)
-    return lookup(first_lines, known.distinct(), ["invoice_id"], "left_anti", keyed_like=delivered)
-
-
 def _account_for_files(lines: DataFrame, judged: DataFrame, new: DataFrame) -> DataFrame:
     entries = lines.select("file_name")
     for rows in (

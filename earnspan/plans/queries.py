@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnspan.plans import build, checked, ingest, restate
-from earnspan.revenue.mart import compute_mart, in_report_order
+from earnspan.functions.calendars import date_literal
+from earnspan.plans import build, checked, feeds, ingest, publish, restate
+from earnspan.revenue.mart import in_report_order, with_slice_counts
 from earnspan.sources.billing import Billing, read_source
 from earnspan.sources.tables import Warehouse
 
@@ -55,14 +56,14 @@ def parse_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add delivered invoices to the stored ones, none twice, and account for every line."""
     warehouse = Warehouse.scratch(spark)
-    ingest.store_invoices(Billing.from_folder(spark, data_dir), warehouse)
+    feeds.store_invoices(Billing.from_folder(spark, data_dir), warehouse)
     return ingest.append_delivery(read_source(spark, data_dir, "invoice_csv_lines"), warehouse)
 
 
 def merge_invoice_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log of credit notes, corrections and voids into the stored invoices."""
     warehouse = Warehouse.scratch(spark)
-    ingest.store_invoices(Billing.from_folder(spark, data_dir), warehouse)
+    feeds.store_invoices(Billing.from_folder(spark, data_dir), warehouse)
     return restate.merge_changes(_change_log(spark, data_dir), warehouse)
 
 
@@ -87,7 +88,7 @@ def backfill_mart_months(
 ) -> DataFrame:
     """Store the mart, then rebuild only the open months from corrected invoices."""
     billing, warehouse = Billing.from_folder(spark, data_dir), Warehouse.scratch(spark)
-    warehouse[build.MART].replace(compute_mart(billing))
+    build.build_mart(billing, warehouse)
     corrected = restate.with_corrections(billing, _change_log(spark, data_dir))
     return restate.backfill_months(corrected, warehouse, first, last)
 
@@ -98,5 +99,29 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate.refresh_incrementally(billing, log, Warehouse.scratch(spark))
 
 
+def publish_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a build and then a corrected one, and read the result by name as any tool would."""
+    billing, warehouse = Billing.from_folder(spark, data_dir), Warehouse.scratch(spark)
+    for tables in (billing, restate.with_corrections(billing, _change_log(spark, data_dir))):
+        build.build_mart(tables, warehouse)
+        publish.publish_tables(warehouse)
+    names = publish.PUBLISHED_NAMES
+    return with_slice_counts(spark.table(names[build.MART]), spark.table(names[build.SLICES]))
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, files_arrive: date = date(2026, 2, 1)
+) -> DataFrame:
+    """Keep one warehouse current through early changes, invoice files and later changes."""
+    billing, warehouse = Billing.from_folder(spark, data_dir), Warehouse.scratch(spark)
+    log, lines = _change_log(spark, data_dir), read_source(spark, data_dir, "invoice_csv_lines")
+    is_early = F.col("received_at") < date_literal(files_arrive)
+    restate.take_delivery(billing, warehouse)
+    restate.take_delivery(billing, warehouse, log=log.where(is_early))
+    restate.take_delivery(billing, warehouse, lines=lines)
+    mart = restate.take_delivery(billing, warehouse, log=log.where(~is_early))
+    return with_slice_counts(mart, warehouse[build.SLICES].read())
+
+
 def _change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "invoice_changes")

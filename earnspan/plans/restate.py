@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.corrections.changes import corrected_invoices, version_history
+from earnspan.corrections.changes import corrected_invoices, typed_changes, version_history
 from earnspan.corrections.ledger import RevenueLedger
 from earnspan.functions.calendars import date_literal, month_of
 from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.operators.rows import computed_once
+from earnspan.plans import feeds
 from earnspan.plans.build import MART, SLICES, build_mart
-from earnspan.plans.ingest import INVOICES
+from earnspan.plans.feeds import CHANGES, DELIVERED, INVOICES
+from earnspan.plans.ingest import append_delivery
 from earnspan.revenue.attribution import enrich
 from earnspan.revenue.invoices import END, START
-from earnspan.revenue.mart import compute_mart, mart_from_slices, mart_from_totals, monthly_slices
+from earnspan.revenue.mart import (
+    MART_SOURCES,
+    compute_mart,
+    mart_from_slices,
+    mart_from_totals,
+    monthly_slices,
+)
 from earnspan.revenue.trends import restated_cells
 from earnspan.sources.billing import Billing
 from earnspan.sources.tables import Warehouse
@@ -27,16 +36,40 @@ _log = logging.getLogger(__name__)
 
 def with_corrections(billing: Billing, log: DataFrame) -> Billing:
     """The billing tables with the raw change log applied to their invoices."""
-    return billing.replacing(invoices=corrected_invoices(billing.invoices, log))
+    return billing.replacing(invoices=corrected_invoices(billing.invoices, typed_changes(log)))
 
 
 def merge_changes(log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Apply the whole change log to the stored invoices, in one step, and return them."""
-    invoices = warehouse[INVOICES]
-    invoices.replace(corrected_invoices(invoices.read(), log))
+    """Apply any part of the change log to the stored invoices, in one step, and return them.
+
+    Each invoice's deciding change is remembered, so an older one that comes later has no effect.
+    """
+    feeds.record_changes(typed_changes(log), warehouse)
+    invoices, deciding = warehouse[INVOICES], warehouse[CHANGES]
+    notes = invoices.last_commit().notes | {CHANGES: deciding.version()}
+    invoices.replace(corrected_invoices(invoices.read(), deciding.read()), **notes)
     return invoices.read()
 
 
+def take_delivery(
+    billing: Billing,
+    warehouse: Warehouse,
+    *,
+    lines: DataFrame | None = None,
+    log: DataFrame | None = None,
+) -> DataFrame:
+    """Take invoice files, changes or both; leave invoices, slices and mart current; give the mart.
+
+    The order of deliveries plays no part, and one that is repeated or restarted counts once.
+    """
+    feeds.store_invoices(billing, warehouse)
+    if lines is not None:
+        append_delivery(lines, warehouse)
+    if log is not None:
+        merge_changes(log, warehouse)
+    return build_mart(feeds.current_billing(billing, warehouse), warehouse)
+
+
 def store_history(log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the audit trail of invoice versions and return it."""
     history = warehouse["invoice_history"]
@@ -54,7 +87,7 @@ def backfill_months(billing: Billing, warehouse: Warehouse, first: date, last: d
     """Rebuild the months from ``first``'s through ``last``'s and return the stored mart.
 
     Only invoices that reach into those months are joined and sliced, each over its whole period.
-    Other months keep their files. Stored slices, where there are any, are kept in step.
+    Other months keep their files, unread. Stored slices, where there are any, are kept in step.
     """
     first, last = first.replace(day=1), last.replace(day=1)
     if first > last:
@@ -66,8 +99,7 @@ def backfill_months(billing: Billing, warehouse: Warehouse, first: date, last: d
 
     slices = warehouse[SLICES]
     if slices.exists():
-        slices.replace_where(in_range, monthly_slices(enrich(touching)))
-        cells = mart_from_slices(slices.read())
+        cells = mart_from_slices(slices.replace_where(in_range, monthly_slices(enrich(touching))))
     else:
         cells = compute_mart(touching)
     warehouse[MART].replace_where(in_range, cells)
@@ -77,26 +109,45 @@ def backfill_months(billing: Billing, warehouse: Warehouse, first: date, last: d
 def refresh_incrementally(billing: Billing, log: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring the stored mart up to date with the change log and return it.
 
-    The first call books all invoices. After that only changed ones are amortized, in one batch
-    per month of receipt. The mart records each applied batch with its size: a restart skips it,
-    unless more changes have since arrived in that month.
+    The first call books all current invoices in a ledger. After that only changed ones are
+    amortized, in one batch per month of receipt. The mart records each applied batch with a digest
+    of its changes: a restart skips it, unless other changes have since arrived in that month.
+
+    The mart also records what it was built from. If a source table has been delivered again, files
+    have been appended, or another job has written the mart, a new ledger is opened.
     """
-    ledger = RevenueLedger(billing, warehouse.section("mart_ledger"), by_dimension=True)
+    mart, deciding = warehouse[MART], warehouse[CHANGES]
+    basis = [billing.stamp(MART_SOURCES), warehouse[DELIVERED].version()]
+    is_own = mart.note("basis") == basis
+    fresh = {"basis": basis, "ledger": f"mart_ledger/{uuid4().hex}", "batches": {}, CHANGES: None}
+    notes = mart.last_commit().notes if is_own else fresh
+    booked = billing if is_own else feeds.current_billing(billing, warehouse)
+    ledger = RevenueLedger(booked, warehouse.section(notes["ledger"]), by_dimension=True)
     ledger.open()
-    mart = warehouse[MART]
-    applied = mart.note("batches")
-    if applied is None:
-        applied = {}
-        mart.replace(mart_from_totals(ledger.totals()), batches=applied)
+
+    def publish() -> None:
+        notes[CHANGES] = deciding.version()
+        mart.replace(mart_from_totals(ledger.totals()), **notes)
+
+    # Changes that other jobs have taken since the mart was written come first.
+    if deciding.exists() and notes[CHANGES] != deciding.version():
+        ledger.post(deciding.read())
+    if not is_own:
+        publish()
 
     received = F.col("received_at")
-    batches = log.groupBy(month_of(received.cast("date"))).count()
-    for month, size in sorted(batches.collect()):
-        if applied.get(month.isoformat()) == size:
-            continue
-        _log.info("applying the %d changes received in %s", size, f"{month:%Y-%m}")
-        start = date_literal(month)
-        ledger.post(log.where((received >= start) & (received < F.add_months(start, 1))))
-        applied[month.isoformat()] = size
-        mart.replace(mart_from_totals(ledger.totals()), batches=applied)
+    digest = F.sum(F.xxhash64("change_id").cast("decimal(38,0)")).cast("string")
+    batches = log.groupBy(month_of(received.cast("date"))).agg(digest)
+    for month, contents in sorted(batches.collect()):
+        if notes["batches"].get(month.isoformat()) != contents:
+            _log.info("applying the changes received in %s", f"{month:%Y-%m}")
+            start = date_literal(month)
+            in_month = (received >= start) & (received < F.add_months(start, 1))
+            changes = typed_changes(log.where(in_month))
+            ledger.post(changes)
+            feeds.record_changes(changes, warehouse)
+            notes["batches"][month.isoformat()] = contents
+            publish()
+    if notes[CHANGES] != deciding.version():
+        publish()
     return mart.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from earnspan.corrections.sql import CORRECTED_INVOICES, VERSIONS
 from earnspan.quality.sql import KEPT_ROWS
-from earnspan.revenue.sql import ATTRIBUTED, MART, attributed, cents_or_zero, mart_of, sliced
+from earnspan.revenue.sql import ATTRIBUTED, MART, attributed, cents, cents_or_zero, mart_of, sliced
 from earnspan.sources.sql import JUDGED_LINES
 
 ATTRIBUTED_KEPT_ROWS = attributed(
@@ -60,6 +60,18 @@ FULL_REFRESH_RESTATEMENT = f"""
         AND was.country IS NOT DISTINCT FROM now.country
     WHERE outcome <> 'restated' OR old_mrr_usd IS DISTINCT FROM new_mrr_usd"""
 
+_ALL_FEEDS = f"""(
+    FROM ({CORRECTED_INVOICES}) UNION ALL BY NAME
+    FROM (
+        FROM ({JUDGED_LINES}) ANTI JOIN invoices USING (invoice_id)
+        ANTI JOIN invoice_changes USING (invoice_id) WHERE invoice_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY file_name, line_no) = 1))"""
+_COUNTED_CELLS = (
+    f"SELECT month, use_case, country, {cents('sum(earned)')} AS mrr_usd, count(*) AS n_slices"
+)
+PUBLISH_MART = f"{_COUNTED_CELLS} FROM {sliced(attributed(f'({CORRECTED_INVOICES})'))} GROUP BY ALL"
+REFRESH_WAREHOUSE = f"{_COUNTED_CELLS} FROM {sliced(attributed(_ALL_FEEDS))} GROUP BY ALL"
+
 BACKFILL_MART_MONTHS = f"""
     SELECT * FROM {_CORRECTED_MART} WHERE month BETWEEN '2025-07-01' AND '2025-12-01'
     UNION ALL SELECT * FROM {MART} WHERE month NOT BETWEEN '2025-07-01' AND '2025-12-01'"""

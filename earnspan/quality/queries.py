@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnspan.operators.rows import union_all
 from earnspan.quality import reconciliation, violations
 from earnspan.quality.report import full_report
+from earnspan.quality.unattributed import revenue_by_fault
 from earnspan.revenue.mart import compute_mart
 from earnspan.sources.billing import Billing, read_source, read_staged
 
@@ -78,3 +79,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.recomputed_totals(Billing.from_folder(spark, data_dir))
+
+
+def unattributed_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each broken source row leaves without a country or use case."""
+    return revenue_by_fault(Billing.from_folder(spark, data_dir))

@@ -1,22 +1,22 @@
 """The outcome of every check as one table.
 
 A report has a row per check: ``table_name``, ``column_name``, ``check_name``, the number of
-``failures`` and whether it ``passed``. All row-level checks of a table share one scan.
+``failures`` and whether it ``passed``. A table's row-level checks share one scan, and
+the checks of its keys and codes another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.operators import constraints
 from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.operators.rows import computed_once, union_all
 from earnspan.quality.reconciliation import group_totals, mismatches
 from earnspan.quality.rules import MART, REQUIRED, accepted_values, foreign_keys
-from earnspan.revenue.attribution import Attribution
+from earnspan.revenue.attribution import attributed
 from earnspan.revenue.invoices import dated_outside_period
 from earnspan.revenue.mart import attributed_terms, mart_from_terms
 from earnspan.session import side_by_side
@@ -41,9 +41,10 @@ def mart_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
         terms = computed_once(attributed_terms(billing))
         mart = computed_once(mart_from_terms(terms))
     else:
-        terms = Attribution.of(billing).apply(billing.invoices, *INVOICE_TERMS)
-    listings = {("mrr_usd", "reconciles"): mismatches(group_totals(mart, terms)).select(F.lit(1))}
-    return _summed(_failures(MART, mart, _required_columns(MART), listings))
+        terms = attributed(billing, *INVOICE_TERMS)
+    reconciles = ("mrr_usd", "reconciles")
+    unreconciled = mismatches(group_totals(mart, terms)).select(*map(F.lit, (MART, *reconciles, 1)))
+    return _summed([_failures(MART, mart, _required_columns(MART), [reconciles]), unreconciled])
 
 
 def full_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
@@ -56,19 +57,48 @@ def full_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
 
 
 def _source_failures(billing: Billing) -> Iterator[DataFrame]:
-    for table, key in PRIMARY_KEY.items():
+    for table in PRIMARY_KEY:
         rows = billing[table]
         conditions = _required_columns(table)
         if table == "invoices":
             conditions["invoice_date", "date_in_period"] = dated_outside_period()
-        listings = {(key, "unique"): constraints.repeated_values(rows, key).select(F.lit(1))}
-        for column, accepted in accepted_values(table).items():
-            unaccepted = constraints.unaccepted_values(rows, column, accepted)
-            listings[column, "accepted_values"] = unaccepted.select(F.lit(1))
-        for column, parent in foreign_keys(table).items():
-            orphans = constraints.orphan_keys(rows, billing[parent], column)
-            listings[column, "relationships"] = orphans.select("n_records")
-        yield from _failures(table, rows, conditions, listings)
+        yield _failures(table, rows, conditions, _value_checks(table))
+        yield _value_failures(billing, table)
+
+
+def _value_checks(table: str) -> list[Check]:
+    """The checks of a table that are decided per value and not per row."""
+    return [
+        (PRIMARY_KEY[table], "unique"),
+        *[(column, "accepted_values") for column in accepted_values(table)],
+        *[(column, "relationships") for column in foreign_keys(table)],
+    ]
+
+
+def _value_failures(billing: Billing, table: str) -> DataFrame:
+    """Unpivot the checked columns in one scan, and count each check's values beside its parents'."""
+    checks, accepted = _value_checks(table), accepted_values(table)
+    values = [
+        F.when(~F.col(column).isin(*accepted[column]), F.col(column))
+        if name == "accepted_values"
+        else F.col(column)
+        for column, name in checks
+    ]
+    uses = billing[table].select(F.posexplode(F.array(*values)), F.lit(False))
+    definitions = [
+        billing[parent].select(F.lit(checks.index((column, "relationships"))), column, F.lit(True))
+        for column, parent in foreign_keys(table).items()
+    ]
+    column, name = (F.lit(list(labels))[F.col("check")] for labels in zip(*checks))
+    failures = F.when(name == "relationships", F.col("n_rows")).otherwise(1)
+    return (
+        union_all(rows.toDF("check", "value", "is_defined") for rows in (uses, *definitions))
+        .where(F.col("value").isNotNull())
+        .groupBy("check", "value")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("is_defined").alias("is_defined"))
+        .where(~F.col("is_defined") & ((name != "unique") | (F.col("n_rows") > 1)))
+        .select(F.lit(table), column, name, failures)
+    )
 
 
 def _required_columns(table: str) -> dict[Check, Column]:
@@ -76,26 +106,17 @@ def _required_columns(table: str) -> dict[Check, Column]:
 
 
 def _failures(
-    table: str,
-    rows: DataFrame,
-    conditions: Mapping[Check, Column],
-    listings: Mapping[Check, DataFrame],
-) -> Iterator[DataFrame]:
-    """Partial failure counts of a table's checks, with at least one row for each check.
-
-    A check fails once per row that meets its condition, or as often as its listing's only column
-    adds up to.
-    """
-    counts = [*map(F.count_if, conditions.values()), *[F.lit(0)] * len(listings)]
+    table: str, rows: DataFrame, conditions: Mapping[Check, Column], others: Sequence[Check]
+) -> DataFrame:
+    """How many rows meet each check's condition, and a zero so that each of the ``others`` shows."""
+    counts = [*map(F.count_if, conditions.values()), *[F.lit(0)] * len(others)]
     labelled = [
         f"'{table}', '{column}', '{name}', counts[{i}]"
-        for i, (column, name) in enumerate([*conditions, *listings])
+        for i, (column, name) in enumerate([*conditions, *others])
     ]
-    yield rows.agg(F.array(*counts).alias("counts")).selectExpr(
+    return rows.agg(F.array(*counts).alias("counts")).selectExpr(
         f"stack({len(labelled)}, {', '.join(labelled)})"
     )
-    for (column, name), listing in listings.items():
-        yield listing.select(F.lit(table), F.lit(column), F.lit(name), "*")
 
 
 def _summed(parts: Iterable[DataFrame]) -> DataFrame:

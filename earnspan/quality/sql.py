@@ -5,7 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from earnspan.quality.rules import ACCEPTED, PARENTS, REQUIRED
-from earnspan.revenue.sql import ATTRIBUTED, DAILY_RATES, MART, attributed, cents_or_zero, mart_of
+from earnspan.revenue.sql import (
+    ATTRIBUTED,
+    DAILY_RATES,
+    MART,
+    attributed,
+    cents,
+    cents_or_zero,
+    mart_of,
+    sliced,
+)
 from earnspan.sources.schemas import PRIMARY_KEY
 from earnspan.sources.sql import INVOICES, STAGED, typed_amount, typed_date
 
@@ -194,3 +203,33 @@ CHECK_UNREADABLE_VALUES = _union(
         ("subscriptions", "billed_until_date", typed_date),
     ]
 )
+
+_TRACED = f"""(
+    SELECT bill.*,
+        CASE WHEN bill.customer_id IS NULL THEN ['invoices', 'customer_id', 'missing', invoice_id]
+            WHEN payer.customer_id IS NULL THEN ['invoices', 'customer_id', 'unmatched', invoice_id]
+            WHEN country IS NULL THEN ['customers', 'country', 'missing', payer.customer_id]
+        END AS of_country,
+        CASE WHEN bill.subscription_id IS NULL
+                THEN ['invoices', 'subscription_id', 'missing', invoice_id]
+            WHEN sub.subscription_id IS NULL
+                THEN ['invoices', 'subscription_id', 'unmatched', invoice_id]
+            WHEN sub.school_id IS NULL
+                THEN ['subscriptions', 'school_id', 'missing', sub.subscription_id]
+            WHEN school.school_id IS NULL
+                THEN ['subscriptions', 'school_id', 'unmatched', sub.subscription_id]
+            WHEN use_case IS NULL THEN ['schools', 'use_case', 'missing', school.school_id]
+        END AS of_use_case
+    FROM {INVOICES} bill
+    LEFT JOIN customers payer ON bill.customer_id = payer.customer_id
+    LEFT JOIN subscriptions sub ON bill.subscription_id = sub.subscription_id
+    LEFT JOIN schools school ON sub.school_id = school.school_id)"""
+
+UNATTRIBUTED_REVENUE = f"""
+    SELECT dimension, fault[1] AS table_name, fault[2] AS column_name, fault[3] AS cause,
+        fault[4] AS row_id, count(*) AS n_slices, {cents("sum(earned)")} AS mrr_usd
+    FROM (
+        SELECT earned, unnest(['country', 'use_case']) AS dimension,
+            unnest([of_country, of_use_case]) AS fault
+        FROM {sliced(_TRACED)})
+    WHERE fault IS NOT NULL GROUP BY ALL"""

@@ -47,23 +47,33 @@ class Attribution:
             materialize(self.use_cases, "use-cases"), materialize(self.countries, "countries")
         )
 
-    def apply(self, invoices: DataFrame, *kept: str) -> DataFrame:
+    def apply(
+        self, invoices: DataFrame, *kept: str, keyed_like: DataFrame | None = None
+    ) -> DataFrame:
         """The ``kept`` columns of invoices with their dimensions and a ``weight``.
 
         The weight counts the combinations of dimension rows that give the invoice these values.
         """
         keyed = invoices.select(*kept, "customer_id", "subscription_id")
-        with_use_case = lookup(keyed, self.use_cases, ["subscription_id"]).drop("subscription_id")
-        with_both = lookup(with_use_case, self.countries, ["customer_id"], keyed_like=keyed)
+        sampled = invoices if keyed_like is None else keyed_like
+        with_use_case = lookup(keyed, self.use_cases, ["subscription_id"], keyed_like=sampled)
+        with_both = lookup(
+            with_use_case.drop("subscription_id"), self.countries, ["customer_id"], keyed_like=sampled
+        )
         weight = matches("n_subscriptions") * matches("n_customers")
         return with_both.select(*kept, *DIMENSIONS, weight.alias("weight"))
 
 
+def attributed(billing: Billing, *kept: str) -> DataFrame:
+    """`Attribution.apply` for all the invoices."""
+    return Attribution.of(billing).apply(billing.invoices, *kept, keyed_like=billing.base.invoices)
+
+
 def enrich(billing: Billing) -> DataFrame:
     """One row per invoice and combination of matches, with its period's length in days."""
     kept = ("invoice_id", AMOUNT_USD, START, END)
-    weighted = Attribution.of(billing).apply(billing.invoices, *kept)
-    return repeat_rows(weighted, "weight", spread=_multiplies_heavily(billing)).select(
+    weighted = attributed(billing, *kept)
+    return repeat_rows(weighted, "weight", spread=_multiplies_heavily(billing.base)).select(
         *kept, days_through(START, END).alias("billing_days"), "country", "use_case"
     )
 
@@ -75,6 +85,7 @@ def subscription_use_cases(billing: Billing) -> DataFrame:
             billing.subscriptions.select("subscription_id", "school_id"),
             counted(billing.schools, "school_id", "use_case", name="n_schools"),
             ["school_id"],
+            keyed_like=billing.base.subscriptions,
         )
         .groupBy("subscription_id", "use_case")
         .agg(F.sum(matches("n_schools")).alias("n_subscriptions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from earnspan.functions.money import rounded
 from earnspan.operators.amortize import INVOICE_TERMS, amortize, monthly_totals, tally_terms
 from earnspan.operators.intervals import each_month
-from earnspan.revenue.attribution import DIMENSIONS, Attribution
+from earnspan.revenue.attribution import DIMENSIONS, attributed
 from earnspan.revenue.invoices import END, START
 from earnspan.sources.billing import Billing
 
@@ -48,7 +48,7 @@ def mart_from_slices(slices: DataFrame) -> DataFrame:
 
 def attributed_terms(billing: Billing) -> DataFrame:
     """All invoices, folded to one weighted row per use case, country, period and amount."""
-    return tally_terms(Attribution.of(billing).apply(billing.invoices, *INVOICE_TERMS), DIMENSIONS)
+    return tally_terms(attributed(billing, *INVOICE_TERMS), DIMENSIONS)
 
 
 def mart_from_totals(totals: DataFrame) -> DataFrame:
@@ -66,6 +66,18 @@ def compute_mart(billing: Billing) -> DataFrame:
     return mart_from_terms(attributed_terms(billing))
 
 
+def by_cell(rows: DataFrame, value: str) -> DataFrame:
+    """``mrr_usd`` renamed to ``value``, under a key ``cell`` in which nulls match each other."""
+    return rows.select(F.struct(*MART_KEY).alias("cell"), F.col("mrr_usd").alias(value))
+
+
+def with_slice_counts(mart: DataFrame, slices: DataFrame) -> DataFrame:
+    """The mart's cells with ``n_slices``, the number of slices behind each."""
+    counts = slices.groupBy(*MART_KEY).count().select(F.struct(*MART_KEY).alias("cell"), "count")
+    joined = by_cell(mart, "mrr_usd").join(counts, "cell", "left")
+    return joined.select("cell.*", "mrr_usd", F.coalesce("count", F.lit(0)).alias("n_slices"))
+
+
 def in_report_order(mart: DataFrame) -> DataFrame:
     """The mart by month, use case and country, with null dimensions last."""
     return mart.orderBy(*[F.asc_nulls_last(name) for name in MART_KEY])

@@ -16,6 +16,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Keep streaming state on disk; it can outgrow an executor's heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,11 +33,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, without sorting the invoices, once every partition is known to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Keep streaming state on disk; it can outgrow an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # One build generates more classes than the default cache holds, and a stream repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression costs more than building it.

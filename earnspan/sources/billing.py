@@ -36,9 +36,16 @@ def read_tallied(spark: SparkSession, data_dir: str, table: str, *columns: str)
 class Billing:
     """The five staged billing tables. Each is opened when it is first used."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame], folder: Location | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        folder: Location | None = None,
+        base: Billing | None = None,
+    ) -> None:
         self._open_table = cache(open_table)
         self._folder = folder
+        # The tables before any was replaced: plain scans, and so the ones to sample for hot keys.
+        self.base = base or self
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Billing:
@@ -52,7 +59,9 @@ class Billing:
 
     def replacing(self, **staged: DataFrame) -> Billing:
         """The same tables, but for the staged ones given by name."""
-        return Billing(lambda table: staged[table] if table in staged else self[table])
+        return Billing(
+            lambda table: staged[table] if table in staged else self[table], base=self.base
+        )
 
     def stamp(self, tables: Iterable[str]) -> str | None:
         """A text that changes when one of the tables is delivered again; no data is read.

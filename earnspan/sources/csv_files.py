@@ -1,54 +1,112 @@
 """The billing tables as CSV: UTF-8, a header, and quotes doubled inside quoted fields.
 
-An empty field is null. All other text survives a round trip, outer spaces, backslashes and line
-breaks included.
+An empty field is null. All other text is kept exactly, outer spaces, backslashes and both kinds of
+line break included. Spark's CSV source rewrites line breaks inside quotes, and gives a file that
+may hold any to a single task. So the files are read and written as lines of text instead.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnspan.functions.csv_fields import quote, split_fields, unquote
+from earnspan.operators.ordered import running_totals
 from earnspan.session import side_by_side
 from earnspan.sources.billing import read_source
-from earnspan.sources.schemas import BILLING_TABLES, SCHEMAS
+from earnspan.sources.files import Location, TemporaryFolder
+from earnspan.sources.schemas import BILLING_TABLES, COLUMNS
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    # Unless told otherwise, the parser takes NUL for this and drops it from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# A file whose fields may hold line breaks cannot be split, so one task has to read it whole.
-_ROWS_PER_FILE = 1_000_000
+# An increasing id holds its row's number within the task below this.
+_TASK_ROWS = 2**33
 
 
 def export_csv(spark: SparkSession, data_dir: str, csv_dir: str) -> None:
     """Write each billing table of a data folder to the new folder ``<csv_dir>/<table>``."""
 
     def export(table: str) -> None:
-        read_source(spark, data_dir, table).write.options(
-            **_DIALECT, lineSep="\r\n", emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE
-        ).csv(f"{csv_dir}/{table}")
+        header = ",".join(COLUMNS[table]) + "\r\n"
+        record = F.concat_ws(",", *[quote(F.col(name), also=name) for name in COLUMNS[table]])
+        opening = F.when(F.monotonically_increasing_id() % _TASK_ROWS == 0, header)
+        lines = read_source(spark, data_dir, table).select(F.concat_ws("", opening, record))
+        draft = TemporaryFolder(spark, csv_dir, f"_{table}")
+        written, named = draft / "text", draft / "csv"
+        lines.write.text(str(written), lineSep="\r\n")
+        parts = [written / name for name in written.child_names() if name.startswith("part-")]
+        for number, part in enumerate(part for part in parts if part.size()):
+            part.move_to(named / f"part-{number:05d}.csv")
+        if not named.exists():
+            (named / "part-00000.csv").create_text(header)
+        named.move_to(Location(spark, f"{csv_dir}/{table}"))
+        draft.remove()
 
     side_by_side(spark, [partial(export, table) for table in BILLING_TABLES])
 
 
-def read_csv(spark: SparkSession, csv_dir: str, table: str, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, csv_dir: str, table: str) -> DataFrame:
     """Read the file ``<table>.csv`` or the folder ``<table>`` of ``csv_dir``, all as text.
 
-    A header or a field count that differs from the declared schema fails the job that reads
-    all columns, so that shifted values are never stored. Where no field holds a line break,
-    turn off ``multi_line``: many tasks can then share one large file.
+    Many tasks share a large file, whatever its fields hold. A file without the declared header, an
+    empty one too, is refused at once. A record with a stray quote or another field count fails the
+    job that reads it, so that shifted values are never stored. Blank and header lines are skipped.
     """
-    reader = spark.read.schema(SCHEMAS[table]).options(
-        **_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST"
+    pattern, columns = f"{csv_dir}/{{{table},{table}.csv}}", COLUMNS[table]
+    lines = spark.read.text(pattern, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+        F.col("value").alias("text"),
+    )
+    headers, spans_lines = _survey(lines, columns, pattern)
+    records = _join_continued_lines(lines) if spans_lines else lines
+    refusal = F.concat("file", F.lit(f" has a record that is not {len(columns)} proper fields"))
+    fields = F.coalesce(_fields(len(columns)), F.raise_error(refusal))
+    return (
+        records.where(~F.col("text").isin("", "\r", *headers))
+        .select(fields.alias("fields"))
+        .select(*[unquote(F.col("fields")[i]).alias(name) for i, name in enumerate(columns)])
+    )
+
+
+def _survey(lines: DataFrame, columns: tuple[str, ...], pattern: str) -> tuple[list[str], bool]:
+    """Check every file's first line. Gives their spellings, and whether a field spans lines."""
+    names = F.transform(_fields(len(columns)), unquote)
+    is_header = F.coalesce(names == F.lit(list(columns)), F.lit(False))
+    n_files, headers, headless, spans_lines = (
+        lines.groupBy("file")
+        .agg(F.min_by("text", "position").alias("text"), F.max(_odd_quotes()).alias("odd"))
+        .agg(
+            F.count("*"),
+            F.collect_set(F.when(is_header, F.col("text"))),
+            F.min(F.when(~is_header, F.col("file"))),
+            F.max("odd"),
+        )
+        .first()
+    )
+    if headless or n_files < len(lines.inputFiles()):
+        culprit = headless or f"an empty file in {pattern}"
+        raise ValueError(f"{culprit} does not start with the header {','.join(columns)}")
+    return headers, bool(spans_lines)
+
+
+def _join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Records from lines. A line with an odd number of quotes opens a record, and the next ends it."""
+    counted = running_totals(lines, ["file"], ["position"], {"odd": _odd_quotes()})
+    unclosed = F.raise_error(F.concat("file", F.lit(" has a quote that is never closed")))
+    seen = F.when(F.col("total_odd") % 2 == 0, F.col("running_odd")).otherwise(unclosed)
+    stands_alone = (seen % 2 == 0) & (_odd_quotes() == 0)
+    parts = F.sort_array(F.collect_list(F.struct("position", "text")))
+    return counted.groupBy("file", F.ceil(seen / 2), F.when(stands_alone, F.col("position"))).agg(
+        F.array_join(parts["text"], "\n").alias("text")
     )
-    rows = reader.csv(f"{csv_dir}/{{{table},{table}.csv}}")
-    return rows.select(*[F.nullif(name, F.lit("")).alias(name) for name in rows.columns])
+
+
+def _odd_quotes() -> Column:
+    return (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
+
+
+def _fields(count: int) -> Column:
+    text = F.col("text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return split_fields(bare, count)

@@ -30,12 +30,21 @@ class Location:
     def child_names(self) -> list[str]:
         return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
 
-    def last_match(self, pattern: str) -> Location | None:
-        """The child that matches a glob pattern and sorts last, if any does."""
-        matches = self._files.globStatus((self / pattern)._path)
-        if not matches:
-            return None
-        return Location(self._spark, matches[len(matches) - 1].getPath().toString())
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    def move_to(self, target: Location) -> None:
+        """Rename a file or folder. Nothing that exists is ever replaced."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{self} cannot be moved to {target}")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

@@ -24,11 +24,11 @@ _HEADERS = [
 ]
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Give every non-empty line after the header a ``status`` and, if that is ``ok``, its invoice.
 
-    ``lines`` has ``file_name``, ``line_no`` and the raw ``line``, all of which are kept. The
-    status is the first that applies:
+    ``lines`` has ``file_name``, ``line_no`` and the raw ``line``, all of which are kept. The files'
+    first lines are among them, or else in ``headers``. The status is the first that applies:
 
     * ``bad_header``: the file's first line is missing or is not the declared header.
     * ``malformed``: the line is not eight properly quoted fields.
@@ -36,7 +36,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     * ``ok``: the typed invoice columns are filled in. On other lines they are null.
     """
     line = F.col("line")
-    good_files = lines.where((F.col("line_no") == 1) & line.isin(_HEADERS)).select(
+    headers = lines if headers is None else headers
+    good_files = headers.where((F.col("line_no") == 1) & line.isin(_HEADERS)).select(
         "file_name", F.lit(True).alias("has_header")
     )
     records = lines.where((F.col("line_no") > 1) & ~line.isin("", "\r"))

@@ -7,6 +7,9 @@ folders is added afterwards::
     <table>/data/<id>/part-*.parquet
     <table>/commits/0000000002.json
 
+A table that is looked up or changed by key is bucketed: its folders are ``data/<id>/bucket=<n>``,
+by a hash of the key, and a batch of keys reads and rewrites only the buckets that it touches.
+
 A folder that no record names is never read. Nothing is ever deleted here: `Table.unused_folders`
 says what an operator may expire. A table must have one writer at a time.
 """
@@ -15,13 +18,14 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earnspan.operators.rows import union_all
@@ -29,6 +33,10 @@ from earnspan.session import side_by_side
 from earnspan.sources.files import Location
 from earnspan.sources.scratch import scratch_folder
 
+# The session setting for the number of buckets that a new bucketed table gets.
+BUCKETS_SETTING = "spark.earnspan.buckets"
+
+_DEFAULT_BUCKETS = "16"
 _ALL_ROWS = "true"
 
 
@@ -40,6 +48,7 @@ class Commit:
     schema: dict[str, Any]
     folders: dict[str, str]
     notes: dict[str, Any]
+    bucketing: tuple[str, int] | None = None
 
 
 class Table:
@@ -49,17 +58,29 @@ class Table:
     next write. Jobs use them to remember what they have already done.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, bucketing: tuple[str, int] | None = None
+    ) -> None:
         self.spark = spark
         self.location = location
+        self._first_bucketing = bucketing
+
+    def version(self) -> int:
+        """The number of finished writes. They have no gaps, so a binary search finds the last."""
+        found, missing = 0, 1
+        while self._record(missing).exists():
+            found, missing = missing, 2 * missing
+        while (middle := (found + missing) // 2) > found:
+            found, missing = (middle, missing) if self._record(middle).exists() else (found, middle)
+        return found
 
     def last_commit(self) -> Commit | None:
         """The newest finished write, or ``None`` if the table does not exist yet."""
-        record = Location(self.spark, f"{self.location}/commits").last_match("*.json")
-        return Commit(**json.loads(record.read_text())) if record else None
+        version = self.version()
+        return Commit(**json.loads(self._record(version).read_text())) if version else None
 
     def exists(self) -> bool:
-        return self.last_commit() is not None
+        return self._record(1).exists()
 
     def note(self, name: str, default: Any = None) -> Any:
         commit = self.last_commit()
@@ -67,36 +88,46 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        commit = self.last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no finished table at {self.location}")
-        paths = defaultdict(list)
-        for folder, live in commit.folders.items():
-            paths[live].append(f"{self.location}/{folder}")
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return union_all(reader.parquet(*group).where(live) for live, group in paths.items())
+        commit = self._existing_commit()
+        return self._rows(StructType.fromJson(commit.schema), commit.folders)
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of only those buckets that the keys of ``keys`` fall into."""
+        commit = self._existing_commit()
+        return self._rows(StructType.fromJson(commit.schema), self._folders_near(keys, commit))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(rows.schema, {self.write_folder(rows): _ALL_ROWS}, notes)
+        self.commit(rows.schema, self.write_folders(rows), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows``, creating the table if need be."""
         kept = self._folders_to_extend(rows)
-        self.commit(rows.schema, {**kept, self.write_folder(rows): _ALL_ROWS}, notes)
-
-    def replace_where(self, condition: str, rows: DataFrame, **notes: Any) -> None:
+        self.commit(rows.schema, kept | self.write_folders(rows), notes)
+
+    def upsert(
+        self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Rewrite the buckets that ``rows`` fall into as ``settle`` of their old and new rows."""
+        folders = self._folders_to_extend(rows)
+        touched = self._folders_near(rows, self.last_commit()) if folders else {}
+        kept = {folder: live for folder, live in folders.items() if folder not in touched}
+        settled = settle(rows.unionByName(self._rows(rows.schema, touched)))
+        self.commit(rows.schema, kept | self.write_folders(settled), notes)
+
+    def replace_where(self, condition: str, rows: DataFrame, **notes: Any) -> DataFrame:
         """Swap the rows that meet a SQL condition for those of ``rows`` that meet it.
 
-        The files that hold the other rows are neither read nor rewritten.
+        The files that hold the other rows are neither read nor rewritten. Returns the new rows.
         """
         outside = f"({condition}) IS NOT TRUE"
         kept = {
             folder: live if outside in live else f"{live} AND {outside}"
             for folder, live in self._folders_to_extend(rows).items()
         }
-        added = self.write_folder(rows.where(condition))
-        self.commit(rows.schema, {**kept, added: _ALL_ROWS}, notes)
+        added = self.write_folders(rows.where(condition))
+        self.commit(rows.schema, kept | added, notes)
+        return self._rows(rows.schema, added)
 
     def compact(self) -> None:
         """Rewrite the table into one folder of well-sized files, after many small appends."""
@@ -106,21 +137,54 @@ class Table:
         """The folders of earlier versions and unfinished writes, a running one included."""
         commit = self.last_commit()
         names = Location(self.spark, f"{self.location}/data").child_names()
-        unused = {f"data/{name}" for name in names}.difference(commit.folders if commit else ())
-        return [f"{self.location}/{folder}" for folder in sorted(unused)]
-
-    def write_folder(self, rows: DataFrame) -> str:
-        """Write rows to a new folder, which stays invisible until a commit names it."""
-        folder = f"data/{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
-        return folder
+        used = {folder.split("/")[1] for folder in (commit.folders if commit else ())}
+        return [f"{self.location}/data/{name}" for name in names if name not in used]
+
+    def write_folders(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to new folders, which stay invisible until a commit names them."""
+        folder, bucketing = f"data/{uuid4().hex}", self._bucketing(self.last_commit())
+        path = f"{self.location}/{folder}"
+        if bucketing is None:
+            rows.write.parquet(path)
+            return {folder: _ALL_ROWS}
+        dealt = rows.withColumn("bucket", _bucket(*bucketing)).hint("rebalance", "bucket")
+        dealt.sortWithinPartitions("bucket", bucketing[0]).write.partitionBy("bucket").parquet(path)
+        names = Location(self.spark, path).child_names()
+        return {f"{folder}/{name}": _ALL_ROWS for name in names if name.startswith("bucket=")}
 
     def commit(self, schema: StructType, folders: dict[str, str], notes: dict[str, Any]) -> None:
         """Make the given folders the table."""
         last = self.last_commit()
-        commit = Commit(last.version + 1 if last else 1, schema.jsonValue(), folders, notes)
-        record = Location(self.spark, f"{self.location}/commits/{commit.version:010d}.json")
-        record.create_text(json.dumps(asdict(commit)))
+        version = last.version + 1 if last else 1
+        commit = Commit(version, schema.jsonValue(), folders, notes, self._bucketing(last))
+        self._record(version).create_text(json.dumps(asdict(commit)))
+
+    def _record(self, version: int) -> Location:
+        return Location(self.spark, f"{self.location}/commits/{version:010d}.json")
+
+    def _existing_commit(self) -> Commit:
+        commit = self.last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"no finished table at {self.location}")
+        return commit
+
+    def _bucketing(self, last: Commit | None) -> tuple[str, int] | None:
+        return last.bucketing if last else self._first_bucketing
+
+    def _rows(self, schema: StructType, folders: Mapping[str, str]) -> DataFrame:
+        paths = defaultdict(list)
+        for folder, live in folders.items():
+            paths[live].append(f"{self.location}/{folder}")
+        reader = self.spark.read.schema(schema)
+        parts = [reader.parquet(*group).where(live) for live, group in paths.items()]
+        return union_all(parts or [reader.parquet()])
+
+    def _folders_near(self, keys: DataFrame, commit: Commit) -> dict[str, str]:
+        if commit.bucketing is None:
+            return commit.folders
+        buckets = keys.select(_bucket(*commit.bucketing)).distinct().collect()
+        wanted = {f"bucket={bucket}" for (bucket,) in buckets}
+        return {name: live for name, live in commit.folders.items() if name.split("/")[2] in wanted}
 
     def _folders_to_extend(self, rows: DataFrame) -> dict[str, str]:
         last = self.last_commit()
@@ -133,6 +197,10 @@ class Table:
         return last.folders
 
 
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 class Warehouse:
     """A folder of stored tables, one subfolder each."""
 
@@ -148,12 +216,17 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/{name}")
 
+    def bucketed(self, name: str, key: str) -> Table:
+        """A table that is bucketed by ``key`` from its first write on."""
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        return Table(self.spark, f"{self.location}/{name}", (key, buckets))
+
     def section(self, name: str) -> Warehouse:
         """A subfolder for tables that belong together."""
         return Warehouse(self.spark, f"{self.location}/{name}")
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables side by side, and replace none unless all were written."""
-        writes = [partial(self[name].write_folder, rows) for name, rows in tables.items()]
-        for name, folder in zip(tables, side_by_side(self.spark, writes), strict=True):
-            self[name].commit(tables[name].schema, {folder: _ALL_ROWS}, {})
+        writes = [partial(self[name].write_folders, rows) for name, rows in tables.items()]
+        for name, folders in zip(tables, side_by_side(self.spark, writes), strict=True):
+            self[name].commit(tables[name].schema, folders, {})

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from earnspan.corrections.changes import latest_changes, typed_changes
 from earnspan.corrections.ledger import RevenueLedger
 from earnspan.operators.rows import union_all
+from earnspan.session import STATE_ON_DISK
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import INVOICE_COLUMNS
 from earnspan.sources.tables import Warehouse
@@ -21,32 +22,25 @@ CHANGE_ACTIVITY = "change_activity"
 _LATE_AFTER_SECONDS = 24 * 60 * 60
 
 
-def upsert_invoices(log: DataFrame, warehouse: Warehouse, fold_every: int = 32) -> DataStreamWriter:
-    """Keep the latest state of every changed invoice; read it with `invoice_states`.
+def upsert_invoices(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep one row with the latest state of every changed invoice.
 
-    A batch writes only its own invoices, and readers take each invoice's latest row. Every
-    ``fold_every`` batches the superseded rows are folded away. A deleted invoice keeps its row,
-    so that an older change cannot revive it.
+    A batch rewrites only the buckets of its own invoices. A deleted invoice keeps its row, so that
+    an older change cannot revive it.
     """
-    states = warehouse[INVOICE_STATES]
+    states = warehouse.bucketed(INVOICE_STATES, "invoice_id")
 
     def process(raw: DataFrame, batch: int) -> None:
-        if not is_new_batch(states, batch):
-            return
-        changes = typed_changes(raw)
-        if states.exists() and batch % fold_every == 0:
-            states.replace(latest_changes(changes.unionByName(states.read())), batch=batch)
-        else:
-            states.append(latest_changes(changes), batch=batch)
+        if is_new_batch(states, batch):
+            states.upsert(typed_changes(raw), latest_changes, batch=batch)
 
     return for_each_batch(log, warehouse, "upserts", process)
 
 
 def invoice_states(warehouse: Warehouse) -> DataFrame:
     """One row per invoice that `upsert_invoices` has seen."""
-    return latest_changes(warehouse[INVOICE_STATES].read()).select(
-        *INVOICE_COLUMNS, F.col("change_id").alias("last_change_id"), "is_deleted"
-    )
+    last_change = F.col("change_id").alias("last_change_id")
+    return warehouse[INVOICE_STATES].read().select(*INVOICE_COLUMNS, last_change, "is_deleted")
 
 
 def track_restatement(log: DataFrame, billing: Billing, warehouse: Warehouse) -> DataStreamWriter:
@@ -58,7 +52,7 @@ def track_restatement(log: DataFrame, billing: Billing, warehouse: Warehouse) ->
 
     def process(raw: DataFrame, batch: int) -> None:
         if is_new_batch(warehouse[RESTATEMENT], batch):
-            ledger.post(raw)
+            ledger.post(typed_changes(raw))
             warehouse[RESTATEMENT].replace(ledger.restatement(), batch=batch)
 
     return for_each_batch(log, warehouse, "restatement", process)
@@ -67,11 +61,13 @@ def track_restatement(log: DataFrame, billing: Billing, warehouse: Warehouse) ->
 def monitor_changes(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep daily counts of changes by type, with how many came over a day late and how late.
 
-    A change can be delivered again at any time, so Spark's state store remembers every one; on a
-    cluster that calls for the RocksDB store, which `get_session` selects. The state is an
+    A change can be delivered again at any time, so Spark's state store remembers every one. Unless
+    the session has chosen a store, this selects RocksDB, which keeps them on disk. The state is an
     aggregate because, unlike ``dropDuplicates``, that merges copies before the shuffle. A change
     is new if the first and the last batch that held it started at the same time.
     """
+    for key, value in STATE_ON_DISK.items():
+        log.sparkSession.conf.set(key, log.sparkSession.conf.get(key, value))
     activity = warehouse[CHANGE_ACTIVITY]
     sightings = (
         log.withColumn("batch_start", F.current_timestamp())

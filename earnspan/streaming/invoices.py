@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from earnspan.functions.calendars import month_of
 from earnspan.functions.money import rounded
 from earnspan.operators.amortize import INVOICE_TERMS
+from earnspan.operators.joins import flag_matches
 from earnspan.plans.build import MART
 from earnspan.plans.ingest import line_tables, stored_lines
 from earnspan.quality.screening import ACCEPTED_OUTCOME, judge_arrivals
@@ -16,7 +17,7 @@ from earnspan.revenue.attribution import DIMENSIONS, Attribution
 from earnspan.revenue.mart import mart_from_totals
 from earnspan.revenue.totals import add_to_totals
 from earnspan.sources.billing import Billing
-from earnspan.sources.invoice_lines import judge_lines
+from earnspan.sources.invoice_lines import judge_lines, rejected_lines
 from earnspan.sources.schemas import INVOICE_COLUMNS
 from earnspan.sources.scratch import materialized
 from earnspan.sources.staging import stage
@@ -25,6 +26,8 @@ from earnspan.streaming.runner import append_once, for_each_batch, is_new_batch
 
 ACCEPTED_INVOICES = "accepted_invoices"
 REJECTED_INVOICES = "rejected_invoices"
+FILE_HEADERS = "file_headers"
+HELD_LINES = "held_lines"
 
 
 def maintain_mart(invoices: DataFrame, billing: Billing, warehouse: Warehouse) -> DataStreamWriter:
@@ -70,12 +73,25 @@ def validation_summary(warehouse: Warehouse) -> DataFrame:
 def ingest_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the good lines of landing invoice files typed, and quarantine the others.
 
-    The lines of one delivered file must land together, since its header decides about them all.
+    A file's header decides about all its lines, and they may land in any batches. So headers are
+    stored, and lines whose header has not come yet are held as ``bad_header`` until it does.
     """
+    headers, held = warehouse.bucketed(FILE_HEADERS, "file_name"), warehouse[HELD_LINES]
 
     def process(raw: DataFrame, batch: int) -> None:
-        with materialized(judge_lines(raw), "lines") as judged:
-            append_once(warehouse, line_tables(judged), batch)
+        if not is_new_batch(held, batch):
+            return
+        if is_new_batch(headers, batch):
+            headers.append(raw.where("line_no = 1"), batch=batch)
+        records = raw.where("line_no > 1")
+        if held.exists():
+            records = records.unionByName(held.read().drop("status"))
+        known = headers.read_near(records).distinct()
+        judged = judge_lines(records, known)
+        flagged = flag_matches(judged, known, "file_name", "is_settled", keyed_like=records)
+        with materialized(flagged, "lines") as flagged:
+            append_once(warehouse, line_tables(flagged.where("is_settled")), batch)
+            held.replace(rejected_lines(flagged.where("NOT is_settled")), batch=batch)
 
     return for_each_batch(lines, warehouse, "files", process)
 
@@ -84,6 +100,7 @@ def file_summary(warehouse: Warehouse) -> DataFrame:
     """The lines and amounts that `ingest_files` has stored, per file and status."""
     return (
         stored_lines(warehouse)
+        .unionByName(warehouse[HELD_LINES].read(), allowMissingColumns=True)
         .groupBy("file_name", "status")
         .agg(F.count("*").alias("n_lines"), rounded(F.sum("amount_usd")).alias("amount_usd"))
     )

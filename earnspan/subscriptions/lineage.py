@@ -20,14 +20,11 @@ def with_predecessors(usable: DataFrame) -> DataFrame:
     The predecessor has the same school and type and ends on the eve of the start; of several, it
     is the one with the least id. Candidates are reduced to that one before the join.
     """
+    usable = materialize(usable.select("subscription_id", *_HANDOVER, "billed_until_date"), "terms")
     handovers = usable.groupBy(
         "school_id", "subscription_type", F.date_add("billed_until_date", 1).alias("next_day")
     ).agg(F.min(F.struct("subscription_id", "start_date")).alias("predecessor"))
-    linked = lookup(
-        usable.select("subscription_id", *_HANDOVER),
-        handovers.withColumnRenamed("next_day", "start_date"),
-        _HANDOVER,
-    )
+    linked = lookup(usable, handovers.withColumnRenamed("next_day", "start_date"), _HANDOVER)
     return linked.select("subscription_id", "start_date", "predecessor")
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from earnspan.plans import checked, ingest, restate
+from earnspan.plans import checked, feeds, ingest, restate
 from earnspan.plans.build import MART, SLICES, build_mart
 from earnspan.quality.report import source_report
 from earnspan.quality.screening import screen_sources
@@ -127,7 +127,7 @@ class TestQuarantine:
 class TestAppendingDeliveries:
     @pytest.fixture
     def lines(self, spark, warehouse):
-        ingest.store_invoices(sound_billing(spark, JANUARY), warehouse)
+        feeds.store_invoices(sound_billing(spark, JANUARY), warehouse)
         # A made-up delivery: a known id, a new id twice, no id, and a broken line.
         texts = [HEADER, "inv,,,,,,,1", "new,,,,,,,2", "new,,,,,,,3", ",,,,,,,4", "broken"]
         return raw_frame(spark, "invoice_csv_lines", file_lines("a", texts))
@@ -136,16 +136,16 @@ class TestAppendingDeliveries:
         log = raw_frame(spark, "invoice_changes", [change(7, "2026-01-05", "update", JANUARY)])
         restate.merge_changes(log, warehouse)
         ingest.append_delivery(lines, warehouse)
-        stored = warehouse[ingest.INVOICES].read()
+        stored = warehouse[feeds.INVOICES].read()
         assert rows_of(stored.select("invoice_id", "last_change_id")) == [("inv", 7), ("new", None)]
 
     def test_a_stopped_or_repeated_load_adds_nothing_twice(self, lines, warehouse):
-        with stopping_before_commit(warehouse[ingest.INVOICES]):
+        with stopping_before_commit(warehouse[feeds.INVOICES]):
             ingest.append_delivery(lines, warehouse)
         assert rows_of(ingest.append_delivery(lines, warehouse)) == [("a", 2, 2, 1, 2)]
         assert rows_of(ingest.append_delivery(lines, warehouse)) == [("a", 2, 3, 0, 0)]
 
-        stored = warehouse[ingest.INVOICES].read()
+        stored = warehouse[feeds.INVOICES].read()
         assert rows_of(stored.select("invoice_id", "amount_usd")) == [("inv", 31), ("new", 2)]
         assert rows_of(warehouse.section("quarantine")["deliveries"].read()) == [
             ("a", 5, ",,,,,,,4", "missing_id"),

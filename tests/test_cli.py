@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from earnspan.cli import CHECKS_FAILED, main
 from tests.messy_data import HEADER
 from tests.support import SOUND_PARENTS, change, file_lines, invoice, rows_of, write_sources
 
-JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
+JAN, FEB, MAR = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
 ORIGINAL = invoice("2024-01-31", "2024-02-01", "10")
 
 
@@ -20,7 +21,7 @@ def source(spark, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("source"),
         invoices=[ORIGINAL],
         invoice_changes=[change(1, "2026-01-05", "update", {**ORIGINAL, "amount_usd": "14"})],
-        invoice_csv_lines=file_lines("a", [HEADER, "new,cus,sub,prd,,,,5"]),
+        invoice_csv_lines=file_lines("a", [HEADER, "new,cus,sub,prd,,2024-03-01,2024-03-31,500"]),
         **SOUND_PARENTS,
     )
 
@@ -40,15 +41,55 @@ def test_build_then_backfill_then_refresh(source, warehouse):
 
 def test_merged_changes_reach_the_mart_through_the_stored_invoices(source, warehouse):
     assert main(["merge-changes", source, warehouse.location]) == 0
-    assert main(["build", source, warehouse.location, "--stored-invoices"]) == 0
+    assert main(["build", source, warehouse.location]) == 0
     assert revenue(warehouse) == [(JAN, 7), (FEB, 7)]
 
 
-def test_check_fails_on_a_mart_that_no_longer_matches_its_sources(source, warehouse, caplog):
+@pytest.mark.parametrize("between", [[], ["full-refresh"]])
+def test_a_new_export_survives_an_incremental_refresh(spark, tmp_path, warehouse, between):
+    tables = {"invoice_changes": [change(1, "2026-01-05", "delete", ORIGINAL)], **SOUND_PARENTS}
+    source = write_sources(tmp_path / "data", invoices=[ORIGINAL], **tables)
+    assert main(["incremental-refresh", source, warehouse.location, "--no-publish"]) == 0
+    march = invoice("2024-03-01", "2024-03-31", "500", invoice_id="new")
+    write_sources(tmp_path / "data", invoices=[ORIGINAL, march], **tables)
+    for command in (*between, "incremental-refresh", "check-mart"):
+        assert main([command, source, warehouse.location]) == 0
+        assert revenue(warehouse) == [(MAR, 500)]
+
+
+def test_appended_invoices_survive_every_refresh(source, warehouse):
+    for command in ("append-files", "build"):
+        assert main([command, source, warehouse.location]) == 0
+    for line in ("backfill 2024-01 2024-12", "full-refresh", "incremental-refresh", "check"):
+        command, *months = line.split()
+        assert main([command, source, warehouse.location, *months]) == 0
+        assert revenue(warehouse) == [(JAN, 7), (FEB, 7), (MAR, 500)]
+
+
+def test_a_damaged_cell_fails_the_checks_and_is_listed(spark, source, warehouse, tmp_path, caplog):
     assert main(["check", source]) == 0
     assert main(["incremental-refresh", source, warehouse.location]) == 0
-    assert main(["check", source, "--mart", warehouse["mart"].location]) == CHECKS_FAILED
+    mart, listing = warehouse["mart"], str(tmp_path / "failures")
+    cells = mart.read()
+    mart.replace_where("month = '2024-02-01'", cells.withColumn("mrr_usd", -cells.mrr_usd))
+    assert main(["check", source, warehouse.location]) == CHECKS_FAILED
     assert "mart.mrr_usd fails the reconciles check" in caplog.text
+    assert main(["check-mart", source, warehouse.location, "--output", listing]) == CHECKS_FAILED
+    assert rows_of(spark.read.parquet(listing)) == [
+        ("cell", FEB, "customer_training", "Arvenia", -7, 7),
+        ("reconciles", None, "customer_training", "Arvenia", 0, 14),
+    ]
+
+
+def test_plain_readers_see_only_the_latest_build(spark, source, warehouse):
+    for command in ("build", "full-refresh"):
+        assert main([command, source, warehouse.location]) == 0
+    for name in ("mart_mrr_by_use_case", "int_invoice_amortized"):
+        folder = f"{warehouse.location}/published/{name}"
+        by_name = spark.sql(f"SELECT month, mrr_usd FROM {name}")
+        by_path = spark.newSession().read.parquet(folder).select("month", "mrr_usd")
+        elsewhere = duckdb.sql(f"SELECT month, mrr_usd FROM '{folder}/*/*.parquet' ORDER BY 1")
+        assert rows_of(by_name) == rows_of(by_path) == elsewhere.fetchall() == [(JAN, 7), (FEB, 7)]
 
 
 def test_gated_build_reports_a_refused_build(messy_dir, warehouse, capsys):

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from earnspan.corrections.changes import typed_changes
 from earnspan.corrections.ledger import RevenueLedger
-from earnspan.plans import ingest, restate, sql
+from earnspan.plans import feeds, restate, sql
 from earnspan.plans.build import MART, SLICES, build_mart
 from earnspan.revenue.mart import mart_from_slices
 from earnspan.sources.billing import Billing, read_source
+from tests.messy_data import HEADER
 from tests.support import (
     SOUND_PARENTS,
     assert_same_rows,
     billing_of,
     change,
+    file_lines,
     invoice,
     raw_frame,
     rows_of,
@@ -45,10 +49,10 @@ def revenue(mart):
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, messy_dir, warehouse):
     billing = Billing.from_folder(spark, messy_dir)
     log = read_source(spark, messy_dir, "invoice_changes")
-    ingest.store_invoices(billing, warehouse)
-    with stopping_before_commit(warehouse[ingest.INVOICES]):
+    feeds.store_invoices(billing, warehouse)
+    with stopping_before_commit(warehouse[feeds.INVOICES]):
         restate.merge_changes(log, warehouse)
-    assert_same_rows(warehouse[ingest.INVOICES].read(), billing.invoices)
+    assert_same_rows(warehouse[feeds.INVOICES].read(), billing.invoices)
 
     restate.merge_changes(log, warehouse)
     merged_twice = restate.merge_changes(log, warehouse)
@@ -65,6 +69,15 @@ def test_a_repeated_backfill_keeps_slices_and_mart_in_step(spark, messy_dir, war
     assert_same_rows(mart, mart_from_slices(warehouse[SLICES].read()))
 
 
+def test_a_backfill_reads_no_closed_month(spark, warehouse):
+    billing = billing_of(spark, invoices=[in_january("5"), in_february("6")])
+    build_mart(billing, warehouse)
+    for file in warehouse[SLICES].read().inputFiles():
+        # Deliberately corrupted, so that reading it would fail the job.
+        Path(file.removeprefix("file://")).write_bytes(b"no longer Parquet")
+    assert revenue(restate.backfill_months(billing, warehouse, FEB, FEB)) == [(JAN, 5), (FEB, 6)]
+
+
 def test_a_backfill_refuses_a_reversed_range(spark, warehouse):
     with pytest.raises(ValueError, match="lies after"):
         restate.backfill_months(billing_of(spark), warehouse, FEB, JAN)
@@ -88,7 +101,7 @@ class TestIncrementalRefresh:
         billing = billing_of(spark, invoices=[in_january("10")])
         moved = change(1, "2026-01-05", "update", in_february("20"))
         restate.refresh_incrementally(billing, log_of(spark), warehouse)
-        ledger = warehouse.section("mart_ledger")
+        ledger = warehouse.section(warehouse[MART].note("ledger"))
         for table in (ledger["postings"], ledger["totals"], warehouse[MART]):
             with stopping_before_commit(table):
                 restate.refresh_incrementally(billing, log_of(spark, moved), warehouse)
@@ -106,5 +119,33 @@ class TestIncrementalRefresh:
         RevenueLedger(billing_of(spark, **tables), warehouse, by_dimension=True).open()
         tables["customers"] = [{"customer_id": "cus", "country": "Elsewhere"}]
         ledger = RevenueLedger(billing_of(spark, **tables), warehouse, by_dimension=True)
-        ledger.post(log_of(spark, change(1, "2026-01-05", "update", in_january("12"))))
+        ledger.post(typed_changes(log_of(spark, change(1, "2026-01-05", "update", in_january("12")))))
         assert rows_of(ledger.totals().select("country", "earned")) == [("Elsewhere", 12)]
+
+    def test_a_batch_of_one_invoice_reads_one_bucket(self, spark, warehouse):
+        billing = billing_of(spark, invoices=[in_january("1", invoice_id=str(n)) for n in range(200)])
+        ledger = RevenueLedger(billing, warehouse, by_dimension=False)
+        ledger.open()
+        batch = typed_changes(log_of(spark, change(1, "2026-01-05", "delete", {"invoice_id": "7"})))
+        (own,) = warehouse["opening"].read_near(batch).inputFiles()
+        others = set(warehouse["opening"].read().inputFiles()) - {own}
+        for file in others:
+            # Deliberately corrupted, so that reading it would fail the job.
+            Path(file.removeprefix("file://")).write_bytes(b"no longer Parquet")
+        ledger.post(batch)
+        assert len(others) == 15 and rows_of(ledger.totals().select("earned")) == [(199,)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 2)])
+def test_the_order_of_deliveries_changes_nothing(spark, warehouse, order):
+    texts = [HEADER, "void,,,,,2024-02-01,2024-02-29,7", "new,,,,,2024-02-01,2024-02-29,500"]
+    newer = change(2, "2026-01-06", "update", in_january("20"))
+    deliveries = [
+        {"log": log_of(spark, newer, change(3, "2026-01-06", "delete", {"invoice_id": "void"}))},
+        {"log": log_of(spark, change(9, "2026-01-05", "update", in_january("14")))},
+        {"lines": raw_frame(spark, "invoice_csv_lines", file_lines("a", texts))},
+    ]
+    billing = billing_of(spark, invoices=[in_january("10")])
+    for number in order:
+        mart = restate.take_delivery(billing, warehouse, **deliveries[number])
+    assert revenue(mart) == revenue(warehouse[SLICES].read()) == [(JAN, 20), (FEB, 500)]

@@ -15,6 +15,8 @@ from earnspan.operators.intervals import best_covering, each_day, fill_months, o
 from earnspan.operators.joins import lookup
 from earnspan.operators.ordered import running_totals
 from earnspan.operators.rows import repeat_rows
+from earnspan.operators.skew import fits_broadcast, salts_for_hot_keys
+from earnspan.session import session_settings
 from earnspan.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
@@ -73,6 +75,17 @@ class TestLookup:
         ]
         assert_same_rows(*placed)
 
+    def test_salts_all_of_two_hundred_hot_keys(self, spark):
+        rows = spark.range(30_000).selectExpr("if(id < 24000, id % 200, id) AS key")
+        with session_settings(spark, {"spark.sql.shuffle.partitions": "400"}):
+            salted = rows.distinct().where(salts_for_hot_keys(rows, ["key"]) > 1)
+        assert rows_of(salted) == [(key,) for key in range(200)]
+
+    def test_a_long_table_that_compresses_well_is_not_broadcast(self, spark):
+        repetitive = materialize(spark.range(1_000_000).selectExpr("0 AS key"), "zeros")
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+            assert fits_broadcast(repetitive.distinct()) and not fits_broadcast(repetitive)
+
     def test_salts_nothing_when_no_key_is_hot(self, spark, dimension):
         even = spark.range(30_000).selectExpr("id % 1000 AS key")
         assert "_salt" not in physical_plan(lookup(even, dimension, ["key"]))

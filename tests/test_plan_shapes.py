@@ -9,7 +9,9 @@ import pytest
 
 from earnspan.catalog import named_queries
 from earnspan.operators.joins import lookup
+from earnspan.quality.report import source_report
 from earnspan.session import session_settings
+from earnspan.sources.billing import Billing
 from earnspan.sources.scratch import materialize
 from tests.support import physical_plan
 
@@ -50,6 +52,12 @@ def test_large_dimensions_are_never_broadcast_and_hot_keys_are_salted(final_plan
         assert re.search(rf"Join \[{key}#\d+, _salt#\d+\]", plan)
 
 
+def test_the_source_checks_scan_the_invoices_twice(spark, messy_dir):
+    plan = physical_plan(source_report(Billing.from_folder(spark, messy_dir)))
+    assert len(re.findall(r"FileScan parquet \[invoice_id", plan)) == 2
+    assert plan.count("FileScan") == 2 * 5 + 4
+
+
 def test_scans_read_only_the_columns_that_are_used(final_plan):
     assert "ReadSchema: struct<product_id:string,amount_usd:string>" in final_plan(
         "product_price_range"

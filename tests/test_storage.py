@@ -59,6 +59,14 @@ class TestTable:
         assert ids(table) == [None, 1, 4, 5]
         assert files <= set(table.read().inputFiles())
 
+    def test_an_upsert_rewrites_only_the_buckets_it_touches(self, spark, warehouse):
+        table = warehouse.bucketed("numbers", "id")
+        table.replace(spark.range(200))
+        before = set(table.read().inputFiles())
+        table.upsert(spark.range(7, 8), lambda rows: rows.distinct())
+        assert ids(warehouse["numbers"]) == list(range(200))
+        assert (len(before), len(before - set(table.read().inputFiles()))) == (16, 1)
+
     def test_compacting_keeps_rows_and_notes(self, spark, warehouse):
         table = warehouse["numbers"]
         for batch in range(3):
@@ -127,6 +135,8 @@ class TestCsv:
     @pytest.mark.parametrize(
         "text",
         [
+            "",
+            'school_id,school_name,use_case\na,"b,c\n',
             "school_id,use_case,school_name\na,b,c\n",
             "School_Id,school_name,use_case\na,b,c\n",
             "school_id,school_name\n",
@@ -144,10 +154,22 @@ class TestCsv:
         lines = [",".join(COLUMNS["schools"]), *[f'{n},"a,b",' for n in range(2000)]]
         (exports / "schools.csv").write_text("\n".join(lines))
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-            schools = read_csv(spark, str(exports), "schools", multi_line=False)
+            schools = read_csv(spark, str(exports), "schools")
             rows = rows_of(schools.select(F.spark_partition_id(), "school_name", "use_case"))
         assert len(rows) == 2000 and rows[0] == (0, "a,b", None) and rows[-1][0] > 2
 
+    def test_line_breaks_in_fields_are_kept_byte_for_byte(self, spark, tmp_path):
+        values = ("x\ny", "x\r\ny", '"\n\n')
+        text = b'school_id,school_name,use_case\r\n' + b'"x\ny","x\r\ny","""\n\n"\r\n' * 900
+        (tmp_path / "schools.csv").write_bytes(text)
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            assert rows_of(read_csv(spark, str(tmp_path), "schools")) == [values] * 900
+
+        schools = [dict(zip(COLUMNS["schools"], values, strict=True))] * 900
+        export_csv(spark, write_sources(tmp_path / "data", schools=schools), str(tmp_path / "csv"))
+        (file,) = (tmp_path / "csv" / "schools").glob("*.csv")
+        assert file.read_bytes() == text
+
     def test_loading_again_replaces_the_tables(self, exports, warehouse):
         load_csv_exports(str(exports), warehouse)
         assert rows_of(load_csv_exports(str(exports), warehouse)["schools"]) == [("x", "x", "x")]

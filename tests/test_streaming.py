@@ -60,7 +60,7 @@ JOBS = {
     ),
     "upserts": Job(
         "invoice_changes",
-        lambda log, _, warehouse: changes.upsert_invoices(log, warehouse, fold_every=2),
+        lambda log, _, warehouse: changes.upsert_invoices(log, warehouse),
         changes.INVOICE_STATES,
         changes.invoice_states,
         sql.STREAM_INVOICE_UPSERTS,
@@ -83,10 +83,10 @@ JOBS = {
 
 
 def deliveries(records: list[dict], count: int) -> list[list[dict]]:
-    """Deal records out at random, but keep the lines of one file together."""
+    """Deal records out at random, so that a file's header may land before or after its lines."""
     dealt = [[] for _ in range(count)]
     for position, record in enumerate(records):
-        Random(record.get("file_name", position)).choice(dealt).append(record)
+        Random(position).choice(dealt).append(record)
     return dealt
 
 
@@ -141,6 +141,13 @@ def test_quarantined_invoices_keep_their_raw_values(spark, tmp_path, warehouse):
     assert quarantined == [(*unreadable.values(), "missing_value")]
 
 
+def test_a_plain_session_keeps_the_changes_it_has_seen_on_disk(spark, messy_dir, warehouse):
+    plain, setting = spark.newSession(), "spark.sql.streaming.stateStore.providerClass"
+    plain.conf.unset(setting)
+    changes.monitor_changes(read_stream(plain, messy_dir, "invoice_changes"), warehouse)
+    assert "RocksDB" in plain.conf.get(setting)
+
+
 def test_a_reset_checkpoint_is_noticed(spark, warehouse):
     table = warehouse["rows"]
     table.append(spark.range(1), batch=5)
