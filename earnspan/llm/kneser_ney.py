@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.llm.batches import run_starts, run_sums, text_function, text_slices
-from earnspan.llm.frames import shared, stored
+from earnspan.llm.frames import shared, stored, stored_briefly
 from earnspan.llm.words import split_words
 
 _TEXT_BYTES_AT_ONCE = 12 * 2**20
@@ -110,6 +110,7 @@ class BigramModel(NamedTuple):
 def count_model(
     docs: DataFrame,
     *,
+    for_other_texts: bool = True,
     slots: int = 1_048_573,
     frequent: int = 2**20,
     shard_text_bytes: int = 2**25,
@@ -119,13 +120,17 @@ def count_model(
 
     There is a shard for every ``shard_text_bytes`` of text, which bounds a task's memory. Words
     share ``slots`` by hash, best a prime number. About ``frequent`` bigrams are kept resident.
+
+    Most of a model is the keys of the bigrams that occur once. Scoring the counted texts themselves
+    does not need them, since a bigram of theirs that is not repeated is known to occur once, so
+    they are kept only ``for_other_texts``.
     """
     if not 2 <= slots <= 2**23:
         raise ValueError("there must be from 2 to 2**23 word slots")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     layout = Layout(slots, max(least_shards, math.ceil(text_bytes / shard_text_bytes)))
     per_shard = math.ceil(frequent / layout.shards)
-    shards = stored(
+    counted = (
         docs.select("text")
         .mapInArrow(lambda batches: _count(batches, layout), "shard long, keys binary, counts binary")
         .groupBy("shard")
@@ -133,10 +138,16 @@ def count_model(
             lambda parts: _merge_counts(parts, per_shard),
             "shard long, singletons binary, keys binary, counts binary, "
             "frequent_keys binary, frequent_counts binary, spectrum array<long>",
-        ),
-        "bigrams",
+        )
     )
-    return BigramModel(shards, shared(docs.sparkSession, _resident(shards, layout)))
+    with stored_briefly(counted, "bigram-counts") as shards:
+        resident = shared(docs.sparkSession, _resident(shards, layout))
+        kept = shards.select(*_shard_columns(for_other_texts))
+        return BigramModel(stored(kept, "bigrams"), resident)
+
+
+def _shard_columns(with_singletons: bool) -> list[str]:
+    return ["shard", "keys", "counts", *(["singletons"] if with_singletons else [])]
 
 
 def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool) -> DataFrame:
@@ -164,10 +175,9 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
         lambda batches: _request(batches, resident.value),
         "shard long, keys binary, owners binary, docs binary",
     )
-    # A counted bigram that is not among the repeated ones is known to be a singleton.
-    shards = model.shards.select("shard", "keys", "counts", *([] if leave_one_out else ["singletons"]))
     answers = (
-        shards.groupBy("shard")
+        model.shards.select(*_shard_columns(not leave_one_out))
+        .groupBy("shard")
         .cogroup(requests.groupBy("shard"))
         .applyInArrow(answer, "_doc long, words long, units long")
         .groupBy("_doc")
@@ -309,11 +319,13 @@ def _answer(
     none = np.zeros(0, np.int64)
     known = _unpack_sorted(shard["keys"][0]) if len(shard) else none
     known_counts = _unpack(shard["counts"][0]) if len(shard) else none
-    singletons = _unpack_sorted(shard["singletons"][0]) if len(shard) > leave_one_out else none
+    has_singletons = len(shard) and not leave_one_out
+    singletons = _unpack_sorted(shard["singletons"][0]) if has_singletons else none
+    ones = np.ones(len(singletons), np.int8)
     answers = [(none, none, none)]
     for keys, owners, docs in zip(requests["keys"], requests["owners"], requests["docs"]):
         keys, owners = _unpack_sorted(keys), _unpack(owners)
-        seen = 1 if leave_one_out else _counts_of(keys, singletons, np.ones_like(singletons))
+        seen = 1 if leave_one_out else _counts_of(keys, singletons, ones)
         counts = np.maximum(_counts_of(keys, known, known_counts), seen)
         units = np.bincount(owners, resident.surprisal(keys, counts, leave_one_out))
         docs = np.frombuffer(docs.as_buffer(), np.int64)

@@ -58,7 +58,8 @@ def judge_documents(
     """
     counts = text_function(_count_text, ", ".join(f"{name} long" for name in _COUNTS))
     counted = docs.select("doc_id", "text", null_safe("lang").alias("lang"), counts.alias("counts"))
-    scored = with_perplexity(counted, model or count_model(docs), leave_one_out=model is None)
+    scoring = model or count_model(docs, for_other_texts=False)
+    scored = with_perplexity(counted, scoring, leave_one_out=model is None)
     words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
     measured = scored.select("doc_id", "lang", "counts.*", log_perplexity)
