@@ -118,11 +118,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     words = split_words(texts)
     counts, text_keys = words.counts(), (words.owners() * BUCKETS).astype(np.uint32)
-    edges = _SHAPE_OF_BYTE[words.data[words.starts]] << 8 | _SHAPE_OF_BYTE[words.data[words.ends - 1]]
-    shapes = np.minimum(words.ends - words.starts, _LONGEST_SHAPE) << 16 | edges
+    first, last = (_SHAPE_OF_BYTE[words.data[place]] for place in (words.starts, words.ends - 1))
+    shapes = np.minimum(words.ends - words.starts, _LONGEST_SHAPE) << 16 | first << 8 | last
     parts = []
     for hashes in (words.hashes, mix(shapes)):
-        keys, times = np.unique(text_keys + (hashes % BUCKETS).astype(np.uint32), return_counts=True)
+        keys = text_keys + (hashes % BUCKETS).astype(np.uint32)
+        keys, times = np.unique(keys, return_counts=True)
         rows, buckets = np.divmod(keys.astype(np.intp), BUCKETS)
         parts.append((rows, buckets, np.sqrt(times / counts[rows])))
 

@@ -132,7 +132,9 @@ def count_model(
     per_shard = math.ceil(frequent / layout.shards)
     counted = (
         docs.select("text")
-        .mapInArrow(lambda batches: _count(batches, layout), "shard long, keys binary, counts binary")
+        .mapInArrow(
+            lambda batches: _count(batches, layout), "shard long, keys binary, counts binary"
+        )
         .groupBy("shard")
         .applyInArrow(
             lambda parts: _merge_counts(parts, per_shard),
@@ -184,7 +186,8 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
         .agg((F.sum("units") / F.sum("words")).alias("_remote_mean"))
     )
     local = text_function(score_frequent, "words long, remote_words long, units long")
-    units = F.col("_local.units") + F.col("_local.remote_words") * F.coalesce("_remote_mean", F.lit(0))
+    remote_units = F.col("_local.remote_words") * F.coalesce("_remote_mean", F.lit(0))
+    units = F.col("_local.units") + remote_units
     return (
         keyed.withColumn("_local", local)
         .drop("text")
@@ -306,8 +309,8 @@ def _request(batches: Iterable[pa.RecordBatch], resident: Resident) -> Iterator[
             parts = []
             for shard, own in resident.layout.by_shard(keys):
                 asks = np.bincount(owners[own], minlength=len(docs)) > 0
-                renumbered = (np.cumsum(asks) - 1)[owners[own]]
-                parts.append((shard, _pack_sorted(keys[own]), _pack(renumbered), docs[asks].tobytes()))
+                renumbered = _pack((np.cumsum(asks) - 1)[owners[own]])
+                parts.append((shard, _pack_sorted(keys[own]), renumbered, docs[asks].tobytes()))
             if parts:
                 yield pa.record_batch(list(zip(*parts)), ["shard", "keys", "owners", "docs"])
 
@@ -346,13 +349,15 @@ def _pack(values: np.ndarray) -> bytes:
     width = int(values.max(initial=1)).bit_length() // 8 + 1
     stream, packed = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([width])]
     for plane in values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]:
-        packed += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        packed.append(stream.compress(plane.tobytes()))
+        packed.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*packed, stream.flush()])
 
 
 def _unpack(packed: pa.Scalar) -> np.ndarray:
     data = packed.as_py()
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(data[1:]), np.uint8)
+    stream = zstandard.ZstdDecompressor().decompressobj()
+    planes = np.frombuffer(stream.decompress(data[1:]), np.uint8)
     values = np.zeros((len(planes) // data[0], 8), np.uint8)
     for place, plane in enumerate(planes.reshape(data[0], -1)):
         values[:, place] = plane

@@ -141,7 +141,8 @@ def _vote(docs: DataFrame, known: DataFrame) -> DataFrame:
     length, offset, position = F.col("length"), F.col("offset"), F.col("position")
     run_words = F.least(length, F.lit(_RUN_WORDS))
     grams = (
-        _with_grams(known.withColumn("length", F.size("template_words")), "template_words", "offset")
+        _with_grams(known, "template_words", "offset")
+        .withColumn("length", F.size("template_words"))
         .where(offset + run_words <= length)
         .withColumn("run", F.slice("template_words", offset + 1, run_words))
         .drop("template_words", "label")

@@ -43,8 +43,8 @@ def mix_sources(
     """
     sized = stored(docs.select("doc_id", *_sampling_columns(seed)), "sizes")
     planned = lookup(sized, _plan(sized, weights, budget, max_copies), ["source"])
-    taken = (F.col("size") * _copies()).alias("taken")
-    return planned.select("doc_id", "size", "source_size", "target", taken, _copies().alias("copies"))
+    taken, copies = (F.col("size") * _copies()).alias("taken"), _copies().alias("copies")
+    return planned.select("doc_id", "size", "source_size", "target", taken, copies)
 
 
 def mixed_documents(

@@ -47,10 +47,11 @@ def nearest_neighbours(
     queries, query_blocks = _blocked(queries, block_values)
     candidates, candidate_blocks = _blocked(candidates, block_values)
     tile = ("dimensions", "query_block", "candidate_block")
+    queries = _in_tiles(queries, "query_block", "candidate_block", candidate_blocks)
+    candidates = _in_tiles(candidates, "candidate_block", "query_block", query_blocks)
     return (
-        _in_tiles(queries, "query_block", "candidate_block", candidate_blocks)
-        .groupBy(*tile)
-        .cogroup(_in_tiles(candidates, "candidate_block", "query_block", query_blocks).groupBy(*tile))
+        queries.groupBy(*tile)
+        .cogroup(candidates.groupBy(*tile))
         .applyInArrow(
             lambda left, right: _search_tile(left, right, k),
             "query_id long, vec_ids array<long>, scores array<double>",

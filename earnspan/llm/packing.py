@@ -46,7 +46,9 @@ def cut_pieces(
                 yield _pieces(batch["doc_id"][rows], ids, doc_tokens, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
+    )
 
 
 def _pieces(

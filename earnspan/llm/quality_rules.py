@@ -40,7 +40,7 @@ def judge_documents(
     upper_ratio: float = 4.0,
     lower_ratio: float = 100.0,
 ) -> DataFrame:
-    """Measure every row of ``docs`` (``doc_id``, ``text``, ``lang``) and say whether it is ``kept``.
+    """Measure every row of ``docs`` (``doc_id``, ``text``, ``lang``) and say if it is ``kept``.
 
     The counts are ``n_words``; ``word_chars``, their code points; ``n_symbols``; ``n_dup_lines``,
     the lines with a word that equal an earlier one; and ``n_repeat_words``, the words in windows
@@ -63,7 +63,8 @@ def judge_documents(
     words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
     measured = scored.select("doc_id", "lang", "counts.*", log_perplexity)
-    measured = stored(measured.withColumn("base_failed", (words < MIN_WORDS) | repetitive), "measures")
+    base_failed = (words < MIN_WORDS) | repetitive
+    measured = stored(measured.withColumn("base_failed", base_failed), "measures")
 
     first, median, third = (F.col("quartiles")[place] for place in range(3))
     below = F.greatest(fence * (median - first), F.lit(math.log(lower_ratio)))

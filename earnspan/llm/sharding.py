@@ -152,8 +152,9 @@ def _split_cells(
     Cell ``c`` of a level is to hold the shards from ``c * shards >> level`` up to the next cell's.
     """
     cells = range(2**level)
-    widths = F.array(*[F.max(axis) - F.min(axis) for axis in axes]).alias("widths")
-    found = placed.groupBy("cell").agg(F.count("*"), F.sum("size"), F.array(*map(F.min, axes)), widths)
+    extent = F.array(*[F.max(axis) - F.min(axis) for axis in axes])
+    corner = F.array(*map(F.min, axes))
+    found = placed.groupBy("cell").agg(F.count("*"), F.sum("size"), corner, extent)
     widest, searches = {}, {}
     for cell, rows, size, lows, widths in found.collect():
         first, middle, end = ((2 * cell + step) * shards >> level + 1 for step in range(3))
@@ -173,7 +174,7 @@ def _weighted_medians(
 ) -> dict[int, int]:
     """For each cell, the key up to which the bytes come nearest to those wanted."""
     medians = {}
-    key, size = F.col("key"), F.col("size")
+    key, size, missing = F.col("key"), F.col("size"), F.col("missing")
     while searches:
         each = [searches.get(cell, _Search(0, -1, 0, 0)) for cell in cells]
         low, high, _, wanted = map(_per_cell, zip(*each))
@@ -184,7 +185,7 @@ def _weighted_medians(
             .groupBy("cell", F.call_function("div", key - low, step).alias("bin"))
             .agg(F.min(key), F.max(key), F.count("*"), F.sum(size).alias("size"))
             .withColumn("missing", wanted - through + size)
-            .where((F.col("missing") <= size) & ((F.col("missing") > 0) | (F.col("missing") == wanted)))
+            .where((missing <= size) & ((missing > 0) | (missing == wanted)))
             .collect()
         )
         searches = {}

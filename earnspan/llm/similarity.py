@@ -131,7 +131,8 @@ def _suspects(docs: DataFrame, profiles: DataFrame, width: int, ratio: Fraction)
         sets = shingle_sets(texts, width)
         cuts = cut_sets(sets, ratio)
         owners = np.repeat(sets.digests()[0][cuts.sets] ^ cuts.bands, cuts.n_segments)
-        entries = pa.StructArray.from_arrays([cuts.signatures.view(np.int64), owners], ["key", "cut"])
+        keys = cuts.signatures.view(np.int64)
+        entries = pa.StructArray.from_arrays([keys, owners], ["key", "cut"])
         ends = np.bincount(cuts.sets, cuts.n_segments, len(texts)).astype(np.int64)
         return [list_array(entries, offsets_of(ends))]
 
@@ -169,18 +170,20 @@ def _indexed_sets(docs: DataFrame, suspects: DataFrame, width: int, ratio: Fract
     def index(texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, width)
         cuts = cut_sets(sets, ratio)
-        segments = np.where(np.repeat(cuts.is_home, cuts.n_segments), ranges(0, cuts.n_segments), -1)
+        at_home = np.repeat(cuts.is_home, cuts.n_segments)
+        segments = np.where(at_home, ranges(0, cuts.n_segments), -1)
         owners = np.repeat(cuts.sets, cuts.n_segments)
 
         def per_set(signatures: np.ndarray, times: np.ndarray | int) -> pa.Array:
             columns = [signatures.view(np.int64), np.repeat(segments, times).astype(np.int32)]
             offsets = np.searchsorted(np.repeat(owners, times), np.arange(len(texts) + 1))
-            return list_array(pa.StructArray.from_arrays(columns, ["signature", "segment"]), offsets)
+            postings = pa.StructArray.from_arrays(columns, ["signature", "segment"])
+            return list_array(postings, offsets)
 
-        spare = np.bincount(cuts.sets, (2 * cuts.n_segments - cuts.needed) * cuts.is_home, len(texts))
+        spare = (2 * cuts.n_segments - cuts.needed) * cuts.is_home
         return (
             sets.sizes(),
-            spare.astype(np.int64),
+            np.bincount(cuts.sets, spare, len(texts)).astype(np.int64),
             list_array(sets.hashes.view(np.int64), sets.offsets),
             per_set(cuts.signatures, 1),
             per_set(cuts.deletion_signatures(), cuts.segment_sizes),
@@ -207,7 +210,8 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 def _shared_signatures(postings: DataFrame) -> DataFrame:
     """The length and pivot of both lists of each signature under which two sets can meet."""
-    as_whole, as_deleted = (F.when(F.col("deleted") == kind, F.col("node")) for kind in (False, True))
+    deleted, node = F.col("deleted"), F.col("node")
+    as_whole, as_deleted = F.when(~deleted, node), F.when(deleted, node)
     return (
         postings.groupBy("signature")
         .agg(

@@ -5,7 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from earnspan.llm.grading import cumulative_logit_loss, fit_grades, grade_documents, keep_well_graded
+from earnspan.llm.grading import (
+    cumulative_logit_loss,
+    fit_grades,
+    grade_documents,
+    keep_well_graded,
+)
 from tests.llm.corpus import as_rows, documents, odd_rows, prose
 from tests.support import frame
 
@@ -33,7 +38,7 @@ def model(spark, docs):
 def test_held_out_documents_get_their_grade(docs, model):
     assert model.grades.tolist() == list(GRADES)
     assert (np.diff(model.thresholds) > 0).all()
-    held_out = grade_documents(docs, model, min_grade=4).where("doc_id BETWEEN 300 AND 399").collect()
+    held_out = grade_documents(docs, model, min_grade=4).collect()[300:400]
     assert np.mean([abs(row.expected_grade - GRADES[row.doc_id % 4]) for row in held_out]) < 0.2
     assert all(row.kept == (GRADES[row.doc_id % 4] >= 4) for row in held_out)
 

@@ -25,7 +25,8 @@ def by_brute_force(text):
         if words[start : start + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-    return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+    first, last = min(starts, default=None), max(starts, default=None)
+    return len(words), len(places), first, last, ",".join(labels)
 
 
 def test_names_are_found_wherever_their_words_stand_together(spark):
@@ -47,7 +48,7 @@ def test_names_are_found_wherever_their_words_stand_together(spark):
 def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
     notice = next(template.text for template in NOTICES if template.label == "mit")
     edited = notice.replace("hereby ", "").replace("any person", "any nice and kind person")
-    texts = [f"one two {notice} three", f"one {edited}", notice[:60], "Licensed under CC BY-NC 4.0."]
+    texts = [f"one two {notice} three", f"one {edited}", notice[:60], "Shared under CC BY-NC 4.0."]
     docs = documents(spark, as_rows(texts))
     spans = sorted(license_spans(docs).collect())
     assert [span[:4] for span in spans] == [
@@ -57,7 +58,8 @@ def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
         (3, "cc-by-nc", 2, 5),
     ]
     assert spans[0].similarity == 1 > spans[1].similarity > 0.9
-    assert sorted(scan_licenses(docs).select("doc_id", "base_labels", "labels", "score").collect()) == [
+    scanned = scan_licenses(docs).select("doc_id", "base_labels", "labels", "score")
+    assert sorted(scanned.collect()) == [
         (0, "", "mit", 1.0),
         (1, "", "mit", spans[1].similarity),
         (2, "", "", 0.0),

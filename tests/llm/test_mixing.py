@@ -24,7 +24,7 @@ def test_targets_stop_at_the_limit_and_the_excess_is_shared_by_weight(spark):
     assert "Python" not in physical_plan(mixed)
 
 
-def test_each_source_comes_near_its_target_and_longer_documents_are_likelier(spark, as_on_a_cluster):
+def test_sources_come_near_their_targets_and_longer_documents_are_likelier(spark, as_on_a_cluster):
     rng = random.Random(0)
     rows = [(n, "w " * rng.choice([2, 60]), "en", rng.choice("abccccd")) for n in range(4000)]
     docs = documents(spark, rows)
@@ -37,7 +37,7 @@ def test_each_source_comes_near_its_target_and_longer_documents_are_likelier(spa
     assert all(abs(taken[source] - targets[source]) <= 30 for source in "abcd")
     assert sum(drawn["c", 60]) / sum(drawn["c", 2]) == pytest.approx(66 / 18, rel=0.35)
 
-    repeated = Counter(row.doc_id for row in mixed_documents(docs.repartition(5), [5, 2, 1]).collect())
+    repeated = Counter(mixed_documents(docs.repartition(5), [5, 2, 1]).toPandas().doc_id)
     assert repeated == +Counter({row[0]: row[5] for row in mixed})
 
 

@@ -35,11 +35,12 @@ def test_recall_is_complete_across_tiles_when_a_third_are_copies(spark):
     best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
     expected = [(q, rank, v) for q in range(0, 600, 2) for rank, v in enumerate(best[q], 1)]
     assert [row[:3] for row in found] == expected
-    assert [row[3] for row in found] == pytest.approx([scores[q, v] for q, _, v in expected], abs=1e-14)
+    exact = [scores[q, v] for q, _, v in expected]
+    assert [row[3] for row in found] == pytest.approx(exact, abs=1e-14)
 
 
 def test_unusable_vectors_take_no_part(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 0.0, 0.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-3e38, 0.0]), (None, [1.0, 0.0])]
     vectors = frame(spark, VECTORS, [*usable, *enumerate(unusable, 10)])
     assert rows_of(nearest_neighbours(vectors, vectors)) == [(0, 1, 1, -1.0), (1, 1, 0, -1.0)]

@@ -18,7 +18,7 @@ from tests.llm.corpus import as_rows, documents, odd_rows, prose
 from tests.support import frame
 
 SUPPLIES = st.dictionaries(st.integers(1, 30), st.integers(1, 3), max_size=5)
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0    　a7.'sé漢😀", "  ", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000a7.'sé漢😀", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -82,14 +82,15 @@ def test_sequences_hold_every_id_of_every_row_once(spark, tokenizer):
 
 def test_a_length_that_most_pieces_have_is_dealt_without_gaps(spark):
     pieces = spark.range(20_000).selectExpr("id", "if(id % 10 = 0, 4, 3) AS length", "7 AS offset")
-    sequences = packing.pack_pieces(pieces, capacity=10).toPandas().groupby("sequence_id")
-    ends = sequences.obj.assign(end=lambda rows: rows.offset + rows.length).groupby("sequence_id").end
+    packed = packing.pack_pieces(pieces, capacity=10).toPandas()
+    sequences = packed.assign(end=packed.offset + packed.length).groupby("sequence_id")
     assert sequences.size().sum() == 20_000
-    assert (sequences.length.sum() == ends.max()).all()
-    assert Counter(ends.max()) == {10: 2000, 9: 4666, 6: 1}
+    assert (sequences.length.sum() == sequences.end.max()).all()
+    assert Counter(sequences.end.max()) == {10: 2000, 9: 4666, 6: 1}
 
 
 def test_no_documents_give_no_pieces_and_oversized_pieces_are_refused(spark):
-    assert not packing.pack_pieces(packing.cut_pieces(documents(spark, []), default_tokenizer())).count()
+    none = packing.cut_pieces(documents(spark, []), default_tokenizer())
+    assert packing.pack_pieces(none).count() == 0
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(frame(spark, "length long", [(1025,), (None,), (5,)]))

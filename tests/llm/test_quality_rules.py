@@ -49,7 +49,8 @@ def test_sharded_scores_are_the_textbook_ones(spark):
     counts = Counter(pair for text in counted for pair in bigrams(text))
     model = count_model(documents(spark, as_rows(counted)), frequent=20, least_shards=5)
     for scored, leave_one_out in ((counted, True), (fresh, False)):
-        rows = with_perplexity(documents(spark, as_rows(scored)), model, leave_one_out=leave_one_out)
+        docs = documents(spark, as_rows(scored))
+        rows = with_perplexity(docs, model, leave_one_out=leave_one_out)
         expected = [textbook_log_perplexity(text, counts, leave_one_out) for text in scored]
         found = dict(rows.select("doc_id", "log_perplexity").collect())
         assert found == pytest.approx(dict(enumerate(expected)), abs=1e-3)
@@ -63,7 +64,8 @@ def verdicts(spark):
         return " ".join(f"{rng.getrandbits(40):x}" for _ in range(n_words))
 
     # Deliberately corrupted texts. In the language "xx", noise is what is usual.
-    planted = [noise(100), "é# b\n\n \nc <d>\né# b\né# b\r\n \n", "a b c d e f g h " * 2 + noise(37)]
+    planted = [noise(100), "é# b\n\n \nc <d>\né# b\né# b\r\n \n"]
+    planted.append("a b c d e f g h " * 2 + noise(37))
     rows = as_rows([*planted, *[noise(100)] * 40, *[prose(rng, 150) for _ in range(400)]])
     rows += [(1000 + n, noise(100), "xx", "web") for n in range(20)] + odd_rows()
     return judge_documents(documents(spark, rows)).toPandas().set_index("doc_id").sort_index()

@@ -29,7 +29,8 @@ def by_all_pairs(rows, width, percent):
             for member in (merged := groups[a] | groups[b]):
                 groups[member] = merged
     ids = [{rows[member][0] for member in group} - {None} for group in groups]
-    return [(row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, ids)]
+    least = [min(group, default=None) for group in ids]
+    return [(row[0], len(own), name) for row, own, name in zip(rows, sets, least)]
 
 
 def edited_families(rng):

@@ -51,7 +51,8 @@ def test_abuse_is_found_at_the_end_of_a_book_and_stray_words_do_not_add_up(spark
 def test_unknown_slurs_are_learned_and_copies_are_one_witness(spark):
     rng = random.Random(2)
     slurs = ["zorgle", "blarfé", "snerk"]
-    texts = [f"{prose(rng, 40)} {slurs[n % 3] if n % 8 == 0 else ''} {prose(rng, 40)}" for n in range(600)]
+    planted = [slurs[n % 3] if n % 8 == 0 else "" for n in range(600)]
+    texts = [f"{prose(rng, 40)} {word} {prose(rng, 40)}" for word in planted]
     docs = documents(spark, as_rows(texts + [texts[0] + " bystander"] * 30) + odd_rows())
     labels = [(n, int(n % 8 == 0)) for n in range(400)] + [(n, 1) for n in range(600, 630)]
     learned = learn_slurs(docs, frame(spark, LABELS, [*labels, (None, 1), (5, None), (9000, 1)]))

@@ -43,19 +43,20 @@ def test_marked_furniture_goes_even_from_a_single_page():
         <p>One  <b>bo</b>ld\n word&#33;<br>Two<span hidden>unseen</span><!-- <p>no</p> -->
         <div class="ad">Buy</div><ul><li>a <a href="/x" title="1 > 0">link</a> here<li>1 < 2</ul>
         <form><label>Mail</label></form></article>
-        <section id="comments"><article><p>First, and much longer than the story.</article></section>
+        <section id="comments"><article><p>First, and longer than the story.</article></section>
         </main><aside>More</aside><footer>Bye</footer>"""
     assert texts_of(html) == ["Fish & chips\nOne bold word!\nTwo\na link here\n1 < 2"]
 
 
 def test_a_form_around_the_whole_page_is_no_furniture():
-    assert texts_of("<form><nav>Home</nav><h1>Title</h1><p>The story</form>") == ["Title\nThe story"]
+    html = "<form><nav>Home</nav><h1>Title</h1><p>The story</form>"
+    assert texts_of(html) == ["Title\nThe story"]
 
 
 @pytest.mark.parametrize("ending", ["", "<p>Edition {}"])
 def test_copies_do_not_turn_their_article_into_template(ending):
     story = "<h1>Title</h1><p>A story that was mirrored many times over."
-    pages = [f"<div class=ad>{n}</div><article>{story}{ending.format(n)}</article>" for n in range(8)]
+    pages = [f"<div class=ad>{n}</div><article>{story}{ending.format(n)}" for n in range(8)]
     assert all(text.startswith("Title\nA story") for text in texts_of(*pages))
 
 
