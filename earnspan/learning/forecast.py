@@ -33,7 +33,8 @@ def forecast_series(mart: DataFrame, last_known: date, horizon: int = 6) -> Data
     origin = date_literal(last_known.replace(day=1))
     earlier = F.array(*[F.add_months(origin, -horizon - back) for back in range(_BACKTESTS)])
     trials = _series_ahead(mart.where(F.col("month") <= origin), earlier, horizon)
-    errors = [F.round(F.sum(F.abs(_forecast(*each) - F.col("actual_usd"))), 2) for each in _CANDIDATES]
+    misses = [F.abs(_forecast(*candidate) - F.col("actual_usd")) for candidate in _CANDIDATES]
+    errors = [F.round(F.sum(miss), 2) for miss in misses]
     _, best = min(zip([error or 0 for error in trials.agg(*errors).first()], _CANDIDATES))
     return _series_ahead(mart, F.array(origin), horizon).select(
         "month", *DIMENSIONS, "actual_usd", _forecast(*best).alias("forecast_usd")

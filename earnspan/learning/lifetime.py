@@ -33,7 +33,8 @@ _STAGES = dict(enumerate(pairwise([0, 1, 3, 7, 10**6])))
 _PRIOR_OBSERVATIONS = 30
 # How far a monthly change in the logarithm of prices is expected to lie from 0, before any data.
 _PRIOR_TREND_DEVIATION = 0.01
-# A period length that a subscription shows just once must not be this much rarer than the usual one.
+# A period length that a subscription shows just once is a stray if it is this much rarer
+# than its product's usual one.
 _ODDS_AGAINST_A_STRAY_PERIOD = 100
 # The price is the median of this many latest charges, so that one wrong amount does not set it.
 _LATEST_CHARGES = 3
@@ -106,7 +107,7 @@ def _billed_per_subscription(invoices: DataFrame) -> DataFrame:
     )
 
     def for_whole_term(charged: Column) -> Column:
-        """A prorated charge is scaled up, as far as the subscription's own amounts bear that out."""
+        """A prorated charge is scaled up, as far as the subscription's amounts bear out."""
         scale = F.greatest(term * MEAN_MONTH_DAYS / charged["days"], F.lit(1.0))
         return F.least(charged["amount"] * scale, "highest")
 
@@ -143,7 +144,8 @@ def _terms(charges: DataFrame) -> DataFrame:
     lengths = own.groupBy("product_id", "months").agg(F.sum("count").alias("n_alike"))
     best = F.max(F.struct("count", "n_alike", "months", "usual"))
     is_stray = best["n_alike"] * _ODDS_AGAINST_A_STRAY_PERIOD < best["usual"]["n_alike"]
-    term = F.when(is_stray & (best["count"] == 1), best["usual"]["months"]).otherwise(best["months"])
+    is_doubtful = is_stray & (best["count"] == 1)
+    term = F.when(is_doubtful, best["usual"]["months"]).otherwise(best["months"])
     return (
         lookup(own, lengths.withColumn("usual", usual), ["product_id", "months"], "inner")
         .groupBy("subscription_id")

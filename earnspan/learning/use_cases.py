@@ -26,13 +26,14 @@ def suggest_use_cases(schools: DataFrame) -> DataFrame:
     named = materialize(_distinct_schools(schools), "schools")
     known = F.col("known_use_case")
     is_example = ~F.col("held_out") & known.isNotNull()
-    sizes = named.where(is_example).agg(*[F.count_if(known == case) + 1 for case in USE_CASES]).first()
+    sizes = named.agg(*[F.count_if(is_example & (known == case)) + 1 for case in USE_CASES]).first()
     priors = {case: size / sum(sizes) for case, size in zip(USE_CASES, sizes, strict=True)}
 
     own_words = F.array_distinct(F.regexp_extract_all(F.lower("name"), F.lit(_WORD), 0))
     words = named.withColumn("word", F.explode_outer(own_words))
+    holders = F.count("*") + _PRIOR_SCHOOLS
     lifts = [
-        F.log((F.count_if(known == case) / prior + _PRIOR_SCHOOLS) / (F.count("*") + _PRIOR_SCHOOLS))
+        F.log((F.count_if(known == case) / prior + _PRIOR_SCHOOLS) / holders)
         .cast("decimal(18,9)")
         .alias(case)
         for case, prior in priors.items()

@@ -76,7 +76,7 @@ def _value_checks(table: str) -> list[Check]:
 
 
 def _value_failures(billing: Billing, table: str) -> DataFrame:
-    """Unpivot the checked columns in one scan, and count each check's values beside its parents'."""
+    """Unpivot the checked columns in one scan, and count their values beside the parents'."""
     checks, accepted = _value_checks(table), accepted_values(table)
     values = [
         F.when(~F.col(column).isin(*accepted[column]), F.col(column))
@@ -108,7 +108,7 @@ def _required_columns(table: str) -> dict[Check, Column]:
 def _failures(
     table: str, rows: DataFrame, conditions: Mapping[Check, Column], others: Sequence[Check]
 ) -> DataFrame:
-    """How many rows meet each check's condition, and a zero so that each of the ``others`` shows."""
+    """How many rows meet each check's condition, and a zero for each of the ``others``."""
     counts = [*map(F.count_if, conditions.values()), *[F.lit(0)] * len(others)]
     labelled = [
         f"'{table}', '{column}', '{name}', counts[{i}]"

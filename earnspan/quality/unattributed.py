@@ -19,7 +19,7 @@ def revenue_by_fault(billing: Billing) -> DataFrame:
     """The slices and revenue that each broken row leaves without a dimension.
 
     The fault is the first break on the way from an invoice to the dimension: a value that is
-    ``missing`` or a key that is ``unmatched``. A slice that lacks both dimensions counts under both.
+    ``missing`` or a key that is ``unmatched``. A slice may count under both dimensions.
     """
     customers = counted(billing.customers, "customer_id", "country", name="n_customers")
     schools = counted(billing.schools, "school_id", "use_case", name="n_schools")

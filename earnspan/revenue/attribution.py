@@ -56,12 +56,10 @@ class Attribution:
         """
         keyed = invoices.select(*kept, "customer_id", "subscription_id")
         sampled = invoices if keyed_like is None else keyed_like
-        with_use_case = lookup(keyed, self.use_cases, ["subscription_id"], keyed_like=sampled)
-        with_both = lookup(
-            with_use_case.drop("subscription_id"), self.countries, ["customer_id"], keyed_like=sampled
-        )
+        for dimension, key in (self.use_cases, "subscription_id"), (self.countries, "customer_id"):
+            keyed = lookup(keyed, dimension, [key], keyed_like=sampled).drop(key)
         weight = matches("n_subscriptions") * matches("n_customers")
-        return with_both.select(*kept, *DIMENSIONS, weight.alias("weight"))
+        return keyed.select(*kept, *DIMENSIONS, weight.alias("weight"))
 
 
 def attributed(billing: Billing, *kept: str) -> DataFrame:

@@ -91,7 +91,7 @@ def _survey(lines: DataFrame, columns: tuple[str, ...], pattern: str) -> tuple[l
 
 
 def _join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Records from lines. A line with an odd number of quotes opens a record, and the next ends it."""
+    """Records from lines. A line with an odd number of quotes opens one; the next ends it."""
     counted = running_totals(lines, ["file"], ["position"], {"odd": _odd_quotes()})
     unclosed = F.raise_error(F.concat("file", F.lit(" has a quote that is never closed")))
     seen = F.when(F.col("total_odd") % 2 == 0, F.col("running_odd")).otherwise(unclosed)

@@ -119,11 +119,13 @@ class TestIncrementalRefresh:
         RevenueLedger(billing_of(spark, **tables), warehouse, by_dimension=True).open()
         tables["customers"] = [{"customer_id": "cus", "country": "Elsewhere"}]
         ledger = RevenueLedger(billing_of(spark, **tables), warehouse, by_dimension=True)
-        ledger.post(typed_changes(log_of(spark, change(1, "2026-01-05", "update", in_january("12")))))
+        log = log_of(spark, change(1, "2026-01-05", "update", in_january("12")))
+        ledger.post(typed_changes(log))
         assert rows_of(ledger.totals().select("country", "earned")) == [("Elsewhere", 12)]
 
     def test_a_batch_of_one_invoice_reads_one_bucket(self, spark, warehouse):
-        billing = billing_of(spark, invoices=[in_january("1", invoice_id=str(n)) for n in range(200)])
+        invoices = [in_january("1", invoice_id=str(n)) for n in range(200)]
+        billing = billing_of(spark, invoices=invoices)
         ledger = RevenueLedger(billing, warehouse, by_dimension=False)
         ledger.open()
         batch = typed_changes(log_of(spark, change(1, "2026-01-05", "delete", {"invoice_id": "7"})))

@@ -57,8 +57,14 @@ EXPECTED = {
     "check_unique": ["invoices|invoice_id|c|2"],
     "check_not_null": ["invoices|product_id|c", "mart|country|2023-02-01"],
     "check_relationships": ["invoices|customer_id|d|ghost"],
-    "check_accepted_values": ["customers|default_billing_method||1", "subscriptions|status|paused|1"],
-    "check_invoice_dates": ["b|2023-02-01|2023-01-01|2023-01-31", "c|2023-03-10|2023-03-10|2023-03-09"],
+    "check_accepted_values": [
+        "customers|default_billing_method||1",
+        "subscriptions|status|paused|1",
+    ],
+    "check_invoice_dates": [
+        "b|2023-02-01|2023-01-01|2023-01-31",
+        "c|2023-03-10|2023-03-10|2023-03-09",
+    ],
     "check_billing_periods": ["c|zero_days|0|-5.00|False"],
     "check_reconciliation_strict": ["customer_training|Arvenia|mismatch|93.00|88.00|-5.00|5.00"],
     "reconciliation_report": [
