@@ -18,6 +18,7 @@ from pyspark.sql.types import NumericType
 
 from earnspan.llm.frames import number_rows, stored, stored_briefly
 from earnspan.operators.joins import lookup
+from earnspan.operators.rows import computed_once
 
 ROW_OVERHEAD_BYTES = 16
 
@@ -166,7 +167,9 @@ def _split_cells(
     keyed = placed.withColumn("key", F.shiftleft(coordinate, _TIE_BITS) + F.col("tie"))
     medians = _weighted_medians(keyed, cells, searches, bins)
     goes_right = F.col("key") > _per_cell(medians.get(cell, _LAST_KEY) for cell in cells)
-    return keyed.withColumn("cell", 2 * F.col("cell") + goes_right.cast("int")).drop("key")
+    moved = keyed.withColumn("cell", 2 * F.col("cell") + goes_right.cast("int")).drop("key")
+    # A filter pushed through the levels would copy each one's expression several times over.
+    return computed_once(moved)
 
 
 def _weighted_medians(
