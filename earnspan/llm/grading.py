@@ -12,16 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.llm.batches import list_array, ranges, text_function
+from earnspan.llm.batches import ranges, text_function
 from earnspan.llm.frames import labelled_sample
 from earnspan.llm.words import mix, split_words
 
 BUCKETS = 2**16
 
+_FEATURE = np.dtype([("bucket", "<u2"), ("value", "<f4")])
+_EXAMPLES_AT_ONCE = 512
+
 # A word's shape is its first and last byte, with all letters of one case, all digits and all bytes
 # beyond ASCII taken as one each, and its length up to this.
 _LONGEST_SHAPE = 12
@@ -50,24 +52,31 @@ def fit_grades(
     out and repeated rows count once. With fewer than two grades there is nothing to tell apart,
     and the model has no thresholds.
     """
-    features = text_function(_feature_lists, "buckets array<int>, values array<float>")
-    sample = labelled_sample(docs, ratings, "grade", max_examples).withColumn("features", features)
-    examples = sample.select("doc_id", "label", "features.*").toArrow()
-    examples = examples.sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
+    features = text_function(_packed_features, "packed binary")["packed"]
+    sample = labelled_sample(docs, ratings, "grade", max_examples)
+    examples = sorted(sample.select("doc_id", "label", features.alias("features")).collect())
+    grades, ranks = np.unique([example.label for example in examples], return_inverse=True)
     if len(grades) < 2:
         return GradeModel(grades, np.zeros(0), np.zeros(BUCKETS))
 
-    rows = pc.list_parent_indices(examples["buckets"]).to_numpy()
-    buckets = pc.list_flatten(examples["buckets"]).to_numpy().astype(np.intp)
-    values = pc.list_flatten(examples["values"]).to_numpy()
+    batches = []
+    for first in range(0, len(examples), _EXAMPLES_AT_ONCE):
+        some = slice(first, first + _EXAMPLES_AT_ONCE)
+        own = [np.frombuffer(example.features, _FEATURE) for example in examples[some]]
+        batches.append((np.concatenate(own), np.array([len(each) for each in own]), ranks[some]))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = point[:BUCKETS], point[BUCKETS:]
-        latent = np.bincount(rows, weights[buckets] * values, len(ranks))
-        loss, by_latent, by_step = cumulative_logit_loss(latent, steps, ranks)
-        by_weight = np.bincount(buckets, by_latent[rows] * values, BUCKETS) + penalty * weights
-        return loss + penalty * np.square(weights).sum() / 2, np.concatenate([by_weight, by_step])
+        total = penalty * np.square(weights).sum() / 2
+        gradient = np.append(penalty * weights, np.zeros(len(steps)))
+        for entries, sizes, own_ranks in batches:
+            rows, buckets = np.repeat(np.arange(len(sizes)), sizes), entries["bucket"].astype(int)
+            latent = np.bincount(rows, weights[buckets] * entries["value"], len(sizes))
+            loss, by_latent, by_step = cumulative_logit_loss(latent, steps, own_ranks)
+            gradient[:BUCKETS] += np.bincount(buckets, by_latent[rows] * entries["value"], BUCKETS)
+            gradient[BUCKETS:] += by_step
+            total += loss
+        return total, gradient
 
     best = _minimize(objective, np.zeros(BUCKETS + len(grades) - 1))
     return GradeModel(grades, _thresholds(best[BUCKETS:]), best[:BUCKETS])
@@ -133,12 +142,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*parts)))
 
 
-def _feature_lists(texts: pa.Array) -> list[pa.Array]:
+def _packed_features(texts: pa.Array) -> list[list[bytes]]:
     rows, buckets, values = _features(texts)
-    order = np.argsort(rows, kind="stable")
-    offsets = np.searchsorted(rows[order], np.arange(len(texts) + 1))
-    columns = (buckets.astype(np.int32), values.astype(np.float32))
-    return [list_array(column[order], offsets) for column in columns]
+    entries = np.empty(len(rows), _FEATURE)
+    entries["bucket"], entries["value"] = buckets, values
+    ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
+    by_text = np.split(entries[np.argsort(rows, kind="stable")], ends[:-1])
+    return [[own.tobytes() for own in by_text]]
 
 
 def cumulative_logit_loss(
