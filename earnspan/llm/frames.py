@@ -13,27 +13,34 @@ from pyspark.sql import functions as F
 from earnspan.session import session_settings
 from earnspan.sources.scratch import materialize, materialized
 
-_STEP_SETTINGS = {
-    # Once a step's result is in shared storage, its shuffle files only take up room.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Rows are whole documents, and both the JVM and the worker hold a batch of them.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
-
 ROWS_PER_BLOCK = 4096
 
+_BATCH_BYTES = 8 * 2**20
+
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared checkpoint folder and read them from there."""
-    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+    with session_settings(rows.sparkSession, _step_settings(_BATCH_BYTES)):
         return materialize(rows, label)
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def stored_briefly(
+    rows: DataFrame, label: str, batch_bytes: int = _BATCH_BYTES
+) -> Iterator[DataFrame]:
     """`stored` for the length of a block."""
-    with session_settings(rows.sparkSession, _STEP_SETTINGS), materialized(rows, label) as written:
-        yield written
+    with session_settings(rows.sparkSession, _step_settings(batch_bytes)):
+        with materialized(rows, label) as written:
+            yield written
+
+
+def _step_settings(batch_bytes: int) -> dict[str, str]:
+    return {
+        # Once a step's result is in shared storage, its shuffle files only take up room.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # Rows are whole documents, and both the JVM and the worker hold a batch of them.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes),
+    }
 
 
 def shared(spark: SparkSession, value: object) -> Broadcast:

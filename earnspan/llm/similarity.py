@@ -32,7 +32,11 @@ from earnspan.operators.joins import lookup
 
 _DIGEST = ("digest", "digest_tail")
 _LIST = ("signature", "deleted")
-_MATRIX_CELLS = 2**22
+_MATRIX_CELLS = 2**21
+# A set counts for this many shingles at least, since a tile also holds a number for each pair.
+_LEAST_SET_LOAD = 768
+# An index is several times the size of its text.
+_INDEX_BATCH_BYTES = 2**20
 _BROADCAST_KEYS = 2**19
 
 
@@ -66,7 +70,8 @@ def similarity_groups(
         def step(rows: DataFrame, label: str) -> DataFrame:
             return steps.enter_context(stored_briefly(rows, label))
 
-        sets = step(_indexed_sets(docs, suspects, shingle_words, ratio), "sets")
+        indexed = _indexed_sets(docs, suspects, shingle_words, ratio)
+        sets = steps.enter_context(stored_briefly(indexed, "sets", _INDEX_BATCH_BYTES))
         postings = _postings(sets)
         lists = step(_shared_signatures(postings), "lists")
         shared = step(lookup(postings, lists, ["signature"], "inner"), "postings")
@@ -301,8 +306,7 @@ def _tile_links(
     Blocks of outsiders have negative numbers. Two blocks of insiders are already connected and
     make no tile.
     """
-    # A block's sets are also few enough for the square of their number to fit in memory.
-    load = F.greatest("size", F.lit(256)) / block_shingles
+    load = F.greatest("size", F.lit(_LEAST_SET_LOAD)) / block_shingles
     outside, block, other = F.col("outside"), F.col("block"), F.col("other")
     layouts = members.groupBy("group").agg(
         F.ceil(F.sum(F.when(outside, load))).alias("outer_blocks"),
