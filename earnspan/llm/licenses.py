@@ -37,6 +37,7 @@ def license_spans(
 ) -> DataFrame:
     """The verified spans: ``doc_id``, ``label``, ``start_word``, ``end_word``, ``similarity``.
 
+    A span reaches from the first to the last run of four words that it shares with the template.
     Words are numbered from 0 and the end is exclusive. ``span`` holds the words themselves.
     Similarity is one less the edit distance to the whole template, over the longer of the two.
     Overlapping spans all count, and repeated rows give their spans once.

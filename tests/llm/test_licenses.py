@@ -53,11 +53,14 @@ def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
     spans = sorted(license_spans(docs).collect())
     assert [span[:4] for span in spans] == [
         (0, "mit", 2, 51),
-        (1, "mit", 1, 52),
+        (1, "mit", 3, 52),
         (3, "cc-by", 2, 4),
         (3, "cc-by-nc", 2, 5),
     ]
-    assert spans[0].similarity == 1 > spans[1].similarity > 0.9
+    # The two words before the first edit are too few to vote, so the span lacks them too.
+    edits = len("permission is hereby ") + len("nice and kind ")
+    assert spans[0].similarity == 1
+    assert spans[1].similarity == pytest.approx(1 - edits / len(spans[0].span))
     scanned = scan_licenses(docs).select("doc_id", "base_labels", "labels", "score")
     assert sorted(scanned.collect()) == [
         (0, "", "mit", 1.0),
