@@ -192,9 +192,9 @@ def _weighted_medians(
             .collect()
         )
         searches = {}
-        for cell, _, least, most, rows, held, missing in crossing:
+        for cell, _, least, most, rows, held, still_wanted in crossing:
             if least < most:
-                searches[cell] = _Search(least, most, rows, missing)
+                searches[cell] = _Search(least, most, rows, still_wanted)
             else:
-                medians[cell] = most if 2 * missing >= held else most - 1
+                medians[cell] = most if 2 * still_wanted >= held else most - 1
     return medians
