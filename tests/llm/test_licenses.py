@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from earnspan.llm.license_templates import NOTICES
 from earnspan.llm.licenses import license_spans, scan_licenses
 from tests.llm.corpus import as_rows, documents, odd_rows, prose
