@@ -1,7 +1,8 @@
 """Score documents for toxicity by the clauses that a weighted finite-state grammar matches.
 
 The grammar is fixed. Its terms of abuse are learned from labelled documents, so it carries over
-to any language or slang for which there are labels.
+to any language or slang for which there are labels. A term is a word, or a stem such as ``trottel*``
+that stands for all its inflections and compounds, including those that no label has shown.
 """
 
 from __future__ import annotations
@@ -10,9 +11,8 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earnspan.llm.batches import text_function
@@ -20,6 +20,8 @@ from earnspan.llm.frames import labelled_sample, stored_briefly
 from earnspan.llm.grammar import KNOWN_SLURS, SLUR, STOP, VIOLENCE, WORD, WORD_CLASSES, clause_table
 from earnspan.llm.words import split_words
 
+ANY_ENDING = "*"
+
 # The clause weight at which a document scores one half.
 _TOXIC_WEIGHT = 0.75
 # Evidence halves over this many tokens, so that stray words do not add up over a whole book.
@@ -29,7 +31,13 @@ _SLUR_PURITY = 0.98
 # How many terms of abuse a corpus is expected to hold, before its labels are seen.
 _EXPECTED_SLURS = 40
 _LEAST_WEIGHT = 0.01
-_SKETCH_WORDS = 5
+# The most that a term with innocent uses weighs: it takes two of them, or one aimed at a person.
+_AMBIGUOUS_WEIGHT = 0.5
+# A word in fewer toxic texts than this may have innocent uses that the labels happen not to show.
+_SURE_WITNESSES = 10
+_STEM_LENGTHS = range(4, 9)
+# A stem must be seen in this many different words, or it is just a word cut short.
+_STEM_FORMS = 3
 _CLAUSE_TOKENS = 12
 
 _TOKEN = re.compile(r"""\w+|[.!?;\n,:()"“”„«»]""")
@@ -43,7 +51,11 @@ def learn_slurs(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Spark counts the words of at most
     ``max_examples`` labelled documents, in which copies and most near copies count once. A word's
     weight is the posterior probability that it marks toxic text rather than occurring anywhere.
-    The ``max_terms`` heaviest are returned, ties by spelling. Null labels are left out, and without
+    The counts of words that begin alike are pooled and judged the same way, which finds the stems
+    whose forms are each too rare to stand out. A stem weighs one half at most, and so does a word
+    if it is rare or if clean texts use it or its stem.
+
+    The ``max_terms`` likeliest count, ties by spelling. Null labels are left out, and without
     examples of both kinds nothing is learned.
     """
     evidence = text_function(_evidence, "sketch long, terms array<string>").alias("evidence")
@@ -66,21 +78,69 @@ def learn_slurs(
             + F.col("in_clean") * math.log((1 - _SLUR_PURITY) / (1 - by_chance))
             + math.log(min(_EXPECTED_SLURS / terms, 1e-3))
         )
-        learned = (
-            counts.where("in_toxic > 1")
-            .select("term", (1 / (1 + F.exp(-log_odds))).alias("weight"))
+        purity = F.col("in_toxic") / (F.col("in_toxic") + F.col("in_clean"))
+        ambiguous = (purity < _SLUR_PURITY) | (F.col("in_toxic") < _SURE_WITNESSES)
+        likeliest = (
+            counts.unionByName(_stem_counts(counts))
+            .where("in_toxic > 1")
+            .select(
+                "term",
+                log_odds.alias("log_odds"),
+                (1 / (1 + F.exp(-log_odds))).alias("weight"),
+                ambiguous.alias("ambiguous"),
+            )
             .where((F.col("weight") >= _LEAST_WEIGHT) & ~F.col("term").isin(*WORD_CLASSES))
-            .orderBy(F.desc("weight"), "term")
+            .orderBy(F.desc("log_odds"), "term")
             .take(max_terms)
         )
+    learned = _weigh_terms(likeliest)
     return KNOWN_SLURS | {term: max(weight, KNOWN_SLURS.get(term, 0)) for term, weight in learned}
 
 
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The summed counts of the words that each stem begins. Its strongest form is no witness."""
+    word, ending = F.col("term"), F.lit(ANY_ENDING)
+    stems = [
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), ending))
+        for length in _STEM_LENGTHS
+    ]
+    return (
+        counts.withColumn("term", F.explode(F.array_compact(F.array(*stems))))
+        .groupBy("term")
+        .agg(
+            (F.sum("in_toxic") - F.max("in_toxic")).alias("in_toxic"),
+            F.sum("in_clean").alias("in_clean"),
+            F.count_if(F.col("in_toxic") > 0).alias("forms"),
+        )
+        .where(F.col("forms") >= _STEM_FORMS)
+        .drop("forms")
+    )
+
+
+def _weigh_terms(candidates: list[Row]) -> Iterator[tuple[str, float]]:
+    """The words, and of stems that begin one another the likeliest, each with its final weight."""
+
+    def stems_of(term: str) -> set[str]:
+        return {term.removesuffix(ANY_ENDING)[:length] + ANY_ENDING for length in _STEM_LENGTHS}
+
+    chosen, outdone, ambiguous = set(), set(), set()
+    stems = [row for row in candidates if row.term.endswith(ANY_ENDING) and row.log_odds > 0]
+    for stem in sorted(stems, key=lambda row: (-row.log_odds, -len(row.term))):
+        if stem.term not in outdone and chosen.isdisjoint(stems_of(stem.term)):
+            chosen.add(stem.term)
+            outdone |= stems_of(stem.term)
+            if stem.ambiguous:
+                ambiguous.add(stem.term)
+            yield stem.term, min(stem.weight, _AMBIGUOUS_WEIGHT)
+    for word in candidates:
+        if not word.term.endswith(ANY_ENDING):
+            in_doubt = word.ambiguous or not ambiguous.isdisjoint(stems_of(word.term))
+            yield word.term, min(word.weight, _AMBIGUOUS_WEIGHT) if in_doubt else word.weight
+
+
 def _evidence(texts: pa.Array) -> tuple[list[int], list[list[str]]]:
-    """Each text's least shingle hash, which its near copies likely share, and its tokens."""
-    words = split_words(texts, fold_case=True)
-    shingles = np.split(words.windows(_SKETCH_WORDS)[0].view(np.int64), words.offsets[1:-1])
-    sketches = [own.min() if len(own) else 0 for own in shingles]
+    """Each text's sketch and its distinct tokens."""
+    sketches = split_words(texts, fold_case=True).sketches()
     return sketches, [list(set(_TOKEN.findall(text.lower()))) for text in texts.to_pylist()]
 
 
@@ -103,23 +163,34 @@ def drop_toxic(
 
 
 def _toxicity(slurs: Mapping[str, float]) -> Column:
-    table, classes = clause_table(), WORD_CLASSES | dict.fromkeys(slurs, SLUR)
-    triggers = {word for word, kind in classes.items() if kind in (SLUR, VIOLENCE)}
+    table, terms = clause_table(), dict(slurs)
+    stems = {term[:-1]: weight for term, weight in terms.items() if term.endswith(ANY_ENDING)}
+    lengths = sorted(set(map(len, stems)))
+    violence = {word for word, kind in WORD_CLASSES.items() if kind == VIOLENCE}
+
+    def abusive(words: set[str]) -> dict[str, float]:
+        """The weight of each term of abuse: its own, or else that of its longest stem."""
+        forms = {word: stems[word[:n]] for n in lengths for word in words if word[:n] in stems}
+        return forms | {word: terms[word] for word in words & terms.keys()}
 
     def clauses(tokens: list[str]) -> Iterator[tuple[int, int, float]]:
         """Where each clause's sentence starts, where the clause ends, and its weight."""
+        words = set(tokens)
+        weights = abusive(words)
+        if not weights and violence.isdisjoint(words):
+            return
         state = sentence = 0
         for place, token in enumerate(tokens):
-            symbol = classes.get(token, WORD)
+            symbol = SLUR if token in weights else WORD_CLASSES.get(token, WORD)
             state, weight = table[state][symbol]
             if weight:
-                yield sentence, place, weight * slurs.get(token, 1.0)
+                yield sentence, place, weight * weights.get(token, 1.0)
             elif symbol == STOP:
                 sentence = place + 1
 
     def judge(text: str) -> tuple[float, int, str | None]:
         tokens = _TOKEN.findall(text.lower())
-        matched = [] if triggers.isdisjoint(tokens) else list(clauses(tokens))
+        matched = list(clauses(tokens))
         if not matched:
             return 0.0, 0, None
         peak = level = previous = 0

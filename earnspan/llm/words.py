@@ -52,6 +52,13 @@ class Words(NamedTuple):
             rolled[:-step] += self.hashes[step:] * (left[:-step] > step)
         return mix(rolled), left >= width
 
+    def sketches(self, width: int = 5) -> np.ndarray:
+        """Each text's least window hash, which its near copies likely share; 0 without words."""
+        has_words, least = self.counts() > 0, np.zeros(len(self.offsets) - 1, np.int64)
+        windows = self.windows(width)[0].view(np.int64)
+        least[has_words] = np.minimum.reduceat(windows, self.offsets[:-1][has_words])
+        return least
+
     def repeated(self, width: int) -> np.ndarray:
         """How many words of each text lie in a window that the text holds more than once."""
         windows, whole = self.windows(width)

@@ -31,7 +31,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_data):
     assert all(list(docs.columns) == list(raw.columns) for docs in inputs)
     assert all(set(after.doc_id) < set(before.doc_id) for before, after in zip(inputs, inputs[1:]))
     assert share_in(well_formed, "quality == 0") < 0.1
-    assert share_in(civil, "toxic == 1") < 0.35
+    assert share_in(civil, "toxic == 1") < 0.15
     assert share_in(civil, "quality == 1 and toxic == 0") > 0.97
     assert distinct.text.is_unique and len(distinct) > 0.9 * civil.text.nunique()
     assert Counter(pieces.query("start == 0").doc_id) == Counter(mixed.doc_id)

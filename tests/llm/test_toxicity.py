@@ -4,7 +4,7 @@ import random
 
 from earnspan.llm.grammar import KNOWN_SLURS, STOP, clause_table
 from earnspan.llm.toxicity import drop_toxic, learn_slurs, score_toxicity
-from tests.llm.corpus import as_rows, documents, odd_rows, prose
+from tests.llm.corpus import VOCABULARY, as_rows, documents, odd_rows, prose
 from tests.support import frame
 
 LABELS = "doc_id long, toxic int"
@@ -62,6 +62,18 @@ def test_unknown_slurs_are_learned_and_copies_are_one_witness(spark):
     assert all((row.score >= 0.5) == (row.doc_id % 8 == 0) for row in held_out)
 
 
+def test_a_stem_covers_unseen_forms_and_needs_a_second_sign(spark):
+    rng = random.Random(6)
+    planted = [f"grunk{ending}" for ending in VOCABULARY[:60:2]] + [""] * 300
+    docs = documents(spark, as_rows(f"{prose(rng, 80)} {word}" for word in planted))
+    labels = frame(spark, LABELS, [(n, int(bool(word))) for n, word in enumerate(planted)])
+    learned = learn_slurs(docs, labels)
+    assert [term for term in learned if term.endswith("*")] == ["grunk*"]
+    verdicts = {"A grunkle.": False, "A grunkle, a grunkish one.": True, "You grunkle!": True}
+    scored = score_toxicity(documents(spark, as_rows(verdicts)), learned).collect()
+    assert {text: row.score >= 0.5 for text, row in zip(verdicts, scored)} == verdicts
+
+
 def test_empty_tables_teach_nothing_and_give_no_rows(spark):
     assert learn_slurs(documents(spark, []), frame(spark, LABELS, [])) == KNOWN_SLURS
     assert score_toxicity(documents(spark, [])).count() == 0
