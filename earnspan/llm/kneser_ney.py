@@ -94,11 +94,19 @@ class Resident(NamedTuple):
             totals, preceded, counts = totals - 1, preceded - (counts == 1), counts - 1
             lesser = self.discounts[np.minimum(counts, 3)]
             reserved, discount = reserved - discount + lesser, lesser
-        novelty = preceded - self.word_discounts[np.clip(preceded, 0, 3)]
-        lower = (np.maximum(novelty, 0) + self.floor) / self.n_bigrams
+        lower = self._continuation(preceded)
         mixed = (counts - discount + reserved * lower) / np.maximum(totals, 1)
         return np.rint(-np.log(np.where(totals > 0, mixed, lower)) / _UNIT)
 
+    def word_surprisal(self, keys: np.ndarray, leave_one_out: bool) -> np.ndarray:
+        """The same under the lower order alone, which counts a word's distinct contexts."""
+        preceded = self.preceded[self.layout.words_of(keys)[1]].astype(np.int64)
+        return np.rint(-np.log(self._continuation(preceded - leave_one_out)) / _UNIT)
+
+    def _continuation(self, preceded: np.ndarray) -> np.ndarray:
+        novelty = preceded - self.word_discounts[np.clip(preceded, 0, 3)]
+        return (np.maximum(novelty, 0) + self.floor) / self.n_bigrams
+
 
 class BigramModel(NamedTuple):
     """The stored ``shards`` and the broadcast `Resident` part."""
@@ -157,6 +165,9 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
 
     Use ``leave_one_out`` for the documents that the model was counted from. Each word is then
     scored as if that one occurrence had not been counted, or any gibberish would predict itself.
+
+    Copies still predict each other, so ``log_word_perplexity`` gives the same under the model's
+    lower order, to which a copy adds nothing. There, ``leave_one_out`` leaves out a whole context.
     """
     resident = model.resident
 
@@ -167,6 +178,7 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
         held = counts > 0
         units = part.surprisal(keys[held], counts[held], leave_one_out)
         sums = [(owners, None), (owners[~held], None), (owners[held], units)]
+        sums.append((owners, part.word_surprisal(keys, leave_one_out)))
         return [np.bincount(rows, values, len(texts)).astype(np.int64) for rows, values in sums]
 
     def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
@@ -185,14 +197,17 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
         .groupBy("_doc")
         .agg((F.sum("units") / F.sum("words")).alias("_remote_mean"))
     )
-    local = text_function(score_frequent, "words long, remote_words long, units long")
+    local = text_function(
+        score_frequent, "words long, remote_words long, units long, word_units long"
+    )
     remote_units = F.col("_local.remote_words") * F.coalesce("_remote_mean", F.lit(0))
-    units = F.col("_local.units") + remote_units
+    units, word_units = F.col("_local.units") + remote_units, F.col("_local.word_units")
     return (
         keyed.withColumn("_local", local)
         .drop("text")
         .join(answers, "_doc", "left")
         .withColumn("log_perplexity", F.try_divide(units * _UNIT, "_local.words"))
+        .withColumn("log_word_perplexity", F.try_divide(word_units * _UNIT, "_local.words"))
         .drop("_doc", "_local", "_remote_mean")
     )
 

@@ -1,7 +1,7 @@
 """Reject documents that are too short, repeat themselves, or read unlike their language.
 
 The last rule uses a Kneser-Ney model counted from the corpus itself. Noise has a perplexity far
-above what is usual for its language, and boilerplate one far below.
+above what is usual for its language, and menus or stuttering text one far below.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.llm.batches import run_sums, text_function
@@ -30,6 +30,9 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _DECIMALS = 2
 # Three standard deviations of one word's surprisal; a short text's mean is that much less certain.
 _WORD_NOISE = 10.0
+# A text that repeats windows of this many words predicts itself.
+_ECHO_WINDOW = 4
+_MEASURES = ("log_perplexity", "log_word_perplexity")
 
 
 def judge_documents(
@@ -38,7 +41,8 @@ def judge_documents(
     *,
     fence: float = 3.0,
     upper_ratio: float = 4.0,
-    lower_ratio: float = 100.0,
+    lower_ratio: float = 4.0,
+    word_ratio: float = 2.5,
 ) -> DataFrame:
     """Measure every row of ``docs`` (``doc_id``, ``text``, ``lang``) and say if it is ``kept``.
 
@@ -46,49 +50,75 @@ def judge_documents(
     the lines with a word that equal an earlier one; and ``n_repeat_words``, the words in windows
     of eight that occur twice. ``base_failed`` means under 20 words or over 30% of them repeated.
 
-    The others are kept if their ``perplexity`` lies from ``lower_bound`` to ``upper_bound``, ends
-    included. A language's band comes from all its documents that pass the base rules. On each side
-    of their median log-perplexity it reaches ``fence`` times as far as that side's quartile, at
-    least by the factor ``upper_ratio`` or ``lower_ratio``, and further for short texts. The lower
-    side is wide because a few copies of a good text make it predictable. Without a ``model``, one
-    is counted from ``docs``.
+    The others must lie in two bands of their language, ends included: ``perplexity`` from
+    ``lower_bound`` to ``upper_bound``, and ``word_perplexity``, that of the model's lower order,
+    from ``word_lower_bound`` to ``word_upper_bound``. Copies make a good text predictable, and they
+    are a matter for deduplication. So ``lower_bound`` binds only a text that predicts itself, with
+    over 30% of its words in repeated windows of four. Copies don't move the word perplexity.
+
+    A band comes from all the documents that pass the base rules, copies and most near copies
+    counting once. On each side of their median log-perplexity it reaches ``fence`` times as far as
+    that side's quartile, at least by the factor ``upper_ratio``, ``lower_ratio`` or ``word_ratio``,
+    and further for short texts. Without a ``model``, one is counted from ``docs``.
 
     A null or wordless text has zero counts and no perplexity and fails the base rules. Null is a
     language of its own. Texts of any length are read whole, and repeated rows get equal results.
     """
-    counts = text_function(_count_text, ", ".join(f"{name} long" for name in _COUNTS))
-    counted = docs.select("doc_id", "text", null_safe("lang").alias("lang"), counts.alias("counts"))
+    fields = ", ".join(f"{name} long" for name in (*_COUNTS, "n_echo_words", "sketch"))
+    counts = text_function(_count_text, fields).alias("counts")
+    counted = docs.select("doc_id", "text", null_safe("lang").alias("lang"), counts)
     scoring = model or count_model(docs, for_other_texts=False)
     scored = with_perplexity(counted, scoring, leave_one_out=model is None)
-    words, log_perplexity = F.col("n_words"), F.col("log_perplexity")
-    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
-    measured = scored.select("doc_id", "lang", "counts.*", log_perplexity)
-    base_failed = (words < MIN_WORDS) | repetitive
-    measured = stored(measured.withColumn("base_failed", base_failed), "measures")
-
-    first, median, third = (F.col("quartiles")[place] for place in range(3))
-    below = F.greatest(fence * (median - first), F.lit(math.log(lower_ratio)))
-    above = F.greatest(fence * (third - median), F.lit(math.log(upper_ratio)))
-    bands = (
-        measured.where(~F.col("base_failed"))
-        .groupBy("lang")
-        .agg(F.percentile(F.round(log_perplexity, _DECIMALS), [0.25, 0.5, 0.75]).alias("quartiles"))
-        .select("lang", median.alias("median"), below.alias("below"), above.alias("above"))
-    )
-    noise = F.try_divide(F.lit(_WORD_NOISE), F.sqrt(words))
-    low = F.col("median") - F.greatest("below", noise)
-    high = F.col("median") + F.greatest("above", noise)
-    return lookup(measured, stored(bands, "bands"), ["lang"]).select(
+    measured = stored(scored.select("doc_id", "lang", "counts.*", *_MEASURES), "measures")
+
+    base_failed = (F.col("n_words") < MIN_WORDS) | _is_repetitive("n_repeat_words")
+    quartiles = stored(_quartiles(measured.where(~base_failed)), "bands")
+    of_bigrams, of_words = map(F.col, _MEASURES)
+    low, high = _band("log_perplexity", fence, lower_ratio, upper_ratio)
+    word_low, word_high = _band("log_word_perplexity", fence, word_ratio, word_ratio)
+    stutters = (of_bigrams < low) & _is_repetitive("n_echo_words")
+    in_bands = (of_bigrams <= high) & ~stutters & of_words.between(word_low, word_high)
+    return lookup(measured, quartiles, ["lang"]).select(
         "doc_id",
         *_COUNTS,
-        "base_failed",
-        (~F.col("base_failed") & log_perplexity.between(low, high)).alias("kept"),
-        F.exp(log_perplexity).alias("perplexity"),
+        base_failed.alias("base_failed"),
+        (~base_failed & in_bands).alias("kept"),
+        F.exp(of_bigrams).alias("perplexity"),
         F.exp(low).alias("lower_bound"),
         F.exp(high).alias("upper_bound"),
+        F.exp(of_words).alias("word_perplexity"),
+        F.exp(word_low).alias("word_lower_bound"),
+        F.exp(word_high).alias("word_upper_bound"),
     )
 
 
+def _is_repetitive(repeated_words: str) -> Column:
+    return 100 * F.col(repeated_words) > MAX_REPEAT_PERCENT * F.col("n_words")
+
+
+def _quartiles(measured: DataFrame) -> DataFrame:
+    """Each language's quartiles of both measures. Texts with one sketch vote once, as the worst."""
+    votes = [F.round(F.max(name), _DECIMALS).alias(name) for name in _MEASURES]
+    quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in _MEASURES]
+    return (
+        measured.groupBy("lang", "sketch")
+        .agg(*votes)
+        .groupBy("lang")
+        .agg(F.struct(*quartiles).alias("quartiles"))
+    )
+
+
+def _band(
+    measure: str, fence: float, lower_ratio: float, upper_ratio: float
+) -> tuple[Column, Column]:
+    """The least and the greatest value of a measure that a row's language and length allow."""
+    first, median, third = (F.col("quartiles")[measure][place] for place in range(3))
+    noise = F.try_divide(F.lit(_WORD_NOISE), F.sqrt("n_words"))
+    below = F.greatest(fence * (median - first), F.lit(math.log(lower_ratio)), noise)
+    above = F.greatest(fence * (third - median), F.lit(math.log(upper_ratio)), noise)
+    return median - below, median + above
+
+
 def _count_text(texts: pa.Array) -> tuple:
     words, encoded = split_words(texts), texts.cast(pa.binary()).to_pylist()
     # White space is all ASCII, so every byte beyond a character's first lies in a word.
@@ -100,4 +130,6 @@ def _count_text(texts: pa.Array) -> tuple:
         [len(text) - len(text.translate(None, SYMBOLS)) for text in encoded],
         [len(own) - len(set(own)) for own in lines],
         words.repeated(REPEAT_WINDOW),
+        words.repeated(_ECHO_WINDOW),
+        words.sketches(),
     )

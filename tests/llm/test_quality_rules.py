@@ -8,6 +8,7 @@ import pytest
 
 from earnspan.llm.kneser_ney import count_model, with_perplexity
 from earnspan.llm.quality_rules import judge_documents
+from earnspan.llm.queries import quality_verdicts, read_table
 from tests.llm.corpus import VOCABULARY, as_rows, documents, odd_rows, prose
 
 SLOTS = 1_048_573
@@ -78,6 +79,27 @@ def test_both_ends_of_a_languages_own_band_reject(verdicts):
     assert verdicts.query("43 <= doc_id < 2000").kept.all()
 
 
+def test_copies_neither_condemn_good_text_nor_excuse_junk(spark):
+    rng = random.Random(5)
+    # Deliberately corrupted texts.
+    junk = [
+        " ".join(f"{word}###" for word in prose(rng, 150).split()),
+        " ".join(rng.choices(VOCABULARY[:6], k=150)),
+    ] * 5
+    junk.append(" ".join(word for word in rng.sample(VOCABULARY[:200], 30) for _ in range(7)))
+    good = [prose(rng, 150) for _ in range(300)] + [prose(rng, 150)] * 1500
+    found = judge_documents(documents(spark, as_rows(junk + good))).toPandas().sort_values("doc_id")
+    assert not found.base_failed.any()
+    assert found.kept.tolist() == [False] * len(junk) + [True] * len(good)
+
+
+def test_the_bands_agree_with_the_sample_labels(spark, sample_data):
+    folder = str(sample_data / "sf0.1")
+    judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    kept = judged.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
+    assert kept[0] < 0.1 and kept[1] > 0.99
+
+
 def test_the_counts_and_base_rules(verdicts):
     assert verdicts.loc[1].tolist()[:7] == [8, 13, 5, 1, 0, True, False]
     assert verdicts.loc[2, ["n_words", "n_repeat_words", "base_failed"]].tolist() == [53, 16, True]
