@@ -38,11 +38,19 @@ def text_function(compute: Callable[[pa.Array], Sequence], fields: str) -> Colum
         return pa.StructArray.from_arrays(columns, fields=layout)
 
     def of_batch(texts):
-        return pa.concat_arrays([of_slice(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([of_slice(texts[rows]) for rows in text_slices(texts)])
+        release_freed_memory()
+        return results
 
     return F.arrow_udf(of_batch, schema)(F.coalesce("text", F.lit("")))
 
 
+def release_freed_memory() -> None:
+    """Hand the allocators' free pages back, or a reused worker keeps its peak in all later jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def string_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of some strings without nulls, and the offsets that delimit them."""
     strings = strings.cast(pa.large_string())
