@@ -11,17 +11,27 @@ from earnspan.operators.ordered import running_totals
 # A customer is in the first band whose percentage of revenue its predecessors have not reached.
 _BANDS = {"A": 80, "B": 95}
 _LAST_BAND = "C"
+# With no more winners a month than this, the calendar alone bounds the list of their ids.
+_BROADCAST_WINNERS = 25
 
 
 def largest_per_month(paying: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """Each month's ``count`` largest customers, with their names and shares of the month.
 
     Spark applies the rank limit inside every task before the shuffle, so no month is gathered.
+    Only the winners' names are shuffled.
     """
     by_size = Window.partitionBy("month").orderBy(F.desc("mrr_usd"), "customer_id")
     largest = paying.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= count)
     totals = paying.groupBy("month").agg(F.sum("mrr_usd").alias("total_usd"))
-    names = customers.groupBy("customer_id").agg(F.min("company_name").alias("company_name"))
+    winners = largest.select("customer_id")
+    if count <= _BROADCAST_WINNERS:
+        winners = F.broadcast(winners)
+    names = (
+        customers.join(winners, "customer_id", "left_semi")
+        .groupBy("customer_id")
+        .agg(F.min("company_name").alias("company_name"))
+    )
     share = ratio(F.col("mrr_usd"), F.col("total_usd"))
     return (
         largest.join(totals, "month")

@@ -9,6 +9,7 @@ from earnspan.functions.calendars import days_through, month_of
 from earnspan.functions.money import ratio
 from earnspan.operators.intervals import fill_months
 from earnspan.operators.rows import with_each
+from earnspan.sources.scratch import materialize
 from earnspan.subscriptions.usable import is_cancelled
 
 
@@ -55,16 +56,18 @@ def survival_curves(usable: DataFrame, by: str = "billing_method") -> DataFrame:
     Observation ends on the latest start date. A subscription that is not cancelled by then is at
     risk for as long as it was seen, and counts as no cancellation.
     """
-    as_of = F.col("as_of")
+    terms = usable.groupBy(by, "start_date", "billed_until_date", is_cancelled().alias("ended"))
+    terms = materialize(terms.count(), "terms")
+    as_of, n = F.col("as_of"), F.col("count")
     duration = days_through("start_date", F.least("billed_until_date", as_of))
-    cancelled = is_cancelled() & (F.col("billed_until_date") <= as_of)
+    cancelled = F.col("ended") & (F.col("billed_until_date") <= as_of)
     longest_first = Window.partitionBy(by).orderBy(F.desc("duration_days"))
     shortest_first = Window.partitionBy(by).orderBy("duration_days")
     surviving = ratio(F.col("n_at_risk") - F.col("n_cancelled"), F.col("n_at_risk"))
     return (
-        usable.withColumn("as_of", usable.agg(F.max("start_date")).scalar())
+        terms.withColumn("as_of", terms.agg(F.max("start_date")).scalar())
         .groupBy(by, duration.alias("duration_days"))
-        .agg(F.count("*").alias("n_ending"), F.count_if(cancelled).alias("n_cancelled"))
+        .agg(F.sum(n).alias("n_ending"), F.sum(F.when(cancelled, n)).alias("n_cancelled"))
         .withColumn("n_at_risk", F.sum("n_ending").over(longest_first))
         .where(F.col("n_cancelled") > 0)
         .select(by, "duration_days", "n_at_risk", "n_cancelled")

@@ -78,6 +78,10 @@ def test_two_uses_of_the_invoices_share_one_scan(final_plan, as_on_a_cluster, na
     assert len(re.findall(r"FileScan parquet \[[^\]]*amount_usd", final_plan(name))) == 1
 
 
+def test_only_the_names_of_the_top_customers_are_shuffled(final_plan, as_on_a_cluster):
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", final_plan("top_customers_by_month"))
+
+
 @pytest.mark.parametrize("name", ["key_frequency", "customers_per_subscription"])
 def test_a_sort_by_mostly_equal_counts_is_spread(spark, messy_dir, as_on_a_cluster, name):
     rows = QUERIES[name](spark, messy_dir).selectExpr("spark_partition_id()").collect()
