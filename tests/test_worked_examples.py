@@ -115,6 +115,14 @@ EXPECTED = {
     "plan_changes": ["prd|prd|1"],
     "renewals_due": ["2023-03-01|wire|1|0|31.00"],
     "duplicate_charges": ["cus|sub|2023-01-01|2023-01-31|31.00|2|a|31.00"],
+    # The SHA-256 digests of a, b, c and d begin with ca, 3e, 2e and 18.
+    "audit_sample": [
+        "2023-01-01|invoice|a|1|1",
+        "2023-02-01|invoice|b|3|3",
+        "2023-02-01|invoice|c|2|3",
+        "2023-02-01|invoice|d|1|3",
+        "2023-03-01|credit_note|c|1|1",
+    ],
     "invoice_version_history": [
         "1|a|2|2026-01-06 00:00:00|None|True|None|None|None",
         "2|a|1|2026-01-05 00:00:00|2026-01-06 00:00:00|False|2023-01-01|2023-01-31|31.00",
