@@ -95,7 +95,8 @@ class RevenueLedger:
         if self._postings.exists():
             booked = booked.unionByName(self._postings.read_near(changes).select(*booked.columns))
         change_key = ["invoice_id", *CHANGE_ORDER]
-        affected = lookup(booked, changes.select(*change_key), ["invoice_id"], "inner")
+        changed = changes.select(*change_key)
+        affected = lookup(booked, changed, ["invoice_id"], "inner", keyed_like=self._original)
         balances = tally_terms(affected, [*change_key, *self._keys])
         return balances.where(F.col("weight") != 0).withColumn("weight", -F.col("weight"))
 
@@ -106,6 +107,11 @@ class RevenueLedger:
             return invoices.select(*columns, F.lit(1).cast("long").alias("weight"))
         return self._attribution.apply(invoices, *columns)
 
+    @cached_property
+    def _original(self) -> DataFrame:
+        """The opening entries, which never change, so their hot ids are looked for only once."""
+        return self._opening.read()
+
     @cached_property
     def _attribution(self) -> Attribution:
         return Attribution.of(self._billing).stored()

@@ -16,6 +16,8 @@ from earnspan.sources.tables import Warehouse
 
 SLICES = "slices"
 MART = "mart"
+# The note by which a backfill names the first and the last month that it replaced.
+BACKFILLED = "backfilled"
 
 _log = logging.getLogger(__name__)
 

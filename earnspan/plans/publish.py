@@ -2,7 +2,8 @@
 
 Each becomes a plain Parquet folder, partitioned by month, at a path that never changes, and a view
 of that folder in Spark's catalog. A new copy is written beside the old one and the two folders are
-then swapped by renaming. Earlier copies stay in ``superseded/`` until an operator expires them.
+then swapped by renaming. After a backfill only its months are copied, and swapped one by one.
+Earlier copies stay in ``superseded/`` until an operator expires them.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from __future__ import annotations
 from functools import partial
 from uuid import uuid4
 
-from earnspan.plans.build import MART, SLICES
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from earnspan.plans.build import BACKFILLED, MART, SLICES
 from earnspan.session import side_by_side
 from earnspan.sources.files import Location
-from earnspan.sources.tables import Warehouse
+from earnspan.sources.tables import Table, Warehouse
 
 PUBLISHED_NAMES = {SLICES: "int_invoice_amortized", MART: "mart_mrr_by_use_case"}
 
@@ -28,21 +32,54 @@ def published_location(warehouse: Warehouse, table: str) -> str:
 
 
 def _publish(warehouse: Warehouse, table: str) -> None:
-    spark, version, name = warehouse.spark, warehouse[table].version(), PUBLISHED_NAMES[table]
-    if not version:
+    spark, stored, name = warehouse.spark, warehouse[table], PUBLISHED_NAMES[table]
+    if not stored.exists():
         return
-    rows, target = warehouse[table].read(), Location(spark, published_location(warehouse, table))
-    mark = f"_version_{version}"
-    if not (target / mark).exists():
+    target = Location(spark, published_location(warehouse, table))
+    if not _mark(target, stored.version()).exists():
         root, copy = Location(spark, warehouse.location), f"{name}-{uuid4().hex}"
-        draft = root / "drafts" / copy
-        # Without rows there would be no partition, and so no file to tell the columns.
-        partitions = [] if rows.isEmpty() else ["month"]
-        rows.hint("rebalance", "month").write.partitionBy(*partitions).parquet(str(draft))
-        (draft / mark).create_text("")
-        if target.exists():
-            target.move_to(root / "superseded" / copy)
-        draft.move_to(target)
+        swap = _swap_months if _keeps_closed_months(stored, target) else _swap_whole
+        swap(stored, root / "drafts" / copy, target, root / "superseded" / copy)
     path = target.qualified().replace("`", "``")
-    columns = ", ".join(rows.columns)
+    columns = ", ".join(stored.read().columns)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{path}`")
+
+
+def _keeps_closed_months(stored: Table, target: Location) -> bool:
+    """Whether the published copy lacks one backfill only, and has months outside its range."""
+    is_next = stored.note(BACKFILLED) and _mark(target, stored.version() - 1).exists()
+    return bool(is_next) and _months(target) != _months(target, *stored.note(BACKFILLED))
+
+
+def _swap_whole(stored: Table, draft: Location, target: Location, superseded: Location) -> None:
+    _write_by_month(stored.read(), draft)
+    _mark(draft, stored.version()).create_text("")
+    if target.exists():
+        target.move_to(superseded)
+    draft.move_to(target)
+
+
+def _swap_months(stored: Table, draft: Location, target: Location, superseded: Location) -> None:
+    """The mark is written last, so a swap that was stopped is done again."""
+    first, last = stored.note(BACKFILLED)
+    _write_by_month(stored.read_last_written().where(F.col("month").between(first, last)), draft)
+    for month in sorted({*_months(target, first, last), *_months(draft)}):
+        for source, destination in (target, superseded), (draft, target):
+            if (source / month).exists():
+                (source / month).move_to(destination / month)
+    _mark(target, stored.version()).create_text("")
+
+
+def _write_by_month(rows: DataFrame, folder: Location) -> None:
+    # Without rows there would be no partition, and so no file to tell the columns.
+    partitions = [] if rows.isEmpty() else ["month"]
+    rows.hint("rebalance", "month").write.partitionBy(*partitions).parquet(str(folder))
+
+
+def _months(folder: Location, first: str = "0000-01-01", last: str = "9999-12-01") -> list[str]:
+    """The names of a folder's partitions from one month through another."""
+    return [name for name in folder.child_names() if f"month={first}" <= name <= f"month={last}"]
+
+
+def _mark(folder: Location, version: int) -> Location:
+    return folder / f"_version_{version}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from earnspan.functions.calendars import date_literal, month_of
 from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.operators.rows import computed_once
 from earnspan.plans import feeds
-from earnspan.plans.build import MART, SLICES, build_mart
+from earnspan.plans.build import BACKFILLED, MART, SLICES, build_mart
 from earnspan.plans.feeds import CHANGES, DELIVERED, INVOICES
 from earnspan.plans.ingest import append_delivery
 from earnspan.revenue.attribution import enrich
@@ -28,6 +29,7 @@ from earnspan.revenue.mart import (
     monthly_slices,
 )
 from earnspan.revenue.trends import restated_cells
+from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.tables import Warehouse
 
@@ -97,12 +99,13 @@ def backfill_months(billing: Billing, warehouse: Warehouse, first: date, last: d
     reaches_in = (month_of(START) <= date_literal(last)) & (F.col(END) >= date_literal(first))
     touching = billing.replacing(invoices=computed_once(needed).where(reaches_in))
 
-    slices = warehouse[SLICES]
+    slices, notes = warehouse[SLICES], {BACKFILLED: [first.isoformat(), last.isoformat()]}
     if slices.exists():
-        cells = mart_from_slices(slices.replace_where(in_range, monthly_slices(enrich(touching))))
+        rebuilt = slices.replace_where(in_range, monthly_slices(enrich(touching)), **notes)
+        cells = mart_from_slices(rebuilt)
     else:
         cells = compute_mart(touching)
-    warehouse[MART].replace_where(in_range, cells)
+    warehouse[MART].replace_where(in_range, cells, **notes)
     return warehouse[MART].read()
 
 
@@ -144,8 +147,8 @@ def refresh_incrementally(billing: Billing, log: DataFrame, warehouse: Warehouse
             start = date_literal(month)
             in_month = (received >= start) & (received < F.add_months(start, 1))
             changes = typed_changes(log.where(in_month))
-            ledger.post(changes)
-            feeds.record_changes(changes, warehouse)
+            record = partial(feeds.record_changes, changes, warehouse)
+            side_by_side(warehouse.spark, [partial(ledger.post, changes), record])
             notes["batches"][month.isoformat()] = contents
             publish()
     if notes[CHANGES] != deciding.version():

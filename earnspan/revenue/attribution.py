@@ -8,6 +8,7 @@ report, and picking one of the rows here would hide it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from earnspan.operators.joins import lookup
 from earnspan.operators.rows import repeat_rows
 from earnspan.operators.skew import has_hot_key, has_small_input
 from earnspan.revenue.invoices import AMOUNT_USD, END, START
+from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import PRIMARY_KEY
 from earnspan.sources.scratch import materialize
@@ -43,9 +45,8 @@ class Attribution:
 
     def stored(self) -> Attribution:
         """The same tables written to scratch space, for a job that attributes batch after batch."""
-        return Attribution(
-            materialize(self.use_cases, "use-cases"), materialize(self.countries, "countries")
-        )
+        writes = [partial(materialize, rows, name) for name, rows in vars(self).items()]
+        return Attribution(*side_by_side(self.countries.sparkSession, writes))
 
     def apply(
         self, invoices: DataFrame, *kept: str, keyed_like: DataFrame | None = None

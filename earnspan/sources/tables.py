@@ -77,7 +77,7 @@ class Table:
     def last_commit(self) -> Commit | None:
         """The newest finished write, or ``None`` if the table does not exist yet."""
         version = self.version()
-        return Commit(**json.loads(self._record(version).read_text())) if version else None
+        return self._commit(version) if version else None
 
     def exists(self) -> bool:
         return self._record(1).exists()
@@ -96,6 +96,13 @@ class Table:
         commit = self._existing_commit()
         return self._rows(StructType.fromJson(commit.schema), self._folders_near(keys, commit))
 
+    def read_last_written(self) -> DataFrame:
+        """The rows that the newest write added, without reading any older file."""
+        commit = self._existing_commit()
+        older = self._commit(commit.version - 1).folders if commit.version > 1 else {}
+        added = {folder: live for folder, live in commit.folders.items() if folder not in older}
+        return self._rows(StructType.fromJson(commit.schema), added)
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
         self.commit(rows.schema, self.write_folders(rows), notes)
@@ -162,6 +169,9 @@ class Table:
     def _record(self, version: int) -> Location:
         return Location(self.spark, f"{self.location}/commits/{version:010d}.json")
 
+    def _commit(self, version: int) -> Commit:
+        return Commit(**json.loads(self._record(version).read_text()))
+
     def _existing_commit(self) -> Commit:
         commit = self.last_commit()
         if commit is None:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from earnspan.corrections.changes import typed_changes
 from earnspan.corrections.ledger import RevenueLedger
-from earnspan.plans import feeds, restate, sql
+from earnspan.plans import feeds, publish, restate, sql
 from earnspan.plans.build import MART, SLICES, build_mart
 from earnspan.revenue.mart import mart_from_slices
 from earnspan.sources.billing import Billing, read_source
+from earnspan.sources.files import Location
 from tests.messy_data import HEADER
 from tests.support import (
     SOUND_PARENTS,
@@ -78,6 +80,57 @@ def test_a_backfill_reads_no_closed_month(spark, warehouse):
     assert revenue(restate.backfill_months(billing, warehouse, FEB, FEB)) == [(JAN, 5), (FEB, 6)]
 
 
+class TestPublishingABackfill:
+    @pytest.fixture(autouse=True)
+    def published_build(self, spark, warehouse):
+        build_mart(billing_of(spark, invoices=[in_january("5"), in_february("6")]), warehouse)
+        publish.publish_tables(warehouse)
+
+    @staticmethod
+    def published(spark):
+        slices, mart = (revenue(spark.table(name)) for name in publish.PUBLISHED_NAMES.values())
+        assert slices == mart
+        return mart
+
+    def test_closed_months_are_neither_read_nor_copied(self, spark, warehouse):
+        january = Path(publish.published_location(warehouse, SLICES), f"month={JAN}")
+        files = set(january.iterdir())
+        for file in warehouse[SLICES].read().inputFiles():
+            # Deliberately corrupted, so that reading it would fail the job.
+            Path(file.removeprefix("file://")).write_bytes(b"no longer Parquet")
+        for invoices, february in ([in_february("7")], [(FEB, 7)]), ([], []):
+            restate.backfill_months(billing_of(spark, invoices=invoices), warehouse, FEB, FEB)
+            publish.publish_tables(warehouse)
+            assert self.published(spark) == [(JAN, 5), *february]
+        assert set(january.iterdir()) == files
+
+    def test_a_stopped_swap_is_finished_by_the_next_run(self, spark, warehouse):
+        move = Location.move_to
+
+        def move_out_only(source, target):
+            if "/drafts/" in str(source):
+                raise RuntimeError("stopped by the test")
+            move(source, target)
+
+        restate.backfill_months(billing_of(spark, invoices=[in_february("7")]), warehouse, FEB, FEB)
+        with patch.object(Location, "move_to", move_out_only), pytest.raises(RuntimeError):
+            publish.publish_tables(warehouse)
+        publish.publish_tables(warehouse)
+        assert self.published(spark) == [(JAN, 5), (FEB, 7)]
+
+    def test_backfills_that_were_not_published_are_caught_up_with(self, spark, warehouse):
+        billing = billing_of(spark, invoices=[in_january("1"), in_february("2")])
+        for month in (JAN, FEB):
+            restate.backfill_months(billing, warehouse, month, month)
+        publish.publish_tables(warehouse)
+        assert self.published(spark) == [(JAN, 1), (FEB, 2)]
+
+    def test_a_table_that_loses_all_its_months_stays_readable(self, spark, warehouse):
+        restate.backfill_months(billing_of(spark), warehouse, JAN, FEB)
+        publish.publish_tables(warehouse)
+        assert self.published(spark) == []
+
+
 def test_a_backfill_refuses_a_reversed_range(spark, warehouse):
     with pytest.raises(ValueError, match="lies after"):
         restate.backfill_months(billing_of(spark), warehouse, FEB, JAN)
