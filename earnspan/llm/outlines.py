@@ -9,11 +9,14 @@ from __future__ import annotations
 import re
 from html import unescape
 
-ARTICLE, MAIN, FURNITURE, PLAIN = "article", "main", "furniture", ""
+# What the markup says that an element is for. A headline is a heading that the title repeats.
+ARTICLE, MAIN, HEADLINE = "article", "main", "headline"
+HEADER, FURNITURE, PLAIN = "header", "furniture", ""
 
 # Element names by how HTML lays them out. Any other element is inline.
-PROSE_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption caption".split()
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADING_TAGS | frozenset(
+    "p ul ol li dl dt dd pre blockquote figure figcaption caption".split()
 )
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | frozenset(
@@ -58,8 +61,10 @@ def outline(html: str) -> list:
     for markup in _MARKUP.finditer(html):
         page.text(html[position : markup.start()])
         position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if tag and closing:
+        unseen, closing, tag, attributes = markup.groups()
+        if unseen and unseen.lower() == "title" and not page.title:
+            page.title = " ".join(unescape(markup[0].partition(">")[2].partition("</")[0]).split())
+        elif tag and closing:
             page.close(tag.lower())
         elif tag:
             page.open(tag.lower(), attributes.lower())
@@ -73,6 +78,7 @@ class _OpenElements:
 
     def __init__(self) -> None:
         self.root: list = ["page", PLAIN, []]
+        self.title = ""
         self._tags = ["page"]
         # None stands for the children of an element that is not displayed.
         self._children: list[list | None] = [self.root[2]]
@@ -89,6 +95,9 @@ class _OpenElements:
         if self._parts and self._children[-1] is not None:
             if text := " ".join("".join(self._parts).split()):
                 self._children[-1].append([text, min(self._link_chars, len(text))])
+                titled = 3 * len(text) >= len(self.title) and text in self.title
+                if titled and self._tags[-1] in HEADING_TAGS:
+                    self._mark_headline()
             self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, source: str) -> None:
@@ -123,6 +132,11 @@ class _OpenElements:
             while self._pop() != tag:
                 pass
 
+    def _mark_headline(self) -> None:
+        heading = self._children[-2][-1]
+        if heading[1] != FURNITURE:
+            heading[1] = HEADLINE
+
     def _push(self, tag: str, children: list | None) -> None:
         self._tags.append(tag)
         self._children.append(children)
@@ -135,7 +149,9 @@ class _OpenElements:
         """What the markup itself says an element is for."""
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         marks = _FURNITURE_WORDS.intersection(_NAME_PART.findall(names)) | _FURNITURE_TAGS & {tag}
-        if marks and not (marks == {"header"} and ARTICLE in self._tags):
+        if marks == {HEADER}:
+            return PLAIN if ARTICLE in self._tags or tag in HEADING_TAGS else HEADER
+        if marks:
             return FURNITURE
         if tag == ARTICLE:
             return ARTICLE

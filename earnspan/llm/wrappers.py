@@ -1,16 +1,13 @@
 """Main-text extraction by wrapper induction.
 
-Pages of one host share a layout. Their trees are aligned by simple tree matching (Yang, 1991)
-into one wrapper. Text that is constant at a node of the wrapper is template; the slots whose text
-varies are candidates, and the region that holds most of the varying text is the article. Adverts
-and comments vary too, so slots that are mere links or that the markup marks as furniture count
-for nothing.
+Pages of one host share a layout. Spark brings them together in cohorts, whose trees are aligned
+into one wrapper (`alignment`). Text that is constant at a node of the wrapper is template, and the
+article is chosen among the slots whose text varies (`articles`).
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -19,22 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnspan.llm.alignment import Node, align
+from earnspan.llm.articles import find_articles
 from earnspan.llm.batches import text_function, text_slices
 from earnspan.llm.frames import stored
-from earnspan.llm.outlines import ARTICLE, FURNITURE, MAIN, PLAIN, PROSE_TAGS, outline
+from earnspan.llm.outlines import outline
 from earnspan.operators.joins import lookup
 
-_TEXT = "#text"
 _COHORTS_PER_GROUP = 8
-# More equally labelled containers than this side by side are the items of a list.
-_LIST_LENGTH = 8
-# Text is constant if this share of the distinct pages have it at the same node.
-_CONSTANT_SHARE = 0.8
-# Articles may share a paragraph by chance, so there it takes this many pages to make a template.
-_WITNESSES_IN_ARTICLE = 4
-_MENU_LINK_SHARE = 0.8
-# The article is narrowed to a child that holds this share of the varying text.
-_DOMINANT_SHARE = 0.8
 
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
@@ -46,7 +35,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
 
     Null or empty html gives an empty text, and html of any length is read whole. A page without
     a readable host, or alone on it, has no template. Repeated rows each get a result; copies are
-    one witness, so they never turn their article into template. Ties go to the earlier region.
+    one witness, so they never turn their article into template. Ties go to the earlier text.
     """
     host = F.regexp_extract(F.lower("url"), r"^\s*(?:[a-z]+:)?(?://)?(?:[^/@]*@)?([^/:?#]*)", 1)
     hosted = pages.select(
@@ -110,188 +99,14 @@ def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
         yield waiting
 
 
-class _Node:
-    """An element or text block of one page. ``blocks`` are the text blocks below it."""
-
-    def __init__(self, source: list) -> None:
-        self.slot: _Slot | None = None
-        if len(source) == 2:
-            self.label, self.role, self.children, self.blocks = _TEXT, PLAIN, [], [self]
-            self.text, self.link_chars = source
-            self.witnesses = 0
-        else:
-            self.label, self.role, children = source
-            self.children = [child for child in map(_Node, children) if child.blocks]
-            self.blocks = [block for child in self.children for block in child.blocks]
-        self.tag = self.label.partition(".")[0]
-        self.is_prose = self.tag in PROSE_TAGS or self.tag == _TEXT
-
-
-class _Slot:
-    """A node of the wrapper: the page nodes aligned with each other, list items folded together."""
-
-    def __init__(self, nodes: list[_Node]) -> None:
-        self.label, self.nodes, self.varying_chars = nodes[0].label, nodes, 0
-        self.texts = {node.text for node in nodes} if self.label == _TEXT else set()
-        children = [child for node in nodes for child in node.children]
-        alike = Counter(child.label for child in children)
-        folded = defaultdict(list)
-        for place, child in enumerate(children):
-            repeats = child.is_prose or len(nodes) > 1 or alike[child.label] > _LIST_LENGTH
-            folded[child.label if repeats else place].append(child)
-        self.children = [_Slot(members) for members in folded.values()]
-
-    def walk(self) -> Iterator[_Slot]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-
 def read_cohort(outlines: list[list]) -> list[tuple[str, int]]:
     """Induce a wrapper from some outlines; give each page's text and its template blocks' count."""
-    pages = [_Node(source) for source in outlines]
-    wrapper = _Slot(pages[:1])
-    for page in pages[1:]:
-        tree = _Slot([page])
-        _absorb(wrapper, tree, _match(wrapper, tree)[1])
-    for slot in wrapper.walk():
-        for node in slot.nodes:
-            node.slot = slot
-
-    candidates = [_without_furniture(page, page) for page in pages]
-    distinct = {tuple(block.text for block in own): page for page, own in zip(pages, candidates)}
-    _mark_template(pages, distinct.values())
-    _weigh_slots(wrapper, [block for own in candidates for block in own if not block.witnesses])
+    pages = [Node(source) for source in outlines]
+    align(pages)
     return [
         (
-            "\n".join(block.text for block in _article(page, own)),
+            "\n".join(block.text for block in article),
             sum(block.witnesses > 0 for block in page.blocks),
         )
-        for page, own in zip(pages, candidates)
+        for page, article in zip(pages, find_articles(pages))
     ]
-
-
-def _match(ours: _Slot, theirs: _Slot) -> tuple[int, tuple]:
-    """Simple tree matching: the weight of the best top-down, order-keeping alignment.
-
-    Also gives that alignment, as ``(our child, their child, their alignment)``. Equal text counts
-    once more, which settles between siblings that look alike.
-    """
-    best = [(0, ())] * (len(theirs.children) + 1)
-    for i, left in enumerate(ours.children):
-        row = best[:1]
-        for j, right in enumerate(theirs.children):
-            choice = max(best[j + 1], row[j], key=itemgetter(0))
-            if left.label == right.label:
-                weight, below = _match(left, right)
-                if best[j][0] + weight > choice[0]:
-                    choice = (best[j][0] + weight, (*best[j][1], (i, j, below)))
-            row.append(choice)
-        best = row
-    return best[-1][0] + 1 + (not ours.texts.isdisjoint(theirs.texts)), best[-1][1]
-
-
-def _absorb(ours: _Slot, theirs: _Slot, alignment: tuple) -> None:
-    """Merge an aligned tree into the wrapper. Its unmatched nodes become optional ones."""
-    ours.nodes += theirs.nodes
-    ours.texts |= theirs.texts
-    merged, next_ours, next_theirs = [], 0, 0
-    for i, j, below in alignment:
-        _absorb(ours.children[i], theirs.children[j], below)
-        merged += [*ours.children[next_ours:i], *theirs.children[next_theirs:j], ours.children[i]]
-        next_ours, next_theirs = i + 1, j + 1
-    ours.children = [*merged, *ours.children[next_ours:], *theirs.children[next_theirs:]]
-
-
-def _without_furniture(node: _Node, page: _Node) -> list[_Node]:
-    """The blocks outside furniture. A mark on a frame around the whole article is ignored."""
-    if node.role == FURNITURE:
-        if not (_holds_headline(node) and _prose_chars(node) > _prose_chars(page) / 2):
-            return []
-        node.role = ARTICLE if node.tag == ARTICLE else PLAIN
-    if node.tag == _TEXT:
-        return [node]
-    return [block for child in node.children for block in _without_furniture(child, page)]
-
-
-def _holds_headline(node: _Node) -> bool:
-    if node.tag in ("header", "nav", "footer", "aside"):
-        return False
-    return node.tag in ("h1", MAIN) or any(map(_holds_headline, node.children))
-
-
-def _prose_chars(node: _Node) -> int:
-    return sum(len(block.text) - block.link_chars for block in node.blocks)
-
-
-def _mark_template(pages: list[_Node], witnesses: Iterable[_Node]) -> None:
-    """Give each constant block the number of distinct pages that have it at the same node."""
-    with_text, with_slot = Counter(), Counter()
-    for page in witnesses:
-        with_text.update({(block.slot, block.text) for block in page.blocks})
-        with_slot.update({block.slot for block in page.blocks})
-    for block in (block for page in pages for block in page.blocks):
-        count = with_text[block.slot, block.text]
-        block.witnesses = count if count >= max(2, _CONSTANT_SHARE * with_slot[block.slot]) else 0
-
-
-def _weigh_slots(wrapper: _Slot, varying: list[_Node]) -> None:
-    """Add up the varying text below each node of the wrapper, and mark the slots that are menus."""
-    chars, linked = Counter(), Counter()
-    for block in varying:
-        chars[block.slot] += len(block.text)
-        linked[block.slot] += block.link_chars
-    for slot in reversed(list(wrapper.walk())):
-        slot.is_menu = linked[slot] > _MENU_LINK_SHARE * chars[slot]
-        below = sum(child.varying_chars for child in slot.children)
-        slot.varying_chars = below + chars[slot] - linked[slot]
-
-
-def _article(page: _Node, candidates: list[_Node]) -> list[_Node]:
-    """The content blocks of a page: its region's varying slots, and a varying headline."""
-    region = _region(page, set(candidates))
-    inside = set(region.blocks).intersection(candidates)
-    least = _WITNESSES_IN_ARTICLE if region is not page else 1
-    template = {block for block in inside if block.witnesses >= least}
-    # An article that is mostly constant is a near copy of its neighbours, not a template.
-    if region.role == ARTICLE and 2 * _chars(template) > _chars(inside):
-        template = set()
-    menus = {block for block in inside if block.slot.is_menu}
-    kept = inside - template - (menus if menus != inside or region.role != ARTICLE else set())
-    headlines = [block for block in _headlines(region) or _headlines(page) if not block.witnesses]
-    return [block for block in candidates if block in kept or block in headlines[:1]]
-
-
-def _region(node: _Node, candidates: set[_Node]) -> _Node:
-    """Descend for as long as one container stands out, by the wrapper's weights or by markup."""
-    filled = [child for child in node.children if not candidates.isdisjoint(child.blocks)]
-    if node.role == ARTICLE or not filled:
-        return node
-    declared = [child for child in filled if _declares_content(child)]
-    rivals = declared or filled
-    best = max(rivals, key=lambda child: child.slot.varying_chars)
-    total = sum(slot.varying_chars for slot in {child.slot for child in rivals})
-    twins = sum(child.label == best.label for child in rivals) > 1
-    is_item = twins and (best.label != "div" or len(best.blocks) == 1 or len(rivals) > _LIST_LENGTH)
-    stands_out = total > 0 and best.slot.varying_chars >= _DOMINANT_SHARE * total
-    if is_item or not (len(declared) == 1 or (stands_out and not best.is_prose)):
-        return node
-    return _region(best, candidates)
-
-
-def _declares_content(node: _Node) -> bool:
-    if node.role == PLAIN:
-        return any(map(_declares_content, node.children))
-    return node.role != FURNITURE
-
-
-def _headlines(node: _Node) -> list[_Node]:
-    if node.role == FURNITURE:
-        return []
-    if node.tag == "h1":
-        return node.blocks
-    return [block for child in node.children for block in _headlines(child)]
-
-
-def _chars(blocks: Iterable[_Node]) -> int:
-    return sum(len(block.text) for block in blocks)

@@ -1,11 +1,16 @@
 """Main-text extraction. The sites and their pages are made up."""
 
 import random
+import re
+from itertools import product
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from earnspan.llm.outlines import outline
 from earnspan.llm.wrappers import extract_main_text, read_cohort
+from tests.llm import sites
 from tests.llm.corpus import prose, with_clashes
 from tests.support import frame, rows_of
 
@@ -36,6 +41,54 @@ def test_alignment_alone_tells_template_from_content():
     assert "Terms and conditions" in texts_of(pages[0])[0]
 
 
+@pytest.mark.parametrize("outer", sites.FRAMES)
+def test_unmarked_comments_sidebars_and_adverts_go(outer):
+    for layout in product([outer], sites.STORIES, sites.PARAGRAPHS, sites.COMMENTS):
+        pages, articles = zip(*[sites.site_page(*layout, seed) for seed in range(9)])
+        assert texts_of(*pages) == list(articles), layout
+
+
+@pytest.mark.parametrize("n_pages", [1, 6])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "body",
+    [
+        "<h2>SHORT</h2><div><p>LONG<p>SHORT</div>" * 3,
+        "<div class=part><h2>SHORT</h2><div class=x>LONG</div><div class=x>LONG</div></div>" * 3,
+        "<section><div>LONG</div><div>LONG</div></section><section><div>SHORT</div></section>",
+        "<div class=lead>SHORT</div><div class=start><p>LONG</div><div class=end><p>LONG</div>",
+        "<p>LONG<p>LONG<div class=code><pre>SHORT</pre></div>",
+        "<p>LONG<table><tr><th>SHORT<th>SHORT<tr><td>SHORT<td>SHORT</table>",
+        "<p>LONG<ol><li><h4>SHORT</h4>LONG<li><h4>SHORT</h4>LONG</ol>",
+        "<p>LONG<div class=fact><div>SHORT</div><p>SHORT</div><p>LONG<blockquote><p>SHORT",
+    ],
+)
+def test_an_article_in_several_parts_stays_whole(body, tag, n_pages):
+    rng, pages, articles = random.Random(0), [], []
+    html = f"<nav>Home</nav><{tag} class=story><h1>SHORT</h1>{body}</{tag}><footer>Bye</footer>"
+    for _ in range(n_pages):
+        blocks = [prose(rng, 40 if kind == "LONG" else 5) for kind in re.findall("[A-Z]{4,}", html)]
+        pages.append(re.sub("[A-Z]{4,}", "{}", html).format(*blocks))
+        articles.append("\n".join(blocks))
+    assert texts_of(*pages) == articles
+
+
+def test_an_articles_heading_or_paragraph_may_be_a_link():
+    html = "<article><h2><a href=#a>Part</a></h2><p><a href=/b>Source</a><div><a href=/>Home</a>"
+    assert texts_of(html) == ["Part\nSource"]
+
+
+TAGS = "title h1 h2 p div article main header section table tr td ul li pre form".split()
+SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "<a href=x>", "<div hidden>"]
+
+
+@given(st.lists(st.lists(st.sampled_from(SOUP) | st.sampled_from("abc"), min_size=20), min_size=1))
+def test_any_tag_soup_gives_some_of_its_own_text_in_order(soups):
+    for soup, text in zip(soups, texts_of(*map("".join, soups)), strict=True):
+        letters = iter(soup)
+        assert all(letter in letters for letter in text.replace("\n", ""))
+
+
 def test_marked_furniture_goes_even_from_a_single_page():
     html = """<html><head><title>Site</title><script>var end = "</p>";</script></head>
         <body class="has-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">OK?</div>
