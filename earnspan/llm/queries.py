@@ -103,7 +103,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document, linking those whose three-word shingles are 90% alike."""
-    return similarity_groups(read_table(spark, data_dir, "documents"), 3, 0.9)
+    return similarity_groups(read_table(spark, data_dir, "documents"), 3, 0.9).drop("text_hash")
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:

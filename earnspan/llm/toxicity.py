@@ -1,8 +1,8 @@
 """Score documents for toxicity by the clauses that a weighted finite-state grammar matches.
 
 The grammar is fixed. Its terms of abuse are learned from labelled documents, so it carries over
-to any language or slang for which there are labels. A term is a word, or a stem such as ``trottel*``
-that stands for all its inflections and compounds, including those that no label has shown.
+to any language or slang for which there are labels. A term is a word, or a stem such as
+``trottel*`` that stands for all its inflections and compounds, also those that no label has shown.
 """
 
 from __future__ import annotations
