@@ -4,9 +4,19 @@ from collections import Counter
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from earnspan.llm.queries import toxicity_scores
+from tests.llm.corpus import documents, odd_rows
+
+# The ids of the odd rows that each stage passes on; the mix has a test of its own.
+ODD_ROWS_KEPT = {
+    "quality_classifier": {9003: 1, 9004: 3, None: 1},
+    "toxicity": {9000: 1, 9001: 1, 9002: 1, 9003: 1, 9004: 3, None: 2},
+    "near_duplicates": {9000: 1, 9001: 1, 9002: 1, 9003: 1, 9004: 2, None: 2},
+    "packing": {9000: 1, 9001: 1, 9002: 1, 9003: 1, 9004: 3, None: 2},
+}
 
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_data):
@@ -39,6 +49,31 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_data):
     assert (pieces.ids.map(len) == 4 * pieces.length).all()
 
 
+@pytest.mark.parametrize("name", ODD_ROWS_KEPT)
+def test_odd_rows_have_their_stated_fate(spark, sample_data, name):
+    docs = documents(spark, odd_rows())
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(sample_data / "sf0.001"))
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.select("doc_id").collect()) == ODD_ROWS_KEPT[name]
+
+
+def test_the_mix_takes_no_wordless_row_and_repeated_rows_together(spark):
+    docs = documents(spark, [*odd_rows(), (1, "of no source", None, None)])
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    times = Counter(tuple(row[:4]) for row in mixed.collect())
+    assert mixed.dtypes == docs.dtypes and all(text.strip() for _, text, _, _ in times)
+    assert times[1, "of no source", None, None] == 3 and times[odd_rows()[4]] in (0, 2)
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_no_documents_give_no_rows(spark, sample_data, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, documents(spark, []), str(sample_data / "sf0.001")).collect() == []
+
+
 def test_toxicity_is_predicted_on_held_out_labels(spark, sample_data):
     folder = sample_data / "sf0.1"
     scores = toxicity_scores(spark, str(folder)).where("held_out").toPandas()
