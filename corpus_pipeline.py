@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, what the stage before it kept, and the data folder, which holds the
-labels. All but the last return documents.
+labels. All but the last return documents, with every column that they were given, whatever its
+name. Every stage reads texts of any length whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -19,29 +20,49 @@ from earnspan.llm.toxicity import drop_toxic, learn_slurs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the ordinal classifier takes to be well formed."""
+    """Keep the documents that the ordinal classifier takes to be well formed.
+
+    A probability of exactly one half is enough. Null and wordless texts go; nulls in other columns
+    play no part, and repeated rows stay or go together. Without labels all other rows stay.
+    """
     model = fit_grades(docs, queries.ratings(queries.read_table(spark, sf_dir, "labels")))
     return keep_well_graded(docs, model, queries.WELL_FORMED)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which the grammar finds abuse."""
+    """Drop the documents in which the grammar finds abuse.
+
+    A score of exactly one half is abuse. Null and empty texts stay; nulls in other columns play no
+    part, and repeated rows stay or go together. Without labels only the built-in terms are known.
+    """
     labels = queries.read_table(spark, sf_dir, "labels").where(~queries.is_held_out())
     return drop_toxic(docs, learn_slurs(docs, labels))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are 80% alike."""
+    """Keep one document of each group whose five-word shingles are 80% alike.
+
+    Exactly 80% links, and the least id stays; a null id loses to any other. A repeated row stays
+    once. Null and wordless texts are like no other text, so each id keeps its own.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents so that the sources reach their weights."""
+    """Repeat and sample documents so that the sources reach their weights.
+
+    Null and wordless texts go. Null is a source of its own, and a null id is drawn like any other.
+    Repeated rows tie and are drawn together.
+    """
     return mixed_documents(docs, queries.SOURCE_WEIGHTS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix, and give each piece with its ids a place in a sequence of 1,024."""
+    """Tokenize the mix, and give each piece with its ids a place in a sequence of 1,024.
+
+    A null or empty text is the end id alone. Repeated rows and rows with other nulls are packed
+    like any other, and pieces of equal length are dealt by hash.
+    """
     packed = pack_pieces(cut_pieces(docs, queries.default_tokenizer()))
     return packed.withColumn("ids_crc32", F.crc32("ids")).select(*queries.PIECE_COLUMNS, "ids")
 
