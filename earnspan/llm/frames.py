@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnspan.session import session_settings
-from earnspan.sources.scratch import materialize, materialized
+from earnspan.sources.scratch import materialize, materialized, scratch_folder
 
 ROWS_PER_BLOCK = 4096
 
@@ -34,6 +34,16 @@ def stored_briefly(
             yield written
 
 
+def stored_in_turns(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """`stored` for the union of one or more frames, whose shuffles never exist side by side."""
+    folder = None
+    for turn, rows in enumerate(parts):
+        folder = folder or scratch_folder(rows.sparkSession, label)
+        with session_settings(rows.sparkSession, _step_settings(_BATCH_BYTES)):
+            rows.write.parquet(f"{folder}/{turn}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+
 def _step_settings(batch_bytes: int) -> dict[str, str]:
     return {
         # Once a step's result is in shared storage, its shuffle files only take up room.

@@ -4,6 +4,9 @@ Queries and candidates are dealt into blocks, and each pair of blocks is one til
 product gives every cosine to within a known bound. Only the pairs that the bound cannot rule out
 are computed again in double precision, so no true neighbour is lost. Each tile hands on ``k``
 neighbours per query, and heaps merge them.
+
+The query blocks take turns, and each turn's result is stored. The shuffle therefore holds about
+twice the candidates however many queries there are, and a lost executor sets back one turn.
 """
 
 from __future__ import annotations
@@ -20,19 +23,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.llm.batches import list_array, ranges
-from earnspan.llm.frames import stored
+from earnspan.llm.batches import list_array, offsets_of, ranges
+from earnspan.llm.frames import stored, stored_in_turns
 
 _LEVELS = 127
 # Covers the rounding in the single-precision estimates.
 _ROUNDING = 1e-5
-_QUERIES_AT_ONCE = 256
+# A tile is multiplied in patches of this shape, which stay in the processor's cache.
+_QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 4096
 _VALUES_AT_ONCE = 2**21
 _ROWS_PER_BATCH = 8192
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 5, *, block_values: int = 2**19
+    queries: DataFrame, candidates: DataFrame, k: int = 5, *, block_values: int = 2**22
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -44,28 +48,19 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("at least one neighbour must be asked for")
-    queries, query_blocks = _blocked(queries, block_values)
-    candidates, candidate_blocks = _blocked(candidates, block_values)
-    tile = ("dimensions", "query_block", "candidate_block")
-    queries = _in_tiles(queries, "query_block", "candidate_block", candidate_blocks)
-    candidates = _in_tiles(candidates, "candidate_block", "query_block", query_blocks)
-    return (
-        queries.groupBy(*tile)
-        .cogroup(candidates.groupBy(*tile))
-        .applyInArrow(
-            lambda left, right: _search_tile(left, right, k),
-            "query_id long, vec_ids array<long>, scores array<double>",
-        )
-        .repartition("query_id")
-        .sortWithinPartitions("query_id")
-        .mapInArrow(
-            lambda batches: _merge(batches, k), "query_id long, rank int, vec_id long, score double"
-        )
+    queries, query_blocks = _usable(queries, block_values)
+    candidates, candidate_blocks = _usable(candidates, block_values)
+    tiles = max(candidate_blocks, 2 * candidates.sparkSession.sparkContext.defaultParallelism)
+    candidates = candidates.withColumn("tile", _block(tiles))
+    turns = (
+        _search_block(queries.where(_block(query_blocks) == block), candidates, tiles, k)
+        for block in range(query_blocks)
     )
+    return stored_in_turns(turns, "neighbours")
 
 
-def _blocked(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors with the ``block`` they are hashed to, and the number of blocks."""
+def _usable(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+    """The vectors that take part, with their ``dimensions``, and the number of blocks they fill."""
 
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < math.inf, F.lit(False))
@@ -78,35 +73,73 @@ def _blocked(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
         .withColumn("dimensions", F.size("embedding")),
         "vectors",
     )
-    blocks = math.ceil((kept.agg(F.sum("dimensions")).first()[0] or 1) / block_values)
-    return kept.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), blocks
+    return kept, math.ceil((kept.agg(F.sum("dimensions")).first()[0] or 1) / block_values)
 
 
-def _in_tiles(vectors: DataFrame, own: str, other: str, other_blocks: int) -> DataFrame:
-    opposite = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
-    return vectors.withColumnRenamed("block", own).withColumn(other, opposite)
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
+def _search_block(queries: DataFrame, candidates: DataFrame, tiles: int, k: int) -> DataFrame:
+    """The neighbours of one block of queries, which is sent to every block of candidates."""
+    return (
+        queries.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+        .groupBy("dimensions", "tile")
+        .cogroup(candidates.groupBy("dimensions", "tile"))
+        .applyInArrow(
+            lambda left, right: _search_tile(left, right, k),
+            "query_id long, vec_ids array<long>, scores array<double>",
+        )
+        .repartition("query_id")
+        .sortWithinPartitions("query_id")
+        .mapInArrow(
+            lambda batches: _merge(batches, k), "query_id long, rank int, vec_id long, score double"
+        )
+    )
+
+
+class _Vectors:
+    """Some vectors of one length: their ids, their values, and what `quantise` makes of them."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray) -> None:
+        self.ids, self.values, self.quantised = ids, values, quantise(values)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     query_ids = queries["vec_id"].to_numpy()
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(candidates):
-        ids, vectors = _without_spare_copies(candidates, k + 1)
-        query_vectors, quantised = _matrix(queries), quantise(vectors)
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = slice(first, first + _QUERIES_AT_ONCE)
-            rows, columns = _survivors(query_vectors[some], quantised, k + 1)
-            others = query_ids[some][rows] != ids[columns]
-            rows, columns = rows[others], columns[others]
-            scores = _cosines(query_vectors[some], vectors, rows, columns)
-            order = np.lexsort((ids[columns], -scores, rows))
-            best = order[ranges(0, np.bincount(rows)) < k]
-            found.append((first + rows[best], ids[columns[best]], scores[best]))
-
-    rows, neighbours, scores = map(np.concatenate, zip(*found))
-    offsets = np.searchsorted(rows, np.arange(len(queries) + 1))
-    lists = {"vec_ids": list_array(neighbours, offsets), "scores": list_array(scores, offsets)}
-    return pa.table({"query_id": query_ids, **lists})
+    patches = [
+        (rows, _Vectors(query_ids[rows], _matrix(queries[rows])))
+        for rows in _slices(len(queries), _QUERIES_AT_ONCE)
+    ]
+    ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+    for some in _slices(len(candidates), _CANDIDATES_AT_ONCE):
+        offered = _Vectors(*_without_spare_copies(candidates[some], k + 1))
+        for rows, asking in patches:
+            ids[rows], scores[rows] = _improved(ids[rows], scores[rows], asking, offered)
+
+    found = np.isfinite(scores)
+    offsets = offsets_of(found.sum(axis=1))
+    lists = [list_array(values[found], offsets) for values in (ids, scores)]
+    return pa.table([query_ids, *lists], ["query_id", "vec_ids", "scores"])
+
+
+def _improved(
+    ids: np.ndarray, scores: np.ndarray, queries: _Vectors, candidates: _Vectors
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best ids and scores, nearest first, after it has seen further candidates."""
+    n_queries, k = scores.shape
+    rows, columns = _survivors(queries, candidates, scores[:, -1], k + 1)
+    others = queries.ids[rows] != candidates.ids[columns]
+    rows, columns = rows[others], columns[others]
+    ids = np.append(ids, candidates.ids[columns])
+    scores = np.append(scores, _cosines(queries.values, candidates.values, rows, columns))
+    rows = np.append(np.repeat(np.arange(n_queries), k), rows)
+    best = np.lexsort((ids, -scores, rows))[ranges(0, np.bincount(rows)) < k].reshape(-1, k)
+    return ids[best], scores[best]
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(first, first + step) for first in range(0, length, step))
 
 
 def _matrix(block: pa.Table) -> np.ndarray:
@@ -133,33 +166,39 @@ def quantise(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, scales.astype(np.float32), errors.astype(np.float32)
 
 
-def cosine_bounds(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds on all cosines between two results of `quantise`."""
+def estimate_cosines(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """All cosines between two results of `quantise`, and how far each row of them can be off."""
     (left_codes, left_scales, left_errors), (right_codes, right_scales, right_errors) = left, right
     # BLAS has no integer product, but these floats hold every possible sum exactly.
     exact = np.float32 if left_codes.shape[1] * _LEVELS**2 < 2**24 else np.float64
-    products = left_codes.astype(exact) @ right_codes.astype(exact).T
-    estimates = products * left_scales[:, None] * right_scales
-    margins = (left_errors + _ROUNDING)[:, None] + (1 + left_errors)[:, None] * right_errors
-    return estimates - margins, estimates + margins
+    estimates = left_codes.astype(exact) @ right_codes.astype(exact).T
+    estimates *= left_scales[:, None]
+    estimates *= right_scales
+    return estimates, left_errors + (1 + left_errors) * right_errors.max() + _ROUNDING
+
 
+def _survivors(
+    queries: _Vectors, candidates: _Vectors, to_beat: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may reach their query's score ``to_beat``.
 
-def _survivors(queries: np.ndarray, candidates: tuple, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that ``most`` other candidates are not certain to beat."""
-    lower, upper = cosine_bounds(quantise(queries), candidates)
-    place = max(0, lower.shape[1] - most)
-    return np.nonzero(upper >= np.partition(lower, place, axis=1)[:, place, None])
+    For a query that has none yet, it is the score that ``most`` of these candidates surely reach.
+    """
+    estimates, margins = estimate_cosines(queries.quantised, candidates.quantised)
+    if np.isinf(to_beat).any() and len(candidates.ids) >= most:
+        to_beat = np.maximum(to_beat, np.partition(estimates, -most, axis=1)[:, -most] - margins)
+    least = (to_beat - margins).astype(estimates.dtype)
+    return np.divmod(np.flatnonzero(estimates >= least[:, None]), len(candidates.ids))
 
 
 def _cosines(
     left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
     """Cosines pair by pair, so that equal vectors get equal scores in whichever tile they lie."""
-    scores, step = np.empty(len(rows)), max(1, _VALUES_AT_ONCE // left.shape[1])
-    for first in range(0, len(rows), step):
-        a, b = left[rows[first : first + step]], right[columns[first : first + step]]
-        lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
-        scores[first : first + step] = (a * b).sum(axis=1) / lengths
+    scores = np.empty(len(rows))
+    for some in _slices(len(rows), max(1, _VALUES_AT_ONCE // left.shape[1])):
+        a, b = left[rows[some]], right[columns[some]]
+        scores[some] = (a * b).sum(axis=1) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
     return scores
 
 

@@ -1,11 +1,13 @@
 """The block matrix join against brute force."""
 
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from earnspan.llm.neighbours import cosine_bounds, nearest_neighbours, quantise
+from earnspan.llm import neighbours
+from earnspan.llm.neighbours import estimate_cosines, nearest_neighbours, quantise
 from tests.llm.corpus import with_clashes
 from tests.support import frame, rows_of
 
@@ -20,7 +22,8 @@ def cosines(left, right):
 @pytest.mark.parametrize("dimensions", [1, 16, 1500])
 def test_the_bounds_hold_and_are_tight(dimensions):
     left, right = np.random.default_rng(0).standard_t(5, (2, 60, dimensions))
-    lower, upper = cosine_bounds(quantise(left), quantise(right))
+    estimates, margins = estimate_cosines(quantise(left), quantise(right))
+    lower, upper = estimates - margins[:, None], estimates + margins[:, None]
     assert (lower <= cosines(left, right)).all() and (cosines(left, right) <= upper).all()
     assert np.median(upper - lower) < 0.1
 
@@ -39,6 +42,21 @@ def test_recall_is_complete_across_tiles_when_a_third_are_copies(spark):
     assert [row[3] for row in found] == pytest.approx(exact, abs=1e-14)
 
 
+def test_recall_is_complete_when_a_tile_takes_many_patches(spark):
+    rng = np.random.default_rng(2)
+    matrix = rng.normal(size=(3000, 8))
+    # These lie closer to one another than int8 codes can tell.
+    matrix[::4] = matrix[0] + 1e-3 * rng.normal(size=(750, 8))
+    matrix = matrix.astype(np.float32).astype(float)
+    vectors = frame(spark, VECTORS, enumerate(matrix.tolist()))
+    with patch.multiple(neighbours, _QUERIES_AT_ONCE=7, _CANDIDATES_AT_ONCE=20):
+        found = rows_of(nearest_neighbours(vectors.where("vec_id < 60"), vectors, k=3))
+
+    scores = cosines(matrix[:60], matrix) - 9 * np.eye(60, 3000)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    assert [row[2] for row in found] == best.ravel().tolist()
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-3e38, 0.0]), (None, [1.0, 0.0])]
