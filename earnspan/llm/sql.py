@@ -69,7 +69,8 @@ FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
 QUALITY_COUNTS = rf"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words, list_filter(
-        string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+        string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+    ) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS place, unnest(list_transform(

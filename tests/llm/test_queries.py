@@ -2,9 +2,11 @@
 
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from earnspan.llm import queries, sql
+from earnspan.llm.__main__ import main
 from earnspan.llm.grading import fit_grades, grade_documents
 from tests.support import assert_same_rows
 
@@ -31,6 +33,14 @@ def test_agrees_with_brute_force(spark, sample_data, name):
     assert_same_rows(found if name in WHOLE else found.select(*expected.column_names), expected)
 
 
+def test_the_command_writes_a_result_and_never_replaces_one(spark, sample_data, tmp_path):
+    folder, target = str(sample_data / "sf0.001"), str(tmp_path / "texts")
+    main(["page_texts", folder, target])
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["license_scan", folder, target])
+    assert_same_rows(spark.read.parquet(target), queries.page_texts(spark, folder))
+
+
 def test_quality_is_predicted_on_held_out_labels(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
