@@ -83,6 +83,7 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
     """Write ``docs`` as Parquet to the new folder ``path``, a subfolder per shard, in slot order.
 
     ``placement`` is their `shard_documents`. Rows that agree in id and text take its slots in turn.
+    A large shard is written by several tasks, whose files follow one another by name.
     """
     identity = ["doc_id", "size", "text_crc32"]
 
@@ -92,7 +93,7 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
 
     own = docs.drop("shard", "slot").select(F.struct("*").alias("row"), *_identity())
     placed = keyed(own, F.to_json("row")).join(keyed(placement, "shard", "slot"), "key")
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "slot")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.select("row.*", "shard", "slot").write.partitionBy("shard").parquet(path)
 
 

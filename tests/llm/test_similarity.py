@@ -58,7 +58,13 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, percent):
     assert 30 < len({component for *_, component in expected}) < 300
 
 
-def test_one_row_of_each_group_stays_with_its_columns(spark):
+@pytest.mark.parametrize("too_large_to_broadcast", [False, True])
+def test_one_row_of_each_group_stays_with_its_columns(
+    spark, request, monkeypatch, too_large_to_broadcast
+):
+    if too_large_to_broadcast:
+        request.getfixturevalue("as_on_a_cluster")
+        monkeypatch.setattr("earnspan.llm.similarity._BROADCAST_KEYS", 0)
     words = VOCABULARY[:14]
     # Ten shingles; eight of them are exactly 80%, and six are too few for either.
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[:10]), *["a hot text"] * 500]
@@ -76,7 +82,8 @@ def test_tasks_and_plans_agree_on_the_bands(spark):
     sizes, threshold = range(1, 400), Fraction(4, 5)
     texts = pa.array([" ".join(VOCABULARY[:size]) for size in sizes])
     cuts = cut_sets(shingle_sets(texts, 1), threshold)
-    planned = spark.range(1, 400).select(F.col("id") - 1, F.inline(bands_of(F.col("id"), threshold)))
+    size = F.col("id")
+    planned = spark.range(1, 400).select(size - 1, F.inline(bands_of(size, threshold)))
     assert rows_of(planned) == list(zip(cuts.sets, cuts.bands, cuts.needed))
 
 
