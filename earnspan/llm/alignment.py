@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from hashlib import blake2b
 from operator import itemgetter
 
 from earnspan.llm.outlines import PLAIN, PROSE_TAGS
 
 TEXT = "#text"
+# Text is constant if this share of the distinct pages have it at the same node.
+CONSTANT_SHARE = 0.8
+
+# The hashes of a slot's path and of a text there, which mean the same in every wrapper of a host.
+Mark = tuple[int, int]
+# In a mark, this stands for whatever text the slot has.
+ANY_TEXT = 0
 
 # More equally labelled containers than this side by side are the items of a list.
 _LIST_LENGTH = 8
-# Text is constant if this share of the distinct pages have it at the same node.
-_CONSTANT_SHARE = 0.8
 
 
 class Node:
     """An element or text block of one page. ``blocks`` are the text blocks below it.
 
-    A block also has its ``place`` in the page and, if it is template, its ``witnesses``.
+    A block also has its ``place`` in the page and, if it is template, its ``witnesses``. It
+    ``varies`` if another text was seen in its slot.
     """
 
     def __init__(self, source: list, parent: Node | None = None) -> None:
@@ -29,6 +36,7 @@ class Node:
             self.label, self.role, self.children, self.blocks = TEXT, PLAIN, [], [self]
             self.text, self.link_chars = source
             self.place = self.witnesses = 0
+            self.varies = False
         else:
             self.label, self.role, below = source
             self.children = [child for part in below if (child := Node(part, self)).blocks]
@@ -96,7 +104,55 @@ def mark_template(pages: list[Node], witnesses: Iterable[Node]) -> None:
         with_slot.update({block.slot for block in page.blocks})
     for block in (block for page in pages for block in page.blocks):
         count = with_text[block.slot, block.text]
-        block.witnesses = count if count >= max(2, _CONSTANT_SHARE * with_slot[block.slot]) else 0
+        block.witnesses = count if count >= max(2, CONSTANT_SHARE * with_slot[block.slot]) else 0
+        block.varies = len(block.slot.texts) > 1
+
+
+def mark_host_template(pages: list[Node], constants: Mapping[Mark, int]) -> None:
+    """Overrule `mark_template` by the witnesses that constant marks have on the whole host.
+
+    Where alignment has told apart several slots of one path, it knows more than the paths do, so
+    the text that it found constant in one of them stays template.
+    """
+    located = [found for page in pages for found in _located(Slot([page]))]
+    slots = defaultdict(set)
+    for block, (path, _) in located:
+        slots[path].add(block.slot)
+    for block, paths in located:
+        text = digest(block.text)
+        aligned = block.witnesses if len(slots[paths[0]]) > 1 else 0
+        block.witnesses = max(aligned, *(constants.get((path, text), 0) for path in paths))
+        block.varies |= not block.witnesses and (paths[1], ANY_TEXT) in constants
+
+
+def marks_of(page: Node) -> set[Mark]:
+    """All that a page is a witness of: its slots, and the texts in them."""
+    return {
+        (path, text)
+        for block, paths in _located(Slot([page]))
+        for text in (digest(block.text), ANY_TEXT)
+        for path in paths
+    }
+
+
+def digest(text: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _located(slot: Slot, plain: str = "", numbered: str = "") -> Iterator[tuple[Node, tuple]]:
+    """Each block of a page with the hashes of two paths to it.
+
+    The path of labels alone holds when optional siblings shift a block. The one that also numbers
+    equally labelled siblings tells apart the containers of a page without class names.
+    """
+    if slot.label == TEXT:
+        paths = (digest(plain), digest(numbered))
+        yield from ((block, paths) for block in slot.nodes)
+    seen: Counter[str] = Counter()
+    for child in slot.children:
+        seen[label := child.label] += 1
+        yield from _located(child, f"{plain}/{label}", f"{numbered}/{label}[{seen[label]}]")
 
 
 def _match(ours: Slot, theirs: Slot) -> tuple[int, tuple]:

@@ -9,11 +9,11 @@ join it by their place and weight, and the lists of signed records that follow i
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
 from operator import itemgetter
 
-from earnspan.llm.alignment import TEXT, Node, Slot, mark_template
+from earnspan.llm.alignment import TEXT, Mark, Node, Slot, digest, mark_host_template, mark_template
 from earnspan.llm.outlines import ARTICLE, FURNITURE, HEADER, HEADING_TAGS, HEADLINE, MAIN, PLAIN
 
 # Elements that belong to the text around them, also inside a container of their own.
@@ -29,17 +29,29 @@ _WEIGHTY_SHARE = 0.25
 _SIGNATURE_CHARS = 60
 
 
-def find_articles(pages: list[Node]) -> list[list[Node]]:
-    """The blocks of each aligned page's article, in page order."""
+def find_articles(
+    pages: list[Node], constants: Mapping[Mark, int] | None = None
+) -> list[list[Node]]:
+    """The blocks of each aligned page's article, in page order.
+
+    If the pages are only some of their host's, give the ``constants`` counted on all of them.
+    """
     candidates = [_without_furniture(page, page) for page in pages]
     distinct = {tuple(block.text for block in own): page for page, own in zip(pages, candidates)}
     mark_template(pages, distinct.values())
+    if constants is not None:
+        mark_host_template(pages, constants)
     headlines = [_headline(page) for page in pages]
     candidates = list(map(_as_declared, candidates, headlines))
     flows = _Flows(pages, [block for own in candidates for block in own if not block.witnesses])
     return [_article(*page, flows) for page in zip(pages, candidates, headlines)]
 
 
+def witness_of(page: Node) -> int:
+    """A hash of the text outside furniture, under which a page and its copies count once."""
+    return digest("\n".join(block.text for block in _without_furniture(page, page)))
+
+
 def _without_furniture(node: Node, page: Node) -> list[Node]:
     """The blocks outside furniture. A mark on a frame around the whole article is ignored."""
     if node.role in (FURNITURE, HEADER):
@@ -65,7 +77,7 @@ def _headline(page: Node) -> list[Node]:
 
     def headings(node: Node, in_header: bool) -> Iterator[tuple[tuple, Node]]:
         if node.role == HEADLINE or node.tag == "h1":
-            trusted = not in_header or node.role == HEADLINE or len(node.blocks[0].slot.texts) > 1
+            trusted = not in_header or node.role == HEADLINE or node.blocks[0].varies
             if trusted and not node.blocks[0].witnesses:
                 yield (in_header, node.role != HEADLINE, node.tag), node
         elif node.role != FURNITURE:

@@ -2,13 +2,14 @@
 
 Pages of one host share a layout. Spark brings them together in cohorts, whose trees are aligned
 into one wrapper (`alignment`). Text that is constant at a node of the wrapper is template, and the
-article is chosen among the slots whose text varies (`articles`).
+article is chosen among the slots whose text varies (`articles`). On a host of several cohorts, Spark
+first counts what is constant over all its pages, so a layout needs no two pages in one cohort.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import groupby
 from operator import itemgetter
 
@@ -16,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.llm.alignment import Node, align
-from earnspan.llm.articles import find_articles
+from earnspan.llm.alignment import ANY_TEXT, CONSTANT_SHARE, Mark, Node, align, marks_of
+from earnspan.llm.articles import find_articles, witness_of
 from earnspan.llm.batches import text_function, text_slices
-from earnspan.llm.frames import stored
+from earnspan.llm.frames import stored, stored_briefly
 from earnspan.llm.outlines import outline
 from earnspan.operators.joins import lookup
 
@@ -31,7 +32,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
 
     ``text`` holds the article's blocks in page order, one per line. Every page takes part in
     induction: a host's pages are dealt into cohorts of ``cohort_pages`` to twice as many, each
-    with a wrapper of its own, so a host may be of any size. Only outlines are shuffled.
+    with a wrapper of its own, so a host may be of any size. The witnesses of a template are
+    counted over the whole host. Only outlines and hashes are shuffled.
 
     Null or empty html gives an empty text, and html of any length is read whole. A page without
     a readable host, or alone on it, has no template. Repeated rows each get a result; copies are
@@ -45,14 +47,19 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
         F.col("html").alias("text"),
     )
     groups = F.ceil(F.count("*") / (cohort_pages * _COHORTS_PER_GROUP)).alias("groups")
-    large_hosts = stored(hosted.groupBy("host").agg(groups).where("groups > 1"), "hosts")
+    sizes = hosted.where("host != ''").groupBy("host").agg(groups, F.count("*").alias("pages"))
+    large_hosts = stored(sizes.where(F.col("pages") >= 2 * cohort_pages).drop("pages"), "hosts")
     outlined = hosted.withColumn("text", text_function(_outlines, "outline string")["outline"])
-    return (
+    dealt = (
         lookup(outlined, large_hosts, ["host"], keyed_like=hosted)
         .withColumn("draw", F.xxhash64("page_id", "url", "text"))
         .withColumn("group", F.pmod("draw", F.coalesce("groups", F.lit(1))))
+    )
+    constants = _host_constants(dealt.where(F.col("groups").isNotNull()))
+    return (
+        dealt.unionByName(constants, allowMissingColumns=True)
         .repartition("host", "group")
-        .sortWithinPartitions("host", "group", "draw")
+        .sortWithinPartitions("host", "group", F.asc_nulls_first("draw"))
         .mapInArrow(
             lambda batches: _extract(batches, cohort_pages),
             "page_id long, url string, text string, n_template_blocks long",
@@ -60,6 +67,32 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 32) -> DataFrame:
     )
 
 
+def _host_constants(pages: DataFrame) -> DataFrame:
+    """One row per ``host`` and ``group``: the marks of its pages that are constant on the host.
+
+    A group gets only its own marks, so the row does not grow with the host.
+    """
+    marked = text_function(_marks, "witness long, marks array<struct<path: long, text: long>>")
+    witnessed = pages.select("host", "group", marked.alias("own")).select("host", "group", "own.*")
+    slot, mark = ["host", "path"], ["host", "path", "text"]
+    with stored_briefly(witnessed, "marks") as witnessed:
+        marks = witnessed.select("host", "group", "witness", F.inline("marks"))
+        counted = marks.groupBy(*mark).agg(F.count_distinct("witness").alias("witnesses"))
+        with stored_briefly(counted.where("witnesses > 1"), "witnesses") as repeated:
+            slots = repeated.where(F.col("text") == ANY_TEXT)
+            shares = lookup(repeated, slots.select(*slot, F.col("witnesses").alias("pages")), slot)
+            is_constant = F.col("witnesses") >= CONSTANT_SHARE * F.col("pages")
+            template = stored(shares.where(is_constant).drop("pages"), "template")
+        own = F.collect_set(F.struct("path", "text", "witnesses")).alias("constants")
+        found = lookup(marks.drop("witness"), template, mark, "inner")
+        return stored(found.groupBy("host", "group").agg(own), "constants")
+
+
+def _marks(outlines: pa.Array) -> tuple:
+    pages = (Node(json.loads(source)) for source in outlines.to_pylist())
+    return tuple(zip(*[(witness_of(page), sorted(marks_of(page))) for page in pages]))
+
+
 def _outlines(pages: pa.Array) -> list[list[str]]:
     compact = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
     return [[compact.encode(outline(html)) for html in pages.to_pylist()]]
@@ -72,8 +105,9 @@ def _extract(batches: Iterable[pa.RecordBatch], cohort_pages: int) -> Iterator[p
         for rows in text_slices(batch["text"])
         for page in batch[rows].to_pylist()
     )
-    for cohort in _cohorts(pages, cohort_pages):
-        texts, n_template = zip(*read_cohort([json.loads(page["text"]) for page in cohort]))
+    for cohort, constants in _cohorts(pages, cohort_pages):
+        outlines = [json.loads(page["text"]) for page in cohort]
+        texts, n_template = zip(*read_cohort(outlines, constants))
         yield pa.record_batch(
             {
                 "page_id": pa.array([page["page_id"] for page in cohort], pa.int64()),
@@ -84,22 +118,31 @@ def _extract(batches: Iterable[pa.RecordBatch], cohort_pages: int) -> Iterator[p
         )
 
 
-def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
-    """Runs of one group's pages. What is left over joins the last run."""
-    for (host, _), members in groupby(pages, itemgetter("host", "group")):
+def _cohorts(rows: Iterable[dict], size: int) -> Iterator[tuple[list[dict], dict | None]]:
+    """Runs of one group's pages. What is left over joins the last run.
+
+    On a large host each comes with the group's constants, whose row precedes the pages.
+    """
+    for (host, _), members in groupby(rows, itemgetter("host", "group")):
         if not host:
-            yield from ([page] for page in members)
+            yield from (([page], None) for page in members)
             continue
         waiting: list[dict] = []
-        for page in members:
-            waiting.append(page)
+        constants: dict[Mark, int] = {}
+        for row in members:
+            if marks := row["constants"]:
+                constants = {(mark["path"], mark["text"]): mark["witnesses"] for mark in marks}
+                continue
+            waiting.append(row)
             if len(waiting) == 2 * size:
-                yield waiting[:size]
+                yield waiting[:size], constants
                 del waiting[:size]
-        yield waiting
+        yield waiting, constants if waiting[0]["groups"] else None
 
 
-def read_cohort(outlines: list[list]) -> list[tuple[str, int]]:
+def read_cohort(
+    outlines: list[list], constants: Mapping[Mark, int] | None = None
+) -> list[tuple[str, int]]:
     """Induce a wrapper from some outlines; give each page's text and its template blocks' count."""
     pages = [Node(source) for source in outlines]
     align(pages)
@@ -108,5 +151,5 @@ def read_cohort(outlines: list[list]) -> list[tuple[str, int]]:
             "\n".join(block.text for block in article),
             sum(block.witnesses > 0 for block in page.blocks),
         )
-        for page, article in zip(pages, find_articles(pages))
+        for page, article in zip(pages, find_articles(pages, constants))
     ]

@@ -135,5 +135,30 @@ def test_every_row_gets_its_text_whatever_the_size_of_its_host(spark):
     assert rows_of(found.drop("n_template_blocks")) == rows_of(expected)
 
 
+def texts_of_host(spark, pages):
+    rows = [(n, f"https://large.example/{n}", html) for n, html in enumerate(pages)]
+    return [row.text for row in sorted(extract_main_text(frame(spark, PAGES, rows)).collect())]
+
+
+@pytest.mark.parametrize("usual", ["<article><h1>{}</h1><p>{}", "<div>Hi</div><div><h1>{}</h1>{}"])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, usual):
+    rng = random.Random(2)
+    stories = [(prose(rng, 6), prose(rng, 40)) for _ in range(990)]
+    common = [(usual.format(*story), "\n".join(story)) for story in stories]
+    pages, articles = zip(*common, *map(unmarked_page, range(10)))
+    assert texts_of_host(spark, pages) == list(articles)
+
+
+def test_a_rare_layouts_headline_is_seen_to_vary_and_copies_are_one_witness(spark):
+    rng = random.Random(3)
+    stories = [(prose(rng, 6), prose(rng, 40)) for _ in range(600)]
+    layouts = ["<header><h1>{}</h1></header><div class=a><p>{}"] * 5
+    layouts += ["<article><h1>{}</h1><p>{}"] * 595
+    layouts += [f"<div class=ad>{n}</div><div class=b><h1>{{}}</h1><p>{{}}" for n in range(40)]
+    stories += [("Mirrored", prose(rng, 40))] * 40
+    pages = [layout.format(*story) for layout, story in zip(layouts, stories)]
+    assert texts_of_host(spark, pages) == list(map("\n".join, stories))
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).count() == 0
