@@ -7,6 +7,7 @@ children]`` and a block of text is ``[text, link_chars]``.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 # What the markup says that an element is for. A headline is a heading that the title repeats.
@@ -40,8 +41,10 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-# Deeper elements are merged into their parent, text and all, as browsers do.
+# Deeper plain containers are merged into their parent, text and all, as browsers do.
 _MAX_DEPTH = 100
+# Prose and marked elements nest this far. Then furniture is left out at once and the rest merged.
+_MAX_MARKED_DEPTH = 2 * _MAX_DEPTH
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -80,7 +83,10 @@ class _OpenElements:
         self.root: list = ["page", PLAIN, []]
         self.title = ""
         self._tags = ["page"]
-        # None stands for the children of an element that is not displayed.
+        self._open: Counter[str] = Counter()
+        self._depths = [1]
+        # None stands for the children of an element that is not displayed. A merged element
+        # shares its parent's.
         self._children: list[list | None] = [self.root[2]]
         self._parts: list[str] = []
         self._link_chars = 0
@@ -114,35 +120,47 @@ class _OpenElements:
                 self._pop()
 
         hidden = "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", ""))
-        if len(self._tags) >= _MAX_DEPTH or tag in ("html", "body"):
+        if tag in ("html", "body"):
             return
         if hidden or tag in _UNSEEN_TAGS or self._children[-1] is None:
             self._push(tag, None)
         elif tag in _BLOCK_TAGS:
-            element = [_label(tag, attributes), self._role(tag, attributes), []]
-            self._children[-1].append(element)
-            self._push(tag, element[2])
+            self._open_block(tag, attributes)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         if tag == "a" or tag in _BLOCK_TAGS:
             self._in_link = False
-        if tag in self._tags[1:]:
+        if self._open[tag]:
             while self._pop() != tag:
                 pass
 
+    def _open_block(self, tag: str, attributes: dict[str, str]) -> None:
+        role = self._role(tag, attributes)
+        is_plain = role == PLAIN and tag not in PROSE_TAGS
+        if self._depths[-1] < (_MAX_DEPTH if is_plain else _MAX_MARKED_DEPTH):
+            element = [_label(tag, attributes), role, []]
+            self._children[-1].append(element)
+            self._push(tag, element[2])
+        else:
+            self._push(tag, None if role in (FURNITURE, HEADER) else self._children[-1])
+
     def _mark_headline(self) -> None:
         heading = self._children[-2][-1]
-        if heading[1] != FURNITURE:
+        if self._children[-1] is not self._children[-2] and heading[1] != FURNITURE:
             heading[1] = HEADLINE
 
     def _push(self, tag: str, children: list | None) -> None:
         self._tags.append(tag)
+        self._open[tag] += 1
+        self._depths.append(self._depths[-1] + (children is not self._children[-1]))
         self._children.append(children)
 
     def _pop(self) -> str:
         self._children.pop()
+        self._depths.pop()
+        self._open[self._tags[-1]] -= 1
         return self._tags.pop()
 
     def _role(self, tag: str, attributes: dict[str, str]) -> str:
@@ -150,7 +168,7 @@ class _OpenElements:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         marks = _FURNITURE_WORDS.intersection(_NAME_PART.findall(names)) | _FURNITURE_TAGS & {tag}
         if marks == {HEADER}:
-            return PLAIN if ARTICLE in self._tags or tag in HEADING_TAGS else HEADER
+            return PLAIN if self._open[ARTICLE] or tag in HEADING_TAGS else HEADER
         if marks:
             return FURNITURE
         if tag == ARTICLE:

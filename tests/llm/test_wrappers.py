@@ -119,6 +119,26 @@ def test_deep_and_wide_pages_keep_all_their_text():
     assert texts_of(wide)[0].count("\n") == 9999
 
 
+@pytest.mark.parametrize("depth", [99, 150, 5000])
+@pytest.mark.parametrize("tag", ["div", "blockquote"])
+def test_furniture_and_hidden_text_go_at_any_depth(tag, depth):
+    unwanted = "".join(f"<{name}>No</{name}>" for name in ("nav", "aside", "footer", "form"))
+    unwanted += "<div class=ad><div>No</div>No</div><span hidden>No</span><button>No</button>"
+    html = f"<title>Title</title>{f'<{tag}>' * depth}<h1>Title</h1>{unwanted}<p>The story"
+    assert texts_of(html, html) == ["Title\nThe story"] * 2
+
+
+def test_deep_end_tags_close_their_own_elements():
+    nest = "<div>" * 150 + "No" + "</div>" * 150
+    pages = [f"<div {mark}>{nest}Nor this</div><p>The story" for mark in ("hidden", "class=ad")]
+    assert texts_of(*pages) == ["The story"] * 2
+
+
+def test_a_deep_form_around_the_whole_page_is_no_furniture():
+    html = "<div>" * 150 + "<form><h1>Title</h1><nav>Home</nav><p>The story</form>"
+    assert texts_of(html) == ["Title\nThe story"]
+
+
 def test_every_row_gets_its_text_whatever_the_size_of_its_host(spark):
     hosted = [(n, f"https://hot.example/{n}", *unmarked_page(n)) for n in range(200)]
     long = "word " * 300_000
