@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that stands for a label. An exact one must be found word for word."""
+    """A text that stands for a label. An exact one must be found word for word.
+
+    Inexact ones that name the same ``clause`` are variants, of which a passage matches the closest.
+    """
 
     label: str
     text: str
     exact: bool = True
+    clause: str = ""
 
 
 # The names of the four main license families.
@@ -85,4 +89,150 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = (*FAMILY_NAMES, *OTHER_NAMES, *NOTICES)
+# What follows the opening sentences.
+LATER_CLAUSES = (
+    Template(
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under "
+        'the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
+        "KIND, either express or implied.",
+        exact=False,
+    ),
+    Template(
+        "apache",
+        "See the License for the specific language governing permissions and limitations under "
+        "the License.",
+        exact=False,
+    ),
+    Template(
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
+        exact=False,
+    ),
+    Template(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.",
+        exact=False,
+    ),
+    Template(
+        "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written "
+        "permission.",
+        exact=False,
+    ),
+    Template(
+        "bsd",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY '
+        "EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+        "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED.",
+        exact=False,
+    ),
+    Template(
+        "bsd",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, "
+        "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT "
+        "LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; "
+        "OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+        "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY "
+        "WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+        exact=False,
+    ),
+    Template(
+        "gpl",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+        "PARTICULAR PURPOSE.",
+        exact=False,
+    ),
+    Template(
+        "gpl",
+        "You should have received a copy of the GNU General Public License along with this "
+        "program.",
+        exact=False,
+    ),
+    Template(
+        "isc",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS.",
+        exact=False,
+    ),
+    Template(
+        "isc",
+        "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+        "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+        "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING "
+        "OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
+        exact=False,
+    ),
+    Template(
+        "mit",
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+        exact=False,
+    ),
+    Template(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+        exact=False,
+    ),
+    Template(
+        "mpl",
+        'This Source Code Form is "Incompatible With Secondary Licenses", as defined by the '
+        "Mozilla Public License, v. 2.0.",
+        exact=False,
+    ),
+    Template(
+        "unlicense",
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means.",
+        exact=False,
+    ),
+    Template(
+        "unlicense",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain.",
+        exact=False,
+    ),
+    Template(
+        "unlicense",
+        "We make this dedication for the benefit of the public at large and to the detriment of "
+        "our heirs and successors.",
+        exact=False,
+    ),
+    Template(
+        "unlicense",
+        "We intend this dedication to be an overt act of relinquishment in perpetuity of all "
+        "present and future rights to this software under copyright law.",
+        exact=False,
+    ),
+)
+
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+    "PURPOSE AND NONINFRINGEMENT."
+)
+_NO_LIABILITY = (
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+_DISCLAIMER = f"{_NO_WARRANTY} {_NO_LIABILITY}"
+
+# The Unlicense ends as the MIT license does, less three words.
+DISCLAIMERS = tuple(
+    Template(label, text, exact=False, clause="disclaimer")
+    for label, text in (
+        ("mit", _NO_WARRANTY),
+        ("mit", _NO_LIABILITY),
+        ("mit", _DISCLAIMER),
+        ("unlicense", _DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")),
+    )
+)
+
+TEMPLATES = (*FAMILY_NAMES, *OTHER_NAMES, *NOTICES, *LATER_CLAUSES, *DISCLAIMERS)

@@ -3,12 +3,14 @@
 Every word pair of a document is joined by its hash to the places where a template has it. Such a
 hit votes for a diagonal: its position in the document less its position in the template. A copy
 of the template piles its votes on one diagonal, and each inserted or dropped word moves them to a
-neighbouring one. Neighbours are therefore merged, and the span they cover is compared with the
-template. All of it runs in the JVM, and only the hits are shuffled.
+neighbouring one. So a span may begin on one diagonal and end on any other that the allowed edits
+can reach. Each such span is compared with the template, and the best of those that overlap is kept.
+All of it runs in the JVM, and only the hits are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
@@ -27,9 +29,8 @@ _WORD_IN_ANY_CASE = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 _GRAM_WORDS = 2
 # A hit votes only if it goes on for this many words, or "of the" would vote all over the corpus.
 _RUN_WORDS = 4
-# How far apart two diagonals of one notice may be, and how far a span may drift in all.
-_DIAGONAL_GAP = 6
-_DRIFT_WORDS = 24
+# No string is long enough for more words than this.
+_ALL_WORDS = 2**30
 
 
 def license_spans(
@@ -40,7 +41,8 @@ def license_spans(
     A span reaches from the first to the last run of four words that it shares with the template.
     Words are numbered from 0 and the end is exclusive. ``span`` holds the words themselves.
     Similarity is one less the edit distance to the whole template, over the longer of the two.
-    Overlapping spans all count, and repeated rows give their spans once.
+    Of the overlapping spans of one notice, or of one shared ``clause``, the best counts. Other
+    overlapping spans all count, and repeated rows give their spans once.
     """
     spans = _verified_spans(_identified(docs), templates, min_similarity)
     return spans.select("doc.doc_id", "label", "start_word", "end_word", "similarity", "span")
@@ -96,26 +98,27 @@ def _listed(labels: Column) -> Column:
 def _verified_spans(
     docs: DataFrame, templates: Sequence[Template], min_similarity: float
 ) -> DataFrame:
-    known = _template_table(docs.sparkSession, templates)
-    bands = _merge_diagonals(_vote(docs, known))
-    first = F.greatest("start_word", "best.context_start")
-    span = F.slice(
-        "best.context",
-        first - F.col("best.context_start") + 1,
-        F.greatest(F.col("end_word") - first, F.lit(0)),
-    )
-    wording = F.array_join("template_words", " ")
-    longer = F.greatest(F.length("span"), F.length(wording))
-    return (
-        bands.join(F.broadcast(known), "template")
-        .withColumn("span", F.array_join(span, " "))
-        .withColumn("similarity", 1 - F.levenshtein("span", wording) / longer)
-        .where(F.col("similarity") >= F.when(F.col("exact"), 1.0).otherwise(min_similarity))
-        .withColumns({name: F.col(name).cast("long") for name in ("start_word", "end_word")})
+    known = _template_table(docs.sparkSession, templates, min_similarity)
+    furthest = _reach(max(len(template.text) for template in templates), min_similarity)
+    candidates = _candidate_spans(_vote(docs, known), furthest)
+    lengths = F.length("span"), F.length("wording")
+    longer, shorter = F.greatest(*lengths), F.least(*lengths)
+    required = F.when(F.col("exact"), 1.0).otherwise(min_similarity)
+    # The difference in length is a lower bound of the edit distance, and far cheaper.
+    may_match = 1 - (longer - shorter) / longer >= required
+    return _best_of_overlapping(
+        candidates.join(F.broadcast(known), "template")
+        .withColumn("wording", F.array_join("template_words", " "))
+        .withColumn("similarity", F.when(may_match, 1 - F.levenshtein("span", "wording") / longer))
+        .where(F.col("similarity") >= required)
+        .withColumns({name: F.col(name).cast("long") for name in ("start_word", "end_word")}),
+        furthest + max(len(re.findall(WORD, template.text.lower())) for template in templates),
     )
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+def _template_table(
+    spark: SparkSession, templates: Sequence[Template], min_similarity: float
+) -> DataFrame:
     lower_case = str.maketrans(ascii_uppercase, ascii_lowercase)
     words = [re.findall(WORD, template.text.translate(lower_case)) for template in templates]
     if min(map(len, words), default=0) < _GRAM_WORDS:
@@ -124,11 +127,22 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         "template": range(len(templates)),
         "label": [template.label for template in templates],
         "exact": [template.exact for template in templates],
+        "clause": [template.clause or str(number) for number, template in enumerate(templates)],
+        "reach": [
+            0 if template.exact else _reach(len(" ".join(own)), min_similarity)
+            for template, own in zip(templates, words)
+        ],
         "template_words": words,
     }
     return spark.createDataFrame(pa.table(columns))
 
 
+def _reach(chars: int, min_similarity: float) -> int:
+    """The most edits that a similar span can have. Each moves the diagonal by one at most."""
+    edits = chars * (1 - min_similarity) / min_similarity if min_similarity > 0 else math.inf
+    return math.ceil(min(max(edits, 0), _ALL_WORDS))
+
+
 def _with_grams(rows: DataFrame, words: str, place: str) -> DataFrame:
     """One row per word, with the hash of the gram that starts at it."""
     # The plain explode would have the optimizer split every text twice, to filter out empty ones.
@@ -138,7 +152,7 @@ def _with_grams(rows: DataFrame, words: str, place: str) -> DataFrame:
 
 
 def _vote(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per document, template and diagonal, with the words that lie around it."""
+    """One row per document, template and diagonal, with the words that a span from it may have."""
     length, offset, position = F.col("length"), F.col("offset"), F.col("position")
     run_words = F.least(length, F.lit(_RUN_WORDS))
     grams = (
@@ -146,14 +160,13 @@ def _vote(docs: DataFrame, known: DataFrame) -> DataFrame:
         .withColumn("length", F.size("template_words"))
         .where(offset + run_words <= length)
         .withColumn("run", F.slice("template_words", offset + 1, run_words))
-        .drop("template_words", "label")
+        .drop("template_words", "label", "exact", "clause")
     )
     lower_cased = F.translate("text", ascii_uppercase, ascii_lowercase)
     split = docs.select(
         "doc", F.regexp_extract_all(lower_cased, F.lit(_WORD_IN_ANY_CASE), 0).alias("words")
     )
-    drift = F.when(F.col("exact"), 0).otherwise(_DRIFT_WORDS)
-    context_start = F.greatest(position - offset - drift, F.lit(0))
+    context_start = F.greatest(position - offset, F.lit(0))
     return (
         _with_grams(split, "words", "position")
         .join(F.broadcast(grams), "gram")
@@ -161,33 +174,51 @@ def _vote(docs: DataFrame, known: DataFrame) -> DataFrame:
         .select(
             "doc",
             "template",
-            "exact",
+            "reach",
             "position",
             (position + run_words).alias("run_end"),
             (position - offset).alias("diagonal"),
             context_start.alias("context_start"),
-            F.slice("words", context_start + 1, length + 2 * drift).alias("context"),
-        )
-        .groupBy("doc", "template", "exact", "diagonal", "context_start", "context")
-        .agg(
-            F.count("*").alias("votes"),
-            F.min("position").alias("start_word"),
-            F.max("run_end").alias("end_word"),
+            F.slice("words", context_start + 1, length + F.col("reach")).alias("context"),
         )
+        .groupBy("doc", "template", "reach", "diagonal", "context_start", "context")
+        .agg(F.min("position").alias("start_word"), F.max("run_end").alias("end_word"))
     )
 
 
-def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
-    """One row per band of neighbouring diagonals, with the context of the most voted for."""
-    ascending = Window.partitionBy("doc", "template").orderBy("diagonal")
-    gap = F.col("diagonal") - F.lag("diagonal").over(ascending)
+def _candidate_spans(diagonals: DataFrame, furthest: int) -> DataFrame:
+    """The ``span`` of each diagonal alone, and from it to each one in reach that carries it on."""
+    diagonal, start, end = own = [F.col(name) for name in ("diagonal", "start_word", "end_word")]
+    near = Window.partitionBy("doc", "template").orderBy(diagonal).rangeBetween(-furthest, furthest)
+
+    def carries_on(other: Column) -> Column:
+        in_reach = F.abs(other["diagonal"] - diagonal) <= F.col("reach")
+        later_in_template = other["end_word"] - other["diagonal"] > end - diagonal
+        return in_reach & later_in_template & (other["end_word"] > end)
+
+    ends = F.array_union(F.array(end), F.filter("neighbours", carries_on)["end_word"])
+    span = F.slice("context", start - F.col("context_start") + 1, end - start)
     return (
-        diagonals.withColumn("opens_band", F.col("exact") | (gap > _DIAGONAL_GAP))
-        .withColumn("band", F.count_if("opens_band").over(ascending))
-        .groupBy("doc", "template", "band")
-        .agg(
-            F.min("start_word").alias("start_word"),
-            F.max("end_word").alias("end_word"),
-            F.max(F.struct("votes", "context_start", "context")).alias("best"),
-        )
+        diagonals.withColumn("neighbours", F.collect_list(F.struct(*own)).over(near))
+        .withColumn("end_word", F.explode(ends))
+        .select("doc", "template", start, end, F.array_join(span, " ").alias("span"))
+    )
+
+
+def _best_of_overlapping(spans: DataFrame, most_words: int) -> DataFrame:
+    """Drop the inexact spans that overlap a better one of their clause. Ties go to the earlier."""
+    start, end = F.col("start_word"), F.col("end_word")
+    near = Window.partitionBy("doc", "clause").orderBy(start).rangeBetween(-most_words, most_words)
+    # A longer wording wins over its own beginning, but not by words that the text lacks.
+    evidence = F.col("similarity") ** 2 * F.length("wording")
+    rank = F.struct(evidence, -start, -end, "template")
+
+    def is_better(other: Column) -> Column:
+        overlaps = (other["start_word"] < end) & (other["end_word"] > start)
+        return overlaps & (other["rank"] > F.col("rank"))
+
+    return (
+        spans.withColumn("rank", rank)
+        .withColumn("rivals", F.collect_list(F.struct("rank", start, end)).over(near))
+        .where(F.col("exact") | ~F.exists("rivals", is_better))
     )

@@ -72,5 +72,46 @@ def test_an_edited_notice_is_one_span_and_a_fragment_is_none(spark):
     ]
 
 
+def test_a_long_insertion_or_deletion_does_not_split_a_notice(spark):
+    notice = next(template.text for template in NOTICES if template.label == "mit")
+    extras = ["at https www example org tools docs", "x " * 59 + "x", "x " * 79 + "x"]
+    texts = [notice.replace("documentation files", f"documentation files {x}") for x in extras]
+    texts.append(notice.replace("without restriction, including without limitation the rights", ""))
+    texts.append(f"{notice} {notice} {texts[0]}")
+    docs = documents(spark, as_rows(texts))
+    spans = sorted(license_spans(docs).collect())
+    places = [(0, 0, 56), (1, 0, 109), (3, 0, 42), (4, 0, 49), (4, 49, 98), (4, 98, 154)]
+    assert [(span.doc_id, span.start_word, span.end_word) for span in spans] == places
+    assert spans[0].similarity == pytest.approx(1 - (len(extras[0]) + 1) / len(spans[0].span))
+    lenient = license_spans(docs.where("doc_id = 2"), min_similarity=0.6).collect()
+    assert [span[:4] for span in lenient] == [(2, "mit", 0, 129)]
+
+
+def test_a_later_clause_gives_the_label_of_its_own_license(spark):
+    disclaimer = (
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+        "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+        "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS {}BE LIABLE FOR ANY CLAIM, "
+        "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+        "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE "
+        "SOFTWARE."
+    )
+    quotes = [
+        "This copyright notice shall be included in all copies or substantial portions of it.",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A "
+        "PARTICULAR PURPOSE.",
+        disclaimer.format("OR COPYRIGHT HOLDERS "),
+        disclaimer.format(""),
+    ]
+    scanned = sorted(scan_licenses(documents(spark, as_rows(quotes))).collect())
+    assert [row.labels for row in scanned] == ["", "mit", "bsd", "gpl", "mit", "unlicense"]
+    assert not any(row.n_base for row in scanned)
+
+
 def test_no_documents_give_no_rows(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
