@@ -3,14 +3,17 @@
 Spark counts every bigram of the corpus and none is pruned, so the model grows with the corpus. It
 is a table of shards, each a sorted array of bigram hashes with their counts, and it is never
 gathered: documents send their bigrams to the shards and get back sums. Two parts of fixed size go
-to every task instead. One is the table of words, which are hashed into slots. The other holds the
-most frequent bigrams, which therefore never reach a shard and cannot make one hot.
+to every task instead. One is a hash table of words, each slot held by its most frequent word alone.
+The other holds the most frequent bigrams, which never reach a shard and so cannot make one hot.
+
+A word that holds no slot is rare. It goes by its 64-bit hash, and all its bigrams lie in one shard
+of a second table, which answers for it. So words never share counts, however many there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,10 +22,11 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from earnspan.llm.batches import run_starts, run_sums, text_function, text_slices
 from earnspan.llm.frames import shared, stored, stored_briefly
-from earnspan.llm.words import split_words
+from earnspan.llm.words import mix, split_words
 
 _TEXT_BYTES_AT_ONCE = 12 * 2**20
 # A slice of texts has fewer rows than this many bits can number.
@@ -32,28 +36,50 @@ _UNIT = 2**-12
 # Discounts for counts of one, two and more, where the corpus is too small to estimate them.
 _PLAIN_DISCOUNTS = (0.5, 1.0, 1.5)
 _WORD_COUNTS = ("total", "once", "twice", "more", "preceded")
+# The lowest order is uniform over the counted words and one more, or over this many if it is more.
+_LEAST_VOCABULARY = 1_048_573
+_LINK_FIELDS = "shard long, words binary, others binary, leads binary"
+_RARE_ANSWER = pa.schema(
+    dict.fromkeys(("_doc", "pair", "words", "units", "word_units"), pa.int64())
+    | dict.fromkeys(("own", "share", "lower"), pa.float64())
+)
 
 
 class Layout(NamedTuple):
-    """How bigrams are hashed: ``slots`` for words, slot 0 opening a text, and ``shards``."""
+    """How bigrams are hashed: ``slots`` for words, slot 0 opening a text, and ``shards``.
+
+    ``holders`` has the hash of the word that holds each slot.
+    """
 
     slots: int
     shards: int
+    holders: np.ndarray
 
     def span(self) -> int:
         """Shard ``s`` holds the keys from ``s * span`` up to the next shard's."""
         return self.slots**2 // self.shards + 1
 
-    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the bigram that ends at each word, ascending, with the number of its text."""
-        words = split_words(texts)
-        slots = (words.hashes % np.uint64(self.slots - 1)).view(np.int64) + 1
-        contexts = np.roll(slots, 1)
-        contexts[words.offsets[:-1][words.counts() > 0]] = 0
-        pairs = contexts * self.slots + slots
+    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's context and itself, as a slot or else a hash, and the number of its text."""
+        split = split_words(texts)
+        words = split.hashes.view(np.int64)
+        slots = words % (self.slots - 1) + 1
+        np.copyto(words, slots, where=self.holders[slots] == words)
+        contexts = np.roll(words, 1)
+        contexts[split.offsets[:-1][split.counts() > 0]] = 0
+        return contexts, words, split.owners()
+
+    def is_rare(self, words: np.ndarray) -> np.ndarray:
+        return words.view(np.uint64) >= self.slots
+
+    def keys(self, bigrams: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each bigram without a rare word, ascending, with the number of its text."""
+        contexts, words, owners = bigrams
+        common = ~(self.is_rare(contexts) | self.is_rare(words))
+        pairs = contexts[common] * self.slots + words[common]
         within = pairs // self.shards
         keys = (pairs - within * self.shards) * self.span() + within
-        tagged = np.sort(keys << _ROW_BITS | words.owners())
+        tagged = np.sort(keys << _ROW_BITS | owners[common])
         return tagged >> _ROW_BITS, tagged & (2**_ROW_BITS - 1)
 
     def words_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,21 +113,32 @@ class Resident(NamedTuple):
     def surprisal(self, keys: np.ndarray, counts: np.ndarray, leave_one_out: bool) -> np.ndarray:
         """The negative log-probability, in whole units, of bigrams that were counted so often."""
         contexts, words = self.layout.words_of(keys)
-        totals, reserved = self.totals[contexts].astype(float), self.reserved[contexts]
-        preceded = self.preceded[words].astype(np.int64)
+        of_words = self.totals[contexts], self.reserved[contexts], self.preceded[words]
+        own, share, lower = self.terms(counts, *of_words, leave_one_out)
+        return _units(own + share * lower)
+
+    def terms(
+        self,
+        counts: np.ndarray,
+        totals: np.ndarray,
+        reserved: np.ndarray,
+        preceded: np.ndarray,
+        leave_one_out: bool,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A probability is ``own + share * lower``. Only ``lower`` depends on ``preceded``."""
+        totals, preceded = totals.astype(float), preceded.astype(np.int64)
         discount = self.discounts[np.minimum(counts, 3)]
         if leave_one_out:
             totals, preceded, counts = totals - 1, preceded - (counts == 1), counts - 1
             lesser = self.discounts[np.minimum(counts, 3)]
             reserved, discount = reserved - discount + lesser, lesser
-        lower = self._continuation(preceded)
-        mixed = (counts - discount + reserved * lower) / np.maximum(totals, 1)
-        return np.rint(-np.log(np.where(totals > 0, mixed, lower)) / _UNIT)
+        seen, totals = totals > 0, np.maximum(totals, 1)
+        own, share = seen * (counts - discount) / totals, np.where(seen, reserved / totals, 1)
+        return own, share, self._continuation(preceded)
 
-    def word_surprisal(self, keys: np.ndarray, leave_one_out: bool) -> np.ndarray:
-        """The same under the lower order alone, which counts a word's distinct contexts."""
-        preceded = self.preceded[self.layout.words_of(keys)[1]].astype(np.int64)
-        return np.rint(-np.log(self._continuation(preceded - leave_one_out)) / _UNIT)
+    def word_surprisal(self, preceded: np.ndarray, leave_one_out: bool) -> np.ndarray:
+        """The surprisal under the lower order alone, which counts a word's distinct contexts."""
+        return _units(self._continuation(preceded.astype(np.int64) - leave_one_out))
 
     def _continuation(self, preceded: np.ndarray) -> np.ndarray:
         novelty = preceded - self.word_discounts[np.clip(preceded, 0, 3)]
@@ -109,10 +146,30 @@ class Resident(NamedTuple):
 
 
 class BigramModel(NamedTuple):
-    """The stored ``shards`` and the broadcast `Resident` part."""
+    """The stored ``shards``, the broadcast `Resident` part and the shards of ``rare`` words."""
 
     shards: DataFrame
     resident: Broadcast
+    rare: DataFrame
+
+
+class Links(NamedTuple):
+    """Bigrams as seen from their rare ``words``, each of which ``leads`` or follows the other.
+
+    A bigram of two rare words is a link of each.
+    """
+
+    words: np.ndarray
+    others: np.ndarray
+    leads: np.ndarray
+
+    def keys(self) -> np.ndarray:
+        return mix(mix(self.words + self.leads) + self.others.view(np.uint64))
+
+    def packed(self, rows: np.ndarray) -> dict[str, bytes]:
+        """Some of the links, whose words ascend."""
+        words, others, leads = (column[rows].astype(np.int64) for column in self)
+        return {"words": _pack_sorted(words), "others": _pack(others), "leads": _pack(leads)}
 
 
 def count_model(
@@ -126,8 +183,9 @@ def count_model(
 ) -> BigramModel:
     """Count the model from all the texts; a null or empty one adds nothing, a repeated one counts.
 
-    There is a shard for every ``shard_text_bytes`` of text, which bounds a task's memory. Words
-    share ``slots`` by hash, best a prime number. About ``frequent`` bigrams are kept resident.
+    There is a shard for every ``shard_text_bytes`` of text, which bounds a task's memory. Up to
+    ``slots`` words, best a prime number, and about ``frequent`` bigrams are kept resident. These
+    sizes decide where a count is kept and do not change it.
 
     Most of a model is the keys of the bigrams that occur once. Scoring the counted texts themselves
     does not need them, since a bigram of theirs that is not repeated is known to occur once, so
@@ -136,12 +194,24 @@ def count_model(
     if not 2 <= slots <= 2**23:
         raise ValueError("there must be from 2 to 2**23 word slots")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    layout = Layout(slots, max(least_shards, math.ceil(text_bytes / shard_text_bytes)))
+    n_shards = max(least_shards, math.ceil(text_bytes / shard_text_bytes))
+    layout = Layout(slots, n_shards, _holders(docs, slots))
+    sent = shared(docs.sparkSession, layout)
+    rare = stored(
+        _links(docs.withColumn("_doc", F.lit(0)), lambda: sent.value)
+        .drop("owners", "docs")
+        .groupBy("shard")
+        .applyInArrow(
+            lambda parts: _merge_links(parts, sent.value),
+            f"{_LINK_FIELDS}, counts binary, spectrum array<long>, word_summary array<long>",
+        ),
+        "rare-words",
+    )
     per_shard = math.ceil(frequent / layout.shards)
     counted = (
         docs.select("text")
         .mapInArrow(
-            lambda batches: _count(batches, layout), "shard long, keys binary, counts binary"
+            lambda batches: _count(batches, sent.value), "shard long, keys binary, counts binary"
         )
         .groupBy("shard")
         .applyInArrow(
@@ -151,9 +221,9 @@ def count_model(
         )
     )
     with stored_briefly(counted, "bigram-counts") as shards:
-        resident = shared(docs.sparkSession, _resident(shards, layout))
+        resident = shared(docs.sparkSession, _resident(shards, rare, layout, sent))
         kept = shards.select(*_shard_columns(for_other_texts))
-        return BigramModel(stored(kept, "bigrams"), resident)
+        return BigramModel(stored(kept, "bigrams"), resident, rare)
 
 
 def _shard_columns(with_singletons: bool) -> list[str]:
@@ -173,12 +243,14 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
 
     def score_frequent(texts: pa.Array) -> list[np.ndarray]:
         part = resident.value
-        keys, owners = part.layout.keys(texts)
+        _, words, rows = bigrams = part.layout.bigrams(texts)
+        rare = part.layout.is_rare(words)
+        keys, owners = part.layout.keys(bigrams)
         counts = _counts_of(keys, part.frequent_keys, part.frequent_counts)
         held = counts > 0
         units = part.surprisal(keys[held], counts[held], leave_one_out)
-        sums = [(owners, None), (owners[~held], None), (owners[held], units)]
-        sums.append((owners, part.word_surprisal(keys, leave_one_out)))
+        sums = [(rows, None), (rows[rare], None), (owners[~held], None), (owners[held], units)]
+        sums.append((rows[~rare], part.word_surprisal(part.preceded[words[~rare]], leave_one_out)))
         return [np.bincount(rows, values, len(texts)).astype(np.int64) for rows, values in sums]
 
     def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
@@ -197,26 +269,180 @@ def with_perplexity(docs: DataFrame, model: BigramModel, *, leave_one_out: bool)
         .groupBy("_doc")
         .agg((F.sum("units") / F.sum("words")).alias("_remote_mean"))
     )
+    of_rare = stored(_score_rare(keyed, model, leave_one_out), "rare-scores")
     local = text_function(
-        score_frequent, "words long, remote_words long, units long, word_units long"
+        score_frequent,
+        "words long, rare_words long, remote_words long, units long, word_units long",
     )
     remote_units = F.col("_local.remote_words") * F.coalesce("_remote_mean", F.lit(0))
-    units, word_units = F.col("_local.units") + remote_units, F.col("_local.word_units")
+    rare_words = F.col("_local.rare_words")
+    units = F.col("_local.units") + remote_units + rare_words * F.coalesce("_rare_mean", F.lit(0))
+    word_units = F.col("_local.word_units") + rare_words * F.coalesce("_rare_word_mean", F.lit(0))
     return (
         keyed.withColumn("_local", local)
         .drop("text")
         .join(answers, "_doc", "left")
+        .join(of_rare, "_doc", "left")
         .withColumn("log_perplexity", F.try_divide(units * _UNIT, "_local.words"))
         .withColumn("log_word_perplexity", F.try_divide(word_units * _UNIT, "_local.words"))
-        .drop("_doc", "_local", "_remote_mean")
+        .drop("_doc", "_local", "_remote_mean", "_rare_mean", "_rare_word_mean")
+    )
+
+
+def _holders(docs: DataFrame, slots: int) -> np.ndarray:
+    """The hash of the most frequent word in each slot."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+                hashes = split_words(batch["text"][rows]).hashes.view(np.int64)
+                counted = pa.table(list(np.unique(hashes, return_counts=True)), ["word", "count"])
+                yield from counted.to_batches(2**16)
+
+    # The hash's high bits settle ties.
+    rank = F.sum("count") * 2**20 + F.shiftrightunsigned("word", 44)
+    chosen = (
+        docs.select("text")
+        .mapInArrow(count, "word long, count long")
+        .groupBy("word")
+        .agg(rank.alias("rank"))
+        .groupBy(F.pmod("word", F.lit(slots - 1)))
+        .agg(F.max_by("word", "rank").alias("holder"))
+    )
+    with stored_briefly(chosen.select("holder"), "holders") as written:
+        hashes = written.toArrow()["holder"].to_numpy()
+    holders = np.zeros(slots, np.int64)
+    holders[hashes % (slots - 1) + 1] = hashes
+    return holders
+
+
+def _links(docs: DataFrame, get_layout: Callable[[], Layout]) -> DataFrame:
+    """The `Links` of each slice of texts, packed per shard with the documents they come from."""
+
+    def of_slice(batch: pa.RecordBatch, layout: Layout) -> Iterator[dict]:
+        contexts, words, owners = layout.bigrams(batch["text"])
+        ends, starts = layout.is_rare(words), layout.is_rare(contexts)
+        links = Links(
+            np.concatenate([words[ends], contexts[starts]]),
+            np.concatenate([contexts[ends], words[starts]]),
+            np.repeat([False, True], [ends.sum(), starts.sum()]),
+        )
+        owners, shards = np.concatenate([owners[ends], owners[starts]]), links.words % layout.shards
+        order = np.lexsort((links.words, shards))
+        for own in np.split(order, run_starts(shards[order]))[1:]:
+            asking, renumbered = np.unique(owners[own], return_inverse=True)
+            yield {
+                "shard": int(shards[own[0]]),
+                **links.packed(own),
+                "owners": _pack(renumbered),
+                "docs": batch["_doc"].to_numpy()[asking].tobytes(),
+            }
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+                if parts := list(of_slice(batch[rows], get_layout())):
+                    yield pa.RecordBatch.from_pylist(parts)
+
+    fields = f"{_LINK_FIELDS}, owners binary, docs binary"
+    return docs.select("_doc", "text").mapInArrow(send, fields)
+
+
+def _unpack_links(parts: pa.Table | pa.RecordBatch) -> Links:
+    others, leads = (_joined(map(_unpack, parts[name])) for name in ("others", "leads"))
+    return Links(_joined(map(_unpack_sorted, parts["words"])), others, leads > 0)
+
+
+def _merge_links(parts: pa.Table, layout: Layout) -> pa.Table:
+    links = _unpack_links(parts)
+    _, firsts, counts = np.unique(links.keys(), return_index=True, return_counts=True)
+    order = np.lexsort((links.leads[firsts], links.words[firsts]))
+    firsts, counts = firsts[order], counts[order]
+    words, others, leads = (column[firsts] for column in links)
+    shard = {
+        "shard": parts["shard"][0].as_py(),
+        **links.packed(firsts),
+        "counts": _pack(counts),
+        "spectrum": _spectrum(counts[~(leads & layout.is_rare(others))]).tolist(),
+        "word_summary": _word_summary(np.unique(words[~leads], return_counts=True)[1]).tolist(),
+    }
+    return pa.Table.from_pylist([shard])
+
+
+def _score_rare(docs: DataFrame, model: BigramModel, leave_one_out: bool) -> DataFrame:
+    """Per rare word of each ``_doc``, the surprisal of their bigrams and of the words alone."""
+    resident = model.resident
+
+    def answer(shard: pa.Table, requests: pa.Table) -> pa.Table:
+        return _answer_rare(shard, requests, resident.value, leave_one_out)
+
+    mixed = F.max("own") + F.max("share") * F.max("lower")
+    units = F.coalesce(F.sum("units"), F.sum("words") * F.rint(-F.log(mixed) / _UNIT))
+    return (
+        model.rare.select("shard", *Links._fields, "counts")
+        .groupBy("shard")
+        .cogroup(_links(docs, lambda: resident.value.layout).groupBy("shard"))
+        .applyInArrow(answer, from_arrow_schema(_RARE_ANSWER))
+        .groupBy("_doc", "pair")
+        .agg(units.alias("units"), *[F.sum(name).alias(name) for name in ("words", "word_units")])
+        .groupBy("_doc")
+        .agg(
+            (F.sum("units") / F.sum("words")).alias("_rare_mean"),
+            (F.sum("word_units") / F.sum("words")).alias("_rare_word_mean"),
+        )
     )
 
 
+def _answer_rare(
+    shard: pa.Table, requests: pa.Table, resident: Resident, leave_one_out: bool
+) -> pa.Table:
+    """Each document's sums over the links that it asked one shard for.
+
+    A ``pair`` of rare words gets a row of its own, with this shard's terms of its probability.
+    """
+    known, known_counts = _unpack_links(shard), _joined(map(_unpack, shard["counts"]))
+    vocabulary, places = np.unique(known.words, return_inverse=True)
+    table = np.zeros((len(_WORD_COUNTS), len(vocabulary)), np.int64)
+    _tally(table, places[known.leads], known_counts[known.leads], places[~known.leads])
+    of_words = (table[0], resident.discounts[1:] @ table[1:4], table[-1])
+    known_keys, order = np.unique(known.keys(), return_index=True)
+    known_counts = known_counts[order]
+
+    answers = [_RARE_ANSWER.empty_table()]
+    for row, (owners, docs) in enumerate(zip(requests["owners"], requests["docs"])):
+        words, others, leads = links = _unpack_links(requests.slice(row, 1))
+        owners, docs = _unpack(owners), np.frombuffer(docs.as_buffer(), np.int64)
+        paired = resident.layout.is_rare(others)
+        slots = np.where(paired, 0, others)
+        totals, reserved, preceded = (_counts_of(words, vocabulary, values) for values in of_words)
+        own, share, lower = resident.terms(
+            _counts_of(links.keys(), known_keys, known_counts),
+            np.where(leads, totals, resident.totals[slots]),
+            np.where(leads, reserved, resident.reserved[slots]),
+            np.where(leads, resident.preceded[slots], preceded),
+            leave_one_out,
+        )
+        values = {
+            "words": ~leads & ~paired,
+            "units": _units(np.where(paired, 1, own + share * lower)),
+            "word_units": resident.word_surprisal(preceded, leave_one_out) * ~leads,
+        }
+        sums = {name: np.bincount(owners, part).astype(np.int64) for name, part in values.items()}
+        pair = mix(np.where(leads, words, others)).view(np.int64) + np.where(leads, others, words)
+        keys = {"_doc": docs[owners], "pair": pair}
+        answers += [
+            pa.table({"_doc": docs, **sums}),
+            pa.table({**keys, "own": own, "share": share}).filter(paired & leads),
+            pa.table({**keys, "words": np.ones_like(pair), "lower": lower}).filter(paired & ~leads),
+        ]
+    return pa.concat_tables(answers, promote_options="default").combine_chunks()
+
+
 def _count(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
     """Count each slice of texts, and send every shard its part as one packed row."""
     for batch in batches:
         for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-            keys, _ = layout.keys(batch["text"][rows])
+            keys, _ = layout.keys(layout.bigrams(batch["text"][rows]))
             starts = run_starts(keys)
             keys, counts = keys[starts], np.diff(starts, append=len(keys))
             parts = [
@@ -248,12 +474,13 @@ def _merge_counts(parts: pa.Table, frequent: int) -> pa.Table:
     return pa.Table.from_pylist([shard])
 
 
-def _resident(shards: DataFrame, layout: Layout) -> Resident:
+def _resident(shards: DataFrame, rare: DataFrame, layout: Layout, sent: Broadcast) -> Resident:
     """Fetch at most one row per word slot, and each shard's frequent bigrams."""
     counted = (
         shards.select("singletons", "keys", "counts")
+        .unionByName(rare.select(*Links._fields, "counts"), allowMissingColumns=True)
         .mapInArrow(
-            lambda batches: _count_words(batches, layout),
+            lambda batches: _count_words(batches, sent.value),
             ", ".join(f"{name} long" for name in ("slot", *_WORD_COUNTS)),
         )
         .groupBy("slot")
@@ -261,43 +488,71 @@ def _resident(shards: DataFrame, layout: Layout) -> Resident:
     )
     heads = shards.select("shard", "frequent_keys", "frequent_counts", "spectrum").toArrow()
     heads = heads.sort_by("shard")
-    discounts = estimate_discounts(np.reshape(heads["spectrum"].to_pylist(), (-1, 4)).sum(axis=0))
+    of_rare = rare.select("spectrum", "word_summary").toArrow().to_pydict()
+    spectra = heads["spectrum"].to_pylist() + of_rare["spectrum"]
+    discounts = estimate_discounts(np.reshape(spectra, (-1, 4)).sum(axis=0))
     mass = sum(F.col(name) * value for name, value in zip(_WORD_COUNTS[1:], discounts[1:].tolist()))
     columns = [column.cast("float") for column in (F.col("total"), mass, F.col("preceded"))]
     used, *values = counted.select(F.col("slot").cast("int"), *columns).toArrow().columns
     words = np.zeros((3, layout.slots), np.float32)
     words[:, used.to_numpy()] = [column.to_numpy() for column in values]
 
-    preceded = words[2].astype(np.int64)
-    word_discounts = estimate_discounts(_spectrum(preceded))
-    none = np.zeros(0, np.int64)
+    summary = np.sum([_word_summary(words[2].astype(np.int64)), *of_rare["word_summary"]], axis=0)
+    n_words, n_bigrams, once, twice = summary[:4]
+    word_discounts = estimate_discounts(summary[2:])
+    spare = word_discounts[1:] @ [once, twice, n_words - once - twice]
     return Resident(
         layout,
         *words,
         discounts,
         word_discounts,
-        n_bigrams=preceded.sum() or 1,
-        floor=(word_discounts[np.minimum(preceded, 3)].sum() or 1) / layout.slots,
-        frequent_keys=np.concatenate([none, *map(_unpack_sorted, heads["frequent_keys"])]),
-        frequent_counts=np.concatenate([none, *map(_unpack, heads["frequent_counts"])]),
+        n_bigrams=n_bigrams or 1,
+        floor=(spare or 1) / max(n_words + 1, _LEAST_VOCABULARY),
+        frequent_keys=_joined(map(_unpack_sorted, heads["frequent_keys"])),
+        frequent_counts=_joined(map(_unpack, heads["frequent_counts"])),
     )
 
 
 def _count_words(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[pa.RecordBatch]:
-    """Per word: how often it is a context, of how many bigrams by count, and how many it ends."""
+    """The `_tally` of the words that hold slots, from shards of either table."""
     table = np.zeros((len(_WORD_COUNTS), layout.slots), np.int64)
-    for batch in batches:
-        for singletons, keys, counts in zip(*batch.columns):
-            for packed, times in ((singletons, 1), (keys, _unpack(counts))):
-                contexts, words = layout.words_of(_unpack_sorted(packed))
-                np.add.at(table[0], contexts, times)
-                np.add.at(table.ravel(), np.minimum(times, 3) * layout.slots + contexts, 1)
-                np.add.at(table[-1], words, 1)
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        counts = _unpack(shard["counts"][0])
+        if shard["words"][0].is_valid:
+            _, others, leads = _unpack_links(shard)
+            held = ~layout.is_rare(others)
+            _tally(table, others[held & ~leads], counts[held & ~leads], others[held & leads])
+        else:
+            for name, times in (("singletons", 1), ("keys", counts)):
+                contexts, words = layout.words_of(_unpack_sorted(shard[name][0]))
+                _tally(table, contexts, times, words)
     used = np.flatnonzero(table.any(axis=0))
     for some in np.array_split(used, len(used) // 2**16 + 1):
         yield pa.record_batch([some, *table[:, some]], ["slot", *_WORD_COUNTS])
 
 
+def _tally(
+    table: np.ndarray, contexts: np.ndarray, times: np.ndarray | int, words: np.ndarray
+) -> None:
+    """Per word: how often it is a context, of how many bigrams by count, and how many it ends."""
+    np.add.at(table[0], contexts, times)
+    np.add.at(table.ravel(), np.minimum(times, 3) * table.shape[1] + contexts, 1)
+    np.add.at(table[-1], words, 1)
+
+
+def _word_summary(preceded: np.ndarray) -> np.ndarray:
+    """The number of words, that of the bigrams they end, and the `_spectrum` of those."""
+    return np.array([np.count_nonzero(preceded), preceded.sum(), *_spectrum(preceded)])
+
+
+def _units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log(probabilities) / _UNIT)
+
+
+def _joined(parts: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *parts])
+
+
 def _spectrum(counts: np.ndarray) -> np.ndarray:
     """How many of the counts are 1, 2, 3 and 4."""
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
@@ -318,7 +573,7 @@ def _request(batches: Iterable[pa.RecordBatch], resident: Resident) -> Iterator[
     """Send each shard the bigrams that only it knows, with the documents they come from."""
     for batch in batches:
         for rows in text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
-            keys, owners = resident.layout.keys(batch["text"][rows])
+            keys, owners = resident.layout.keys(resident.layout.bigrams(batch["text"][rows]))
             remote = _counts_of(keys, resident.frequent_keys, resident.frequent_counts) == 0
             keys, owners, docs = keys[remote], owners[remote], batch["_doc"][rows].to_numpy()
             parts = []
@@ -360,8 +615,8 @@ def _counts_of(keys: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.nd
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers plane by plane, since their high bytes vary little."""
-    width = int(values.max(initial=1)).bit_length() // 8 + 1
+    """Compress integers plane by plane, since their high bytes vary little."""
+    width = 8 if values.min(initial=0) < 0 else int(values.max(initial=1)).bit_length() // 8 + 1
     stream, packed = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([width])]
     for plane in values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]:
         packed.append(stream.compress(plane.tobytes()))

@@ -57,6 +57,26 @@ def test_sharded_scores_are_the_textbook_ones(spark):
         assert found == pytest.approx(dict(enumerate(expected)), abs=1e-3)
 
 
+@pytest.mark.parametrize("slots", [2, 53])
+def test_words_keep_their_own_counts_when_they_outnumber_the_slots(spark, slots):
+    rng = random.Random(3)
+    weights = [rank**-1.3 for rank in range(1, 301)]
+    texts = [" ".join(rng.choices(VOCABULARY[:300], weights, k=50)) for _ in range(50)]
+    counted, fresh = texts[:40] + texts[:1], [*texts[39:], "never seen never seen before"]
+    counts = Counter(pair for text in counted for pair in bigrams(text))
+    corpus = documents(spark, as_rows(counted))
+    models = [count_model(corpus, slots=n, frequent=20, least_shards=5) for n in (slots, SLOTS)]
+    for scored, leave_one_out in ((counted, True), (fresh, False)):
+        docs = documents(spark, as_rows(scored) * 2)
+        crowded, roomy = (
+            with_perplexity(docs, model, leave_one_out=leave_one_out).sort("doc_id").toPandas()
+            for model in models
+        )
+        expected = [textbook_log_perplexity(text, counts, leave_one_out) for text in scored]
+        assert crowded.log_perplexity[::2].tolist() == pytest.approx(expected, abs=1e-3)
+        assert list(crowded.log_word_perplexity) == pytest.approx(list(roomy.log_word_perplexity))
+
+
 @pytest.fixture(scope="module")
 def verdicts(spark):
     rng = random.Random(4)
