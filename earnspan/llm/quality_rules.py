@@ -56,7 +56,7 @@ def judge_documents(
     are a matter for deduplication. So ``lower_bound`` binds only a text that predicts itself, with
     over 30% of its words in repeated windows of four. Copies don't move the word perplexity.
 
-    A band comes from all the documents that pass the base rules, copies and most near copies
+    A band comes from all the documents that pass the base rules, copies and many near copies
     counting once. On each side of their median log-perplexity it reaches ``fence`` times as far as
     that side's quartile, at least by the factor ``upper_ratio``, ``lower_ratio`` or ``word_ratio``,
     and further for short texts. Without a ``model``, one is counted from ``docs``.
@@ -64,7 +64,7 @@ def judge_documents(
     A null or wordless text has zero counts and no perplexity and fails the base rules. Null is a
     language of its own. Texts of any length are read whole, and repeated rows get equal results.
     """
-    fields = ", ".join(f"{name} long" for name in (*_COUNTS, "n_echo_words", "sketch"))
+    fields = ", ".join(f"{name} long" for name in (*_COUNTS, "n_echo_words", "signature"))
     counts = text_function(_count_text, fields).alias("counts")
     counted = docs.select("doc_id", "text", null_safe("lang").alias("lang"), counts)
     scoring = model or count_model(docs, for_other_texts=False)
@@ -97,11 +97,11 @@ def _is_repetitive(repeated_words: str) -> Column:
 
 
 def _quartiles(measured: DataFrame) -> DataFrame:
-    """Each language's quartiles of both measures. Texts with one sketch vote once, as the worst."""
+    """Each language's quartiles of both measures. Equal signatures vote once, as the worst."""
     votes = [F.round(F.max(name), _DECIMALS).alias(name) for name in _MEASURES]
     quartiles = [F.percentile(name, [0.25, 0.5, 0.75]).alias(name) for name in _MEASURES]
     return (
-        measured.groupBy("lang", "sketch")
+        measured.groupBy("lang", "signature")
         .agg(*votes)
         .groupBy("lang")
         .agg(F.struct(*quartiles).alias("quartiles"))
@@ -131,5 +131,5 @@ def _count_text(texts: pa.Array) -> tuple:
         [len(own) - len(set(own)) for own in lines],
         words.repeated(REPEAT_WINDOW),
         words.repeated(_ECHO_WINDOW),
-        words.sketches(),
+        words.signatures(),
     )

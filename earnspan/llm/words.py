@@ -59,6 +59,20 @@ class Words(NamedTuple):
         least[has_words] = np.minimum.reduceat(windows, self.offsets[:-1][has_words])
         return least
 
+    def signatures(self, width: int = 5, orders: int = 8) -> np.ndarray:
+        """A digest of each text's least window hashes in several ``orders``; 0 without words.
+
+        Two texts agree in it with their Jaccard similarity to the power of ``orders``: copies
+        always, near copies often, and texts that only share a passage hardly ever.
+        """
+        has_words, digests = self.counts() > 0, np.zeros(len(self.offsets) - 1, np.uint64)
+        windows = self.windows(width)[0]
+        for _ in range(orders):
+            least = np.minimum.reduceat(windows, self.offsets[:-1][has_words])
+            digests[has_words] = mix(digests[has_words] + least)
+            windows *= _ODD
+        return digests.view(np.int64)
+
     def repeated(self, width: int) -> np.ndarray:
         """How many words of each text lie in a window that the text holds more than once."""
         windows, whole = self.windows(width)

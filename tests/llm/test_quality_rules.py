@@ -113,6 +113,18 @@ def test_copies_neither_condemn_good_text_nor_excuse_junk(spark):
     assert found.kept.tolist() == [False] * len(junk) + [True] * len(good)
 
 
+def test_documents_that_only_share_a_passage_each_count_for_the_bands(spark):
+    rng = random.Random(6)
+    passages = [prose(rng, 60) for _ in range(20)]
+    plain = [f"{passage} {prose(rng, 60)}" for passage in passages * 11]
+    ornate = [" ".join(rng.choices(VOCABULARY, k=120)) for _ in range(60)]
+    found = judge_documents(documents(spark, as_rows(plain + ornate))).toPandas()
+    # The ornate texts are under a quarter of all, so they must not widen the band.
+    assert found.word_upper_bound.tolist() == pytest.approx(
+        [2.5 * found.word_perplexity.median()] * len(found), rel=0.02
+    )
+
+
 def test_the_bands_agree_with_the_sample_labels(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     judged = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
