@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.operators.amortize import INVOICE_TERMS
-from earnspan.operators.joins import lookup
+from earnspan.operators.joins import sparse_lookup
 from earnspan.operators.ordered import running_totals
 from earnspan.operators.rows import last_per_key
 from earnspan.sources.schemas import INVOICE_COLUMNS
@@ -40,7 +40,7 @@ def corrected_invoices(
     Applying the same changes to the result changes nothing.
     """
     changed = changes.select("invoice_id").distinct()
-    untouched = lookup(invoices, changed, ["invoice_id"], "left_anti", keyed_like=keyed_like)
+    untouched = sparse_lookup(invoices, changed, "invoice_id", "left_anti", keyed_like=keyed_like)
     replacements = (
         latest_changes(changes)
         .where(~F.col("is_deleted"))

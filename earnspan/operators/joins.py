@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from earnspan.operators.rows import with_each
 from earnspan.operators.skew import fits_broadcast, has_small_input, salts_for_hot_keys
 
+# A Bloom filter has at most this many 64-bit words, whatever the number of its keys.
+_FILTER_WORDS = 2**20
+# Where in a key's hash the numbers of its four bits begin; the word is chosen by the lowest bits.
+_FILTER_BITS_AT = (32, 38, 44, 50)
+
 
 def lookup(
     facts: DataFrame,
@@ -49,6 +55,53 @@ def lookup(
     return facts.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    *,
+    keyed_like: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup` in a dimension that matches few of the facts, so that the others skip the shuffle.
+
+    Where unmatched facts are kept, ``facts`` is read twice.
+    """
+    sampled = facts if keyed_like is None else keyed_like
+    if has_small_input(sampled) or fits_broadcast(dimension):
+        return lookup(facts, dimension, [key], how, keyed_like=sampled)
+    marked, is_candidate = flag_candidates(facts, dimension, key, "_candidate"), F.col("_candidate")
+    candidates = marked.where(is_candidate).drop("_candidate")
+    joined = lookup(candidates, dimension, [key], how, keyed_like=sampled)
+    if how in ("inner", "left_semi"):
+        return joined
+    others = marked.where(~is_candidate).drop("_candidate")
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
+def flag_candidates(facts: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``, which is false only if the row's key is not in ``wanted``. No fact is shuffled.
+
+    The keys are broadcast as a Bloom filter of bounded size. The more there are, the more other
+    rows are flagged too, so an exact join must follow.
+    """
+    if facts.schema[key].dataType != wanted.schema[key].dataType:
+        # Equal values of different types have different hashes.
+        return facts.withColumn(flag, F.lit(True))
+    digest, one = F.col("_digest"), F.lit(1).cast("long")
+    word = F.pmod(digest, F.lit(_FILTER_WORDS)).alias("_word")
+    places = [F.shiftright(digest, at).bitwiseAND(63).cast("int") for at in _FILTER_BITS_AT]
+    bits = reduce(
+        lambda some, more: some.bitwiseOR(more),
+        [F.call_function("shiftleft", one, place) for place in places],
+    )
+    asked, known = (rows.withColumn("_digest", F.xxhash64(key)) for rows in (facts, wanted))
+    words = known.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    has_bits = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    probed = asked.select("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*facts.columns, has_bits.alias(flag))
+
+
 def flag_matches(
     facts: DataFrame,
     parents: DataFrame,

@@ -1,18 +1,23 @@
 """The full build: staging views, then stored slices, then the stored mart.
 
-A backdated invoice can change any past month, so a build replaces both tables whole.
+A backdated invoice can change any past month, so a build replaces both tables whole. Where it is
+known which invoices have changed, `amend_mart` gives the same tables by amortizing only those.
 """
 
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from earnspan.operators.joins import sparse_lookup
 from earnspan.revenue.attribution import enrich
 from earnspan.revenue.mart import MART_SOURCES, mart_from_slices, monthly_slices
 from earnspan.sources.billing import Billing
-from earnspan.sources.tables import Warehouse
+from earnspan.sources.scratch import materialized
+from earnspan.sources.tables import Table, Warehouse
 
 SLICES = "slices"
 MART = "mart"
@@ -22,7 +27,9 @@ BACKFILLED = "backfilled"
 _log = logging.getLogger(__name__)
 
 
-def store_slices(billing: Billing, warehouse: Warehouse, *, resume: bool = False) -> DataFrame:
+def store_slices(
+    billing: Billing, warehouse: Warehouse, *, resume: bool = False, **notes: Any
+) -> DataFrame:
     """Amortize all invoices into the slices table and return it.
 
     With ``resume``, finished slices are kept if they were made from these very source files.
@@ -31,17 +38,52 @@ def store_slices(billing: Billing, warehouse: Warehouse, *, resume: bool = False
     if resume and sources is not None and slices.note("sources") == sources:
         _log.info("reusing the finished slices at %s", slices.location)
     else:
-        slices.replace(monthly_slices(enrich(billing)), sources=sources)
+        slices.replace(monthly_slices(enrich(billing)), sources=sources, **notes)
     return slices.read()
 
 
-def build_mart(billing: Billing, warehouse: Warehouse, *, resume: bool = False) -> DataFrame:
+def build_mart(
+    billing: Billing, warehouse: Warehouse, *, resume: bool = False, **notes: Any
+) -> DataFrame:
     """Publish the staging views, store slices and mart, and return the stored mart.
 
-    With ``resume``, only the steps that a stopped build did not finish are run.
+    With ``resume``, only the steps that a stopped build did not finish are run. ``notes`` are
+    committed with the slices.
     """
     billing.publish_views(MART_SOURCES)
-    slices = store_slices(billing, warehouse, resume=resume)
+    return _store_mart(store_slices(billing, warehouse, resume=resume, **notes), warehouse, resume)
+
+
+def amend_mart(
+    billing: Billing, warehouse: Warehouse, changed: DataFrame | None, **notes: Any
+) -> DataFrame:
+    """`build_mart` where the stored slices are current but for the ``changed`` invoice ids."""
+    billing.publish_views(MART_SOURCES)
+    if changed is not None:
+        with materialized(changed, "changed-ids") as ids:
+            if not ids.where(F.isnull("invoice_id")).isEmpty():
+                # No join finds the slices of an invoice without an id.
+                return build_mart(billing, warehouse, **notes)
+            _amend_slices(billing, warehouse[SLICES], ids, notes)
+    return _store_mart(warehouse[SLICES].read(), warehouse, resume=True)
+
+
+def _amend_slices(billing: Billing, slices: Table, ids: DataFrame, notes: dict[str, Any]) -> None:
+    """Swap the slices of some invoices in one commit. If they had none, no file is rewritten."""
+
+    def by_id(rows: DataFrame, how: str) -> DataFrame:
+        return sparse_lookup(rows, ids, "invoice_id", how, keyed_like=billing.base.invoices)
+
+    stored = slices.read()
+    with materialized(by_id(billing.invoices, "left_semi"), "changed-invoices") as invoices:
+        fresh = monthly_slices(enrich(billing.replacing(invoices=invoices)))
+        if by_id(stored.select("invoice_id"), "left_semi").isEmpty():
+            slices.append(fresh, **notes)
+        else:
+            slices.replace(fresh.unionByName(by_id(stored, "left_anti")), **notes)
+
+
+def _store_mart(slices: DataFrame, warehouse: Warehouse, resume: bool) -> DataFrame:
     mart, version = warehouse[MART], warehouse[SLICES].last_commit().version
     if mart.note("slices_version") != version or not resume:
         mart.replace(mart_from_slices(slices), slices_version=version)

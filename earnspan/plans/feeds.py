@@ -13,8 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from earnspan.corrections.changes import corrected_invoices, latest_changes
-from earnspan.operators.joins import lookup
-from earnspan.operators.rows import first_per_key
+from earnspan.operators.joins import sparse_lookup
+from earnspan.operators.rows import first_per_key, union_all
 from earnspan.sources.billing import Billing
 from earnspan.sources.invoice_lines import LINE_KEY
 from earnspan.sources.schemas import INVOICE_COLUMNS
@@ -59,6 +59,19 @@ def feed_versions(billing: Billing, warehouse: Warehouse) -> dict[str, Any]:
     return {"export": billing.stamp(["invoices"]), **versions}
 
 
+def ids_taken_since(earlier: dict[str, Any], warehouse: Warehouse) -> DataFrame | None:
+    """Every ``invoice_id`` that files or changes may have touched since earlier `feed_versions`.
+
+    ``None`` if the warehouse has taken neither since.
+    """
+    taken = [
+        warehouse[name].read_written_after(earlier[name]).select("invoice_id")
+        for name in (DELIVERED, CHANGES)
+        if warehouse[name].version() != earlier[name]
+    ]
+    return union_all(taken).distinct() if taken else None
+
+
 def first_sightings(delivered: DataFrame, known: DataFrame) -> DataFrame:
     """The first line of every delivered id that is not among the ``known`` rows.
 
@@ -66,7 +79,7 @@ def first_sightings(delivered: DataFrame, known: DataFrame) -> DataFrame:
     small delivery costs a scan of one column and no shuffle of the table.
     """
     delivered_ids = delivered.select("invoice_id").distinct()
-    seen = lookup(known.select("invoice_id"), delivered_ids, ["invoice_id"], "left_semi")
+    seen = sparse_lookup(known.select("invoice_id"), delivered_ids, "invoice_id", "left_semi")
     return first_per_key(delivered, ["invoice_id"], LINE_KEY).join(
         seen.distinct(), "invoice_id", "left_anti"
     )

@@ -16,7 +16,7 @@ from earnspan.functions.calendars import date_literal, month_of
 from earnspan.operators.amortize import INVOICE_TERMS
 from earnspan.operators.rows import computed_once
 from earnspan.plans import feeds
-from earnspan.plans.build import BACKFILLED, MART, SLICES, build_mart
+from earnspan.plans.build import BACKFILLED, MART, SLICES, amend_mart, build_mart
 from earnspan.plans.feeds import CHANGES, DELIVERED, INVOICES
 from earnspan.plans.ingest import append_delivery
 from earnspan.revenue.attribution import enrich
@@ -63,13 +63,22 @@ def take_delivery(
     """Take invoice files, changes or both; leave invoices, slices and mart current; give the mart.
 
     The order of deliveries plays no part, and one that is repeated or restarted counts once.
+
+    The slices record the sources and feeds that they include, so only invoices taken since then are
+    amortized. All are if a source table may have changed, or if another job has written the slices.
     """
     feeds.store_invoices(billing, warehouse)
     if lines is not None:
         append_delivery(lines, warehouse)
     if log is not None:
         merge_changes(log, warehouse)
-    return build_mart(feeds.current_billing(billing, warehouse), warehouse)
+    current, slices = feeds.current_billing(billing, warehouse), warehouse[SLICES]
+    notes = {"basis": billing.stamp(MART_SOURCES), "feeds": feeds.feed_versions(billing, warehouse)}
+    is_own = notes["basis"] is not None and slices.note("basis") == notes["basis"]
+    earlier = slices.note("feeds")
+    if is_own and all(earlier[name] <= notes["feeds"][name] for name in (DELIVERED, CHANGES)):
+        return amend_mart(current, warehouse, feeds.ids_taken_since(earlier, warehouse), **notes)
+    return build_mart(current, warehouse, **notes)
 
 
 def store_history(log: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -35,6 +35,8 @@ from earnspan.sources.scratch import scratch_folder
 
 # The session setting for the number of buckets that a new bucketed table gets.
 BUCKETS_SETTING = "spark.earnspan.buckets"
+# Ids and wide decimals make up most of a table, and Snappy leaves them about twice as large.
+COMPRESSION = "zstd"
 
 _DEFAULT_BUCKETS = "16"
 _ALL_ROWS = "true"
@@ -98,8 +100,12 @@ class Table:
 
     def read_last_written(self) -> DataFrame:
         """The rows that the newest write added, without reading any older file."""
+        return self.read_written_after(self.version() - 1)
+
+    def read_written_after(self, version: int) -> DataFrame:
+        """The rows that writes after ``version`` added or rewrote, without reading older files."""
         commit = self._existing_commit()
-        older = self._commit(commit.version - 1).folders if commit.version > 1 else {}
+        older = self._commit(version).folders if version else {}
         added = {folder: live for folder, live in commit.folders.items() if folder not in older}
         return self._rows(StructType.fromJson(commit.schema), added)
 
@@ -152,10 +158,11 @@ class Table:
         folder, bucketing = f"data/{uuid4().hex}", self._bucketing(self.last_commit())
         path = f"{self.location}/{folder}"
         if bucketing is None:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=COMPRESSION)
             return {folder: _ALL_ROWS}
         dealt = rows.withColumn("bucket", _bucket(*bucketing)).hint("rebalance", "bucket")
-        dealt.sortWithinPartitions("bucket", bucketing[0]).write.partitionBy("bucket").parquet(path)
+        in_order = dealt.sortWithinPartitions("bucket", bucketing[0])
+        in_order.write.partitionBy("bucket").parquet(path, compression=COMPRESSION)
         names = Location(self.spark, path).child_names()
         return {f"{folder}/{name}": _ALL_ROWS for name in names if name.startswith("bucket=")}
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -157,6 +158,26 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, job: Callable[[], Any]) -> list[Any]:
+    """Run a job and return the metrics that the session has recorded for each of its stages."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    # A long session forgets its skipped stages first.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], Any]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
