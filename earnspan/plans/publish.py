@@ -14,17 +14,27 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnspan.operators.rows import union_all
+from earnspan.operators.skew import has_small_input
 from earnspan.plans.build import BACKFILLED, MART, SLICES
-from earnspan.session import side_by_side
+from earnspan.session import session_settings, side_by_side
 from earnspan.sources.files import Location
-from earnspan.sources.tables import Table, Warehouse
+from earnspan.sources.tables import COMPRESSION, Table, Warehouse
 
 PUBLISHED_NAMES = {SLICES: "int_invoice_amortized", MART: "mart_mrr_by_use_case"}
 
+# A month is large if it holds at least one in this many rows, so there are no more such months.
+_LARGE_MONTHS = 200
+_MONTHS_PER_SCAN = 16
+# A task sorts its rows by month only once it has this many files open.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": str(_MONTHS_PER_SCAN + 1)}
+
 
 def publish_tables(warehouse: Warehouse) -> None:
     """Publish those of the two tables that are stored. One that is unchanged is not copied."""
-    side_by_side(warehouse.spark, [partial(_publish, warehouse, name) for name in PUBLISHED_NAMES])
+    copies = [partial(_publish, warehouse, name) for name in PUBLISHED_NAMES]
+    with session_settings(warehouse.spark, _OPEN_FILES):
+        side_by_side(warehouse.spark, copies)
 
 
 def published_location(warehouse: Warehouse, table: str) -> str:
@@ -73,7 +83,29 @@ def _swap_months(stored: Table, draft: Location, target: Location, superseded: L
 def _write_by_month(rows: DataFrame, folder: Location) -> None:
     # Without rows there would be no partition, and so no file to tell the columns.
     partitions = [] if rows.isEmpty() else ["month"]
-    rows.hint("rebalance", "month").write.partitionBy(*partitions).parquet(str(folder))
+    writer = _few_months_per_task(rows).write.partitionBy(*partitions)
+    writer.parquet(str(folder), compression=COMPRESSION)
+
+
+def _few_months_per_task(rows: DataFrame) -> DataFrame:
+    """The same rows, laid out for writing a folder per month.
+
+    A shuffled or spilled slice takes several times the bytes of a stored one. So the large months
+    are copied by the tasks that read them, a few per scan. Only the thin ones, such as those of
+    far-future end dates, are gathered, or every task would leave a tiny file in each of them.
+    """
+    if has_small_input(rows):
+        return rows.hint("rebalance", "month")
+    month = F.unix_date("month")
+    counts = rows.where(month.isNotNull()).groupBy(month).count()
+    is_large = F.col("count") * _LARGE_MONTHS >= rows.count()
+    large = sorted(day for day, _ in counts.where(is_large).collect())
+    scans = [
+        rows.where(month.isin(large[first : first + _MONTHS_PER_SCAN]))
+        for first in range(0, len(large), _MONTHS_PER_SCAN)
+    ]
+    thin = rows.where(month.isNull() | ~month.isin(large))
+    return union_all([thin.hint("rebalance", "month"), *scans])
 
 
 def _months(folder: Location, first: str = "0000-01-01", last: str = "9999-12-01") -> list[str]:
