@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from earnspan.functions.calendars import MONTHS, month_of, periods_through
 from earnspan.operators.joins import lookup
 from earnspan.operators.rows import with_each
+from earnspan.operators.sums import sum_expanded
 
 
 def sweep(
@@ -36,10 +37,14 @@ def sweep(
         F.struct(F.col(first).alias("first_day"), *opening),
         F.struct(F.date_add(last, 1).alias("first_day"), *closing),
     )
+
+    def with_edges(rows: DataFrame) -> DataFrame:
+        return with_each(rows, "_edge", edges).withColumn("_day", F.col("_edge.first_day"))
+
+    changes = {name: F.col("_edge")[name] for name in loads}
     steps = (
-        intervals.select(*keys, F.inline(edges))
-        .groupBy(*keys, "first_day")
-        .agg(*[F.sum(name).alias(name) for name in loads])
+        sum_expanded(intervals, keys, with_edges, "_day", changes, many_keys=bool(keys))
+        .withColumnRenamed("_day", "first_day")
         .where(reduce(or_, [F.col(name) != 0 for name in loads]))
     )
     in_order = Window.partitionBy(*keys).orderBy("first_day")

@@ -27,6 +27,10 @@ _LEAST_SAMPLED_ROWS = 50
 _SALTS_PER_PARTITION = 8
 # What a row takes in a broadcast table at the very least, however well it compresses on disk.
 _LEAST_ROW_BYTES = 16
+# Compressed rows grow some fifty times when they are expanded and grouped in memory.
+_GROUPED_BYTES_PER_PARTITION = 4 * 2**20
+# The size that Spark gives a source of which it knows nothing.
+_UNKNOWN_BYTES = 2**63 - 1
 
 # What has been found out about a frame, by number of shuffle partitions and key.
 _profiles: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
@@ -47,6 +51,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouping_partitions(rows: DataFrame) -> int:
+    """So many partitions that each stands for a fixed amount of input, and no core is idle."""
+    size, usual = _input_bytes(rows), shuffle_partitions(rows)
+    if size >= _UNKNOWN_BYTES:
+        return usual
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(min(usual, cores), math.ceil(size / _GROUPED_BYTES_PER_PARTITION))
+
+
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether a value of ``key`` would fill half a shuffle partition on its own."""
     return bool(_hot_values(rows, (key,)))
