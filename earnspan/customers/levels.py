@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnspan.functions.money import rounded
-from earnspan.operators.amortize import monthly_totals
+from earnspan.operators.amortize import INVOICE_TERMS, monthly_totals
 
 
 def customer_months(invoices: DataFrame) -> DataFrame:
     """``n_slices`` and rounded ``mrr_usd`` for each named customer and month that has a slice."""
-    totals = monthly_totals(invoices.where(F.col("customer_id").isNotNull()), ["customer_id"])
+    named = invoices.where(F.col("customer_id").isNotNull()).select("customer_id", *INVOICE_TERMS)
+    totals = monthly_totals(named, ["customer_id"], many_keys=True)
     return totals.select(
         "customer_id", "month", "n_slices", rounded(F.col("earned")).alias("mrr_usd")
     )

@@ -7,6 +7,7 @@ cost is one step per slice, and a far-future end date slows no row but its own.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from earnspan.functions.calendars import MONTHS, Calendar, days_through, periods_through
 from earnspan.functions.money import prorate, times, to_cents
 from earnspan.operators.rows import with_each
+from earnspan.operators.sums import sum_expanded
 
 
 class Terms(NamedTuple):
@@ -83,29 +85,32 @@ def amortized_totals(
     keys: Sequence[str] = (),
     calendar: Calendar = MONTHS,
     terms: Terms = INVOICE_TERMS,
+    *,
+    many_keys: bool = False,
 ) -> DataFrame:
     """The slices of ``rows`` summed per key and period, unrounded.
 
     Returns the keys, ``period_start``, ``n_slices``, ``n_priced`` (slices that have an amount) and
     ``earned``. A row with a ``weight`` column counts that many times; a negative weight takes
-    slices back.
+    slices back. Give ``many_keys`` if the number of keys grows with the table.
     """
     weight: Column = F.lit(1)
     earned = F.col("earned")
     if "weight" in rows.columns:
         weight = F.col("weight")
         earned = times(earned, weight)
-    return (
-        amortize(rows, calendar, terms)
-        .groupBy(*keys, "period_start")
-        .agg(
-            F.sum(weight).alias("n_slices"),
-            F.sum(F.when(F.col(terms.amount).isNull(), 0).otherwise(weight)).alias("n_priced"),
-            F.sum(earned).alias("earned"),
-        )
-    )
+    measures = {
+        "n_slices": weight,
+        "n_priced": F.when(F.col(terms.amount).isNull(), 0).otherwise(weight),
+        "earned": earned,
+    }
+    slices = partial(amortize, calendar=calendar, terms=terms)
+    return sum_expanded(rows, keys, slices, "period_start", measures, many_keys=many_keys)
 
 
-def monthly_totals(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def monthly_totals(
+    rows: DataFrame, keys: Sequence[str] = (), *, many_keys: bool = False
+) -> DataFrame:
     """`amortized_totals` of invoices over calendar months, with the period named ``month``."""
-    return amortized_totals(rows, keys).withColumnRenamed("period_start", "month")
+    totals = amortized_totals(rows, keys, many_keys=many_keys)
+    return totals.withColumnRenamed("period_start", "month")

@@ -44,3 +44,9 @@ def test_daily_counts(run):
     rows, held = run(queries.active_customers_daily)
     assert [row[1:] for row in rows] == [(CUSTOMERS, CUSTOMERS)] * 366
     assert held < 4 * CUSTOMERS / 10
+
+
+def test_customer_months(run):
+    rows, held = run(queries.mrr_by_customer)
+    assert len(rows) == 12 * CUSTOMERS and rows[1] == ("0", date(2024, 2, 1), 1, 29)
+    assert held < 12 * CUSTOMERS / 10
