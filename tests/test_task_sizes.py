@@ -50,3 +50,9 @@ def test_customer_months(run):
     rows, held = run(queries.mrr_by_customer)
     assert len(rows) == 12 * CUSTOMERS and rows[1] == ("0", date(2024, 2, 1), 1, 29)
     assert held < 12 * CUSTOMERS / 10
+
+
+def test_cohorts(run):
+    rows, held = run(queries.cohort_retention)
+    assert rows[1] == (date(2024, 1, 1), 1, CUSTOMERS, CUSTOMERS, 29 * CUSTOMERS, 1.0)
+    assert held < 12 * CUSTOMERS / 10
