@@ -56,3 +56,9 @@ def test_cohorts(run):
     rows, held = run(queries.cohort_retention)
     assert rows[1] == (date(2024, 1, 1), 1, CUSTOMERS, CUSTOMERS, 29 * CUSTOMERS, 1.0)
     assert held < 12 * CUSTOMERS / 10
+
+
+def test_movements(run):
+    rows, held = run(queries.mrr_movements)
+    assert [row[-2:] for row in rows] == [(CUSTOMERS, 0), *[(0, 0)] * 11, (0, CUSTOMERS)]
+    assert held < 12 * CUSTOMERS / 10
