@@ -62,3 +62,9 @@ def test_movements(run):
     rows, held = run(queries.mrr_movements)
     assert [row[-2:] for row in rows] == [(CUSTOMERS, 0), *[(0, 0)] * 11, (0, CUSTOMERS)]
     assert held < 12 * CUSTOMERS / 10
+
+
+def test_retention(run):
+    rows, held = run(queries.revenue_retention)
+    assert rows[0] == (date(2025, 1, 1), CUSTOMERS, 31 * CUSTOMERS, 0.0, 0.0, 0.0)
+    assert held < 12 * CUSTOMERS / 10
