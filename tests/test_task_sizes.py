@@ -68,3 +68,9 @@ def test_retention(run):
     rows, held = run(queries.revenue_retention)
     assert rows[0] == (date(2025, 1, 1), CUSTOMERS, 31 * CUSTOMERS, 0.0, 0.0, 0.0)
     assert held < 12 * CUSTOMERS / 10
+
+
+def test_level_distribution(run):
+    rows, held = run(queries.revenue_per_customer)
+    assert rows[0] == (date(2024, 1, 1), CUSTOMERS, 31 * CUSTOMERS, 31.0, 31, 31)
+    assert held < 12 * CUSTOMERS / 10
