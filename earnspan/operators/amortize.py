@@ -105,7 +105,11 @@ def amortized_totals(
         "earned": earned,
     }
     slices = partial(amortize, calendar=calendar, terms=terms)
-    return sum_expanded(rows, keys, slices, "period_start", measures, many_keys=many_keys)
+    first, last = calendar.number(F.col(terms.start)), calendar.number(F.col(terms.end))
+    periods = F.when(first <= last, last - first + 1)
+    return sum_expanded(
+        rows, keys, slices, "period_start", measures, many_keys=many_keys, fan_out=periods
+    )
 
 
 def monthly_totals(

@@ -29,6 +29,8 @@ _SALTS_PER_PARTITION = 8
 _LEAST_ROW_BYTES = 16
 # Compressed rows grow some fifty times when they are expanded and grouped in memory.
 _GROUPED_BYTES_PER_PARTITION = 4 * 2**20
+# So many rows, if each is a group of its own, fill a hash table of some 50 MB.
+_GROUPED_ROWS_PER_PARTITION = 400_000
 # The size that Spark gives a source of which it knows nothing.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -60,6 +62,16 @@ def grouping_partitions(rows: DataFrame) -> int:
     return max(min(usual, cores), math.ceil(size / _GROUPED_BYTES_PER_PARTITION))
 
 
+def expansion_partitions(rows: DataFrame, fan_out: Column) -> int:
+    """So many partitions that each gets a fixed number of rows, once a row has become ``fan_out``.
+
+    A table's bytes do not tell: they depend on how well it compresses, and not on the fan-out.
+    """
+    fraction = _sample_fraction(rows)
+    (sampled,) = rows.sample(fraction, seed=0).agg(F.sum(fan_out)).first()
+    return math.ceil((sampled or 0) / fraction / _GROUPED_ROWS_PER_PARTITION)
+
+
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether a value of ``key`` would fill half a shuffle partition on its own."""
     return bool(_hot_values(rows, (key,)))
@@ -92,13 +104,11 @@ def _hot_values(rows: DataFrame, key: Key) -> dict[int, int]:
 def _profile(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     """Count a sample. Fewer than twice as many values of a key as partitions can be hot."""
     partitions = shuffle_partitions(rows)
-    wanted = max(_LEAST_SAMPLE_BYTES, partitions * _SAMPLE_BYTES_PER_PARTITION)
-    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, wanted / max(1, _input_bytes(rows))))
     # The constant at the end of the array counts the sampled rows themselves.
     digests = f"posexplode(array({', '.join(map(_digest, keys))}, 0L)) AS (number, digest)"
     counts = (
         rows.select(*{name for key in keys for name in key})
-        .sample(fraction, seed=0)
+        .sample(_sample_fraction(rows), seed=0)
         .selectExpr(digests)
         .groupBy("number", "digest")
         .count()
@@ -114,6 +124,11 @@ def _profile(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, dict[int, int]]:
     return hot
 
 
+def _sample_fraction(rows: DataFrame) -> float:
+    wanted = max(_LEAST_SAMPLE_BYTES, shuffle_partitions(rows) * _SAMPLE_BYTES_PER_PARTITION)
+    return min(1.0, max(_LEAST_SAMPLE_FRACTION, wanted / max(1, _input_bytes(rows))))
+
+
 def _digest(keys: Sequence[str]) -> str:
     return "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
 

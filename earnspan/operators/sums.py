@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.operators.skew import grouping_partitions, has_small_input
+from earnspan.operators.skew import expansion_partitions, grouping_partitions, has_small_input
 
 
 def sum_expanded(
@@ -23,11 +23,13 @@ def sum_expanded(
     measures: Mapping[str, Column],
     *,
     many_keys: bool,
+    fan_out: Column | None = None,
 ) -> DataFrame:
     """The ``measures`` of ``expand(rows)``, summed per key and ``period``.
 
     ``expand`` turns each row into any number of dated ones and keeps its columns. With
     ``many_keys``, large inputs end up partitioned by key, so a window over it needs no shuffle.
+    Where that number depends on the row, give it as ``fan_out``, so that the tasks follow it too.
 
     A key's rows from different input partitions are summed apart first, so no task gets more of a
     hot key than one partition held.
@@ -36,6 +38,8 @@ def sum_expanded(
     if not many_keys or has_small_input(rows):
         return expand(rows).groupBy(*keys, period).agg(*sums)
     tasks = grouping_partitions(rows)
+    if fan_out is not None:
+        tasks = max(tasks, expansion_partitions(rows, fan_out))
     dealt = rows.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *keys, "_origin")
     parts = expand(dealt).groupBy(*keys, "_origin", period).agg(*sums)
     totals = [F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in measures]

@@ -27,7 +27,20 @@ def run(spark, tmp_path, monkeypatch, as_on_a_cluster):
     data_dir = write_sources(tmp_path, invoices=invoices)
     share = Path(data_dir, "invoices.parquet").stat().st_size / 16
     monkeypatch.setitem(vars(skew), "_GROUPED_BYTES_PER_PARTITION", share)
+    return measuring(spark, data_dir)
 
+
+@pytest.fixture
+def run_on_long_periods(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    """The same where only the slices call for 16 tasks: a tiny file of invoices for three years."""
+    invoices = [
+        invoice("2024-01-01", "2026-12-31", "1096", customer_id=str(n)) for n in range(CUSTOMERS)
+    ]
+    monkeypatch.setitem(vars(skew), "_GROUPED_ROWS_PER_PARTITION", 36 * CUSTOMERS / 16)
+    return measuring(spark, write_sources(tmp_path, invoices=invoices))
+
+
+def measuring(spark, data_dir: str):
     def measured(query) -> tuple[list[tuple], float]:
         rows = []
         stages = stages_of(spark, lambda: rows.extend(rows_of(query(spark, data_dir))))
@@ -74,3 +87,9 @@ def test_level_distribution(run):
     rows, held = run(queries.revenue_per_customer)
     assert rows[0] == (date(2024, 1, 1), CUSTOMERS, 31 * CUSTOMERS, 31.0, 31, 31)
     assert held < 12 * CUSTOMERS / 10
+
+
+def test_cohorts_of_long_periods(run_on_long_periods):
+    rows, held = run_on_long_periods(queries.cohort_retention)
+    assert rows[-1] == (date(2024, 1, 1), 35, CUSTOMERS, CUSTOMERS, 31 * CUSTOMERS, 1.0)
+    assert held < 36 * CUSTOMERS / 10
