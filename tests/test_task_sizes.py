@@ -93,3 +93,9 @@ def test_cohorts_of_long_periods(run_on_long_periods):
     rows, held = run_on_long_periods(queries.cohort_retention)
     assert rows[-1] == (date(2024, 1, 1), 35, CUSTOMERS, CUSTOMERS, 31 * CUSTOMERS, 1.0)
     assert held < 36 * CUSTOMERS / 10
+
+
+def test_movements_of_long_periods(run_on_long_periods):
+    rows, held = run_on_long_periods(queries.mrr_movements)
+    assert [row[-2:] for row in rows] == [(CUSTOMERS, 0), *[(0, 0)] * 35, (0, CUSTOMERS)]
+    assert held < 36 * CUSTOMERS / 10
