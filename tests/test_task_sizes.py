@@ -99,3 +99,9 @@ def test_movements_of_long_periods(run_on_long_periods):
     rows, held = run_on_long_periods(queries.mrr_movements)
     assert [row[-2:] for row in rows] == [(CUSTOMERS, 0), *[(0, 0)] * 35, (0, CUSTOMERS)]
     assert held < 36 * CUSTOMERS / 10
+
+
+def test_retention_of_long_periods(run_on_long_periods):
+    rows, held = run_on_long_periods(queries.revenue_retention)
+    assert rows[0] == (date(2025, 1, 1), CUSTOMERS, 31 * CUSTOMERS, 1.0, 1.0, 1.0)
+    assert held < 36 * CUSTOMERS / 10
