@@ -105,3 +105,9 @@ def test_retention_of_long_periods(run_on_long_periods):
     rows, held = run_on_long_periods(queries.revenue_retention)
     assert rows[0] == (date(2025, 1, 1), CUSTOMERS, 31 * CUSTOMERS, 1.0, 1.0, 1.0)
     assert held < 36 * CUSTOMERS / 10
+
+
+def test_level_distribution_of_long_periods(run_on_long_periods):
+    rows, held = run_on_long_periods(queries.revenue_per_customer)
+    assert rows[-1] == (date(2026, 12, 1), CUSTOMERS, 31 * CUSTOMERS, 31.0, 31, 31)
+    assert held < 36 * CUSTOMERS / 10
