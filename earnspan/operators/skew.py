@@ -31,6 +31,8 @@ _LEAST_ROW_BYTES = 16
 _GROUPED_BYTES_PER_PARTITION = 4 * 2**20
 # So many rows, if each is a group of its own, fill a hash table of some 50 MB.
 _GROUPED_ROWS_PER_PARTITION = 400_000
+# Spark streams a task's rows out to at most so many partitions; for more it buffers them all.
+_STREAMED_PARTITIONS = 200
 # The size that Spark gives a source of which it knows nothing.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -72,6 +74,16 @@ def expansion_partitions(rows: DataFrame, fan_out: Column) -> int:
     return math.ceil((sampled or 0) / fraction / _GROUPED_ROWS_PER_PARTITION)
 
 
+def relay_partitions(rows: DataFrame, tasks: int) -> int | None:
+    """How many pieces to cut a scan into on its way to ``tasks`` partitions; ``None`` if none.
+
+    A scanning task would otherwise buffer its whole split, which may be ten million rows or more.
+    Cutting helps for as long as the pieces are smaller than the splits.
+    """
+    splits = _input_bytes(rows) / _bytes_setting(rows, "spark.sql.files.maxPartitionBytes")
+    return _STREAMED_PARTITIONS if splits < _STREAMED_PARTITIONS < tasks else None
+
+
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether a value of ``key`` would fill half a shuffle partition on its own."""
     return bool(_hot_values(rows, (key,)))
@@ -134,7 +146,11 @@ def _digest(keys: Sequence[str]) -> str:
 
 
 def _broadcast_threshold(rows: DataFrame) -> int:
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _bytes_setting(rows: DataFrame, name: str) -> int:
+    setting = rows.sparkSession.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 

@@ -12,7 +12,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.operators.skew import expansion_partitions, grouping_partitions, has_small_input
+from earnspan.operators.rows import computed_once
+from earnspan.operators.skew import (
+    expansion_partitions,
+    grouping_partitions,
+    has_small_input,
+    relay_partitions,
+)
 
 
 def sum_expanded(
@@ -40,7 +46,11 @@ def sum_expanded(
     tasks = grouping_partitions(rows)
     if fan_out is not None:
         tasks = max(tasks, expansion_partitions(rows, fan_out))
-    dealt = rows.withColumn("_origin", F.spark_partition_id()).repartition(tasks, *keys, "_origin")
+    scanned = rows.withColumn("_origin", F.spark_partition_id())
+    if pieces := relay_partitions(rows, tasks):
+        # Spark would fold two shuffles in a row into the second.
+        scanned = computed_once(scanned.repartition(pieces, *scanned.columns))
+    dealt = scanned.repartition(tasks, *keys, "_origin")
     parts = expand(dealt).groupBy(*keys, "_origin", period).agg(*sums)
     totals = [F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in measures]
     return parts.repartition(tasks, *keys).groupBy(*keys, period).agg(*totals)

@@ -40,6 +40,16 @@ def run_on_long_periods(spark, tmp_path, monkeypatch, as_on_a_cluster):
     return measuring(spark, write_sources(tmp_path, invoices=invoices))
 
 
+@pytest.fixture
+def run_on_a_dense_file(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    """The same where one split feeds over 200 tasks: 20 invoices a customer, all for January."""
+    invoices = [
+        invoice("2024-01-01", "2024-01-31", "31", customer_id=str(n)) for n in range(CUSTOMERS)
+    ]
+    monkeypatch.setitem(vars(skew), "_GROUPED_ROWS_PER_PARTITION", 20 * CUSTOMERS / 210)
+    return measuring(spark, write_sources(tmp_path, invoices=20 * invoices))
+
+
 def measuring(spark, data_dir: str):
     def measured(query) -> tuple[list[tuple], float]:
         rows = []
@@ -111,3 +121,9 @@ def test_level_distribution_of_long_periods(run_on_long_periods):
     rows, held = run_on_long_periods(queries.revenue_per_customer)
     assert rows[-1] == (date(2026, 12, 1), CUSTOMERS, 31 * CUSTOMERS, 31.0, 31, 31)
     assert held < 36 * CUSTOMERS / 10
+
+
+def test_movements_of_a_dense_file(run_on_a_dense_file):
+    rows, held = run_on_a_dense_file(queries.mrr_movements)
+    assert [row[-3:] for row in rows] == [(620 * CUSTOMERS, CUSTOMERS, 0), (0, 0, CUSTOMERS)]
+    assert held < 20 * CUSTOMERS / 10
