@@ -127,3 +127,9 @@ def test_movements_of_a_dense_file(run_on_a_dense_file):
     rows, held = run_on_a_dense_file(queries.mrr_movements)
     assert [row[-3:] for row in rows] == [(620 * CUSTOMERS, CUSTOMERS, 0), (0, 0, CUSTOMERS)]
     assert held < 20 * CUSTOMERS / 10
+
+
+def test_retention_of_a_dense_file(run_on_a_dense_file):
+    rows, held = run_on_a_dense_file(queries.revenue_retention)
+    assert rows == [(date(2025, 1, 1), CUSTOMERS, 620 * CUSTOMERS, 0.0, 0.0, 0.0)]
+    assert held < 20 * CUSTOMERS / 10
