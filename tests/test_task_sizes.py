@@ -133,3 +133,9 @@ def test_retention_of_a_dense_file(run_on_a_dense_file):
     rows, held = run_on_a_dense_file(queries.revenue_retention)
     assert rows == [(date(2025, 1, 1), CUSTOMERS, 620 * CUSTOMERS, 0.0, 0.0, 0.0)]
     assert held < 20 * CUSTOMERS / 10
+
+
+def test_level_distribution_of_a_dense_file(run_on_a_dense_file):
+    rows, held = run_on_a_dense_file(queries.revenue_per_customer)
+    assert rows == [(date(2024, 1, 1), CUSTOMERS, 620 * CUSTOMERS, 620.0, 620, 620)]
+    assert held < 20 * CUSTOMERS / 10
