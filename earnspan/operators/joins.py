@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ def flag_candidates(facts: DataFrame, wanted: DataFrame, key: str, flag: str) ->
     """Add ``flag``, which is false only if the row's key is not in ``wanted``. No fact is shuffled.
 
     The keys are broadcast as a Bloom filter of bounded size. The more there are, the more other
-    rows are flagged too, so an exact join must follow.
+    rows are flagged too, so an exact join must follow. Null counts as a key like any other.
     """
     if facts.schema[key].dataType != wanted.schema[key].dataType:
         # Equal values of different types have different hashes.
@@ -102,6 +103,14 @@ def flag_candidates(facts: DataFrame, wanted: DataFrame, key: str, flag: str) ->
     return probed.select(*facts.columns, has_bits.alias(flag))
 
 
+def flag_any_candidates(facts: DataFrame, wanted: Mapping[str, DataFrame], flag: str) -> DataFrame:
+    """`flag_candidates` by several keys, each with its wanted values; one of them is enough."""
+    marked, flags = facts, {key: f"{flag}_{key}" for key in wanted}
+    for key, name in flags.items():
+        marked = flag_candidates(marked, wanted[key], key, name)
+    return marked.select(*facts.columns, reduce(or_, map(F.col, flags.values())).alias(flag))
+
+
 def flag_matches(
     facts: DataFrame,
     parents: DataFrame,

@@ -28,7 +28,12 @@ _log = logging.getLogger(__name__)
 
 
 def store_slices(
-    billing: Billing, warehouse: Warehouse, *, resume: bool = False, **notes: Any
+    billing: Billing,
+    warehouse: Warehouse,
+    *,
+    resume: bool = False,
+    weighted: DataFrame | None = None,
+    **notes: Any,
 ) -> DataFrame:
     """Amortize all invoices into the slices table and return it.
 
@@ -38,20 +43,26 @@ def store_slices(
     if resume and sources is not None and slices.note("sources") == sources:
         _log.info("reusing the finished slices at %s", slices.location)
     else:
-        slices.replace(monthly_slices(enrich(billing)), sources=sources, **notes)
+        slices.replace(monthly_slices(enrich(billing, weighted)), sources=sources, **notes)
     return slices.read()
 
 
 def build_mart(
-    billing: Billing, warehouse: Warehouse, *, resume: bool = False, **notes: Any
+    billing: Billing,
+    warehouse: Warehouse,
+    *,
+    resume: bool = False,
+    weighted: DataFrame | None = None,
+    **notes: Any,
 ) -> DataFrame:
     """Publish the staging views, store slices and mart, and return the stored mart.
 
     With ``resume``, only the steps that a stopped build did not finish are run. ``notes`` are
-    committed with the slices.
+    committed with the slices. ``weighted`` is as for `enrich`.
     """
     billing.publish_views(MART_SOURCES)
-    return _store_mart(store_slices(billing, warehouse, resume=resume, **notes), warehouse, resume)
+    slices = store_slices(billing, warehouse, resume=resume, weighted=weighted, **notes)
+    return _store_mart(slices, warehouse, resume)
 
 
 def amend_mart(

@@ -14,6 +14,7 @@ from earnspan.plans.ingest import load_csv_exports
 from earnspan.quality.report import mart_report, source_report
 from earnspan.quality.rules import PARENTS
 from earnspan.quality.screening import screen_sources
+from earnspan.revenue.attribution import attributed_once
 from earnspan.revenue.mart import MART_SOURCES
 from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
@@ -78,7 +79,9 @@ def build_if_sound(billing: Billing, warehouse: Warehouse) -> BuildOutcome:
     failures = failed_checks(report.read())
     if any(map(_concerns_the_mart, failures)):
         return BuildOutcome(failures, skipped=True)
-    report.append(mart_report(billing, build_mart(billing, warehouse)))
+    with attributed_once(billing) as weighted:
+        mart = build_mart(billing, warehouse, weighted=weighted)
+        report.append(mart_report(billing, mart, weighted))
     return BuildOutcome(failures + failed_checks(report.read().where(F.col("table_name") == MART)))
 
 

@@ -35,13 +35,18 @@ def source_report(billing: Billing) -> DataFrame:
     return _summed(_source_failures(billing))
 
 
-def mart_report(billing: Billing, mart: DataFrame | None = None) -> DataFrame:
-    """The checks of a mart, alone and against its sources. Without one, it is built from them."""
+def mart_report(
+    billing: Billing, mart: DataFrame | None = None, weighted: DataFrame | None = None
+) -> DataFrame:
+    """The checks of a mart, alone and against its sources. Without one, it is built from them.
+
+    With a mart, give the invoices as ``weighted`` if they are already `attributed_once`.
+    """
     if mart is None:
         terms = computed_once(attributed_terms(billing))
         mart = computed_once(mart_from_terms(terms))
     else:
-        terms = attributed(billing, *INVOICE_TERMS)
+        terms = attributed(billing, *INVOICE_TERMS) if weighted is None else weighted
     reconciles = ("mrr_usd", "reconciles")
     unreconciled = mismatches(group_totals(mart, terms)).select(*map(F.lit, (MART, *reconciles, 1)))
     return _summed([_failures(MART, mart, _required_columns(MART), [reconciles]), unreconciled])

@@ -8,15 +8,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnspan.operators.constraints import distinct_with_conflicts
-from earnspan.operators.joins import flag_matches
+from earnspan.operators.constraints import distinct_with_conflicts, orphan_keys, repeated_keys
+from earnspan.operators.joins import flag_any_candidates, flag_matches
+from earnspan.operators.skew import has_small_input
 from earnspan.quality.rules import REQUIRED, accepted_values, foreign_keys
 from earnspan.revenue.invoices import dated_outside_period, runs_forward
 from earnspan.session import side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import INVOICE_COLUMNS, PRIMARY_KEY
-from earnspan.sources.scratch import materialize
+from earnspan.sources.scratch import materialize, materialized
 from earnspan.sources.staging import stage
+from earnspan.sources.tables import Warehouse
 
 ACCEPTED_OUTCOME = "accepted"
 
@@ -41,14 +43,9 @@ def screen_sources(billing: Billing) -> Screening:
     kept: dict[str, DataFrame] = {}
     quarantined: dict[str, DataFrame] = {}
     reasons = F.col("reasons")
-    searches = [
-        partial(distinct_with_conflicts, billing[table], key, "_conflicting")
-        for table, key in PRIMARY_KEY.items()
-    ]
-    distinct = dict(zip(PRIMARY_KEY, side_by_side(billing.spark, searches), strict=True))
 
     def screen(table: str) -> DataFrame:
-        return materialize(_judge_rows(table, distinct[table], billing[table], kept), table)
+        return _judge_table(table, billing[table], kept)
 
     for generation in _GENERATIONS:
         screened = side_by_side(billing.spark, [partial(screen, table) for table in generation])
@@ -82,20 +79,55 @@ def judge_arrivals(raw_invoices: DataFrame, billing: Billing) -> DataFrame:
     )
 
 
+def _judge_table(table: str, staged: DataFrame, kept: dict[str, DataFrame]) -> DataFrame:
+    """Store the distinct rows of a staged table with ``reasons``, the rules they break, as text.
+
+    A row whose id occurs once and whose parents are all kept can only break rules of its own. In
+    a large table the key columns alone show which those are, and only the others are joined.
+    """
+    if has_small_input(staged):
+        return materialize(_judge_rows(table, staged, staged, kept), table)
+    stored, in_doubt = Warehouse.scratch(staged.sparkSession)[table], F.col("_in_doubt")
+    alone = staged.withColumn("reasons", _reasons(_own_faults(table)))
+    stored.append(flag_any_candidates(alone, _faulty_keys(table, staged, kept), "_in_doubt"))
+    with materialized(stored.read().where(in_doubt).select(*staged.columns), table) as doubtful:
+        judged = _judge_rows(table, doubtful, staged, kept)
+        stored.append(judged.withColumn("_in_doubt", F.lit(False)))
+    return stored.read().where(~in_doubt).drop("_in_doubt")
+
+
+def _faulty_keys(table: str, staged: DataFrame, kept: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """By column, a table's repeated ids and the foreign keys that name no kept parent."""
+    faulty = {PRIMARY_KEY[table]: repeated_keys(staged, [PRIMARY_KEY[table]])}
+    for column, parent in foreign_keys(table).items():
+        faulty[column] = orphan_keys(staged, kept[parent], column)
+    writes = [partial(materialize, keys.select(key), "faulty-keys") for key, keys in faulty.items()]
+    return dict(zip(faulty, side_by_side(staged.sparkSession, writes), strict=True))
+
+
 def _judge_rows(
     table: str, rows: DataFrame, staged: DataFrame, kept: dict[str, DataFrame]
 ) -> DataFrame:
-    """The distinct ``rows`` of a staged table with ``reasons``, the rules they break, as text."""
+    """Apply every rule to some ``rows`` of a staged table, among them all that share their ids."""
+    rows = distinct_with_conflicts(rows, PRIMARY_KEY[table], "_conflicting")
+    broken = _own_faults(table)
+    broken[f"conflicting_{PRIMARY_KEY[table]}"] = F.col("_conflicting")
+    for column, parent in foreign_keys(table).items():
+        rows = flag_matches(rows, kept[parent], column, f"_kept_{column}", keyed_like=staged)
+        broken[f"orphaned_{column}"] = F.col(column).isNotNull() & ~F.col(f"_kept_{column}")
+    return rows.select(*staged.columns, _reasons(broken).alias("reasons"))
+
+
+def _own_faults(table: str) -> dict[str, Column]:
+    """The rules that a row can break whatever the other rows are."""
     broken: dict[str, Column] = {f"missing_{name}": F.isnull(name) for name in REQUIRED[table]}
     for column, accepted in accepted_values(table).items():
         broken[f"unaccepted_{column}"] = ~F.col(column).isin(*accepted)
     if table == "invoices":
         broken["reversed_period"] = ~runs_forward()
         broken["date_outside_period"] = dated_outside_period()
-    broken[f"conflicting_{PRIMARY_KEY[table]}"] = F.col("_conflicting")
-    for column, parent in foreign_keys(table).items():
-        rows = flag_matches(rows, kept[parent], column, f"_kept_{column}", keyed_like=staged)
-        broken[f"orphaned_{column}"] = F.col(column).isNotNull() & ~F.col(f"_kept_{column}")
+    return broken
+
 
-    reasons = F.concat_ws(",", *[F.when(is_broken, name) for name, is_broken in broken.items()])
-    return rows.select(*staged.columns, reasons.alias("reasons"))
+def _reasons(broken: dict[str, Column]) -> Column:
+    return F.concat_ws(",", *[F.when(is_broken, name) for name, is_broken in broken.items()])

@@ -7,6 +7,8 @@ report, and picking one of the rows here would hide it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,13 +20,15 @@ from earnspan.operators.joins import lookup
 from earnspan.operators.rows import repeat_rows
 from earnspan.operators.skew import has_hot_key, has_small_input
 from earnspan.revenue.invoices import AMOUNT_USD, END, START
-from earnspan.session import side_by_side
+from earnspan.session import JOINS_BY_HASH, session_settings, side_by_side
 from earnspan.sources.billing import Billing
 from earnspan.sources.schemas import PRIMARY_KEY
-from earnspan.sources.scratch import materialize
+from earnspan.sources.scratch import materialize, materialized
 
 DIMENSIONS = ("use_case", "country")
 
+_ID_AND_TERMS = ("invoice_id", AMOUNT_USD, START, END)
+
 
 @dataclass(frozen=True)
 class Attribution:
@@ -68,12 +72,25 @@ def attributed(billing: Billing, *kept: str) -> DataFrame:
     return Attribution.of(billing).apply(billing.invoices, *kept, keyed_like=billing.base.invoices)
 
 
-def enrich(billing: Billing) -> DataFrame:
-    """One row per invoice and combination of matches, with its period's length in days."""
-    kept = ("invoice_id", AMOUNT_USD, START, END)
-    weighted = attributed(billing, *kept)
+@contextmanager
+def attributed_once(billing: Billing) -> Iterator[DataFrame]:
+    """The `attributed` ids and terms, stored for the length of a block that needs them twice."""
+    with (
+        session_settings(billing.spark, JOINS_BY_HASH),
+        materialized(attributed(billing, *_ID_AND_TERMS), "attributed") as weighted,
+    ):
+        yield weighted
+
+
+def enrich(billing: Billing, weighted: DataFrame | None = None) -> DataFrame:
+    """One row per invoice and combination of matches, with its period's length in days.
+
+    Give the invoices as ``weighted`` if they are already `attributed_once`.
+    """
+    if weighted is None:
+        weighted = attributed(billing, *_ID_AND_TERMS)
     return repeat_rows(weighted, "weight", spread=_multiplies_heavily(billing.base)).select(
-        *kept, days_through(START, END).alias("billing_days"), "country", "use_case"
+        *_ID_AND_TERMS, days_through(START, END).alias("billing_days"), "country", "use_case"
     )
 
 

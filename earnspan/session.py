@@ -24,6 +24,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Join by hashing, without sorting the invoices, once every partition is known to be small.
+JOINS_BY_HASH = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,8 +34,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing, without sorting the invoices, once every partition is known to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    **JOINS_BY_HASH,
     **STATE_ON_DISK,
     # One build generates more classes than the default cache holds, and a stream repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
