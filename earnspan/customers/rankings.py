@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,9 @@ _BANDS = {"A": 80, "B": 95}
 _LAST_BAND = "C"
 # With no more winners a month than this, the calendar alone bounds the list of their ids.
 _BROADCAST_WINNERS = 25
+# Each bin of levels spans about 1%, so even 38-digit amounts fall into fewer than 10,000 of them.
+_BIN_WIDTH = 0.01
+_PERCENTILES = {"median_usd": 50, "p90_usd": 90}
 
 
 def largest_per_month(paying: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
@@ -62,19 +68,49 @@ def concentration(billings: DataFrame) -> DataFrame:
 def level_distribution(paying: DataFrame) -> DataFrame:
     """The mean, exact median and exact 90th percentile of each month's paying customers.
 
-    The percentiles are read off a cumulative histogram that is itself spread over many tasks.
+    Counts per bin show which bins hold the percentiles. Only the levels in those are put in order,
+    in a cumulative histogram that is itself spread over many tasks, however crowded a bin is.
     """
-    level, n = F.col("mrr_usd"), F.col("n")
-    histogram = paying.groupBy("month", level).agg(F.count("*").alias("n"))
-    cumulative = running_totals(histogram, ["month"], ["mrr_usd"], {"n": n})
-
-    def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("running_n") * 100 >= F.col("total_n") * percent, level))
-
-    return cumulative.groupBy("month").agg(
-        F.sum(n).alias("n_customers"),
-        F.sum(level * n).alias("total_usd"),
-        ratio(F.sum(level * n), F.sum(n)).alias("mean_usd"),
-        percentile(50).alias("median_usd"),
-        percentile(90).alias("p90_usd"),
+    level, customers, total = F.col("mrr_usd"), F.col("n_customers"), F.col("total_usd")
+    keys = ["month", "bin"]
+    binned = paying.select("month", level, F.floor(F.log1p(level) / _BIN_WIDTH).alias("bin"))
+    # At most two bins a month are chosen, so the calendar alone bounds the broadcast.
+    chosen = F.broadcast(_percentile_bins(binned).select(F.struct("*").alias("chosen")))
+    histogram = (
+        binned.join(chosen, [F.col(key).eqNullSafe(F.col("chosen")[key]) for key in keys])
+        .groupBy(*keys, level, "chosen.n_below", "chosen.n_customers", "chosen.total_usd")
+        .agg(F.count("*").alias("n"))
+    )
+    cumulative = running_totals(histogram, keys, ["mrr_usd"], {"n": F.col("n")})
+    position = F.col("n_below") + F.col("running_n")
+    percentiles = [
+        F.min(F.when(_reaches(position, percent), level)).alias(name)
+        for name, percent in _PERCENTILES.items()
+    ]
+    return cumulative.groupBy("month", customers, total).agg(
+        ratio(total, customers).alias("mean_usd"), *percentiles
+    )
+
+
+def _percentile_bins(binned: DataFrame) -> DataFrame:
+    """The bins that hold a percentile, with the customers below each and its month's totals."""
+    n, below = F.col("n"), F.col("n_below")
+    month = Window.partitionBy("month")
+    holds = [~_reaches(below, p) & _reaches(below + n, p) for p in _PERCENTILES.values()]
+    return (
+        binned.groupBy("month", "bin")
+        .agg(F.count("*").alias("n"), F.sum("mrr_usd").alias("usd"))
+        .withColumns(
+            {
+                "n_below": F.sum(n).over(month.orderBy("bin")) - n,
+                "n_customers": F.sum(n).over(month),
+                "total_usd": F.sum("usd").over(month),
+            }
+        )
+        .where(reduce(or_, holds))
+        .drop("n", "usd")
     )
+
+
+def _reaches(position: Column, percent: int) -> Column:
+    return position * 100 >= F.col("n_customers") * percent

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -88,6 +89,25 @@ def test_percentiles_are_never_interpolated(spark):
     assert rows_of(distribution) == [(month(1), 10, 55, 5.5, 5, 9)]
 
 
+def test_percentiles_are_exact_however_the_levels_are_spread(spark, as_on_a_cluster):
+    cents = {
+        month(1): [1],
+        month(2): [4900] * 11,
+        month(3): [10**8 + n for n in range(101)],
+        month(4): [10**n for n in range(21)],
+        month(5): [100] * 5 + [5000] * 4 + [10**6],
+        month(6): [10_000 + n * n % 997 for n in range(1001)],
+    }
+    levels, expected = [], []
+    for day, values in cents.items():
+        paid = [Decimal(value) / 100 for value in values]
+        levels += [(str(n), day, level) for n, level in enumerate(paid)]
+        count, total = len(paid), sum(paid)
+        median, p90 = (sorted(paid)[math.ceil(count * tenths / 10) - 1] for tenths in (5, 9))
+        expected.append((day, count, total, float(total) / count, median, p90))
+    assert rows_of(level_distribution(frame(spark, LEVELS, levels))) == expected
+
+
 def test_a_band_ends_once_its_share_is_reached(spark):
     billings = [("c", Decimal(40)), ("b", Decimal(40)), ("a", Decimal(15)), ("d", Decimal(5))]
     ranked = concentration(frame(spark, "customer_id string, net_usd decimal(38,2)", billings))

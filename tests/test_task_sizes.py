@@ -50,6 +50,17 @@ def run_on_a_dense_file(spark, tmp_path, monkeypatch, as_on_a_cluster):
     return measuring(spark, write_sources(tmp_path, invoices=20 * invoices))
 
 
+@pytest.fixture
+def run_on_distinct_prices(spark, tmp_path, monkeypatch, as_on_a_cluster):
+    """The same where no two customers pay alike: 2,001 to 4,000 dollars a day through 2024."""
+    invoices = [
+        invoice("2024-01-01", "2024-12-31", str(366 * (2001 + n)), customer_id=str(n))
+        for n in range(CUSTOMERS)
+    ]
+    monkeypatch.setitem(vars(skew), "_GROUPED_ROWS_PER_PARTITION", 12 * CUSTOMERS / 16)
+    return measuring(spark, write_sources(tmp_path, invoices=invoices))
+
+
 def measuring(spark, data_dir: str):
     def measured(query) -> tuple[list[tuple], float]:
         rows = []
@@ -139,3 +150,10 @@ def test_level_distribution_of_a_dense_file(run_on_a_dense_file):
     rows, held = run_on_a_dense_file(queries.revenue_per_customer)
     assert rows == [(date(2024, 1, 1), CUSTOMERS, 620 * CUSTOMERS, 620.0, 620, 620)]
     assert held < 20 * CUSTOMERS / 10
+
+
+def test_level_distribution_of_distinct_prices(run_on_distinct_prices):
+    rows, held = run_on_distinct_prices(queries.revenue_per_customer)
+    mean = 31 * 3000.5
+    assert rows[0] == (date(2024, 1, 1), CUSTOMERS, mean * CUSTOMERS, mean, 31 * 3000, 31 * 3800)
+    assert held < 12 * CUSTOMERS / 10
